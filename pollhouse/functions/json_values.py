@@ -118,8 +118,7 @@ def _token(kind: str, text: str = "CAST(NULL AS string)") -> str:
 
 
 def _protect_numbers(text: str) -> str:
-    protected = f"""regexp_replace({text}, {literal(_NEXT_UNUSUAL_NUMBER)}, '$1"{_MARK}$2"')"""
-    return f"if({text} RLIKE {literal(_MAY_BE_RESPELLED)}, {protected}, {text})"
+    return f"""regexp_replace({text}, {literal(_NEXT_UNUSUAL_NUMBER)}, '$1"{_MARK}$2"')"""
 
 
 def _restore_numbers(text: str) -> str:
@@ -133,9 +132,10 @@ def parse_object(text: str) -> str:
     after the object breaks the list or displaces the mark.
     """
     pair = Json("_pair")
+    protected = f"if({text} RLIKE {literal(_MAY_BE_RESPELLED)}, {_protect_numbers(text)}, {text})"
     return bind(
         pair.root,
-        f"""try_parse_json(concat('[', {_protect_numbers(text)}, ',"{_MARK}"]'))""",
+        f"""try_parse_json(concat('[', {protected}, ',"{_MARK}"]'))""",
         f"if({pair[0].is_object} AND {pair[1].cast('string')} = '{_MARK}', {pair[0].variant}, NULL)",
     )
 

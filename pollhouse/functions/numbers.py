@@ -26,6 +26,15 @@ def to_integer(text: str) -> str:
     END"""
 
 
+def is_whole(number: str) -> str:
+    """Whether a JSON number has no fraction once its exponent is applied, going by its digits alone."""
+    digits = f"regexp_replace({number}, '[eE].*|[-.]', '')"
+    final_zeros = f"length({digits}) - length(rtrim('0', {digits}))"
+    exponent = f"coalesce(double(nullif(regexp_extract({number}, '[eE](.+)', 1), '')), 0)"
+    places = f"length(regexp_extract({number}, '[.]([0-9]+)', 1))"
+    return f"(rtrim('0', {digits}) = '' OR {final_zeros} + {exponent} >= {places})"
+
+
 def to_id(text: str) -> str:
     """An id from a name or map key: 1 to 18 digits, the first not 0."""
     return f"CASE WHEN {matches(text, ID)} THEN CAST({text} AS bigint) END"

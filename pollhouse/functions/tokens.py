@@ -46,10 +46,8 @@ def integer(token: str) -> str:
 
 def whole_integer(token: str) -> str:
     """A whole-valued number or a string of digits: nothing is dropped to make it fit."""
-    zero_fraction = matches(text(token), r"-?[0-9]+\.0+")
-    whole_power = f"{text(token)} RLIKE '[eE]' AND CAST({text(token)} AS double) % 1 = 0"
-    fits = f"""{matches(text(token), numbers.SIGNED_DIGITS)}
-        OR if({token}.kind = 'number', {zero_fraction} OR ({whole_power}), false)"""
+    is_digits = matches(text(token), numbers.SIGNED_DIGITS)
+    fits = f"{is_digits} OR if({token}.kind = 'number', {numbers.is_whole(text(token))}, false)"
     return f"if({fits}, {integer(token)}, NULL)"
 
 
