@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.feeds.feed import Feed
+from pollhouse.operators.joins import lookup
 from pollhouse.schemas import parse_schema
-from pollhouse.session import cached, concurrently
+from pollhouse.session import concurrently, materialized
 from pollhouse.sinks.table import Table
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.responses import RESPONSE, RUN, open_envelopes
@@ -48,19 +49,19 @@ def read_feed(feed: Feed, responses: DataFrame) -> DataFrame:
 
 @contextmanager
 def extract(feed: Feed, responses: DataFrame) -> Iterator[Batch]:
-    """Turn the feed's share of ``responses`` into a batch. Within the block, no payload is parsed twice."""
-    with ExitStack() as caches:
-        records = caches.enter_context(cached(read_feed(feed, responses.where(feed.condition))))
+    """Turn the feed's share of ``responses`` into a batch, which lasts for the block and is parsed only once."""
+    with ExitStack() as scratch:
+        records = scratch.enter_context(materialized(read_feed(feed, responses.where(feed.condition)), "records"))
         counted, ends = records, records.where("coalesce(element_no, 0) = 0")
         if feed.walk:
-            ends = caches.enter_context(cached(feed.walk(records)))
-            counted = records.join(ends.drop("failure"), RUN).where("seq <= last_seq")
+            ends = scratch.enter_context(materialized(feed.walk(records), "ends"))
+            counted = lookup(records, ends.drop("failure"), RUN).where("seq <= last_seq")
         if feed.pick_winners:
             counted = feed.pick_winners(counted.where("record_id IS NOT NULL"))
         accepted = counted.where("record IS NOT NULL AND reason IS NULL")
         rows = feed.to_rows(accepted).selectExpr(*feed.columns.names, "endpoint AS _endpoint", "run_at AS _run_at")
-        if feed.walk:
-            caches.enter_context(cached(rows))
+        if feed.pick_winners:
+            rows = scratch.enter_context(materialized(rows, "rows"))
         rejected = records.where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
         yield Batch(rows, rejected, _summarize_runs(ends, rows, rejected))
 
@@ -132,7 +133,7 @@ def replace_with_newest(table: Table, rows: DataFrame, scope: Sequence[str]) ->
         candidates = candidates.union(runs(table.read().where("_run_at IS NOT NULL"), is_stored=True))
     best = F.max("run").cast("struct<_run_at timestamp_ntz, _endpoint string, size bigint, is_stored boolean>")
     winners = candidates.groupBy(*scope).agg(best.alias("run")).where("NOT run.is_stored")
-    newest = rows.join(winners.select(*scope, "run._endpoint", "run._run_at"), [*scope, *ORIGIN], "left_semi")
+    newest = lookup(rows, winners.select(*scope, "run._endpoint", "run._run_at"), [*scope, *ORIGIN], "left_semi")
     if scope:
         table.replace_keys(newest, scope)
     else:

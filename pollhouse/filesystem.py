@@ -35,6 +35,9 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._files.rename(draft, self._path(path))
 
+    def remove(self, folder: str) -> None:
+        self._files.delete(self._path(folder), True)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return FileSystem(spark, path).exists(path)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pollhouse.functions.sql import bind, literal
+from pollhouse.functions.sql import bind, first_label, literal, struct
 
 # A number that VARIANT would respell travels as a string behind this Unicode noncharacter.
 _MARK = "\ufdd0"
@@ -83,19 +83,8 @@ class Json:
         The kind is object, list, string, number, boolean or null, the last also for an absent
         value.
         """
-        return bind(
-            "_json",
-            f"named_struct('type', schema_of_variant({self.variant}), 'text', {self.cast('string')})",
-            f"""CASE
-                WHEN _json.text IS NULL THEN {_token("null")}
-                WHEN startswith(_json.text, '{_MARK}') THEN {_token("number", as_written("_json.text"))}
-                WHEN _json.type = 'STRING' THEN {_token("string", "_json.text")}
-                WHEN _json.type = 'BOOLEAN' THEN {_token("boolean", "_json.text")}
-                WHEN startswith(_json.type, 'OBJECT') THEN {_token("object")}
-                WHEN startswith(_json.type, 'ARRAY') THEN {_token("list")}
-                ELSE {_token("number", "_json.text")}
-            END""",
-        )
+        read = f"named_struct('type', schema_of_variant({self.variant}), 'text', {self.cast('string')})"
+        return bind("_json", read, _token("_json.type", "_json.text"))
 
     @property
     def member_tokens(self) -> str:
@@ -113,8 +102,22 @@ def as_written(text: str) -> str:
     return f"ltrim('{_MARK}', {text})"
 
 
-def _token(kind: str, text: str = "CAST(NULL AS string)") -> str:
-    return f"named_struct('kind', '{kind}', 'text', {text})"
+def with_token(frame: DataFrame, name: str, value: Json) -> DataFrame:
+    """Add ``value.token`` as a column. Free of lambdas, this form is compiled instead of interpreted."""
+    read = frame.selectExpr("*", f"schema_of_variant({value.variant}) AS _type", f"{value.cast('string')} AS _text")
+    return read.selectExpr("* EXCEPT (_type, _text)", f"{_token('_type', '_text')} AS {name}")
+
+
+def _token(variant_type: str, text: str) -> str:
+    kinds = {
+        "null": f"{text} IS NULL",
+        "string": f"{variant_type} = 'STRING' AND NOT startswith({text}, '{_MARK}')",
+        "boolean": f"{variant_type} = 'BOOLEAN'",
+        "object": f"startswith({variant_type}, 'OBJECT')",
+        "list": f"startswith({variant_type}, 'ARRAY')",
+    }
+    scalar_text = f"if(endswith({variant_type}, '>'), NULL, {as_written(text)})"
+    return struct({"kind": first_label(kinds, otherwise="number"), "text": scalar_text})
 
 
 def _protect_numbers(text: str) -> str:

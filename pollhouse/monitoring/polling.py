@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollhouse.functions.times import HOUR, MINUTE, WEEK, elapsed, period_no, period_start, plus_seconds
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import with_neighbours
 from pollhouse.sources.configs import DEFAULT_KEY_NAME, DEFAULT_RATE_LIMIT
 from pollhouse.sources.responses import RESPONSE
@@ -69,8 +70,7 @@ def backfill_windows(crimes: DataFrame, window_seconds: int = WEEK) -> DataFrame
     on_border = f"whole > 0 AND created_at = {windows_back('whole')}"
     in_order = Window.partitionBy("faction_id").orderBy("filled_no")
     filled = (
-        crimes.select("faction_id", "id", "created_at")
-        .join(anchors, "faction_id")
+        lookup(crimes.select("faction_id", "id", "created_at"), anchors, ["faction_id"])
         .where("created_at <= anchor")
         .selectExpr("*", f"int({elapsed('created_at', 'anchor', window_seconds)}) AS whole")
         .selectExpr("*", f"explode(if({on_border}, array(whole, whole + 1), array(whole + 1))) AS filled_no")

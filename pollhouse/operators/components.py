@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollhouse.operators.joins import lookup
 from pollhouse.session import materialize
 
 
@@ -52,7 +53,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS near"))
     )
     onward = nearest.selectExpr("node AS near", "near AS far")
-    leaders = nearest.join(onward, "near").selectExpr(
+    leaders = lookup(nearest, onward, ["near"]).selectExpr(
         "node", f"if({priority('far')} < {priority('near')}, far, near) AS leader"
     )
     return materialize(leaders, "leaders")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import magnitude_section, with_position
 from pollhouse.session import materialize
 
@@ -25,7 +26,7 @@ def fill_from_the_top(offers: DataFrame, max_offers_per_task: int = 20_000) -> D
     cluster, with the same result.
     """
     sizes = offers.groupBy("group").agg((F.count("*") > max_offers_per_task).alias("is_large"))
-    offers = materialize(offers.join(sizes, "group"), "offers")
+    offers = materialize(lookup(offers, sizes, ["group"]), "offers")
     picks = _fill_at_once(offers.where("NOT is_large")).union(_fill_in_turns(offers.where("is_large")))
     return picks.join(offers, [*_LEVEL, "candidate"]).select(*_PICK, "score")
 

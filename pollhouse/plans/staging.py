@@ -6,9 +6,10 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollhouse.operators.joins import lookup
 from pollhouse.quality import conform, records
 from pollhouse.schemas import parse_schema
-from pollhouse.session import cached, concurrently, materialize
+from pollhouse.session import concurrently, materialize, materialized
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.staged import parsable_records
 from pollhouse.sources.tables import read_table, read_tables
@@ -77,13 +78,13 @@ def template_fill(
 def conform_named_defaults(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the batches whose required columns are complete or have named defaults, and hold back the others."""
     staged, versions = read_tables(spark, data_dir, "staged_records", "schema_versions")
-    with cached(parsable_records(staged.join(versions, "version_id", "left_semi"))) as batches:
+    with materialized(parsable_records(staged.join(versions, "version_id", "left_semi")), "batches") as batches:
         actions = records.required_column_actions(batches, versions)
         failing = actions.where("NOT batch_passes").select("version_id").distinct()
         _append_records(
             Warehouse.open(spark, warehouse_dir),
             conformed_records=records.filled_batches(batches, actions).select(*staged.columns),
-            held_records=batches.join(failing, "version_id", "left_semi").select(*staged.columns),
+            held_records=lookup(batches, failing, records.BATCH, "left_semi").select(*staged.columns),
         )
     return actions
 
@@ -93,9 +94,10 @@ def record_type_check(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     staged, versions = read_tables(spark, data_dir, "staged_records", "schema_versions")
     warehouse = Warehouse.open(spark, warehouse_dir)
     report = warehouse.table("type_violations")
-    with cached(parsable_records(staged.join(versions, "version_id", "left_semi")).drop("document")) as batches:
+    claimed = parsable_records(staged.join(versions, "version_id", "left_semi"))
+    with materialized(claimed.drop("document"), "batches") as batches:
         report.overwrite(records.type_violations(batches, versions))
-        sound = batches.join(report.read().select("version_id").distinct(), "version_id", "left_anti")
+        sound = lookup(batches, report.read().select("version_id").distinct(), records.BATCH, "left_anti")
         _append_records(warehouse, type_checked_records=sound.select(*staged.columns))
     return report.read().drop("version_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.sql import all_labels
 from pollhouse.functions.times import HOUR, plus_seconds
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import first_per_key
 
 _PERCENTAGES = ("slots_user_progress", "slots_success_chance", "slots_crime_pass_rate", "rewards_payout_percentage")
@@ -43,7 +44,7 @@ def dangling_ids(crimes: DataFrame, members: DataFrame, items: DataFrame) -> Dat
         return (
             crimes.unpivot(["faction_id", "id"], columns, "column_name", "missing_id")
             .where("missing_id IS NOT NULL")
-            .join(known, known.columns, "left_anti")
+            .transform(lookup, known, known.columns, "left_anti")
             .groupBy(*mention)
             .agg(F.expr("count(*) AS row_count"), F.count_distinct("id").alias("crimes"))
         )

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pollhouse.errors import SchemaError
 from pollhouse.functions.sql import all_labels, literals, matches, struct
 from pollhouse.functions.times import HOUR, period_no
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import first_per_key, with_neighbours, with_position
 from pollhouse.session import materialize
 
@@ -157,7 +158,7 @@ def revisions(versions: DataFrame) -> DataFrame:
     debuts = changes.groupBy("table_name", "fingerprint").agg(F.min(F.struct(*_VERSION_ORDER)).alias("debut"))
     return (
         with_position(changes, ["table_name"], _VERSION_ORDER, _VERSION_SECTION, "revision")
-        .join(debuts, ["table_name", "fingerprint"])
+        .transform(lookup, debuts, ["table_name", "fingerprint"])
         .selectExpr(
             "table_name",
             "int(revision) AS revision",

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pollhouse.functions import numbers, times, tokens
 from pollhouse.functions.json_values import Json
 from pollhouse.functions.sql import first_label, literal, literals, matches, struct
+from pollhouse.operators.joins import lookup
 from pollhouse.quality.declared_schemas import with_fields
 from pollhouse.session import materialize
 from pollhouse.sources.staged import DOCUMENT, parsable_records, record_values
 
+BATCH = ["version_id"]
+
 # What a null in a required column of this name is filled with: a constant, or the record's staging time.
 STAGING_TIME = "staged_at"
 NAMED_DEFAULTS = {
@@ -93,7 +96,7 @@ def required_column_actions(
         {"missing_column": "holders = 0", "ok": "null_count = 0", "filled": f"{fill_text} IS NOT NULL"}, otherwise="error"
     )
     actions = materialize(
-        records.join(_declared(versions, "field.mode = 'REQUIRED'"), "version_id")
+        lookup(records, _declared(versions, "field.mode = 'REQUIRED'"), BATCH)
         .selectExpr("version_id", "tokens", "explode(fields.name) AS field_name")
         .groupBy("version_id", "field_name")
         .agg(
@@ -120,16 +123,13 @@ def filled_batches(records: DataFrame, actions: DataFrame, defaults: Mapping[str
     fills = f"map({', '.join(f'{literal(name)}, {as_json(default)}' for name, default in defaults.items())})"
     due = f"map_filter({fills}, (name, _) -> array_contains(to_fill, name) AND NOT {tokens.is_given('tokens[name]')})"
     completed = Json(f"to_variant_object(map_zip_with({DOCUMENT.members}, {due}, (_, given, fill) -> coalesce(fill, given)))")
-    batches = (
-        actions.where("batch_passes")
-        .groupBy("version_id")
-        .agg(F.expr("collect_set(if(action = 'filled', field_name, NULL)) AS to_fill"))
-    )
+    to_fill = F.expr("collect_set(if(action = 'filled', field_name, NULL)) AS to_fill")
+    batches = actions.groupBy(*BATCH, "batch_passes").agg(to_fill)
     return (
-        records.join(actions.where("NOT batch_passes").select("version_id").distinct(), "version_id", "left_anti")
-        .join(batches, "version_id", "left")
+        lookup(records, batches, BATCH, "left")
+        .where("batch_passes IS NOT FALSE")
         .withColumn("record_json", F.expr(f"if(size({due}) > 0, {completed.json}, record_json)"))
-        .drop("to_fill")
+        .drop("batch_passes", "to_fill")
     )
 
 
@@ -161,7 +161,7 @@ def inferred_schemas(staged: DataFrame) -> DataFrame:
     first_records = census.groupBy("version_id").agg(F.min("first_record").alias("batch_start"))
     return (
         census.where("field_name IS NOT NULL")
-        .join(first_records, "version_id")
+        .transform(lookup, first_records, BATCH)
         .groupBy(*field)
         .agg(
             F.expr("max(if(first_record = batch_start, field_type, NULL)) AS field_type"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.sketches import distinct_sketch
 from pollhouse.operators.components import connected_components
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.matching import fill_from_the_top
 from pollhouse.operators.sequences import magnitude_section, with_position
 from pollhouse.reports.earnings import CRIME
@@ -23,7 +24,7 @@ def linked_groups(crimes: DataFrame) -> DataFrame:
     used = crimes.where("slots_user_id IS NOT NULL AND id != 0")
     seats = used.selectExpr("faction_id", "id AS crime_id", "slots_user_id AS member_id").distinct()
     anchors = seats.groupBy(*CRIME).agg(F.min("member_id").alias("a"))
-    components = connected_components(seats.join(anchors, CRIME).selectExpr("a", "member_id AS b"))
+    components = connected_components(lookup(seats, anchors, CRIME).selectExpr("a", "member_id AS b"))
     memberships = materialize(
         seats.select(*MEMBER)
         .distinct()
@@ -36,7 +37,7 @@ def linked_groups(crimes: DataFrame) -> DataFrame:
         F.count_distinct("member_id").alias("group_size"),
         F.count_distinct("faction_id").alias("group_factions"),
     )
-    return memberships.select("member_id", "component").distinct().join(groups, "component").drop("component")
+    return lookup(memberships.select("member_id", "component").distinct(), groups, ["component"]).drop("component")
 
 
 def staff_open_slots(
@@ -66,7 +67,7 @@ def staff_open_slots(
     )
     level = ["faction_id", "difficulty"]
     offers = (
-        proofs.join(slots.groupBy(*level).agg(F.expr("count(*) AS places")), "faction_id")
+        lookup(proofs, slots.groupBy(*level).agg(F.expr("count(*) AS places")), ["faction_id"])
         .where("proven_at >= difficulty")
         .groupBy(*level, "places", "member_id")
         .agg(F.max("rate"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import wide
 from pollhouse.functions.sql import struct
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import with_rank
 from pollhouse.reports.standard import IS_PAID, IS_SPLIT, IS_SUCCESSFUL, MEMBER
 from pollhouse.session import materialize
@@ -31,8 +32,7 @@ def member_earnings(crimes: DataFrame, members: DataFrame) -> DataFrame:
     )
     shares = seats.groupBy(*CRIME).agg(F.expr("coalesce(max(pot), 0) DIV nullif(count(member_id), 0) AS share"))
     earnings = (
-        seats.where("member_id IS NOT NULL")
-        .join(shares, CRIME)
+        lookup(seats.where("member_id IS NOT NULL"), shares, CRIME)
         .groupBy(*MEMBER)
         .agg(F.expr("count(*) AS crimes"), F.try_sum("share").alias("earned"))
     )

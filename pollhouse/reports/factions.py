@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import wide
 from pollhouse.functions.times import DAY, HOUR, elapsed_micros, period_no
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import as_of_join, with_neighbours, with_rank
 from pollhouse.session import materialize
 
@@ -110,7 +111,7 @@ def respect_trends(profiles: DataFrame, days_ahead: int = 7, min_snapshots: int
     ends = snapshots.groupBy("faction_id").agg(
         F.max("server_timestamp").alias("last_at"), F.max_by("respect", "server_timestamp").alias("last_respect")
     )
-    points = snapshots.join(ends, "faction_id").selectExpr(
+    points = lookup(snapshots, ends, ["faction_id"]).selectExpr(
         *ends.columns,
         f"{elapsed_micros('last_at', 'server_timestamp')} / {DAY}E6D AS day",
         f"double({wide('respect')} - last_respect) AS gain",

@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pollhouse.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partitions of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing JSON costs far more per byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -58,21 +62,24 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of ``frame`` with a scratch table, which outlives any executor."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    """Compute ``frame`` once into a scratch table. Unlike a cache, that cuts its lineage and outlives executors."""
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` for the actions of one block. Lost partitions are computed again."""
-    frame.persist()
+def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one block. The scratch table that this call made is removed afterwards."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    table = _write_and_read(frame, folder)
     try:
-        yield frame
+        yield table
     finally:
-        frame.unpersist()
+        FileSystem(frame.sparkSession, folder).remove(folder)
+
+
+def _write_and_read(frame: DataFrame, new_folder: str) -> DataFrame:
+    frame.write.mode("errorifexists").parquet(new_folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(new_folder)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

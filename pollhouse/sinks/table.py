@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pollhouse.errors import ConfigurationError, SchemaError, TableExistsError, TableNotFoundError
+from pollhouse.operators.joins import lookup
 from pollhouse.session import empty_frame
 from pollhouse.sinks.commit_log import Commit, CommitLog
 from pollhouse.sinks.enforcement import breaking_changes, enforce_schema
@@ -123,7 +124,7 @@ class Table:
                 stored = stored.where(F.col(since) >= rows.agg(F.min(since)).scalar())
             key = f"struct({', '.join(keys)}) AS _key"
             known = stored.selectExpr(key).distinct()
-            rows = rows.selectExpr("*", key).join(known, "_key", "left_anti").drop("_key")
+            rows = lookup(rows.selectExpr("*", key), known, ["_key"], "left_anti").drop("_key")
         return self._add(base, rows, kept=base.paths)
 
     def overwrite(self, rows: DataFrame, properties: dict[str, str] | None = None) -> None:
@@ -158,13 +159,13 @@ class Table:
     def _without_keys(self, base: Commit, outgoing: DataFrame) -> tuple[str, ...]:
         keys = outgoing.columns
         stored = self._scan(base.schema, base.paths)
-        holders = stored.select(*keys, "_metadata.file_name").join(outgoing, keys, "left_semi")
+        holders = lookup(stored.select(*keys, "_metadata.file_name"), outgoing, keys, "left_semi")
         names = {unquote(row.file_name) for row in holders.select("file_name").distinct().collect()}
         if not names:
             return base.paths
         files = self._files(stored)
         touched = {path for path in files if path.rpartition("/")[2] in names}
-        survivors = self._scan(base.schema, sorted(touched)).join(outgoing, keys, "left_anti")
+        survivors = lookup(self._scan(base.schema, sorted(touched)), outgoing, keys, "left_anti")
         return tuple(path for path in files if path not in touched) + self._write_folder(survivors, base.schema)
 
     def _add(self, base: Commit, rows: DataFrame, kept: tuple[str, ...]) -> bool:

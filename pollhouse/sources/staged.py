@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pollhouse.functions.json_values import Json, parse_object, with_json
+from pollhouse.functions.json_values import Json, parse_object, with_json, with_token
 from pollhouse.functions.sql import literal
 
 DOCUMENT = Json("document")
@@ -27,7 +27,8 @@ def parsable_records(staged: DataFrame) -> DataFrame:
 
 def record_values(staged: DataFrame) -> DataFrame:
     """One row per parsable record and top-level key, with the ``field_name`` and its ``token``."""
-    return parsable_records(staged).selectExpr("* EXCEPT (tokens)", "explode(tokens) AS (field_name, token)")
+    members = parsable_records(staged).selectExpr("*", f"explode({DOCUMENT.members}) AS (field_name, value)")
+    return with_token(members, "token", Json("value"))
 
 
 def token_of(key: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.functions.times import from_instant, to_instant
 from pollhouse.monitoring.runs import HAS_DURATION, HAS_OUTCOME
-from pollhouse.session import cached
+from pollhouse.session import materialized
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.streaming.runner import start_stream
 
@@ -68,8 +68,8 @@ def start_alerts(
     )
     warehouse.table(rule.table, windows.schema).create_if_missing()
 
-    def write_batch(changed: DataFrame, target: Warehouse) -> None:
-        with cached(changed):
+    def write_batch(batch: DataFrame, target: Warehouse) -> None:
+        with materialized(batch, "windows") as changed:
             target.table(rule.table).replace_keys(changed.where(rule.when), keys, also_remove=changed)
 
     return start_stream(windows, warehouse, rule.table, write_batch, interval)
