@@ -61,7 +61,7 @@ def routed_table(warehouse: Warehouse, feed: Feed) -> Table:
     Configurations name a table per faction, far too many to write one by one. All tables of a
     feed therefore share one stored table and are told apart by its column ``table_name``.
     """
-    schema = StructType([StructField("table_name", StringType(), nullable=False), *loading.stored_schema(feed)])
+    schema = StructType([StructField("table_name", StringType(), nullable=False), *feed.stored_schema])
     return warehouse.table(f"routed_{feed.name}", schema)
 
 

@@ -46,6 +46,11 @@ class Feed:
     def columns(self) -> StructType:
         return parse_schema(self.schema)
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns plus the run that a row came from, which is null in rows from before the first load."""
+        return parse_schema(f"{self.schema}, _endpoint string, _run_at timestamp_ntz")
+
     @property
     def condition(self) -> str:
         """SQL that is true for the responses this feed reads."""

@@ -12,11 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pollhouse.feeds.feed import Feed
 from pollhouse.operators.joins import lookup
-from pollhouse.schemas import parse_schema
 from pollhouse.session import concurrently, materialized
 from pollhouse.sinks.table import Table
 from pollhouse.sinks.warehouse import Warehouse
@@ -80,13 +78,8 @@ def _summarize_runs(ends: DataFrame, rows: DataFrame, rejected: DataFrame) -> Da
     )
 
 
-def stored_schema(feed: Feed) -> StructType:
-    """The feed's columns and ``ORIGIN``, which is null in rows that were there before the first load."""
-    return parse_schema(f"{feed.schema}, _endpoint string, _run_at timestamp_ntz")
-
-
 def feed_table(warehouse: Warehouse, feed: Feed) -> Table:
-    return warehouse.table(feed.table, stored_schema(feed))
+    return warehouse.table(feed.table, feed.stored_schema)
 
 
 def load(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:

@@ -1,13 +1,7 @@
 """The feeds that are known by default. To add one, pass a longer tuple to ``dispatch``."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-
-from pollhouse.errors import ConfigurationError
 from pollhouse.feeds.crimes import CRIMES, PAGED_CRIMES
 from pollhouse.feeds.factions import FACTION_BASIC, FACTION_CURRENCY
-from pollhouse.feeds.feed import Feed
 from pollhouse.feeds.items import ITEMS
 from pollhouse.feeds.legacy_crimes import LEGACY_CRIMES
 from pollhouse.feeds.members import KEYED_MEMBERS, MEMBERS
@@ -26,10 +20,3 @@ FEEDS = (
     PRICES,
     USERS,
 )
-
-
-def feed_named(name: str, feeds: Sequence[Feed] = FEEDS) -> Feed:
-    for feed in feeds:
-        if feed.name == name:
-            return feed
-    raise ConfigurationError(f"Unknown feed {name!r}; use one of {', '.join(feed.name for feed in feeds)}")

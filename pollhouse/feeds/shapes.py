@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ def path_census(responses: DataFrame) -> DataFrame:
 
     def count_paths(payload: str, is_wrapped: bool) -> list[tuple[str, str, int]]:
         document = json.loads(payload, parse_int=float)
-        counts, pending = Counter(), [("$", [document["data"] if is_wrapped else document])]
+        counts, pending = defaultdict(int), [("$", [document["data"] if is_wrapped else document])]
         while pending:
             parent, containers = pending.pop()
             children = defaultdict(list)
@@ -38,8 +38,9 @@ def path_census(responses: DataFrame) -> DataFrame:
                         children[key].append(value)
             for key, values in children.items():
                 path = parent + ("[]" if key is None else ".*" if key.isascii() and key.isdigit() else f".{key}")
-                types = Counter(map(type, values))
-                counts.update({(path, _JSON_TYPES[kind]): number for kind, number in types.items()})
+                types = list(map(type, values))
+                for kind in set(types):
+                    counts[path, _JSON_TYPES[kind]] += types.count(kind)
                 if dict in types or list in types:
                     pending.append((path, values))
         return [(*shape, number) for shape, number in counts.items()]

@@ -17,8 +17,7 @@ WEEK = 7 * DAY
 _UNIX_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _FIRST_MONDAY = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
-# Unix seconds at the start of the years 1 and 10000.
-_FIRST_SECOND = -62135596800
+# Unix seconds at the start of the year 10000.
 _END_SECOND = 253402300800
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -63,13 +62,13 @@ def from_instant(instant: str) -> str:
 
 def from_unix_seconds(text: str, positive_only: bool = False) -> str:
     """Numeric text as Unix seconds, to the nearest microsecond; null outside the years 1 to 9999."""
-    lower_bound = "> 0" if positive_only else f">= {_FIRST_SECOND}"
     exact = f"if(abs(_seconds) < 1E-7D, 0, CAST({text} AS decimal(18, 6)))"
-    return bind(
-        "_seconds",
-        to_double(text),
-        f"if(_seconds {lower_bound} AND _seconds < {_END_SECOND}, {plus_seconds(_UNIX_EPOCH, exact)}, NULL)",
-    )
+    is_plausible = f"_seconds > {0 if positive_only else -_END_SECOND} AND _seconds <= {_END_SECOND}"
+    return bind("_seconds", to_double(text), f"if({is_plausible}, {_in_calendar(plus_seconds(_UNIX_EPOCH, exact))}, NULL)")
+
+
+def _in_calendar(time: str) -> str:
+    return bind("_time", time, "if(year(_time) BETWEEN 1 AND 9999, _time, NULL)")
 
 
 def from_whole_unix_seconds(seconds: str) -> str:
@@ -83,8 +82,7 @@ def from_iso(text: str) -> str:
     wall_clock = f"try_cast(regexp_replace({text}, {literal(_ZONE + '$')}, '') AS timestamp_ntz)"
     offset = f"int(substr({text}, -5, 2)) * {HOUR} + int(substr({text}, -2)) * {MINUTE}"
     shift = f"CASE substr(substr({text}, 11), -6, 1) WHEN '+' THEN -({offset}) WHEN '-' THEN {offset} ELSE 0 END"
-    utc = bind("_utc", plus_seconds(wall_clock, shift), "if(year(_utc) BETWEEN 1 AND 9999, _utc, NULL)")
-    return f"CASE WHEN {matches(text, _ISO_TIME)} THEN {utc} END"
+    return f"CASE WHEN {matches(text, _ISO_TIME)} THEN {_in_calendar(plus_seconds(wall_clock, shift))} END"
 
 
 def _has_real_date(text: str, pattern: str) -> str:

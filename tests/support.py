@@ -5,18 +5,23 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pollhouse.filesystem import FileSystem
 from pollhouse.schemas import parse_schema, schema_of
 from tests.models import values
 
@@ -75,6 +80,30 @@ def response(endpoint: str, body: object, run: float = 1, seq: int = 1, mode: st
     } | columns
 
 
+def config(entries: dict[str | None, tuple[str, str | None]]) -> dict:
+    """A collector's configuration from each endpoint's table name and storage mode."""
+    endpoints = [
+        {"name": name, "url": "https://api.example", "table_name": table_name, "storage_mode": mode}
+        for name, (table_name, mode) in entries.items()
+    ]
+    return {"collector_id": 1, "key_names": ["default"], "endpoints": endpoints}
+
+
+@contextmanager
+def stop_at_commit(table_name: str) -> Iterator[None]:
+    """Expect the block to be stopped after writing a table's files, just before they would be committed."""
+    publish = FileSystem.publish_text
+
+    def publish_or_stop(files: FileSystem, path: str, text: str) -> bool:
+        if f"/{table_name}/_commits/" in path:
+            raise InterruptedError("stopped by the test")
+        return publish(files, path, text)
+
+    with patch.object(FileSystem, "publish_text", publish_or_stop):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def _arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Required columns that the rows leave out get a neutral value."""
     neutral = {"bigint": 0, "int": 0, "string": "", "boolean": False, "timestamp_ntz": hour(0)}
@@ -84,11 +113,12 @@ def _arrow_table(table: str, rows: list[dict]) -> pa.Table:
 
 
 def land(folder: Path | str, **tables: list[dict]) -> str:
-    """Add one Parquet file of rows to each named table in ``folder``."""
+    """Add one Parquet file of rows to each named table in ``folder``. A stream never sees half of it."""
     for name, rows in tables.items():
         target = Path(folder, f"{name}.parquet")
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(name, rows), target / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(_arrow_table(name, rows), target / ".landing")
+        (target / ".landing").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
