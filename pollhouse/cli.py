@@ -17,6 +17,7 @@ from pollhouse.feeds.registry import FEEDS
 from pollhouse.feeds.triage import triage
 from pollhouse.plans.loads import run_endpoints
 from pollhouse.plans.registry import JOBS
+from pollhouse.quality.conform import convert_columns_by_name
 from pollhouse.reports.publishing import REPORTS, published_reports, with_headings
 from pollhouse.reports.stored_sql import run_sql
 from pollhouse.session import build_session
@@ -85,7 +86,8 @@ def _triage(arguments: Namespace) -> DataFrame:
 def _import(arguments: Namespace) -> None:
     """Load a folder of JSON lines into a table, creating it from the detected types."""
     table = _warehouse(arguments).table(arguments.table, max_rows_per_file=arguments.rows_per_file)
-    table.write(read_json_lines(_session(), arguments.folder), arguments.mode)
+    rows = read_json_lines(_session(), arguments.folder)
+    table.write(convert_columns_by_name(rows) if arguments.convert_times else rows, arguments.mode)
 
 
 def _describe(arguments: Namespace) -> DataFrame:
@@ -108,6 +110,11 @@ def _compact(arguments: Namespace) -> None:
     _warehouse(arguments).table(arguments.table).compact()
 
 
+def _unused(arguments: Namespace) -> DataFrame:
+    """List the files of a table that its latest versions no longer need."""
+    return _warehouse(arguments).table(arguments.table).unused_files(arguments.keep)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -148,12 +155,16 @@ def _parser() -> ArgumentParser:
     load.add_argument("table")
     load.add_argument("--mode", choices=list(map(str, StorageMode)), default=StorageMode.APPEND)
     load.add_argument("--rows-per-file", type=int)
+    load.add_argument("--convert-times", action="store_true", help="read columns named like timestamps as times")
     command(_describe, warehouse, output).add_argument("tables", nargs="+")
     command(_drop, warehouse).add_argument("tables", nargs="+")
     restore = command(_restore, warehouse)
     restore.add_argument("table")
     restore.add_argument("version", type=int)
     command(_compact, warehouse).add_argument("table")
+    unused = command(_unused, warehouse, output)
+    unused.add_argument("table")
+    unused.add_argument("--keep", type=int, default=10, help="versions that must stay readable")
     return parser
 
 

@@ -108,12 +108,12 @@ def _load_isolated(
     started = time.monotonic()
     try:
         with loading.extract(feed, responses.join(routes, RUN, "left_semi")) as batch:
-            table = routed_table(warehouse, feed)
-            loading.store(feed, batch, warehouse, lambda: _write_routed(table, batch.rows, routes, modes))
+            _write_routed(routed_table(warehouse, feed), batch.rows, routes, modes)
+            loading.append_rejected(warehouse.table(f"routed_{feed.name}_quarantine"), batch.rejected)
             results = materialize(batch.runs.select(*RUN, "row_count", "error"), "results")
     except Exception as error:
         logger.exception("Loading the feed %s failed", feed.name)
-        summary = f"{type(error).__name__}: {str(error).strip().partition(chr(10))[0]}"
+        summary = f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
         results = routes.select(*RUN, F.lit(0).alias("row_count"), F.lit(summary).alias("error"))
     return results.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 3)))
 

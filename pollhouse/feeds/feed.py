@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.functions.endpoints import is_named
+from pollhouse.operators.flatten import with_map_as_list
 from pollhouse.schemas import parse_schema
+from pollhouse.sources.responses import BODY
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -58,3 +61,8 @@ class Feed:
         if self.fetch_mode:
             conditions.append(f"fetch_mode = '{self.fetch_mode}'")
         return " AND ".join(conditions)
+
+    def accepting_map(self, key: str) -> Feed:
+        """This feed, but also for bodies that hold a map from id to record where the list ``key`` belongs."""
+        listed_body = with_map_as_list(BODY, key)
+        return replace(self, to_records=lambda opened: self.to_records(opened.withColumn("body", F.expr(listed_body))))

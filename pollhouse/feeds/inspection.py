@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from pollhouse.feeds.crimes import CRIME, PAGED_CRIMES, read_crimes
 from pollhouse.feeds.loading import REJECTED_COLUMNS, read_feed
 from pollhouse.feeds.members import MEMBERS
-from pollhouse.functions.endpoints import is_named
+from pollhouse.functions import times
+from pollhouse.functions.endpoints import is_named, request_url, with_parameters
 from pollhouse.functions.json_values import Json
 from pollhouse.functions.sql import first_label
 from pollhouse.operators import flatten, walks
 from pollhouse.operators.sequences import first_per_key, with_position
 from pollhouse.session import materialize
+from pollhouse.sources.configs import effective_entries
 from pollhouse.sources.responses import BODY, RESPONSE, RUN, open_envelopes
 
 _SEQ_SECTION = "seq DIV 10000"
 
+# What every window request asks for beside its time span: crimes in any state, newest first.
+_WINDOW_PARAMETERS = "cat=all&sort=DESC"
+
 
 def rejected_elements(responses: DataFrame) -> DataFrame:
     """The junk and unreadable elements of all usable crimes and members responses, counted or not."""
@@ -116,3 +121,23 @@ def backfill_log(responses: DataFrame) -> DataFrame:
         "first_new - 1 + new_ids AS total_ids",
         f"if(seq = stop_seq, {stop_reason}, NULL) AS stop_reason",
     )
+
+
+def windows_to_refetch(log: DataFrame, responses: DataFrame, configs: DataFrame) -> DataFrame:
+    """For each backfill in ``log`` that a lost or failed window cut short, the request that would resume it.
+
+    The URL comes from the collector of the run's earliest response; it is null without an entry.
+    """
+    collectors = responses.where("fetch_mode = 'window'").groupBy(*RUN).agg(F.min_by("collector_id", "seq").alias("collector_id"))
+    anchor = times.period_start("run_at", 1)
+    span = [f"unix_seconds({times.to_instant(end)})" for end in ("window_from", "window_to")]
+    parameters = f"concat('{_WINDOW_PARAMETERS}&from=', {span[0]}, '&to=', {span[1]})"
+    return (
+        log.where(F.col("stop_reason").isin(walks.ABSENT, "unusable"))
+        .join(collectors, RUN)
+        .join(effective_entries(configs), ["collector_id", "endpoint"], "left")
+        .withColumn("window_from", F.expr(times.plus_seconds(anchor, f"-seq * {times.WEEK}L")))
+        .withColumn("window_to", F.expr(times.plus_seconds("window_from", times.WEEK)))
+        .withColumn("request_url", F.expr(with_parameters(request_url("url"), parameters)))
+        .select(*RESPONSE, "collector_id", "stop_reason", "window_from", "window_to", "request_url")
+    )

@@ -6,7 +6,8 @@ so a load can be stopped anywhere and repeated, or be given overlapping batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import operator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -83,27 +84,44 @@ def feed_table(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def load(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
-    """Load the feed's responses into its table, appending or replacing as the feed says."""
+    """Load the feed's responses into its table, appending or replacing as the feed says.
+
+    Rejected elements go to ``<feed>_quarantine`` and every run to ``<feed>_runs``. A run is logged
+    again only when its result changes, as when a late page completes it.
+    """
     table = feed_table(warehouse, feed)
+    quarantine, run_log = warehouse.table(f"{feed.name}_quarantine"), warehouse.table(f"{feed.name}_runs")
+    if table.exists() and run_log.exists():
+        responses = lookup(responses, _settled_runs(feed, table, run_log), RUN, "left_anti")
+
     with extract(feed, responses) as batch:
-        if feed.replace_by is None:
-            store(feed, batch, warehouse, lambda: append_runs(table, batch.rows))
-        else:
-            store(feed, batch, warehouse, lambda: replace_with_newest(table, batch.rows, feed.replace_by))
 
+        def write_rows() -> None:
+            if feed.replace_by is None:
+                append_runs(table, batch.rows)
+            else:
+                replace_with_newest(table, batch.rows, feed.replace_by)
 
-def store(feed: Feed, batch: Batch, warehouse: Warehouse, write_rows: Callable[[], None]) -> None:
-    """Write the rows, and beside them the tables ``<feed>_quarantine`` and ``<feed>_runs``.
+        def write_findings() -> None:
+            append_rejected(quarantine, batch.rejected)
+            run_log.append_new(batch.runs, [*RUN, "row_count", "error"], since="run_at")
 
-    A run is logged again only when its result changes, as when a late page completes it.
-    """
-    quarantine, runs = warehouse.table(f"{feed.name}_quarantine"), warehouse.table(f"{feed.name}_runs")
-    writes = [
-        write_rows,
-        lambda: quarantine.append_new(batch.rejected, [*RESPONSE, "element_no"], since="run_at"),
-        lambda: runs.append_new(batch.runs, [*RUN, "row_count", "error"], since="run_at"),
-    ]
-    concurrently(warehouse.spark, lambda write: write(), writes)
+        concurrently(warehouse.spark, operator.call, [write_rows, write_findings])
+
+
+def _settled_runs(feed: Feed, table: Table, run_log: Table) -> DataFrame:
+    """The runs that need not be parsed again: logged as whole, and stored or replaced by a newer one."""
+    logged = run_log.read().where("success AND error IS NULL").select(*RUN)
+    stored = table.read().selectExpr("_endpoint AS endpoint", "_run_at AS run_at")
+    if feed.replace_by is None:
+        return logged.join(stored.distinct(), RUN, "left_semi")
+    newest = stored.groupBy("endpoint").agg(F.max("run_at").alias("newest"))
+    return lookup(logged, newest, ["endpoint"]).where("run_at <= newest").select(*RUN)
+
+
+def append_rejected(table: Table, rejected: DataFrame) -> None:
+    """Quarantine the rejected elements that the table does not hold yet."""
+    table.append_new(rejected, [*RESPONSE, "element_no"], since="run_at")
 
 
 def append_runs(table: Table, rows: DataFrame) -> None:

@@ -132,6 +132,15 @@ def single(value: Json) -> str:
     return f"filter(array({_entry(value.variant)}), _entry -> _entry.value IS NOT NULL)"
 
 
+def with_map_as_list(body: Json, key: str) -> str:
+    """``body``, except that a map from id to record under ``key`` becomes a list of records with an ``id``."""
+    record = Json("_entry.value")
+    others = f"map_filter({record.members}, (_name, _value) -> _name != 'id')"
+    identified = f"to_variant_object(map_concat(map('id', CAST(_entry.key AS variant)), {others}))"
+    records = f"transform({keyed(body[key])}, _entry -> if({record.has_members}, {identified}, _entry.value))"
+    return f"if({body[key].is_object}, to_variant_object({struct({key: records})}), {body.variant})"
+
+
 def read_records(frame: DataFrame, entries: str, layout: Layout) -> DataFrame:
     """One row per entry, with its ``element_no``, map ``key``, raw ``element`` and typed ``record``.
 

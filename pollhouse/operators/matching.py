@@ -13,11 +13,14 @@ from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import magnitude_section, with_position
 from pollhouse.session import materialize
 
+# A group of this many offers takes a few megabytes in one task.
+MAX_OFFERS_PER_TASK = 100_000
+
 _LEVEL = ["group", "level"]
 _PICK = [*_LEVEL, "place", "candidate"]
 
 
-def fill_from_the_top(offers: DataFrame, max_offers_per_task: int = 20_000) -> DataFrame:
+def fill_from_the_top(offers: DataFrame, max_offers_per_task: int = MAX_OFFERS_PER_TASK) -> DataFrame:
     """The ``candidate`` and ``score`` for each ``place`` (from 1) of each ``group`` and ``level`` that is filled.
 
     ``offers`` has one row per group, level and eligible candidate, with the level's number of

@@ -23,6 +23,12 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.backfill_log(read_table(spark, data_dir, "api_responses"))
 
 
+def backfill_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that would resume the backfills cut short by a lost or failed window."""
+    responses, configs = read_tables(spark, data_dir, "api_responses", "collector_configs")
+    return inspection.windows_to_refetch(inspection.backfill_log(responses), responses, configs)
+
+
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every JSON path and type in the landed bodies, to spot changes in the API."""
     return shapes.path_census(read_table(spark, data_dir, "api_responses"))

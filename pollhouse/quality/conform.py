@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import types as T
 
 from pollhouse.errors import SchemaError
-from pollhouse.functions import tokens
+from pollhouse.functions import times, tokens
 from pollhouse.functions.sql import all_labels, bind, first_label, identifier
 from pollhouse.sources.staged import distinct_records, parsable_records, parse_records, record_values, token_of
 
@@ -36,18 +36,18 @@ _CONVERSIONS = {
 }
 
 
-def _conversions(field: StructField) -> _Conversions:
+def _conversions(field: T.StructField) -> _Conversions:
     type_name = field.dataType.simpleString()
     if type_name not in _CONVERSIONS:
         raise SchemaError(f"Cannot convert {field.name} to {type_name}; use one of {', '.join(_CONVERSIONS)}")
     return _CONVERSIONS[type_name]
 
 
-def _read(field: StructField, convert: Converter) -> str:
+def _read(field: T.StructField, convert: Converter) -> str:
     return bind("_token", token_of(field.name), convert("_token"))
 
 
-def conform_leniently(staged: DataFrame, schema: StructType) -> DataFrame:
+def conform_leniently(staged: DataFrame, schema: T.StructType) -> DataFrame:
     """Coerce every parsable record to ``schema``, filling required columns that stay null.
 
     A required key that no record has at all points to the wrong schema, and is an error.
@@ -73,7 +73,7 @@ def _require_keys(staged: DataFrame, keys: list[str]) -> None:
         raise SchemaError(f"No record has the required columns {', '.join(absent)}")
 
 
-def validate_strictly(staged: DataFrame, schema: StructType) -> DataFrame:
+def validate_strictly(staged: DataFrame, schema: T.StructType) -> DataFrame:
     """Convert each record to ``schema`` without guessing, naming the ``bad_fields`` that fail.
 
     Unparsable records stay, with ``is_parsable`` false. Invalid ones keep their ``record_json``.
@@ -92,7 +92,7 @@ def validate_strictly(staged: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def fill_from_template(staged: DataFrame, schema: StructType, template: Mapping[str, object]) -> DataFrame:
+def fill_from_template(staged: DataFrame, schema: T.StructType, template: Mapping[str, object]) -> DataFrame:
     """Give absent and null keys the template's value and list them in ``filled_fields``.
 
     A value that is given but does not fit becomes null; the template never hides it.
@@ -120,6 +120,23 @@ def timestamps_by_name(staged: DataFrame, exclude: Collection[str] = ()) -> Data
     )
 
 
+def convert_columns_by_name(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """In a flat table, read text and number columns named like timestamps as times, and widen other numbers."""
+    converted = {}
+    for field in table.schema:
+        if field.name in exclude:
+            continue
+        column = identifier(field.name)
+        if "timestamp" in field.name.lower() and isinstance(field.dataType, T.StringType | T.NumericType):
+            text = f"string({column})"
+            converted[field.name] = F.expr(f"coalesce({times.from_iso(text)}, {times.from_unix_seconds(text)})")
+        elif isinstance(field.dataType, T.IntegralType):
+            converted[field.name] = F.col(column).cast("bigint")
+        elif isinstance(field.dataType, T.FloatType):
+            converted[field.name] = F.col(column).cast("double")
+    return table.withColumns(converted)
+
+
 def integers_or_zero(staged: DataFrame, keys: Collection[str]) -> DataFrame:
     """Convert the values under ``keys`` to 64-bit integers. Whatever cannot be becomes 0 and is marked."""
     return (

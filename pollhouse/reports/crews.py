@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions.sketches import distinct_sketch
 from pollhouse.operators.components import connected_components
 from pollhouse.operators.joins import lookup
-from pollhouse.operators.matching import fill_from_the_top
+from pollhouse.operators.matching import MAX_OFFERS_PER_TASK, fill_from_the_top
 from pollhouse.operators.sequences import magnitude_section, with_position
 from pollhouse.reports.earnings import CRIME
 from pollhouse.reports.standard import IS_SUCCESSFUL, MEMBER, PROVEN_PASS_RATE
@@ -41,7 +41,10 @@ def linked_groups(crimes: DataFrame) -> DataFrame:
 
 
 def staff_open_slots(
-    crimes: DataFrame, members: DataFrame, min_score: int = PROVEN_PASS_RATE, max_offers_per_task: int = 20_000
+    crimes: DataFrame,
+    members: DataFrame,
+    min_score: int = PROVEN_PASS_RATE,
+    max_offers_per_task: int = MAX_OFFERS_PER_TASK,
 ) -> DataFrame:
     """Give each open slot the best free member who has proven themselves at its difficulty or above.
 

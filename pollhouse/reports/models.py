@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def segment_members(members: DataFrame, crimes: DataFrame, segments: int = 5, se
     """Cluster members with k-means by their standardised level, tenure and number of successful crimes.
 
     Members with equal figures are one weighted point, so the iterations run over far fewer rows
-    than there are members.
+    than there are members. With no more points than segments, each point is a segment.
     """
     successes = (
         crimes.where(IS_SUCCESSFUL)
@@ -89,23 +90,29 @@ def segment_members(members: DataFrame, crimes: DataFrame, segments: int = 5, se
         .fillna({"successes": 0}),
         "members",
     )
-    if figures.isEmpty():
-        return figures.withColumn("segment", F.lit(0))
-    scaled = _with_standard_scores(figures)
-    points = materialize(scaled.groupBy("features").agg(F.expr("double(count(*)) AS weight")), "points")
-    wanted = min(segments, points.count())
-    # An unlucky start leaves a cluster empty; another seed mends that.
-    for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.02, seed=seed + attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(scaled).select(*figures.columns, "segment")
+    points = materialize(figures.groupBy(*_MEMBER_FEATURES).agg(F.expr("count(*) AS weight")), "points")
+    few = sorted(points.select(*_MEMBER_FEATURES).take(segments + 1))
+    if len(few) <= segments:
+        labels = F.lit([list(point) for point in few]).cast("array<array<bigint>>")
+        return figures.withColumn("segment", F.array_position(labels, F.array(*_MEMBER_FEATURES)).cast("int") - 1)
+    moments = figures.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _MEMBER_FEATURES)).first()
+    model = _fit_clusters(_standardize(points, moments), segments, seed)
+    return model.transform(_standardize(figures, moments)).select(*figures.columns, "segment")
 
 
-def _with_standard_scores(figures: DataFrame) -> DataFrame:
-    moments = figures.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _MEMBER_FEATURES)).first()
+def _standardize(figures: DataFrame, moments: Sequence[tuple[float, float]]) -> DataFrame:
     scores = {
         f"{name}_score": (F.col(name) - mean) / (deviation or 1.0)
         for name, (mean, deviation) in zip(_MEMBER_FEATURES, moments, strict=True)
     }
     return VectorAssembler(inputCols=list(scores), outputCol="features").transform(figures.withColumns(scores))
+
+
+def _fit_clusters(points: DataFrame, count: int, seed: int) -> KMeansModel:
+    """An unlucky start leaves a cluster empty; the next seed is then tried."""
+    k_means = KMeans(k=count, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.02)
+    for attempt in range(_CLUSTERING_ATTEMPTS):
+        model = k_means.setSeed(seed + attempt).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == count:
+            break
+    return model

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pollhouse.errors import ConfigurationError
 from pollhouse.filesystem import FileSystem
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -28,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing JSON costs far more per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep the state of streaming alerts off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,16 +47,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, where every executor can reach it.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts as
+    long as this process.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pollhouse-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"{(root or _local_scratch().name).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> TemporaryDirectory:
+    folder = TemporaryDirectory(prefix="pollhouse-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -82,7 +89,9 @@ def _write_and_read(frame: DataFrame, new_folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(new_folder)
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Submit a handful of independent Spark jobs together, so that they share the executors."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:

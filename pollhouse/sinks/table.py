@@ -23,6 +23,7 @@ from pollhouse.operators.joins import lookup
 from pollhouse.session import empty_frame
 from pollhouse.sinks.commit_log import Commit, CommitLog
 from pollhouse.sinks.enforcement import breaking_changes, enforce_schema
+from pollhouse.sources.files import list_objects
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +85,7 @@ class Table:
             self.create(existing_paths)
 
     def drop(self) -> None:
-        """Make the table unknown. Its files are left to the storage's own expiry rules."""
+        """Make the table unknown. Its files stay, so ``restore`` can bring it back."""
         self._commit(self.state(), None, ())
 
     def restore(self, version: int) -> None:
@@ -156,6 +157,19 @@ class Table:
         rows = self._scan(base.schema, base.paths).hint("rebalance")
         self._commit(base, base.schema, self._write_folder(rows, base.schema), base.properties)
 
+    def unused_files(self, kept_versions: int = 1) -> DataFrame:
+        """List the table's own data files that its last ``kept_versions`` versions do not need.
+
+        They come from replaced rows and stopped writes. Whoever cleans them up should spare the
+        most recent ones, which may belong to a write that is still under way.
+        """
+        newest = self._log.latest().version
+        states = [self._log.at(version) for version in range(newest, max(newest - kept_versions, 0), -1)]
+        used = {path.rpartition("/")[2] for state in states for path in state.paths}
+        files = list_objects(self.spark, self.folder, "*.parquet")
+        file_name, folder_name = (F.element_at(F.split("object_path", "/"), place) for place in (-1, -2))
+        return files.where(~file_name.isin(used) & ~folder_name.isin(used))
+
     def _without_keys(self, base: Commit, outgoing: DataFrame) -> tuple[str, ...]:
         keys = outgoing.columns
         stored = self._scan(base.schema, base.paths)

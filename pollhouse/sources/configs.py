@@ -33,12 +33,9 @@ def entries(configs: DataFrame) -> DataFrame:
 
     ``is_shadowed`` marks an entry whose name a later one of the same collector takes over.
     """
-    exploded = configs.selectExpr("*", "reverse(endpoints.name) AS names_backwards").selectExpr(
-        "* EXCEPT (endpoints)", "posexplode(endpoints) AS (entry_no, entry)"
-    )
-    last_entry_no = "size(names_backwards) - array_position(names_backwards, entry.name)"
+    last_entry_no = "max(entry_no) OVER (PARTITION BY collector_id, entry.name)"
     key_name = f"coalesce(entry.api_key, '{DEFAULT_KEY_NAME}')"
-    return exploded.selectExpr(
+    return configs.selectExpr("*", "posexplode(endpoints) AS (entry_no, entry)").selectExpr(
         "collector_id",
         "entry_no",
         "entry.name AS endpoint",

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 from tests.models import values as v
@@ -347,6 +347,29 @@ def backfill_progress(tables: dict) -> Iterator[dict]:
                 break
 
 
+def backfill_refetch_list(tables: dict) -> Iterator[dict]:
+    collectors = {(run.endpoint, run.run_at): run.responses[min(run.responses)]["collector_id"] for run in runs(tables)}
+    urls = {
+        (config["collector_id"], entry["name"]): entry["url"]
+        for config in tables["collector_configs"]
+        for entry in config["endpoints"] or []
+    }
+    for window in backfill_progress(tables):
+        if window["stop_reason"] in ("absent", "unusable"):
+            collector_id = collectors[window["endpoint"], window["run_at"]]
+            end = window["run_at"].replace(microsecond=0) - timedelta(weeks=window["seq"] - 1)
+            seconds = (end - datetime(1970, 1, 1)) // timedelta(seconds=1)
+            url = urls.get((collector_id, window["endpoint"]))
+            if url and "key=" not in url:
+                url += "&key={API_KEY}" if "?" in url else "?key={API_KEY}"
+            yield {column: window[column] for column in ("endpoint", "run_at", "seq", "stop_reason")} | {
+                "collector_id": collector_id,
+                "window_from": end - timedelta(weeks=1),
+                "window_to": end,
+                "request_url": f"{url}&cat=all&sort=DESC&from={seconds - 604800}&to={seconds}" if url else None,
+            }
+
+
 def _elements(tables: dict, pattern: str, key: str) -> Iterator[tuple[Run, int, int, object]]:
     for run in runs(tables, pattern):
         for seq in run.responses:
@@ -468,6 +491,7 @@ MODELS = {
     "run_endpoints": run_endpoints,
     "merge_pages": merge_pages,
     "backfill_progress": backfill_progress,
+    "backfill_refetch_list": backfill_refetch_list,
     "rejected_records": rejected_records,
     "crime_slots_table": crime_slots_table,
     "crime_reward_items_table": crime_reward_items_table,

@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from pollhouse.cli import main
 from pollhouse.feeds.registry import FEEDS
@@ -90,7 +90,7 @@ def test_configuration_files(spark, tmp_path):
     assert tuples(effective_entries(read_config_files(spark, str(tmp_path))), "endpoint", "storage_mode") == [(ENDPOINT, "append")]
     # A file that was cut off on purpose.
     (tmp_path / "two.json").write_text('{"collector_id": 2, "endpoints": [')
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="two.json"):
         read_config_files(spark, str(tmp_path)).collect()
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from pollhouse.errors import SchemaError
 from pollhouse.plans import maintenance, operations, staging
+from pollhouse.quality.conform import convert_columns_by_name
 from pollhouse.quality.guarded_replace import GuardedTable
 from pollhouse.quality.profile import gate_groups, profile_columns
 from tests.models.records import schema_revisions
@@ -77,6 +78,14 @@ def test_template_and_excluded_keys_are_parameters(spark, tmp_path):
     assert tuples(staging.normalize_timestamps(spark, data, exclude=["timestamp"]), "field_name") == [("Own_Timestamp",)]
 
 
+def test_columns_are_converted_by_name(spark):
+    ddl = "a_Timestamp string, timestamp double, raw_timestamp int, n int, share float"
+    table = frame(spark, ddl, [("2025-06-02T02:00:00+01:00", 1748822400.0, 5, 1, 0.5)])
+    converted = convert_columns_by_name(table, exclude=["raw_timestamp"])
+    assert [data_type for _, data_type in converted.dtypes] == ["timestamp_ntz"] * 2 + ["int", "bigint", "double"]
+    assert tuples(converted) == [(hour(1), hour(0), 5, 1, 0.5)]
+
+
 def test_profile_of_any_table(spark):
     rows = [(1, float("nan"), "", None, [1]), (3, 2.0, "a", None, None)]
     assert tuples(profile_columns(frame(spark, "`a.b` int, f float, `s t` string, void string, list array<int>", rows))) == [

@@ -129,6 +129,19 @@ def test_compaction_keeps_the_rows(table, batch):
     assert (len(files(table)), tuples(table.read())) == (1, [*STORED, (3, "c")])
 
 
+def test_unused_files_are_those_of_replaced_rows_and_stopped_writes(table, batch):
+    def unused(kept_versions):
+        return {path.removeprefix("file:") for (path,) in tuples(table.unused_files(kept_versions), "object_path")}
+
+    replaced = files(table)
+    table.write(batch((3, "c")))
+    table.replace_keys(batch((1, "new")), ["id"])
+    assert (unused(kept_versions=1), unused(kept_versions=2)) == (replaced, set())
+    with stop_at_commit("things"):
+        table.write(batch((4, "d")))
+    assert len(unused(kept_versions=9)) == 1
+
+
 def test_log_finds_its_newest_commit_and_refuses_a_second_writer(spark, tmp_path):
     for version in range(1, 20):
         CommitLog(spark, str(tmp_path)).add(Commit(version))
