@@ -63,7 +63,9 @@ def _jobs(_: Namespace) -> None:
 def _feeds(_: Namespace) -> None:
     """List the feeds with their endpoint types and table schemas."""
     for feed in FEEDS:
-        print(f"{feed.name} ({feed.endpoint_type}): {feed.endpoint} -> {feed.table}\n    {' '.join(feed.schema.split())}")
+        print(
+            f"{feed.name} ({feed.endpoint_type}): {feed.endpoint} -> {feed.table}\n    {' '.join(feed.schema.split())}"
+        )
 
 
 def _report(arguments: Namespace) -> DataFrame:

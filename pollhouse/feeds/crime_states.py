@@ -32,7 +32,8 @@ def merge_latest_states(table: Table, responses: DataFrame) -> None:
     latest = first_per_key(sightings(responses), CRIME, [F.desc("run_at"), "seq", F.desc("element_no")])
     stored = table.read().selectExpr(*CRIME, "struct(name, status, seen_at) AS stored")
     action = first_label(
-        {"inserted": "stored IS NULL", "confirmed": "name = stored.name AND status = stored.status"}, otherwise="updated"
+        {"inserted": "stored IS NULL", "confirmed": "name = stored.name AND status = stored.status"},
+        otherwise="updated",
     )
     changes = (
         latest.join(stored, CRIME, "left")

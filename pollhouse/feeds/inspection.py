@@ -128,7 +128,8 @@ def windows_to_refetch(log: DataFrame, responses: DataFrame, configs: DataFrame)
 
     The URL comes from the collector of the run's earliest response; it is null without an entry.
     """
-    collectors = responses.where("fetch_mode = 'window'").groupBy(*RUN).agg(F.min_by("collector_id", "seq").alias("collector_id"))
+    windows = responses.where("fetch_mode = 'window'")
+    collectors = windows.groupBy(*RUN).agg(F.min_by("collector_id", "seq").alias("collector_id"))
     anchor = times.period_start("run_at", 1)
     span = [f"unix_seconds({times.to_instant(end)})" for end in ("window_from", "window_to")]
     parameters = f"concat('{_WINDOW_PARAMETERS}&from=', {span[0]}, '&to=', {span[1]})"

@@ -35,7 +35,8 @@ def triage(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def deliver(name: str) -> None:
         condition, columns = _DESTINATIONS[name]
-        warehouse.table(name).append_new(sorted_out.where(condition).select(*RESPONSE, *columns), RESPONSE, since="run_at")
+        rows = sorted_out.where(condition).select(*RESPONSE, *columns)
+        warehouse.table(name).append_new(rows, RESPONSE, since="run_at")
 
     concurrently(warehouse.spark, deliver, _DESTINATIONS)
     return sorted_out.select(*summary, "payload_bytes")

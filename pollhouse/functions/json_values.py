@@ -58,6 +58,11 @@ class Json:
         """The members of an object as a map; null for any other value."""
         return self.cast("map<string, variant>")
 
+    @property
+    def is_given(self) -> str:
+        """False for an absent value and for JSON null."""
+        return f"({self.variant} IS NOT NULL AND NOT is_variant_null({self.variant}))"
+
     @property
     def is_object(self) -> str:
         return f"({self.cast('struct<>')} IS NOT NULL)"

@@ -34,7 +34,16 @@ def bind(name: str, value: str, body: str) -> str:
 
 def struct(fields: Mapping[str, str]) -> str:
     """A struct of the named expressions."""
-    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
+    return f"named_struct({_pairs(fields)})"
+
+
+def mapping(entries: Mapping[str, str]) -> str:
+    """A map from the given keys to their expressions."""
+    return f"map({_pairs(entries)})"
+
+
+def _pairs(entries: Mapping[str, str]) -> str:
+    return ", ".join(f"{literal(name)}, {value}" for name, value in entries.items())
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:

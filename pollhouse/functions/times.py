@@ -64,7 +64,9 @@ def from_unix_seconds(text: str, positive_only: bool = False) -> str:
     """Numeric text as Unix seconds, to the nearest microsecond; null outside the years 1 to 9999."""
     exact = f"if(abs(_seconds) < 1E-7D, 0, CAST({text} AS decimal(18, 6)))"
     is_plausible = f"_seconds > {0 if positive_only else -_END_SECOND} AND _seconds <= {_END_SECOND}"
-    return bind("_seconds", to_double(text), f"if({is_plausible}, {_in_calendar(plus_seconds(_UNIX_EPOCH, exact))}, NULL)")
+    return bind(
+        "_seconds", to_double(text), f"if({is_plausible}, {_in_calendar(plus_seconds(_UNIX_EPOCH, exact))}, NULL)"
+    )
 
 
 def _in_calendar(time: str) -> str:
@@ -81,7 +83,8 @@ def from_iso(text: str) -> str:
     """A real ``YYYY-MM-DD[(T| )hh:mm:ss[.ffffff][Z|±hh:mm]]`` in UTC; null for any other text."""
     wall_clock = f"try_cast(regexp_replace({text}, {literal(_ZONE + '$')}, '') AS timestamp_ntz)"
     offset = f"int(substr({text}, -5, 2)) * {HOUR} + int(substr({text}, -2)) * {MINUTE}"
-    shift = f"CASE substr(substr({text}, 11), -6, 1) WHEN '+' THEN -({offset}) WHEN '-' THEN {offset} ELSE 0 END"
+    offset_sign = f"substr(substr({text}, 11), -6, 1)"
+    shift = f"CASE {offset_sign} WHEN '+' THEN -({offset}) WHEN '-' THEN {offset} ELSE 0 END"
     return f"CASE WHEN {matches(text, _ISO_TIME)} THEN {_in_calendar(plus_seconds(wall_clock, shift))} END"
 
 

@@ -9,11 +9,6 @@ from pollhouse.functions.sql import matches
 TRUE_WORDS = ("true", "1", "yes")
 
 
-def is_given(token: str) -> str:
-    """False for an absent value and for JSON null."""
-    return f"coalesce({token}.kind != 'null', false)"
-
-
 def is_json_integer(token: str) -> str:
     """Whether this is a number written without fraction or exponent, of any size."""
     return f"coalesce({token}.kind = 'number' AND {matches(f'{token}.text', numbers.SIGNED_DIGITS)}, false)"

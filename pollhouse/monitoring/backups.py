@@ -50,7 +50,9 @@ def folder_totals(objects: DataFrame, prefix: str = BACKUP_PREFIX) -> DataFrame:
     )
 
 
-def retention(objects: DataFrame, daily: int = 7, weekly: int = 4, monthly: int = 3, prefix: str = BACKUP_PREFIX) -> DataFrame:
+def retention(
+    objects: DataFrame, daily: int = 7, weekly: int = 4, monthly: int = 3, prefix: str = BACKUP_PREFIX
+) -> DataFrame:
     """Mark the newest backup of each table's latest days, weeks and months as kept, and the rest as expired."""
     policies = {
         "keep_daily": (F.col("day"), daily),
@@ -59,8 +61,12 @@ def retention(objects: DataFrame, daily: int = 7, weekly: int = 4, monthly: int
     }
     backups = _backups(objects, prefix)
     newest_first = Window.partitionBy("table_name").orderBy(F.desc("day"))
-    closes_period = {name: ~period.eqNullSafe(F.lag(period).over(newest_first)) for name, (period, _) in policies.items()}
-    is_kept = {name: F.col(name) & (F.count_if(name).over(newest_first) <= count) for name, (_, count) in policies.items()}
+    closes_period = {
+        name: ~period.eqNullSafe(F.lag(period).over(newest_first)) for name, (period, _) in policies.items()
+    }
+    is_kept = {
+        name: F.col(name) & (F.count_if(name).over(newest_first) <= count) for name, (_, count) in policies.items()
+    }
     kept = _newest_per_day(backups).withColumns(closes_period).withColumns(is_kept).where(" OR ".join(policies))
     return (
         backups.select("object_path", "table_name", "created_at")

@@ -39,7 +39,9 @@ def entry_problems(configs: DataFrame) -> DataFrame:
         "shadowed": "is_shadowed",
         "no_processor": f"is_named AND {endpoint_type('endpoint')} IS NULL",
     }
-    return entries(configs).selectExpr("collector_id", "entry_no", f"explode({all_labels(problems)}) AS problem", "endpoint")
+    return entries(configs).selectExpr(
+        "collector_id", "entry_no", f"explode({all_labels(problems)}) AS problem", "endpoint"
+    )
 
 
 def schedule(configs: DataFrame) -> DataFrame:

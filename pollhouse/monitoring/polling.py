@@ -32,7 +32,10 @@ def key_usage(responses: DataFrame, configs: DataFrame, spacing_seconds: int = 1
     follows_closely = f"requested_at < {plus_seconds('previous_at', spacing_seconds)}"
     return (
         spaced.groupBy(*_KEY, F.expr(period_start("requested_at", MINUTE)).alias("minute_start"))
-        .agg(F.sum("requests").alias("requests"), F.expr(f"sum(if({follows_closely}, requests, requests - 1)) AS too_soon"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.expr(f"sum(if({follows_closely}, requests, requests - 1)) AS too_soon"),
+        )
         .join(configs.select("collector_id", "defaults.rate_limit"), "collector_id", "left")
         .fillna({"rate_limit": DEFAULT_RATE_LIMIT})
         .selectExpr("*", "requests > rate_limit AS over_limit")
@@ -76,7 +79,9 @@ def backfill_windows(crimes: DataFrame, window_seconds: int = WEEK) -> DataFrame
         .selectExpr("*", f"explode(if({on_border}, array(whole, whole + 1), array(whole + 1))) AS filled_no")
         .groupBy("faction_id", "anchor", "filled_no")
         .agg(F.count_distinct("id").alias("crimes"))
-        .withColumns({"previous_no": F.lag("filled_no", 1, 0).over(in_order), "filled_so_far": F.row_number().over(in_order)})
+        .withColumns(
+            {"previous_no": F.lag("filled_no", 1, 0).over(in_order), "filled_so_far": F.row_number().over(in_order)}
+        )
     )
     return filled.selectExpr("*", "explode(sequence(previous_no + 1, filled_no)) AS window_no").selectExpr(
         "faction_id",

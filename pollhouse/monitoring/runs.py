@@ -75,7 +75,9 @@ def hourly_duration_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame
     return (
         _distinct_lines(log, HAS_DURATION)
         .groupBy(F.expr(period_start("logged_at", HOUR)).alias("hour_start"))
-        .agg(F.expr("count(*) AS runs"), F.percentile_approx("duration_seconds", [0.5, 0.95, 0.99], accuracy).alias("at"))
+        .agg(
+            F.expr("count(*) AS runs"), F.percentile_approx("duration_seconds", [0.5, 0.95, 0.99], accuracy).alias("at")
+        )
         .selectExpr("hour_start", "runs", "at[0] AS p50", "at[1] AS p95", "at[2] AS p99")
     )
 
@@ -83,7 +85,9 @@ def hourly_duration_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame
 def metric_points(log: DataFrame) -> DataFrame:
     """One point per number or boolean in a line's metrics, labelled with all its other entries."""
     nested = Json(f"{_METRICS.members}[name]").json
-    in_written_order = bind("_text", nested, f"if(contains(_text, '{{'), {member_as_written('metrics', 'name')}, _text)")
+    in_written_order = bind(
+        "_text", nested, f"if(contains(_text, '{{'), {member_as_written('metrics', 'name')}, _text)"
+    )
     label_text = f"coalesce(token.text, {in_written_order})"
     is_point = "token.kind IN ('number', 'boolean')"
     labels = f"""sort_array(map_values(transform_values(

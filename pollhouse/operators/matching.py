@@ -38,7 +38,9 @@ def _fill_at_once(offers: DataFrame) -> DataFrame:
     queues = offers.groupBy(*_LEVEL, "places").agg(
         F.expr("sort_array(collect_list(struct(-score, candidate))).candidate AS queue")
     )
-    levels = queues.groupBy("group").agg(F.expr("sort_array(collect_list(struct(level, places, queue)), false) AS levels"))
+    levels = queues.groupBy("group").agg(
+        F.expr("sort_array(collect_list(struct(level, places, queue)), false) AS levels")
+    )
     take_turn = "slice(array_except(next.queue, flatten(taken)), 1, int(least(next.places, size(next.queue))))"
     chosen = f"aggregate(levels, slice(levels.queue, 1, 0), (taken, next) -> array_append(taken, {take_turn}))"
     return (

@@ -79,10 +79,9 @@ def export_json_lines(spark: SparkSession, data_dir: str, export_dir: str | None
     rosters = read_table(spark, data_dir, "faction_members").selectExpr(
         "*", "string(date(server_timestamp)) AS snapshot_date", f"{time_of_day('server_timestamp')} AS snapshot_time"
     )
-    schema = write_json_lines(rosters, folder)
-    return spark.read.schema(schema).json(folder, mode="FAILFAST").select(
-        "faction_id", "id", "name", "level", "is_in_oc", "server_timestamp", "last_action_timestamp", "snapshot_date", "snapshot_time"
-    )
+    exported = spark.read.schema(write_json_lines(rosters, folder)).json(folder, mode="FAILFAST")
+    times = ["server_timestamp", "last_action_timestamp", "snapshot_date", "snapshot_time"]
+    return exported.select("faction_id", "id", "name", "level", "is_in_oc", *times)
 
 
 def backup_listing(spark: SparkSession, data_dir: str, prefix: str = backups.BACKUP_PREFIX) -> DataFrame:

@@ -15,7 +15,8 @@ from pollhouse.sources.tables import read_table, read_tables
 def endpoint_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the catalog of all configured endpoints, and the nameless entries to an error table."""
     configs, warehouse = read_table(spark, data_dir, "collector_configs"), Warehouse.open(spark, warehouse_dir)
-    warehouse.table("endpoint_catalog_errors").overwrite(catalog.entry_problems(configs).where("problem = 'missing_name'"))
+    nameless = catalog.entry_problems(configs).where("problem = 'missing_name'")
+    warehouse.table("endpoint_catalog_errors").overwrite(nameless)
     table = warehouse.table("endpoint_catalog")
     table.overwrite(catalog.catalog(configs))
     return table.read()

@@ -6,12 +6,10 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollhouse.operators.joins import lookup
 from pollhouse.quality import conform, records
 from pollhouse.schemas import parse_schema
-from pollhouse.session import concurrently, materialize, materialized
+from pollhouse.session import concurrently, materialize
 from pollhouse.sinks.warehouse import Warehouse
-from pollhouse.sources.staged import parsable_records
 from pollhouse.sources.tables import read_table, read_tables
 
 MEMBER_RECORD = """
@@ -29,7 +27,9 @@ CRIME_RECORD = """
 READING_RECORD = "id bigint, timestamp timestamp_ntz, name string, value double, status string"
 READING_TEMPLATE = {"name": "", "value": 0.0, "status": "unknown"}
 
-INTEGER_KEYS = ("id", "level", "days_in_faction", "life_current", "difficulty", "rewards_money", "currency_id", "circulation")
+INTEGER_KEYS = (
+    "id", "level", "days_in_faction", "life_current", "difficulty", "rewards_money", "currency_id", "circulation"
+)
 
 
 def _dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -71,21 +71,20 @@ def template_fill(
 ) -> DataFrame:
     """Complete the staged readings from a template row and append them to their table."""
     table = Warehouse.open(spark, warehouse_dir).table("readings")
-    table.append_new(conform.fill_from_template(_dataset(spark, data_dir, "readings"), parse_schema(schema), template), ["record_id"])
+    completed = conform.fill_from_template(_dataset(spark, data_dir, "readings"), parse_schema(schema), template)
+    table.append_new(completed, ["record_id"])
     return table.read()
 
 
 def conform_named_defaults(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the batches whose required columns are complete or have named defaults, and hold back the others."""
     staged, versions = read_tables(spark, data_dir, "staged_records", "schema_versions")
-    with materialized(parsable_records(staged.join(versions, "version_id", "left_semi")), "batches") as batches:
-        actions = records.required_column_actions(batches, versions)
-        failing = actions.where("NOT batch_passes").select("version_id").distinct()
-        _append_records(
-            Warehouse.open(spark, warehouse_dir),
-            conformed_records=records.filled_batches(batches, actions).select(*staged.columns),
-            held_records=lookup(batches, failing, records.BATCH, "left_semi").select(*staged.columns),
-        )
+    actions = records.required_column_actions(staged, versions)
+    _append_records(
+        Warehouse.open(spark, warehouse_dir),
+        conformed_records=records.filled_batches(staged, versions, actions),
+        held_records=records.records_of(staged, actions.where("NOT batch_passes")),
+    )
     return actions
 
 
@@ -94,18 +93,15 @@ def record_type_check(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     staged, versions = read_tables(spark, data_dir, "staged_records", "schema_versions")
     warehouse = Warehouse.open(spark, warehouse_dir)
     report = warehouse.table("type_violations")
-    claimed = parsable_records(staged.join(versions, "version_id", "left_semi"))
-    with materialized(claimed.drop("document"), "batches") as batches:
-        report.overwrite(records.type_violations(batches, versions))
-        sound = lookup(batches, report.read().select("version_id").distinct(), records.BATCH, "left_anti")
-        _append_records(warehouse, type_checked_records=sound.select(*staged.columns))
+    report.overwrite(records.type_violations(staged, versions))
+    sound = versions.join(report.read().select("version_id").distinct(), "version_id", "left_anti")
+    _append_records(warehouse, type_checked_records=records.records_of(staged, sound))
     return report.read().drop("version_id")
 
 
 def record_mode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the required and repeated fields that records do not honour."""
-    staged, versions = read_tables(spark, data_dir, "staged_records", "schema_versions")
-    return records.mode_violations(parsable_records(staged), versions).drop("version_id")
+    return records.mode_violations(*read_tables(spark, data_dir, "staged_records", "schema_versions"))
 
 
 def temporal_format_census(spark: SparkSession, data_dir: str) -> DataFrame:

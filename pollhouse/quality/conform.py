@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pollhouse.errors import SchemaError
 from pollhouse.functions import times, tokens
 from pollhouse.functions.sql import all_labels, bind, first_label, identifier
-from pollhouse.sources.staged import distinct_records, parsable_records, parse_records, record_values, token_of
+from pollhouse.sources.staged import distinct_records, parsable_records, parse_records, record_values, value_of
 
 Converter = Callable[[str], str]
 
@@ -44,7 +44,7 @@ def _conversions(field: T.StructField) -> _Conversions:
 
 
 def _read(field: T.StructField, convert: Converter) -> str:
-    return bind("_token", token_of(field.name), convert("_token"))
+    return bind("_token", value_of(field.name).token, convert("_token"))
 
 
 def conform_leniently(staged: DataFrame, schema: T.StructType) -> DataFrame:
@@ -63,8 +63,8 @@ def conform_leniently(staged: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _require_keys(staged: DataFrame, keys: list[str]) -> None:
     """Usually one of the first records has all keys, and the rest need not be read."""
-    records = parse_records(staged).where("document IS NOT NULL")
-    present = [f"{token_of(key)} IS NOT NULL" for key in keys]
+    records = parse_records(staged).where("content IS NOT NULL")
+    present = [f"{value_of(key).variant} IS NOT NULL" for key in keys]
     if not keys or not records.where(" AND ".join(present)).isEmpty():
         return
     seen = records.selectExpr(*(f"bool_or({condition})" for condition in present)).first()
@@ -79,14 +79,12 @@ def validate_strictly(staged: DataFrame, schema: T.StructType) -> DataFrame:
     Unparsable records stay, with ``is_parsable`` false. Invalid ones keep their ``record_json``.
     """
     values = [f"{_read(field, _conversions(field).strict)} AS {identifier(field.name)}" for field in schema]
-    failures = {
-        field.name: f"{identifier(field.name)} IS NULL AND ({not field.nullable} OR {tokens.is_given(token_of(field.name))})"
-        for field in schema
-    }
+    needs_value = {field.name: value_of(field.name).is_given if field.nullable else "true" for field in schema}
+    failures = {name: f"{identifier(name)} IS NULL AND {needs_value[name]}" for name in schema.names}
     return (
         distinct_records(staged)
-        .selectExpr("record_id", *values, "tokens", "record_json")
-        .selectExpr("* EXCEPT (tokens)", f"{all_labels(failures)} AS bad_fields", "tokens IS NOT NULL AS is_parsable")
+        .selectExpr("record_id", *values, "content", "record_json")
+        .selectExpr("* EXCEPT (content)", f"{all_labels(failures)} AS bad_fields", "content IS NOT NULL AS is_parsable")
         .withColumn("is_valid", F.expr("is_parsable AND size(bad_fields) = 0"))
         .withColumn("record_json", F.expr("if(is_valid, NULL, record_json)"))
     )
@@ -97,7 +95,7 @@ def fill_from_template(staged: DataFrame, schema: T.StructType, template: Mappin
 
     A value that is given but does not fit becomes null; the template never hides it.
     """
-    is_missing = {name: f"NOT {tokens.is_given(token_of(name))}" for name in schema.names}
+    is_missing = {name: f"NOT {value_of(name).is_given}" for name in schema.names}
     columns = []
     for field in schema:
         default = template.get(field.name)
@@ -113,9 +111,14 @@ def timestamps_by_name(staged: DataFrame, exclude: Collection[str] = ()) -> Data
     return (
         record_values(staged)
         .where(F.col("field_name").rlike("(?i)timestamp") & ~F.col("field_name").isin(list(exclude)))
-        .selectExpr("*", f"{tokens.iso_time('token')} AS from_iso", f"{tokens.positive_unix_time('token')} AS from_epoch")
         .selectExpr(
-            "record_id", "field_name", "coalesce(from_iso, from_epoch, staged_at) AS converted_at", f"{source} AS source"
+            "*", f"{tokens.iso_time('token')} AS from_iso", f"{tokens.positive_unix_time('token')} AS from_epoch"
+        )
+        .selectExpr(
+            "record_id",
+            "field_name",
+            "coalesce(from_iso, from_epoch, staged_at) AS converted_at",
+            f"{source} AS source",
         )
     )
 
@@ -143,5 +146,7 @@ def integers_or_zero(staged: DataFrame, keys: Collection[str]) -> DataFrame:
         record_values(staged)
         .where(F.col("field_name").isin(list(keys)))
         .selectExpr("record_id", "field_name", f"{tokens.integer_or_boolean('token')} AS converted")
-        .selectExpr("record_id", "field_name", "coalesce(converted, 0) AS int_value", "converted IS NULL AS was_defaulted")
+        .selectExpr(
+            "record_id", "field_name", "coalesce(converted, 0) AS int_value", "converted IS NULL AS was_defaulted"
+        )
     )

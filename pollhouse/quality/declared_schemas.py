@@ -90,7 +90,10 @@ def definition_faults(versions: DataFrame) -> DataFrame:
         with_fields(versions)
         .selectExpr("version_id", "posexplode_outer(fields) AS (field_no, field)")
         .selectExpr(
-            "version_id", "coalesce(field_no, -1) AS field_no", f"explode({all_labels(rules)}) AS rule", "field.name AS field_name"
+            "version_id",
+            "coalesce(field_no, -1) AS field_no",
+            f"explode({all_labels(rules)}) AS rule",
+            "field.name AS field_name",
         )
     )
 
@@ -137,7 +140,10 @@ def compatibility(versions: DataFrame) -> DataFrame:
     return (
         _with_previous(named, "table_rows", "by_name")
         .selectExpr(
-            "version_id", "table_name", "previous.version_id AS previous_version_id", f"coalesce({problems}, array()) AS problems"
+            "version_id",
+            "table_name",
+            "previous.version_id AS previous_version_id",
+            f"coalesce({problems}, array()) AS problems",
         )
         .selectExpr("*", "size(problems) = 0 AS is_compatible")
     )

@@ -86,4 +86,5 @@ class GuardedTable:
 
     def read(self) -> DataFrame:
         """Both tables, told apart by ``role``."""
-        return self.current.read().selectExpr("'current' AS role", "*").union(self.backup.read().selectExpr("'backup'", "*"))
+        current = self.current.read().selectExpr("'current' AS role", "*")
+        return current.union(self.backup.read().selectExpr("'backup' AS role", "*"))

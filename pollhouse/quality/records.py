@@ -1,7 +1,7 @@
 """Checks of staged records against the schema version that each of them claims.
 
-A batch is all records of one version. Records meet their schema as one row per version, and all
-per-batch verdicts are aggregates, so a version that most records claim is no bottleneck.
+A batch is all parsable records of one version. Records meet their schema as one row per version,
+and all verdicts on a batch are aggregates, so a version that most records claim is no bottleneck.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.functions import numbers, times, tokens
-from pollhouse.functions.json_values import Json
-from pollhouse.functions.sql import first_label, literal, literals, matches, struct
+from pollhouse.functions.json_values import Json, with_token
+from pollhouse.functions.sql import first_label, literal, mapping, matches
 from pollhouse.operators.joins import lookup
 from pollhouse.quality.declared_schemas import with_fields
 from pollhouse.session import materialize
-from pollhouse.sources.staged import DOCUMENT, parsable_records, record_values
+from pollhouse.sources.staged import VALUE, parsable_records, record_values
 
 BATCH = ["version_id"]
 
@@ -32,137 +32,146 @@ NAMED_DEFAULTS = {
     "status": "Unknown",
 }
 
-# When a non-null token fits a declared type. Temporal types are only checked for strings.
+# The form that a string of each temporal type must have.
+_TEMPORAL_FORMS = {
+    "DATE": times.is_date("token.text"),
+    "TIME": times.is_time("token.text"),
+    "DATETIME": times.is_datetime("token.text"),
+    "TIMESTAMP": times.is_iso_time("token.text"),
+}
+
+# When a value that is not null fits a declared type. Types that are not listed take anything.
 _FITS_TYPE = {
     "INTEGER": f"token.kind IN ('number', 'boolean') OR {matches('token.text', numbers.SIGNED_DIGITS)}",
     "FLOAT": f"token.kind = 'boolean' OR {matches('token.text', numbers.NUMERIC_TEXT)}",
     "BOOLEAN": "token.kind = 'boolean'",
-    "DATETIME": f"token.kind != 'string' OR {times.is_datetime('token.text')}",
-    "DATE": f"token.kind != 'string' OR {times.is_date('token.text')}",
-    "TIME": f"token.kind != 'string' OR {times.is_time('token.text')}",
-    "TIMESTAMP": f"token.kind != 'string' OR {times.is_iso_time('token.text')}",
+    **{name: f"token.kind != 'string' OR {has_form}" for name, has_form in _TEMPORAL_FORMS.items()},
 }
 
 
-def _declared(versions: DataFrame, condition: str, *attributes: str) -> DataFrame:
-    """Per version, the distinct named ``fields`` that meet ``condition``, reduced to some attributes."""
-    reduced = struct({attribute: f"field.{attribute}" for attribute in ("name", *attributes)})
-    wanted = f"filter(fields, field -> field.name IS NOT NULL AND {condition})"
-    return with_fields(versions).selectExpr("version_id", f"array_distinct(transform({wanted}, field -> {reduced})) AS fields")
+def _with_schemas(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """The parsable records of known versions, each with its version's named ``fields``."""
+    brief = "transform(fields, field -> struct(field.name, field.type, field.mode))"
+    schemas = with_fields(versions).selectExpr(*BATCH, f"filter({brief}, field -> field.name IS NOT NULL) AS fields")
+    return lookup(parsable_records(staged), schemas, BATCH)
 
 
-def _violations(records: DataFrame, declared: DataFrame, rule: str, **reported: str) -> DataFrame:
-    """Apply ``rule``, an expression over ``field`` and ``token``, to each declared field of each record."""
-    finding = struct({"field_name": "field.name", **reported, "rule": rule})
-    findings = f"zip_with(fields, transform(fields, field -> tokens[field.name]), (field, token) -> {finding})"
-    return records.join(declared, "version_id").selectExpr(
-        "record_id", "version_id", f"inline(array_distinct(filter({findings}, found -> found.rule IS NOT NULL)))"
+def _violations(staged: DataFrame, versions: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """For each record and declared field, the first of the ``rules`` that its value breaks."""
+    values = (
+        _with_schemas(staged, versions)
+        .selectExpr("*", "inline(fields) AS (field_name, field_type, mode)")
+        .selectExpr("*", "content[field_name] AS value")
     )
+    broken = f"explode(array({first_label(rules)})) AS rule"
+    return with_token(values, "token", VALUE).selectExpr("*", broken).where("rule IS NOT NULL")
 
 
-def type_violations(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """The values of ``parsable_records`` that do not fit their declared type, and nulls in required fields."""
+def type_violations(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """The values that do not fit their declared type, and the nulls in required fields."""
     fits = " ".join(f"WHEN '{name}' THEN coalesce({condition}, false)" for name, condition in _FITS_TYPE.items())
-    rule = first_label(
-        {
-            "required_null": "token.kind = 'null' AND field.mode = 'REQUIRED'",
-            "bad_type": f"token.kind != 'null' AND NOT CASE field.type {fits} ELSE true END",
-        }
-    )
-    declared = _declared(versions, "field.mode != 'REPEATED'", "type", "mode")
-    return _violations(records, declared, rule, field_type="field.type")
-
-
-def mode_violations(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """Required fields of ``parsable_records`` without a value, and repeated ones that are no list of values."""
-    elements = Json(f"{DOCUMENT.members}[field.name]").elements
-    required = first_label({"required_missing": "token IS NULL", "required_null": "token.kind = 'null'"})
-    repeated = first_label(
-        {
-            "not_a_list": "token.kind NOT IN ('null', 'list')",
-            "null_element": f"token.kind <=> 'list' AND exists({elements}, element -> is_variant_null(element))",
-        }
-    )
-    declared = _declared(versions, "field.mode IN ('REQUIRED', 'REPEATED')", "mode")
-    return _violations(records, declared, f"if(field.mode = 'REQUIRED', {required}, {repeated})")
+    rules = {
+        "required_null": "mode = 'REQUIRED' AND is_variant_null(value)",
+        "bad_type": f"mode != 'REPEATED' AND {VALUE.is_given} AND NOT CASE field_type {fits} ELSE true END",
+    }
+    found = _violations(staged, versions, rules)
+    return found.select(*BATCH, "record_id", "field_name", "field_type", "rule").distinct()
+
+
+def mode_violations(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """The required fields without a value, and the repeated ones that are not a list of values."""
+    holds_null = f"exists({VALUE.elements}, element -> is_variant_null(element))"
+    rules = {
+        "required_missing": "mode = 'REQUIRED' AND value IS NULL",
+        "required_null": "mode = 'REQUIRED' AND is_variant_null(value)",
+        "not_a_list": f"mode = 'REPEATED' AND {VALUE.is_given} AND NOT {VALUE.is_list}",
+        "null_element": f"mode = 'REPEATED' AND {holds_null}",
+    }
+    return _violations(staged, versions, rules).select("record_id", "field_name", "rule").distinct()
+
+
+def records_of(staged: DataFrame, batches: DataFrame) -> DataFrame:
+    """One copy of each parsable record of the versions that ``batches`` names."""
+    chosen = lookup(staged, batches.select(*BATCH).distinct(), BATCH, "left_semi")
+    return parsable_records(chosen).select(*staged.columns)
 
 
 def required_column_actions(
-    records: DataFrame, versions: DataFrame, defaults: Mapping[str, object] = NAMED_DEFAULTS
+    staged: DataFrame, versions: DataFrame, defaults: Mapping[str, object] = NAMED_DEFAULTS
 ) -> DataFrame:
-    """Per batch of ``parsable_records`` and required column: its nulls, and whether a default mends them."""
-    fill_text = f"map({literals(str(part) for default in defaults.items() for part in default)})[field_name]"
-    action = first_label(
-        {"missing_column": "holders = 0", "ok": "null_count = 0", "filled": f"{fill_text} IS NOT NULL"}, otherwise="error"
-    )
-    actions = materialize(
-        lookup(records, _declared(versions, "field.mode = 'REQUIRED'"), BATCH)
-        .selectExpr("version_id", "tokens", "explode(fields.name) AS field_name")
-        .groupBy("version_id", "field_name")
+    """Per batch and required column: its nulls, whether a default mends them, and whether the batch passes."""
+    default_texts = mapping({name: literal(str(default)) for name, default in defaults.items()})
+    actions = {"missing_column": "holders = 0", "ok": "null_count = 0", "filled": "default_text IS NOT NULL"}
+    required_names = "array_distinct(filter(fields, field -> field.mode = 'REQUIRED').name)"
+    columns = materialize(
+        _with_schemas(staged, versions)
+        .selectExpr("*", f"explode({required_names}) AS field_name")
+        .selectExpr("*", "content[field_name] AS value")
+        .groupBy(*BATCH, "field_name")
         .agg(
             F.expr("count(*) AS records"),
-            F.expr(f"count_if(NOT {tokens.is_given('tokens[field_name]')}) AS null_count"),
-            F.expr("count(tokens[field_name]) AS holders"),
+            F.expr(f"count_if(NOT {VALUE.is_given}) AS null_count"),
+            F.expr("count(value) AS holders"),
         )
-        .selectExpr("* EXCEPT (holders)", f"{action} AS action")
-        .selectExpr("*", f"if(action = 'filled', {fill_text}, NULL) AS fill_value"),
-        "actions",
+        .withColumn("default_text", F.expr(f"{default_texts}[field_name]"))
+        .withColumn("action", F.expr(first_label(actions, otherwise="error")))
+        .withColumn("fill_value", F.expr("if(action = 'filled', default_text, NULL)"))
+        .drop("holders", "default_text"),
+        "columns",
     )
-    verdicts = actions.groupBy("version_id").agg(F.expr("every(action IN ('ok', 'filled')) AS batch_passes"))
-    return actions.join(verdicts, "version_id")
+    verdicts = columns.groupBy(*BATCH).agg(F.expr("every(action IN ('ok', 'filled')) AS batch_passes"))
+    return columns.join(verdicts, BATCH)
 
 
-def filled_batches(records: DataFrame, actions: DataFrame, defaults: Mapping[str, object] = NAMED_DEFAULTS) -> DataFrame:
+def filled_batches(
+    staged: DataFrame, versions: DataFrame, actions: DataFrame, defaults: Mapping[str, object] = NAMED_DEFAULTS
+) -> DataFrame:
     """The records of the passing batches, their ``record_json`` completed as ``actions`` says."""
-
-    def as_json(default: object) -> str:
-        if default == STAGING_TIME:
-            return f"CAST({times.to_iso('staged_at')} AS variant)"
-        return f"CAST({literal(default) if isinstance(default, str) else default} AS variant)"
-
-    fills = f"map({', '.join(f'{literal(name)}, {as_json(default)}' for name, default in defaults.items())})"
-    due = f"map_filter({fills}, (name, _) -> array_contains(to_fill, name) AND NOT {tokens.is_given('tokens[name]')})"
-    completed = Json(f"to_variant_object(map_zip_with({DOCUMENT.members}, {due}, (_, given, fill) -> coalesce(fill, given)))")
-    to_fill = F.expr("collect_set(if(action = 'filled', field_name, NULL)) AS to_fill")
-    batches = actions.groupBy(*BATCH, "batch_passes").agg(to_fill)
+    verdicts = actions.groupBy(*BATCH, "batch_passes").agg(
+        F.expr("collect_set(if(action = 'filled', field_name, NULL)) AS to_fill")
+    )
+    passing = versions.select(*BATCH).join(verdicts, BATCH, "left").where("batch_passes IS NOT FALSE")
+    default_values = mapping({name: _as_json(default) for name, default in defaults.items()})
+    is_due = f"array_contains(to_fill, name) AND NOT {Json('content[name]').is_given}"
+    completed = Json("to_variant_object(map_zip_with(content, fills, (name, given, fill) -> coalesce(fill, given)))")
     return (
-        lookup(records, batches, BATCH, "left")
-        .where("batch_passes IS NOT FALSE")
-        .withColumn("record_json", F.expr(f"if(size({due}) > 0, {completed.json}, record_json)"))
-        .drop("batch_passes", "to_fill")
+        parsable_records(lookup(staged, passing, BATCH))
+        .withColumn("fills", F.expr(f"map_filter({default_values}, (name, fill) -> {is_due})"))
+        .withColumn("record_json", F.expr(f"if(size(fills) > 0, {completed.json}, record_json)"))
+        .select(*staged.columns)
     )
 
 
+def _as_json(default: object) -> str:
+    if default == STAGING_TIME:
+        return f"CAST({times.to_iso('staged_at')} AS variant)"
+    return f"CAST({literal(default) if isinstance(default, str) else default} AS variant)"
+
+
 def temporal_formats(staged: DataFrame) -> DataFrame:
     """Per dataset and key, how many of its strings are dates, times, datetimes and timestamps."""
-    tests = {"dates": times.is_date, "times": times.is_time, "datetimes": times.is_datetime, "timestamps": times.is_iso_time}
-    return (
-        record_values(staged)
-        .where("token.kind = 'string'")
-        .groupBy("dataset", "field_name")
-        .agg(F.expr("count(*) AS strings"), *(F.expr(f"count_if({test('token.text')}) AS {name}") for name, test in tests.items()))
-    )
+    counts = [F.expr(f"count_if({has_form}) AS {name.lower()}s") for name, has_form in _TEMPORAL_FORMS.items()]
+    strings = record_values(staged).where("token.kind = 'string'")
+    return strings.groupBy("dataset", "field_name").agg(F.expr("count(*) AS strings"), *counts)
 
 
 def inferred_schemas(staged: DataFrame) -> DataFrame:
     """The schema that each batch's first record suggests, and how many records contradict each field."""
-    field_type = first_label(
-        {"BOOLEAN": "token.kind = 'boolean'", "INTEGER": tokens.is_json_integer("token"), "FLOAT": "token.kind = 'number'"},
-        otherwise="STRING",
-    )
-    field = ["version_id", "field_name"]
+    types = {
+        "BOOLEAN": "token.kind = 'boolean'",
+        "INTEGER": tokens.is_json_integer("token"),
+        "FLOAT": "token.kind = 'number'",
+    }
     census = materialize(
-        parsable_records(staged.where("version_id IS NOT NULL"))
-        .selectExpr("version_id", "record_id", "explode_outer(tokens) AS (field_name, token)")
-        .groupBy(*field, F.expr(field_type).alias("field_type"))
-        .agg(F.min("record_id").alias("first_record"), F.expr(f"count_if({tokens.is_given('token')}) AS holders")),
+        record_values(staged.where("version_id IS NOT NULL"))
+        .groupBy(*BATCH, "field_name", F.expr(first_label(types, otherwise="STRING")).alias("field_type"))
+        .agg(F.min("record_id").alias("first_record"), F.expr(f"count_if({VALUE.is_given}) AS holders")),
         "census",
     )
-    first_records = census.groupBy("version_id").agg(F.min("first_record").alias("batch_start"))
+    starts = census.groupBy(*BATCH).agg(F.min("first_record").alias("batch_start"))
     return (
-        census.where("field_name IS NOT NULL")
-        .transform(lookup, first_records, BATCH)
-        .groupBy(*field)
+        lookup(census.where("field_name IS NOT NULL"), starts, BATCH)
+        .groupBy(*BATCH, "field_name")
         .agg(
             F.expr("max(if(first_record = batch_start, field_type, NULL)) AS field_type"),
             F.lit("NULLABLE").alias("mode"),

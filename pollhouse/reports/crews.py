@@ -92,7 +92,9 @@ def active_players(crimes: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Da
         .agg(F.expr("count(*) AS row_count"), F.expr(distinct_sketch("slots_user_id")).alias("players"))
     )
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(if(age < {span}, players, NULL))) AS members_{span}d") for span in spans
+        F.expr(
+            f"hll_sketch_estimate(hll_union_agg(if(age < {span}, players, NULL))) AS members_{span}d"
+        ) for span in spans
     ]
     return (
         days.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")

@@ -49,7 +49,9 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
     """
 
     def posting(account: str, amount: str, item: str = "NULL", position: str = "NULL", member: str = "NULL") -> str:
-        return struct({"account": f"'{account}'", "item_id": item, "position": position, "member": member, "amount": amount})
+        return struct(
+            {"account": f"'{account}'", "item_id": item, "position": position, "member": member, "amount": amount}
+        )
 
     money = posting("money", "rewards_money")
     loot = posting("loot_value", "rewards_items_quantity", "rewards_items_id")
@@ -83,7 +85,10 @@ def shopping_list(crimes: DataFrame, items: DataFrame) -> DataFrame:
     return (
         lacking.withColumnRenamed("slots_item_requirement_id", "item_id")
         .groupBy("faction_id", "item_id", "id")
-        .agg(F.expr("count(DISTINCT struct(slots_position, slots_user_id)) AS slots"), F.min("ready_at").alias("ready_at"))
+        .agg(
+            F.expr("count(DISTINCT struct(slots_position, slots_user_id)) AS slots"),
+            F.min("ready_at").alias("ready_at"),
+        )
         .groupBy("faction_id", "item_id")
         .agg(F.sum("slots").alias("slots"), F.expr("count(*) AS crimes"), F.min("ready_at").alias("needed_by"))
         .join(price_list(items), "item_id", "left")
@@ -94,6 +99,8 @@ def shopping_list(crimes: DataFrame, items: DataFrame) -> DataFrame:
 
 def valued_inventories(inventories: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``feeds.users.latest_inventories`` with their worth at market prices."""
-    return inventories.join(price_list(items), "item_id", "left").selectExpr(
-        "user_id", "item_key", "run_at", "name", "quantity", "equipped", "try_multiply(quantity, unit_price) AS market_value"
+    return (
+        inventories.join(price_list(items), "item_id", "left")
+        .withColumn("market_value", F.try_multiply("quantity", "unit_price"))
+        .select("user_id", "item_key", "run_at", "name", "quantity", "equipped", "market_value")
     )

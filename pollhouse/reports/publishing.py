@@ -39,7 +39,8 @@ def publish_reports(warehouse: Warehouse) -> DataFrame:
         table = warehouse.table(f"report_{name}")
         built_from = {source: str(pinned[source]) for source in own_sources}
         if not table.exists() or table.state().properties != built_from:
-            table.overwrite(build(*(warehouse.table(source).read(pinned[source]) for source in own_sources)), built_from)
+            inputs = [warehouse.table(source).read(pinned[source]) for source in own_sources]
+            table.overwrite(build(*inputs), built_from)
         return table.state().version
 
     versions = dict(zip(REPORTS, map(str, concurrently(warehouse.spark, write, REPORTS)), strict=True))

@@ -43,17 +43,12 @@ def joins_and_departures(history: DataFrame) -> DataFrame:
             },
         )
 
-    def change(happened: str, change_type: str, changed_at: str, previous_at: str) -> str:
-        return struct(
-            {"changed_at": changed_at, "previous_at": previous_at, "change_type": f"if({happened}, {change_type}, NULL)"}
-        )
-
     snapshots = with_adjacent(["faction_id"], "polled_before", "polled_after")
     appearances = with_adjacent(MEMBER, "seen_before", "seen_after")
-    arrival = change(
-        "NOT seen_before <=> polled_before", "if(seen_before IS NULL, 'joined', 'rejoined')", "server_timestamp", "polled_before"
-    )
-    departure = change("NOT seen_after <=> polled_after", "'left'", "polled_after", "server_timestamp")
+    came = "CASE WHEN NOT seen_before <=> polled_before THEN if(seen_before IS NULL, 'joined', 'rejoined') END"
+    went = "CASE WHEN NOT seen_after <=> polled_after THEN 'left' END"
+    arrival = struct({"changed_at": "server_timestamp", "previous_at": "polled_before", "change_type": came})
+    departure = struct({"changed_at": "polled_after", "previous_at": "server_timestamp", "change_type": went})
     return (
         appearances.join(snapshots, SNAPSHOT)
         .selectExpr(*MEMBER, f"inline(array({arrival}, {departure}))")

@@ -13,6 +13,7 @@ WITH crimes AS (
     GROUP BY faction_id, member_id
 )
 SELECT faction_id, member_id,
-       (SELECT max(name) FROM faction_members m WHERE m.faction_id = e.faction_id AND m.id = e.member_id) AS member_name,
+       (SELECT max(name) FROM faction_members m
+        WHERE m.faction_id = e.faction_id AND m.id = e.member_id) AS member_name,
        crimes, earned, rank() OVER (PARTITION BY faction_id ORDER BY earned DESC) AS earnings_rank
 FROM earnings e

@@ -42,9 +42,9 @@ class Warehouse:
     def describe(self, names: Iterable[str]) -> DataFrame:
         """One row per column of the named tables. A missing table is an error."""
         columns = [
-            (name, position, field.name, field.dataType.simpleString(), not field.nullable, field.metadata.get("comment"))
+            (name, number, field.name, field.dataType.simpleString(), not field.nullable, field.metadata.get("comment"))
             for name in names
-            for position, field in enumerate(self.table(name).state().schema)
+            for number, field in enumerate(self.table(name).state().schema)
         ]
         return self.spark.createDataFrame(columns, _DESCRIPTION)
 

@@ -36,4 +36,6 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 def list_objects(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The path, time and size of the non-empty files under ``folder`` at any depth. No content is read."""
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return files.selectExpr("path AS object_path", f"{from_instant('modificationTime')} AS created_at", "length AS size_bytes")
+    return files.selectExpr(
+        "path AS object_path", f"{from_instant('modificationTime')} AS created_at", "length AS size_bytes"
+    )

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pollhouse.functions.json_values import Json, parse_object, with_json, with_token
 from pollhouse.functions.sql import literal
 
-DOCUMENT = Json("document")
+VALUE = Json("value")
 
 
 def parse_records(staged: DataFrame) -> DataFrame:
-    """Add each record's ``document`` and ``tokens``, the map of its values. Both are null if it is unparsable."""
-    parsed = with_json(staged, "document", parse_object("record_json"))
-    return parsed.selectExpr("*", f"{DOCUMENT.member_tokens} AS tokens")
+    """Add each record's ``content``: a map from key to JSON value, or null if it is no JSON object."""
+    return with_json(staged, "content", Json(parse_object("record_json")).members)
 
 
 def distinct_records(staged: DataFrame) -> DataFrame:
@@ -22,15 +21,18 @@ def distinct_records(staged: DataFrame) -> DataFrame:
 
 
 def parsable_records(staged: DataFrame) -> DataFrame:
-    return distinct_records(staged).where("document IS NOT NULL")
+    return distinct_records(staged).where("content IS NOT NULL")
 
 
 def record_values(staged: DataFrame) -> DataFrame:
-    """One row per parsable record and top-level key, with the ``field_name`` and its ``token``."""
-    members = parsable_records(staged).selectExpr("*", f"explode({DOCUMENT.members}) AS (field_name, value)")
-    return with_token(members, "token", Json("value"))
+    """One row per parsable record and key, with ``field_name``, ``value`` and ``token``.
 
+    A record without keys keeps a row, with a null name.
+    """
+    members = parsable_records(staged).selectExpr("*", "explode_outer(content) AS (field_name, value)")
+    return with_token(members, "token", VALUE)
 
-def token_of(key: str) -> str:
-    """The token under ``key`` in a parsed record; null if the key is absent."""
-    return f"tokens[{literal(key)}]"
+
+def value_of(key: str) -> Json:
+    """The value under ``key`` in a parsed record."""
+    return Json(f"content[{literal(key)}]")

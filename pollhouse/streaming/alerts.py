@@ -32,7 +32,9 @@ ERROR_RATE = AlertRule(
     lines=HAS_OUTCOME,
     keys=("collector_id",),
     window="1 hour",
-    measures=("count(*) AS runs", "count_if(NOT success) AS failures", "count_if(NOT success) / count(*) AS error_rate"),
+    measures=(
+        "count(*) AS runs", "count_if(NOT success) AS failures", "count_if(NOT success) / count(*) AS error_rate"
+    ),
     when="100 * failures > 5 * runs",
 )
 

@@ -27,7 +27,11 @@ def start_feed(feed: Feed, responses: DataFrame, warehouse: Warehouse, interval:
         raise ConfigurationError(f"A run of {feed.name} may be spread over micro-batches; load it as a batch")
     loading.feed_table(warehouse, feed).create_if_missing()
     return start_stream(
-        responses.where(feed.condition), warehouse, feed.name, lambda batch, target: loading.load(feed, batch, target), interval
+        responses.where(feed.condition),
+        warehouse,
+        feed.name,
+        lambda batch, target: loading.load(feed, batch, target),
+        interval,
     )
 
 

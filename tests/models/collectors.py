@@ -66,7 +66,13 @@ def overdue_endpoints(tables: dict) -> Iterator[dict]:
         else:
             due = last_runs[key] + timedelta(seconds=planned[key])
             state = "overdue" if due < now else "on_time"
-        yield {"collector_id": key[0], "endpoint": key[1], "last_run_at": last_runs.get(key), "next_run_at": due, "state": state}
+        yield {
+            "collector_id": key[0],
+            "endpoint": key[1],
+            "last_run_at": last_runs.get(key),
+            "next_run_at": due,
+            "state": state,
+        }
 
 
 def mask_log_secrets(tables: dict) -> Iterator[dict]:
@@ -84,7 +90,9 @@ def run_metric_points(tables: dict) -> Iterator[dict]:
     for line in v.once(tables["run_log"], "event_id"):
         metrics = v.parse_object(line["metrics"]) or {}
         points = {name: value for name, value in metrics.items() if isinstance(value, bool | v.Number)}
-        others = {name: either(v.text(value), v.compact(value)) for name, value in metrics.items() if name not in points}
+        others = {
+            name: either(v.text(value), v.compact(value)) for name, value in metrics.items() if name not in points
+        }
         for name, value in points.items():
             yield {
                 **{column: line[column] for column in ("event_id", "endpoint", "storage_mode")},

@@ -17,20 +17,34 @@ def crew_groups(tables: dict) -> Iterator[dict]:
     for group in groups:
         factions = {row["faction_id"] for row in used if row["slots_user_id"] in group}
         for member in group:
-            yield {"member_id": member, "group_id": min(group), "group_size": len(group), "group_factions": len(factions)}
+            yield {
+                "member_id": member,
+                "group_id": min(group),
+                "group_size": len(group),
+                "group_factions": len(factions),
+            }
 
 
 def slot_assignment(tables: dict) -> Iterator[dict]:
     rosters = v.grouped(tables["faction_members"], "faction_id")
     for faction, rows in v.grouped(tables["crime_rows"], "faction_id").items():
-        vacant = [row for row in rows if row["status"] == "Recruiting" and row["slots_user_id"] is None and row["slots_position"]]
-        slots = {slot: max(row["difficulty"] for row in own) for slot, own in v.grouped(vacant, "id", "slots_position").items()}
+        vacant = [
+            row
+            for row in rows
+            if row["status"] == "Recruiting" and row["slots_user_id"] is None and row["slots_position"]
+        ]
+        slots = {
+            slot: max(row["difficulty"] for row in own)
+            for slot, own in v.grouped(vacant, "id", "slots_position").items()
+        }
         rated = [row for row in rows if row["status"] == "Successful" and row["slots_crime_pass_rate"] is not None]
         proofs = v.grouped(rated, "slots_user_id")
         pairs = []
         for member, listings in v.grouped(rosters.get(faction, []), "id").items():
             for slot, difficulty in slots.items():
-                rates = [row["slots_crime_pass_rate"] for row in proofs.get(member, []) if row["difficulty"] >= difficulty]
+                rates = [
+                    row["slots_crime_pass_rate"] for row in proofs.get(member, []) if row["difficulty"] >= difficulty
+                ]
                 if max(rates, default=0) >= 80 and not any(row["is_in_oc"] for row in listings):
                     pairs.append((-difficulty, -max(rates), slot, *member))
         assigned, busy = {}, set()

@@ -10,7 +10,9 @@ from tests.models.values import either
 
 
 def parsable(tables: dict, dataset: str | None = None) -> list[dict]:
-    rows = [row | {"record": v.parse_object(row["record_json"])} for row in v.once(tables["staged_records"], "record_id")]
+    rows = [
+        row | {"record": v.parse_object(row["record_json"])} for row in v.once(tables["staged_records"], "record_id")
+    ]
     return [row for row in rows if row["record"] is not None and dataset in (None, row["dataset"])]
 
 
@@ -51,7 +53,14 @@ def strict_validation(tables: dict) -> Iterator[dict]:
         is_whole = isinstance(value, v.Number) and v.decimal(value) == int(v.decimal(value))
         return v.integer(value) if is_whole or v.is_digit_string(value) else None
 
-    required = {"server_timestamp": _any_time, "id": whole, "name": v.text, "difficulty": whole, "status": v.text, "created_at": _any_time}
+    required = {
+        "server_timestamp": _any_time,
+        "id": whole,
+        "name": v.text,
+        "difficulty": whole,
+        "status": v.text,
+        "created_at": _any_time,
+    }
     optional = {
         "executed_at": _any_time,
         "slots_user_progress": lambda value: float(value) if isinstance(value, bool) else v.double(value),
@@ -75,12 +84,21 @@ def template_fill(tables: dict) -> Iterator[dict]:
     }
     for row in parsable(tables, "readings"):
         filled = sorted(key for key in template if row["record"].get(key) is None)
-        typed = {key: default if key in filled else read(row["record"][key]) for key, (read, default) in template.items()}
+        typed = {
+            key: default if key in filled else read(row["record"][key]) for key, (read, default) in template.items()
+        }
         yield {"record_id": row["record_id"], **typed, "filled_fields": filled}
 
 
 def conform_named_defaults(tables: dict) -> Iterator[dict]:
-    defaults = {"server_timestamp": "staged_at", "created_at": "staged_at", "id": "0", "difficulty": "0", "name": "Unknown", "status": "Unknown"}
+    defaults = {
+        "server_timestamp": "staged_at",
+        "created_at": "staged_at",
+        "id": "0",
+        "difficulty": "0",
+        "name": "Unknown",
+        "status": "Unknown",
+    }
     fields = fields_by_version(tables)
     for (version_id,), batch in v.grouped(parsable(tables), "version_id").items():
         rows = []
@@ -136,30 +154,50 @@ def record_mode_check(tables: dict) -> list[dict]:
 
 
 def _values(tables: dict) -> list[dict]:
-    return [row | {"field_name": key, "value": value} for row in parsable(tables) for key, value in row["record"].items()]
+    return [
+        row | {"field_name": key, "value": value} for row in parsable(tables) for key, value in row["record"].items()
+    ]
 
 
 def temporal_format_census(tables: dict) -> Iterator[dict]:
     strings = [row for row in _values(tables) if isinstance(row["value"], str)]
     for (dataset, name), rows in v.grouped(strings, "dataset", "field_name").items():
-        counts = {f"{form.lower()}s": sum(test(row["value"]) for row in rows) for form, test in v.TEMPORAL_FORMS.items()}
+        counts = {
+            f"{form.lower()}s": sum(test(row["value"]) for row in rows) for form, test in v.TEMPORAL_FORMS.items()
+        }
         yield {"dataset": dataset, "field_name": name, "strings": len(rows), **counts}
 
 
 def normalize_timestamps(tables: dict) -> Iterator[dict]:
     for row in _values(tables):
         if "timestamp" in row["field_name"].lower():
-            readings = {"iso": v.iso_time(row["value"]), "epoch": v.unix_time(row["value"]), "fallback": row["staged_at"]}
+            readings = {
+                "iso": v.iso_time(row["value"]),
+                "epoch": v.unix_time(row["value"]),
+                "fallback": row["staged_at"],
+            }
             source = next(source for source in readings if readings[source])
-            yield {"record_id": row["record_id"], "field_name": row["field_name"], "converted_at": readings[source], "source": source}
+            yield {
+                "record_id": row["record_id"],
+                "field_name": row["field_name"],
+                "converted_at": readings[source],
+                "source": source,
+            }
 
 
 def safe_integers(tables: dict) -> Iterator[dict]:
-    keys = ("id", "level", "days_in_faction", "life_current", "difficulty", "rewards_money", "currency_id", "circulation")
+    keys = (
+        "id", "level", "days_in_faction", "life_current", "difficulty", "rewards_money", "currency_id", "circulation"
+    )
     for row in _values(tables):
         if row["field_name"] in keys:
             number = _integer_or_boolean(row["value"])
-            yield {"record_id": row["record_id"], "field_name": row["field_name"], "int_value": number or 0, "was_defaulted": number is None}
+            yield {
+                "record_id": row["record_id"],
+                "field_name": row["field_name"],
+                "int_value": number or 0,
+                "was_defaulted": number is None,
+            }
 
 
 def infer_record_schema(tables: dict) -> Iterator[dict]:
@@ -173,7 +211,13 @@ def infer_record_schema(tables: dict) -> Iterator[dict]:
         for name, first in min(batch, key=lambda row: row["record_id"])["record"].items():
             others = [row["record"].get(name) for row in batch]
             conflicts = sum(other is not None and type_of(other) != type_of(first) for other in others)
-            yield {"version_id": version_id, "field_name": name, "field_type": type_of(first), "mode": "NULLABLE", "conflicts": conflicts}
+            yield {
+                "version_id": version_id,
+                "field_name": name,
+                "field_type": type_of(first),
+                "mode": "NULLABLE",
+                "conflicts": conflicts,
+            }
 
 
 def _in_order(versions: list[dict]) -> list[dict]:
@@ -209,7 +253,9 @@ def table_lifecycle(tables: dict) -> Iterator[dict]:
         good = {
             name.lower()
             for name, field_type, mode in fields[version_id]
-            if re.fullmatch(r"[A-Za-z_]\w*", name or "", re.ASCII) and field_type in types and mode in ("NULLABLE", "REQUIRED", "REPEATED")
+            if re.fullmatch(r"[A-Za-z_]\w*", name or "", re.ASCII) and field_type in types and mode in (
+                "NULLABLE", "REQUIRED", "REPEATED"
+            )
         }
         return len(good) == len(fields[version_id]) > 0
 

@@ -178,7 +178,9 @@ def balances(run: Run) -> list[dict]:
 
 def prices(run: Run) -> list[dict]:
     def quote(record: object) -> Reader:
-        return Reader(record).take(lambda raw: v.iso_time(raw) or v.unix_time(raw), run.run_at, server_timestamp="timestamp")
+        return Reader(record).take(
+            lambda raw: v.iso_time(raw) or v.unix_time(raw), run.run_at, server_timestamp="timestamp"
+        )
 
     points = quote(at(run.body(), "points")).take(v.double, 0, buy_price="buy", sell_price="sell")
     rows = points.take(v.integer, 0, circulation="total").rows({"currency_id": 1, "name": "Points"})
@@ -323,7 +325,13 @@ def merge_pages(tables: dict) -> Iterator[dict]:
                     merged[key, "scalar", ""] = page, value
         for (key, kind, entry), (page, value) in merged.items():
             if key != "_metadata":
-                yield run.key | {"top_key": key, "kind": kind, "entry": entry, "page": page, "value_json": v.compact(value)}
+                yield run.key | {
+                    "top_key": key,
+                    "kind": kind,
+                    "entry": entry,
+                    "page": page,
+                    "value_json": v.compact(value),
+                }
 
 
 def backfill_progress(tables: dict) -> Iterator[dict]:
@@ -333,7 +341,12 @@ def backfill_progress(tables: dict) -> Iterator[dict]:
             ids = [crime_id for crime_id, _ in run.crimes(seq)]
             new = set(ids) - seen
             seen |= new
-            stops = {"absent": seq not in run.responses, "unusable": run.body(seq) is None, "empty": not ids, "nothing_new": not new}
+            stops = {
+                "absent": seq not in run.responses,
+                "unusable": run.body(seq) is None,
+                "empty": not ids,
+                "nothing_new": not new,
+            }
             yield run.key | {
                 "seq": seq,
                 "crimes": len(ids),
@@ -391,8 +404,15 @@ def _children(tables: dict, path: str, number: str) -> Iterator[tuple[dict, Read
     for run, seq, crime_no, crime in _elements(tables, CRIMES, "crimes"):
         for position, child in enumerate(as_list(at(crime, path))):
             if isinstance(child, dict):
-                place = {"faction_id": run.owner, "run_at": run.run_at, "seq": seq, "crime_no": crime_no, number: position}
-                yield place, Reader(crime).take(v.integer, None, crime_id="id").take(v.text, None, "name"), Reader(child)
+                place = {
+                    "faction_id": run.owner,
+                    "run_at": run.run_at,
+                    "seq": seq,
+                    "crime_no": crime_no,
+                    number: position,
+                }
+                parent = Reader(crime).take(v.integer, None, crime_id="id").take(v.text, None, "name")
+                yield place, parent, Reader(child)
 
 
 def crime_slots_table(tables: dict) -> Iterator[dict]:
@@ -413,10 +433,18 @@ def user_inventory(tables: dict) -> Iterator[dict]:
     for run in {run.owner: run for run in runs(tables, f"v2_user_{ID}") if run.body() is not None}.values():
         for key, record in as_dict(at(run.body(), "inventory.items")).items():
             if isinstance(record, dict):
-                row = Reader(record).take(v.text, "", "name").take(v.integer, 0, "quantity").take(v.flag, False, "equipped").row
-                price = max((item["value_market_price"] for item in priced if item["id"] == v.identity(key)), default=None)
+                owned = Reader(record).take(v.text, "", "name").take(v.integer, 0, "quantity")
+                row = owned.take(v.flag, False, "equipped").row
+                price = max(
+                    (item["value_market_price"] for item in priced if item["id"] == v.identity(key)), default=None
+                )
                 worth = None if price is None else v.in_64_bits(price * row["quantity"])
-                yield row | {"user_id": run.owner, "item_key": f"item_{key}", "run_at": run.run_at, "market_value": worth}
+                yield row | {
+                    "user_id": run.owner,
+                    "item_key": f"item_{key}",
+                    "run_at": run.run_at,
+                    "market_value": worth,
+                }
 
 
 def payload_shape_drift(tables: dict) -> Iterator[dict]:
@@ -437,7 +465,12 @@ def payload_shape_drift(tables: dict) -> Iterator[dict]:
                 found.setdefault((family, *shape), []).append((run.run_at, number))
     for shape, holders in found.items():
         times, numbers = zip(*holders, strict=True)
-        totals = {"occurrences": sum(numbers), "responses": len(numbers), "first_seen": min(times), "last_seen": max(times)}
+        totals = {
+            "occurrences": sum(numbers),
+            "responses": len(numbers),
+            "first_seen": min(times),
+            "last_seen": max(times),
+        }
         yield dict(zip(("family", "path", "json_type"), shape, strict=True)) | totals
 
 

@@ -117,8 +117,10 @@ def api_time(value: object) -> datetime | None:
 
 
 def _read(value: object, pattern: str, reader: type) -> object:
+    if not isinstance(value, str) or not re.fullmatch(pattern, value, re.ASCII):
+        return None
     try:
-        return reader.fromisoformat(value) if isinstance(value, str) and re.fullmatch(pattern, value, re.ASCII) else None
+        return reader.fromisoformat(value)
     except ValueError:
         return None
 

@@ -13,7 +13,25 @@ ODD_NUMBERS = """
 """.split()
 
 ODD_STRINGS = [
-    *("", " ", "12", " 12 ", "+5", "-9", "007", "12.75", "1e2", "\t12", "12\n", "1.", ".5", "1,200", "NaN", "inf", "١٢"),
+    *(
+        "",
+        " ",
+        "12",
+        " 12 ",
+        "+5",
+        "-9",
+        "007",
+        "12.75",
+        "1e2",
+        "\t12",
+        "12\n",
+        "1.",
+        ".5",
+        "1,200",
+        "NaN",
+        "inf",
+        "١٢",
+    ),
     *("1748886224", "1748886224.5", "0", "9223372036854775808", "true", "TRUE", " true", "Yes", "1", "no", "null"),
     *('{"id": 1}', "[1]", 'say "1.50", \\', ":12.0,", "naïve 龍 😀", "two\nlines", "${java.version}", "Unknown"),
     *("2025-03-09", "2025-02-30", "0000-01-01", "2024-02-29T23:59:59", "2025-03-09 02:30:00", "2025-03-09T02:30:00Z"),

@@ -89,7 +89,10 @@ def _item(random: Random) -> dict:
             "category": "Melee",
             "stealth_level": 3.25,
             "base_stats": numbers("damage", "accuracy", "armor"),
-            "ammo": {"name": "Darts", **numbers("id", "magazine_rounds", "rate_of_fire_minimum", "rate_of_fire_maximum")},
+            "ammo": {
+                "name": "Darts",
+                **numbers("id", "magazine_rounds", "rate_of_fire_minimum", "rate_of_fire_maximum"),
+            },
             "mods": random.choice([[], [4, 5], 6]),
         },
     }
@@ -108,7 +111,9 @@ def _prices(random: Random) -> dict:
 
     return {
         "points": {"buy": random.random() * 99, "sell": 0.125, "total": 7, "timestamp": time(), "value": "n/a"},
-        "items": _by_id(random, lambda _: {"name": "Rope", "value": random.random(), "timestamp": time(), "buy": "n/a"}),
+        "items": _by_id(
+            random, lambda _: {"name": "Rope", "value": random.random(), "timestamp": time(), "buy": "n/a"}
+        ),
     }
 
 
@@ -119,7 +124,10 @@ def _player(random: Random) -> dict:
         "name": "Player",
         "gender": "Other",
         "status": {"state": "Okay"},
-        "last_action": {"status": "Idle", "timestamp": random.choice([_seconds(random)] * 5 + ["", "1741485600", "1.5"])},
+        "last_action": {
+            "status": "Idle",
+            "timestamp": random.choice([_seconds(random)] * 5 + ["", "1741485600", "1.5"]),
+        },
         "faction": {"faction_id": 1, "faction_name": "Crows"},
         "job": {"position": "Clerk", "company_id": 4, "company_name": "Works"},
         "chain": {"current": 1, "maximum": 10},
@@ -165,7 +173,10 @@ def _payload(random: Random, body: dict, mode: str, is_last: bool) -> str | None
         return random.choice(BROKEN_DOCUMENTS + _ERRORS * 2)
     document = {"data": body} if random.random() < 0.3 else body
     if mode == "page":
-        document = {**document, "_metadata": {"next": random.choice([None, "", 7]) if is_last else "https://next.example"}}
+        document = {
+            **document,
+            "_metadata": {"next": random.choice([None, "", 7]) if is_last else "https://next.example"},
+        }
     return dirty_json(random, document, random.choice([0.01, 0.04, 0.15]))
 
 

@@ -98,7 +98,9 @@ def faction_basic(random: Random) -> list[dict]:
 
 def faction_currency(random: Random) -> list[dict]:
     choices = {"faction_id": [1] * 20 + [2, 3, 4, 40], "server_timestamp": lambda: _poll_time(random)}
-    return _with_copies(random, _rows(random, "faction_currency", 900, money=[0, 69, 70, 100, 130, 131, -100], **choices))
+    return _with_copies(
+        random, _rows(random, "faction_currency", 900, money=[0, 69, 70, 100, 130, 131, -100], **choices)
+    )
 
 
 def item_catalog(random: Random) -> list[dict]:
@@ -108,13 +110,17 @@ def item_catalog(random: Random) -> list[dict]:
 def run_log(random: Random) -> list[dict]:
     ids = iter(random.sample(range(10**6), 1500))
     metrics = {"upload_size": 40, "table_name": "a.b.c", "api_latency": 0.25, "schema_valid": True, "retries": [1, 2]}
-    errors = ["GET /x?key=abc def&y=1 key=", "key=\nspare", "a" * 35, "no default for spares", "k3yk3yk3yk3yk3yk!", "*** ok"]
+    errors = [
+        "GET /x?key=abc def&y=1 key=", "key=\nspare", "a" * 35, "no default for spares", "k3yk3yk3yk3yk3yk!", "*** ok"
+    ]
     rows = _rows(
         random,
         "run_log",
         1500,
         event_id=lambda: next(ids),
-        logged_at=lambda: random.choice([_time(random, timedelta(minutes=5), 40), _time(random, timedelta(seconds=10), 30)]),
+        logged_at=lambda: random.choice(
+            [_time(random, timedelta(minutes=5), 40), _time(random, timedelta(seconds=10), 30)]
+        ),
         collector_id=[1] * 10 + [*range(2, 10)],
         endpoint=["v2_world_items"] * 4 + [f"v2_user_{number}" for number in range(1, 5)] + ["unplanned"],
         event_type=["endpoint_completion"] * 8 + ["endpoint_error", "Endpoint_Completion"],
@@ -131,7 +137,9 @@ _RECORD = {
     **dict.fromkeys(["id", "level", "days_in_faction", "life_current", "difficulty", "rewards_money"], 7),
     **dict.fromkeys(["name", "status", "position", "Name"], "Text"),
     **dict.fromkeys(["is_in_oc", "is_repeat"], True),
-    **{"timestamp": "2025-03-09", "Sync_TimeStamp": 1741487400, "value": 1.5, "slots_user_progress": 2.5, "tags": ["a"]},
+    **{
+        "timestamp": "2025-03-09", "Sync_TimeStamp": 1741487400, "value": 1.5, "slots_user_progress": 2.5, "tags": ["a"]
+    },
 }
 
 
@@ -164,7 +172,9 @@ def staged_records(random: Random) -> list[dict]:
 
     def text() -> str | None:
         is_broken = random.random() < 0.08
-        return random.choice([*BROKEN_DOCUMENTS, "{}", "{}"]) if is_broken else dirty_json(random, _RECORD, random.choice([0.02, 0.5]))
+        return random.choice([*BROKEN_DOCUMENTS, "{}", "{}"]) if is_broken else dirty_json(
+            random, _RECORD, random.choice([0.02, 0.5])
+        )
 
     rows = _rows(
         random,
@@ -181,7 +191,15 @@ def staged_records(random: Random) -> list[dict]:
 
 
 def backup_objects(random: Random) -> list[dict]:
-    folders = ["backups/2025/03/", "backups/2025/02/01/", "backups/", "backups//", "backups/ü/", "Backups/", "backups_old/"]
+    folders = [
+        "backups/2025/03/",
+        "backups/2025/02/01/",
+        "backups/",
+        "backups//",
+        "backups/ü/",
+        "Backups/",
+        "backups_old/",
+    ]
     numbers = iter(range(500))
     return _rows(
         random,
@@ -196,12 +214,26 @@ def backup_objects(random: Random) -> list[dict]:
 
 def collector_configs(random: Random, endpoints: list[str]) -> list[dict]:
     frequencies = ["PT15M", "PT1H", "P1D", "PT12H", "PT90M", "PT30S", "PT61S", "P1Y2M3DT4H5M6S", "P1DT", "PT005M", None]
-    frequencies += ["P", "PT0S", "pt5m", "P1W", "PT5M\n", "P1H", "", "P1000Y", "P1001Y", f"PT{2**63 - 1}S", f"P{10**12}Y"]
+    frequencies += [
+        "P",
+        "PT0S",
+        "pt5m",
+        "P1W",
+        "PT5M\n",
+        "P1H",
+        "",
+        "P1000Y",
+        "P1001Y",
+        f"PT{2**63 - 1}S",
+        f"P{10**12}Y",
+    ]
 
     def entry(name: str | None) -> dict:
         return {
             "name": name,
-            "url": random.choice(["https://a.example/x", "https://a.example/x?y=1", "https://a.example?key=1"] * 8 + ["", None]),
+            "url": random.choice(
+                ["https://a.example/x", "https://a.example/x?y=1", "https://a.example?key=1"] * 8 + ["", None]
+            ),
             "table_name": random.choice([f"p.d.{name}", "p.d.shared"] * 20 + ["p.d", "p..t", "a.b.c.d", None]),
             "frequency": random.choice(frequencies),
             "storage_mode": random.choice(["append", "replace", None] * 8 + ["Replace", ""]),
@@ -212,7 +244,12 @@ def collector_configs(random: Random, endpoints: list[str]) -> list[dict]:
         }
 
     def config(collector_id: int) -> dict:
-        names = [*endpoints, *random.choices([*endpoints, None, "", "faction", "user_faction_1_crimes"], k=40), None, ""]
+        names = [
+            *endpoints,
+            *random.choices([*endpoints, None, "", "faction", "user_faction_1_crimes"], k=40),
+            None,
+            "",
+        ]
         defaults = {"max_retries": 5, "retry_delay": None, "rate_limit": random.choice([None, 2, 5]), "timeout": 30}
         return {
             "collector_id": collector_id,
@@ -222,7 +259,11 @@ def collector_configs(random: Random, endpoints: list[str]) -> list[dict]:
         }
 
     bare = {"key_names": None, "defaults": None}
-    return [*map(config, range(1, 7)), {**config(1), "collector_id": 7, **bare}, {"collector_id": 8, "endpoints": None, **bare}]
+    return [
+        *map(config, range(1, 7)),
+        {**config(1), "collector_id": 7, **bare},
+        {"collector_id": 8, "endpoints": None, **bare},
+    ]
 
 
 INDEPENDENT = {

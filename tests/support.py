@@ -66,7 +66,9 @@ def hour(number: float) -> datetime:
     return datetime(2025, 6, 2) + timedelta(hours=number)
 
 
-def response(endpoint: str, body: object, run: float = 1, seq: int = 1, mode: str = "single", **columns: object) -> dict:
+def response(
+    endpoint: str, body: object, run: float = 1, seq: int = 1, mode: str = "single", **columns: object
+) -> dict:
     """A landed response. A ``body`` that is not text is written as JSON."""
     return {
         "endpoint": endpoint,
@@ -148,7 +150,9 @@ def assert_same_rows(result: DataFrame, expected: Iterable[dict]) -> None:
 
     def comparable(row: dict) -> tuple[str, list[float]]:
         assert row.keys() == set(result.columns)
-        row = row | {name: values.compact(values.parse(row[name]), sort_keys=True) for name in _FREE_JSON if name in row}
+        row = row | {
+            name: values.compact(values.parse(row[name]), sort_keys=True) for name in _FREE_JSON if name in row
+        }
         finite = [name for name in doubles if row[name] is not None and math.isfinite(row[name])]
         return repr({name: row[name] for name in result.columns if name not in finite}), [row[name] for name in finite]
 

@@ -87,7 +87,8 @@ def test_triage_of_landed_files(run, warehouse, tmp_path):
 
 def test_configuration_files(spark, tmp_path):
     (tmp_path / "one.json").write_text(json.dumps(config({ENDPOINT: ("p.d.t", None)}), indent=2))
-    assert tuples(effective_entries(read_config_files(spark, str(tmp_path))), "endpoint", "storage_mode") == [(ENDPOINT, "append")]
+    configured = effective_entries(read_config_files(spark, str(tmp_path)))
+    assert tuples(configured, "endpoint", "storage_mode") == [(ENDPOINT, "append")]
     # A file that was cut off on purpose.
     (tmp_path / "two.json").write_text('{"collector_id": 2, "endpoints": [')
     with pytest.raises(Py4JJavaError, match="two.json"):
@@ -98,4 +99,6 @@ def test_listing_of_objects(spark, tmp_path):
     (tmp_path / "2025" / "06").mkdir(parents=True)
     for name in ("2025/06/a.gz", "2025/b.txt"):
         (tmp_path / name).write_text("12345")
-    assert tuples(list_objects(spark, str(tmp_path), "*.gz"), "object_path", "size_bytes") == [(f"file:{tmp_path}/2025/06/a.gz", 5)]
+    assert tuples(list_objects(spark, str(tmp_path), "*.gz"), "object_path", "size_bytes") == [
+        (f"file:{tmp_path}/2025/06/a.gz", 5)
+    ]

@@ -45,7 +45,10 @@ def test_column_cardinalities(spark, dataset):
 
 
 def test_duration_quantiles(spark, dataset):
-    lines = [line | {"hour": line["logged_at"].replace(minute=0, second=0, microsecond=0)} for line in collectors.completions(dataset.tables)]
+    lines = [
+        line | {"hour": line["logged_at"].replace(minute=0, second=0, microsecond=0)}
+        for line in collectors.completions(dataset.tables)
+    ]
     hours = {hour: sorted(collectors.durations(own)) for (hour,), own in values.grouped(lines, "hour").items()}
     estimates = tuples(operations.approx_duration_quantiles(spark, dataset.folder))
     assert [row[:2] for row in estimates] == sorted((hour, len(seconds)) for hour, seconds in hours.items() if seconds)
@@ -62,7 +65,9 @@ def test_active_members(spark, dataset):
         WHERE status = 'Successful' AND day IS NOT NULL AND player IS NOT NULL"""
     )
     estimates = tuples(reporting.approx_active_members(spark, dataset.folder))
-    assert [row[:2] for row in estimates] == sorted((day, len(own)) for (day,), own in values.grouped(rows, "day").items())
+    assert [row[:2] for row in estimates] == sorted(
+        (day, len(own)) for (day,), own in values.grouped(rows, "day").items()
+    )
     for day, _, *players in estimates:
         exact = [len({row["player"] for row in rows if 0 <= (day - row["day"]).days < span}) for span in (1, 7, 30)]
         assert players == about(exact)
@@ -89,7 +94,10 @@ def test_success_model_ignores_how_newer_crimes_went(spark, sample_tables):
     is_newer = F.expr("date(created_at)") >= models.SCORE_FROM
     rewritten = crimes.where(is_newer).withColumns({"status": F.lit("Failure"), "rewards_money": F.lit(0)})
     altered = crimes.where(~is_newer).union(rewritten).union(rewritten.where("slots_crime_pass_rate > 70"))
-    assert_same_rows(models.success_probabilities(altered).drop("outcome"), rows_of(models.success_probabilities(crimes).drop("outcome")))
+    assert_same_rows(
+        models.success_probabilities(altered).drop("outcome"),
+        rows_of(models.success_probabilities(crimes).drop("outcome")),
+    )
 
 
 def test_segments_are_tight_and_settled(spark, dataset):
@@ -107,7 +115,11 @@ def test_segments_are_tight_and_settled(spark, dataset):
 
 @pytest.mark.parametrize("distinct_points", [1, 3, 5, 6])
 def test_segments_of_few_distinct_members(spark, distinct_points):
-    members = table_frame(spark, "faction_members", [{"id": number, "level": min(number, distinct_points - 1) ** 4} for number in range(200)])
+    members = table_frame(
+        spark,
+        "faction_members",
+        [{"id": number, "level": min(number, distinct_points - 1) ** 4} for number in range(200)],
+    )
     segmented = models.segment_members(members, table_frame(spark, "crime_rows", []))
     assignments = set(tuples(segmented, "level", "segment"))
     assert len(assignments) == distinct_points

@@ -76,8 +76,24 @@ TEXT_CASES = {
 }
 
 TOKEN_CASES = {
-    tokens.text: {'" a "': " a ", "12.50": "12.50", "true": "true", '"[1]"': "[1]", "[1]": None, "{}": None, "null": None},
-    tokens.flag: {"true": True, "2": True, '"YES"': True, '"2"': False, '"false"': False, "0.0": False, "[true]": False},
+    tokens.text: {
+        '" a "': " a ",
+        "12.50": "12.50",
+        "true": "true",
+        '"[1]"': "[1]",
+        "[1]": None,
+        "{}": None,
+        "null": None,
+    },
+    tokens.flag: {
+        "true": True,
+        "2": True,
+        '"YES"': True,
+        '"2"': False,
+        '"false"': False,
+        "0.0": False,
+        "[true]": False,
+    },
     tokens.json_integer: {"-12": -12, "12.0": None, "1e2": None, '"12"': None, "9223372036854775808": None},
     tokens.whole_integer: {"12.0": 12, "1e2": 100, '" -7 "': -7, '"12.0"': None, "12.5": None, "true": None},
     tokens.integer_or_boolean: {"true": 1, "false": 0, '"123.45"': 123, '"true"': None, "[1]": None},

@@ -23,7 +23,9 @@ def _whole_key():
 
 def _events(seed):
     random = Random(seed)
-    return [(random.choice([1, 1, 1, 2, 3]), at, random.choice([None, 1, 1, 1, 2])) for at in random.sample(range(500), 300)]
+    return [
+        (random.choice([1, 1, 1, 2, 3]), at, random.choice([None, 1, 1, 1, 2])) for at in random.sample(range(500), 300)
+    ]
 
 
 @pytest.fixture
@@ -70,7 +72,9 @@ def test_series_do_not_depend_on_the_sections(events, section):
 @pytest.mark.parametrize("section", SECTIONS)
 def test_as_of_join_takes_the_latest_row_not_after(spark, events, section):
     marks = [(key, at, mark) for key, at, _ in _events(1)[:40] for mark in (1, 2)]
-    result = sequences.as_of_join(events, frame(spark, "key int, at int, mark int", marks), ["key"], "at", section, "found")
+    result = sequences.as_of_join(
+        events, frame(spark, "key int, at int, mark int", marks), ["key"], "at", section, "found"
+    )
     expected = [
         (key, at, max((mark[1:] for mark in marks if mark[0] == key and mark[1] <= at), default=None))
         for key, at, _ in sorted(_events(0))
@@ -80,9 +84,13 @@ def test_as_of_join_takes_the_latest_row_not_after(spark, events, section):
 
 def test_rank_over_the_whole_range_of_integers(spark):
     scores = [None, None, 0, 0, 1, -1, 5, 5, 5, 10**12, 10**12 + 1, 2**63 - 1, 2**63 - 2, -(2**63)]
-    ranked = sequences.with_rank(frame(spark, "key int, score bigint", [(1, score) for score in scores]), ["key"], "score", "rank")
+    ranked = sequences.with_rank(
+        frame(spark, "key int, score bigint", [(1, score) for score in scores]), ["key"], "score", "rank"
+    )
     known = [score for score in scores if score is not None]
-    assert tuples(ranked, "score", "rank") == [(None, None)] * 2 + [(score, 1 + sum(other > score for other in known)) for score in sorted(known)]
+    assert tuples(ranked, "score", "rank") == [(None, None)] * 2 + [
+        (score, 1 + sum(other > score for other in known)) for score in sorted(known)
+    ]
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -50,7 +50,9 @@ def test_reports_are_ordered_within_each_faction(spark, odd_tables, report):
     rows = expected = rows_of(report(spark, odd_tables.folder))
     for key in reversed(["faction_id", *REPORT_ORDERS[report].split()]):
         column = key.lstrip("-")
-        expected = sorted(expected, key=lambda row, name=column: (row[name] is not None, row[name]), reverse=key != column)
+        expected = sorted(
+            expected, key=lambda row, name=column: (row[name] is not None, row[name]), reverse=key != column
+        )
     assert rows == expected
 
 
@@ -89,7 +91,9 @@ def test_lookup_splits_a_hot_key_between_two_aggregations(large_cluster, plan_of
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: with_neighbours(rows, ["key"], ["id"], "id DIV 500", lambda window: {"x": F.lag("id").over(window)}),
+        lambda rows: with_neighbours(
+            rows, ["key"], ["id"], "id DIV 500", lambda window: {"x": F.lag("id").over(window)}
+        ),
         lambda rows: with_position(rows, ["key"], ["id"], "id DIV 500", "x"),
         lambda rows: collapse_series(rows, ["key"], "id", "id DIV 500", ["state"]).withColumnRenamed("length", "x"),
     ],

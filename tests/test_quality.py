@@ -51,7 +51,9 @@ def test_batches_are_filled_or_held_back_whole(spark, tmp_path, warehouse):
     complete = {"id": 1, "name": "A", "created_at": "then"}
     records = staged("any", (1, complete), (1, {"id": None, "x": 2.0}), (2, {"level": 1}), (2, {}), (3, {}), (9, {}))
     versions = [version(1, *complete), version(2, "level"), version(3)]
-    staging.conform_named_defaults(spark, land(tmp_path, staged_records=records, schema_versions=versions), warehouse.folder)
+    staging.conform_named_defaults(
+        spark, land(tmp_path, staged_records=records, schema_versions=versions), warehouse.folder
+    )
     assert tuples(warehouse.table("conformed_records").read(), "record_id", "record_json") == [
         (0, json.dumps(complete)),
         (1, '{"created_at":"2025-06-02T00:00:00","id":0,"name":"Unknown","x":2.0}'),
@@ -75,7 +77,8 @@ def test_template_and_excluded_keys_are_parameters(spark, tmp_path):
     template = {"n": 1, "at": datetime(2025, 3, 9, 2, 30), "ok": True}
     filled = staging.template_fill(spark, data, schema="n bigint, at timestamp_ntz, ok boolean", template=template)
     assert tuples(filled) == [(0, None, template["at"], True, ["at", "ok"])]
-    assert tuples(staging.normalize_timestamps(spark, data, exclude=["timestamp"]), "field_name") == [("Own_Timestamp",)]
+    converted = staging.normalize_timestamps(spark, data, exclude=["timestamp"])
+    assert tuples(converted, "field_name") == [("Own_Timestamp",)]
 
 
 def test_columns_are_converted_by_name(spark):
@@ -88,7 +91,8 @@ def test_columns_are_converted_by_name(spark):
 
 def test_profile_of_any_table(spark):
     rows = [(1, float("nan"), "", None, [1]), (3, 2.0, "a", None, None)]
-    assert tuples(profile_columns(frame(spark, "`a.b` int, f float, `s t` string, void string, list array<int>", rows))) == [
+    table = frame(spark, "`a.b` int, f float, `s t` string, void string, list array<int>", rows)
+    assert tuples(profile_columns(table)) == [
         ("a.b", 2, 0, 1.0, 3.0, 2.0, None, None),
         ("f", 2, 1, 2.0, 2.0, 2.0, None, None),
         ("list", 2, 1, None, None, None, None, None),
@@ -99,7 +103,9 @@ def test_profile_of_any_table(spark):
 
 
 def test_gate_alerts_only_above_its_limits(spark):
-    rows = [("at", value) for value in [None, None, *range(18)]] + [("above", value) for value in [None, None, *range(17)]]
+    rows = [("at", value) for value in [None, None, *range(18)]] + [
+        ("above", value) for value in [None, None, *range(17)]
+    ]
     gated = gate_groups(frame(spark, "key string, value int", rows), ["key"], uncounted=["key"])
     assert tuples(gated, "key", "null_alert", "duplicate_alert") == [("above", True, True), ("at", False, False)]
 

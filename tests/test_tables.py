@@ -88,7 +88,11 @@ def test_files_are_cut_into_chunks(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("columns", "problem"),
-    [(["name"], "id is required"), (["string(id) AS id"], "id is string, not int"), (["*", "1 AS x"], "x is not in the table")],
+    [
+        (["name"], "id is required"),
+        (["string(id) AS id"], "id is string, not int"),
+        (["*", "1 AS x"], "x is not in the table"),
+    ],
 )
 def test_batch_must_fit_the_schema(table, batch, columns, problem):
     with pytest.raises(SchemaError, match=problem):
@@ -179,7 +183,10 @@ def test_reordering_and_required_columns_on_an_empty_table_are_compatible(spark)
 
 
 def test_create_describe_and_drop(warehouse):
-    fields = [{"name": "id", "type": "integer", "mode": "required", "description": "The key"}, {"name": "tags", "mode": "REPEATED"}]
+    fields = [
+        {"name": "id", "type": "integer", "mode": "required", "description": "The key"},
+        {"name": "tags", "mode": "REPEATED"},
+    ]
     table = warehouse.table("things", to_spark_schema(fields))
     table.create()
     assert table.read().isEmpty()
@@ -206,7 +213,9 @@ def test_every_declared_type_can_be_stored(spark, warehouse):
     assert tuples(table.read()) == [(0, *[None] * len(FIELD_TYPES))]
 
 
-@pytest.mark.parametrize("fields", [[], [{}], [{"name": "9a"}], [{"name": "a", "type": "TEXT"}], [{"name": "a", "mode": "OFTEN"}]])
+@pytest.mark.parametrize(
+    "fields", [[], [{}], [{"name": "9a"}], [{"name": "a", "type": "TEXT"}], [{"name": "a", "mode": "OFTEN"}]]
+)
 def test_unsound_declaration_is_refused(fields):
     with pytest.raises(SchemaError):
         to_spark_schema(fields)
