@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full URI of ``path``, spelled like ``DataFrame.inputFiles`` but not escaped."""
+        return unquote(self._files.makeQualified(self._path(path)).toUri().toString())
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -66,7 +66,10 @@ def _summary(warehouse: Warehouse, name: str, version: int) -> DataFrame:
 def published_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The reports of the latest complete publication, by name, even while a refresh is under way."""
     versions = warehouse.table(PUBLICATION).state().properties
-    return {name: warehouse.table(f"report_{name}").read(int(version)) for name, version in versions.items()}
+    return {
+        name: standard.in_report_order(warehouse.table(f"report_{name}").read(int(version)), name)
+        for name, version in versions.items()
+    }
 
 
 def with_headings(report: DataFrame) -> DataFrame:

@@ -27,6 +27,22 @@ IS_SPLIT = "rewards_payout_type = 'balance'"
 
 MEMBER = ["faction_id", "member_id"]
 
+# How each report is ordered within a faction. A minus sign means descending.
+ORDERS = {
+    "crime_earnings": "payout_date crime_id crime_name",
+    "crimes_with_names": "crime_id position started_at member_id",
+    "member_activity": (
+        "-recommended_difficulty is_in_oc crimes_7d crimes_30d -level -days_in_faction position -days_inactive name"
+    ),
+    "required_items": "difficulty name position",
+    "crime_overview": "difficulty name",
+}
+
+
+def in_report_order(rows: DataFrame, report: str) -> DataFrame:
+    keys = [F.desc(key[1:]) if key.startswith("-") else key for key in ORDERS[report].split()]
+    return rows.orderBy("faction_id", *keys)
+
 
 def crime_earnings(crimes: DataFrame, payouts_per_faction: int = 100) -> DataFrame:
     """Each faction's first payouts, with the money split between the faction and the participants.
@@ -52,7 +68,7 @@ def crime_earnings(crimes: DataFrame, payouts_per_faction: int = 100) -> DataFra
         .groupBy("faction_id", *order)
         .agg(*(F.expr(f"string(sum({amount})) AS {name}") for name, amount in amounts.items()))
     )
-    return first_per_key(payouts, ["faction_id"], order, payouts_per_faction).orderBy("faction_id", *order)
+    return in_report_order(first_per_key(payouts, ["faction_id"], order, payouts_per_faction), "crime_earnings")
 
 
 def crimes_with_names(
@@ -96,7 +112,7 @@ def crimes_with_names(
             "rewards_payout_paid_at AS paid_at",
             f"concat({literal(profile_url)}, slots_user_id) AS member_profile",
         )
-        .orderBy("faction_id", "crime_id", "position")
+        .transform(in_report_order, "crimes_with_names")
     )
 
 
@@ -146,24 +162,12 @@ def member_activity(crimes: DataFrame, members: DataFrame, profile_url: str = PR
             f"concat({literal(profile_url)}, member_id) AS profile_url",
             *(f"rate_{level}" for level in DIFFICULTIES),
         )
-        .orderBy(
-            "faction_id",
-            F.desc("recommended_difficulty"),
-            "is_in_oc",
-            "crimes_7d",
-            "crimes_30d",
-            F.desc("level"),
-            F.desc("days_in_faction"),
-            "position",
-            F.desc("days_inactive"),
-            "name",
-        )
+        .transform(in_report_order, "member_activity")
     )
 
 
 def required_items(crimes: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct items that each position of each kind of crime needs, per faction."""
-    order = ["faction_id", "difficulty", "name", "position"]
     needs = crimes.selectExpr(
         "faction_id",
         "difficulty",
@@ -173,7 +177,8 @@ def required_items(crimes: DataFrame, items: DataFrame) -> DataFrame:
         "slots_item_requirement_is_reusable AS is_reusable",
     )
     named = needs.join(items.selectExpr("id AS item_id", "name AS item_needed"), "item_id", "left")
-    return named.select(*order, "item_needed", "is_reusable").distinct().orderBy(*order)
+    listed = named.select("faction_id", "difficulty", "name", "position", "item_needed", "is_reusable").distinct()
+    return in_report_order(listed, "required_items")
 
 
 def crime_overview(crimes: DataFrame) -> DataFrame:
@@ -213,5 +218,5 @@ def crime_overview(crimes: DataFrame) -> DataFrame:
             f"{rounded_quotient('avg_reward', 'positions')} AS pay_per_position",
             f"{rounded_quotient('avg_reward', 'positions * days')} AS pay_per_position_day",
         )
-        .orderBy("faction_id", "difficulty", "name")
+        .transform(in_report_order, "crime_overview")
     )

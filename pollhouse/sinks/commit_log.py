@@ -23,11 +23,14 @@ class Commit:
 
 
 class CommitLog:
-    """A folder of small JSON files, one per commit."""
+    """One small JSON file per commit, under ``_commits`` in the table's folder.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
-        self._files = FileSystem(spark, folder)
+    Paths inside that folder are stored relative to it, so a table can be moved or copied.
+    """
+
+    def __init__(self, spark: SparkSession, table_folder: str) -> None:
+        self._files = FileSystem(spark, table_folder)
+        self.folder = self._files.qualified(table_folder)
         self._newest_seen = Commit()
 
     def latest(self) -> Commit:
@@ -47,14 +50,16 @@ class CommitLog:
             return Commit(version)
         stored = json.loads(self._files.read_text(self._path(version)))
         schema = stored["schema"] and StructType.fromJson(stored["schema"])
-        return Commit(version, schema, tuple(stored["paths"]), stored["properties"])
+        paths = tuple(path if ":/" in path else f"{self.folder}/{path}" for path in stored["paths"])
+        return Commit(version, schema, paths, stored["properties"])
 
     def add(self, commit: Commit) -> None:
         schema = commit.schema and commit.schema.jsonValue()
-        content = json.dumps({"schema": schema, "paths": commit.paths, "properties": commit.properties})
+        paths = [path.removeprefix(f"{self.folder}/") for path in commit.paths]
+        content = json.dumps({"schema": schema, "paths": paths, "properties": commit.properties})
         if not self._files.publish_text(self._path(commit.version), content):
             raise ConcurrentWriteError(f"{self._path(commit.version)} was committed by another writer")
         self._newest_seen = commit
 
     def _path(self, version: int) -> str:
-        return f"{self._folder}/{version}.json"
+        return f"{self.folder}/_commits/{version}.json"

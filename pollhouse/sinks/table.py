@@ -51,10 +51,10 @@ class Table:
         max_rows_per_file: int | None = None,
     ) -> None:
         self.spark = spark
-        self.folder = folder
         self._first_schema = first_schema
         self._write_options = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
-        self._log = CommitLog(spark, f"{folder}/_commits")
+        self._log = CommitLog(spark, folder)
+        self.folder = self._log.folder
 
     def exists(self) -> bool:
         return self._log.latest().schema is not None

@@ -144,19 +144,21 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[dict]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
     """Compare as multisets: exactly, except that doubles may differ in the last digits."""
-    doubles = [name for name, data_type in result.dtypes if data_type == "double"]
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    doubles = [field.name for field in table.schema if field.type == pa.float64()]
 
     def comparable(row: dict) -> tuple[str, list[float]]:
-        assert row.keys() == set(result.columns)
+        assert row.keys() == set(table.column_names)
         row = row | {
             name: values.compact(values.parse(row[name]), sort_keys=True) for name in _FREE_JSON if name in row
         }
         finite = [name for name in doubles if row[name] is not None and math.isfinite(row[name])]
-        return repr({name: row[name] for name in result.columns if name not in finite}), [row[name] for name in finite]
+        exact = {name: row[name] for name in table.column_names if name not in finite}
+        return repr(exact), [row[name] for name in finite]
 
-    actual, wanted = sorted(map(comparable, rows_of(result))), sorted(map(comparable, expected))
+    actual, wanted = sorted(map(comparable, table.to_pylist())), sorted(map(comparable, expected))
     for (exact, numbers), (wanted_exact, wanted_numbers) in zip(actual, wanted, strict=False):
         assert exact == wanted_exact, f"{len(actual)} rows against {len(wanted)}:\n{exact}\n{wanted_exact}"
         close = (math.isclose(*pair, rel_tol=1e-9, abs_tol=1e-9) for pair in zip(numbers, wanted_numbers, strict=True))

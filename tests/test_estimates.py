@@ -10,7 +10,7 @@ from pollhouse.plans import auditing, operations, reporting
 from pollhouse.reports import models
 from pollhouse.sources.tables import read_table
 from tests.models import collectors, values
-from tests.support import assert_same_rows, rows_of, table_frame, tuples
+from tests.support import assert_same_rows, hour, rows_of, table_frame, tuples
 
 CRIMES = """
     SELECT faction_id, id AS crime_id,
@@ -79,6 +79,20 @@ def test_success_model_scores_every_newer_crime(spark, dataset):
     assert all(0 <= probability <= 1 for (probability,) in tuples(scored, "success_probability"))
 
 
+def test_success_model_copes_with_odd_rates_and_with_nothing_to_learn_from(spark):
+    rates = [None, -(10**18), 0, 40, 90, 10**18]
+    newer = [{"id": 1 + place, "slots_crime_pass_rate": rate} for place, rate in enumerate(rates)]
+    older = [
+        {"id": 100 + rate, "created_at": hour(-1000), "slots_crime_pass_rate": rate, "status": status}
+        for rate, status in [(10, "Failure"), (30, "Failure"), (70, "Successful"), (95, "Successful")]
+    ]
+    for history in (older, older[:2]):
+        scored = models.success_probabilities(table_frame(spark, "crime_rows", history + newer))
+        probabilities = [probability for _, probability in tuples(scored, "crime_id", "success_probability")]
+        assert probabilities == sorted(probabilities)
+        assert 0 <= probabilities[0] < 0.5 < probabilities[-1] <= 1
+
+
 def test_success_model_ranks_and_calibrates_held_out_crimes(spark, sample_tables):
     scored = np.array(tuples(reporting.crime_success_model(spark, sample_tables.folder)), dtype=float)
     pass_rates = np.array([crime["pass_rate"] for crime in sample_tables.sql(CRIMES)])

@@ -1,5 +1,6 @@
 """Storage modes, schema enforcement and atomicity of warehouse tables."""
 
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -146,6 +147,15 @@ def test_unused_files_are_those_of_replaced_rows_and_stopped_writes(table, batch
     assert len(unused(kept_versions=9)) == 1
 
 
+def test_copied_table_reads_its_own_files(warehouse, table, batch):
+    table.write(batch((3, "c")))
+    table.replace_keys(batch((3, "new")), ["id"])
+    shutil.copytree(warehouse.location("things"), warehouse.location("copy"))
+    copy = warehouse.table("copy")
+    assert tuples(copy.read()) == [*STORED, (3, "new")]
+    assert files(copy).isdisjoint(files(table))
+
+
 def test_log_finds_its_newest_commit_and_refuses_a_second_writer(spark, tmp_path):
     for version in range(1, 20):
         CommitLog(spark, str(tmp_path)).add(Commit(version))
@@ -226,7 +236,7 @@ def test_any_table_name_stays_inside_the_warehouse(warehouse, batch, name):
     table = warehouse.table(name)
     table.write(batch(*STORED))
     table.replace_keys(batch((1, "new")), ["id"])
-    assert Path(table.folder).resolve().parent == Path(warehouse.folder)
+    assert Path(warehouse.location(name)).resolve().parent == Path(warehouse.folder)
     assert tuples(table.read()) == [(1, "new"), (2, "b")]
 
 
