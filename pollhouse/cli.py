@@ -37,7 +37,7 @@ def _warehouse(arguments: Namespace) -> Warehouse:
 
 def _run(arguments: Namespace) -> DataFrame:
     """Load the landed runs of one configured endpoint, or of all."""
-    runs = run_endpoints(_session(), arguments.data, arguments.warehouse, arguments.endpoint)
+    runs = run_endpoints(_session(), arguments.data, arguments.warehouse, arguments.endpoint, arguments.configs)
     totals = runs.groupBy("outcome").agg(F.count("*").alias("runs"), F.sum("row_count").alias("rows"))
     return totals.orderBy("outcome")
 
@@ -139,7 +139,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command(_run, data, warehouse, output).add_argument("--endpoint", help="only this endpoint")
+    run = command(_run, data, warehouse, output)
+    run.add_argument("--endpoint", help="only this endpoint")
+    run.add_argument("--configs", help="folder of JSON configuration files, instead of the table collector_configs")
     job = command(_job, data, output)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--warehouse", help="folder of the written tables; scratch space by default")

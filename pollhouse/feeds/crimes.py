@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pollhouse import schemas
 from pollhouse.feeds.feed import Feed
@@ -29,7 +28,7 @@ from pollhouse.operators.flatten import (
     with_defaults,
     with_rejections,
 )
-from pollhouse.operators.sequences import first_per_key
+from pollhouse.operators.sequences import best_per_key
 from pollhouse.operators.walks import follow_pages, follow_windows
 from pollhouse.sources.responses import BODY, RUN, open_envelopes
 
@@ -186,6 +185,6 @@ CRIMES = replace(
     to_records=lambda opened: with_rejections(read_crimes(opened), JUNK | UNREADABLE | NO_ID),
     fetch_mode="window",
     walk=follow_windows,
-    pick_winners=lambda records: first_per_key(records, [*RUN, "record_id"], ["seq", F.desc("element_no")]),
+    pick_winners=lambda records: best_per_key(records, [*RUN, "record_id"], "-seq", "element_no"),
     replace_by=("faction_id",),
 )

@@ -17,6 +17,7 @@ from pollhouse.feeds.feed import Feed
 from pollhouse.feeds.registry import FEEDS
 from pollhouse.functions.endpoints import endpoint_type
 from pollhouse.functions.sql import first_label
+from pollhouse.operators.joins import lookup
 from pollhouse.session import concurrently, empty_frame, materialize
 from pollhouse.sinks.table import StorageMode, Table
 from pollhouse.sinks.warehouse import Warehouse
@@ -50,7 +51,7 @@ def route_runs(responses: DataFrame, configs: DataFrame, feeds: Sequence[Feed] =
         "fetch_failed": "failure IS NOT NULL",
         "bad_table": ENTRY_PROBLEMS["bad_table"],
     }
-    return first.join(effective_entries(configs), ["collector_id", "endpoint"], "left").selectExpr(
+    return lookup(first, effective_entries(configs), ["collector_id", "endpoint"], "left").selectExpr(
         *first.columns, "storage_mode", "table_name", f"{first_label(checks, otherwise=DISPATCHED)} AS outcome"
     )
 
@@ -128,7 +129,7 @@ def _write_routed(table: Table, rows: DataFrame, routes: DataFrame, modes: Seque
         replacements = rows.join(replacing, loading.ORIGIN)
         loading.replace_with_newest(table, replacements, ["table_name"])
         replaced = replacements.groupBy("table_name").agg(F.max("_run_at").alias("replaced_at"))
-        appending = appending.join(replaced, "table_name", "left")
+        appending = lookup(appending, replaced, ["table_name"], "left")
         appending = appending.where("replaced_at IS NULL OR _run_at >= replaced_at").drop("replaced_at")
     if StorageMode.APPEND in modes:
         loading.append_runs(table, rows.join(appending, loading.ORIGIN))

@@ -13,7 +13,8 @@ from pollhouse.functions.endpoints import is_named, request_url, with_parameters
 from pollhouse.functions.json_values import Json
 from pollhouse.functions.sql import first_label
 from pollhouse.operators import flatten, walks
-from pollhouse.operators.sequences import first_per_key, with_position
+from pollhouse.operators.joins import lookup
+from pollhouse.operators.sequences import best_per_key, with_position
 from pollhouse.session import materialize
 from pollhouse.sources.configs import effective_entries
 from pollhouse.sources.responses import BODY, RESPONSE, RUN, open_envelopes
@@ -48,9 +49,9 @@ def merged_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
         .join(configs.where("defaults.max_pages > 0"), "collector_id")
         .select(*RUN, "defaults.max_pages")
     )
-    limited = pages.join(limits, RUN, "left").withColumn("has_next", F.expr("has_next AND NOT seq <=> max_pages"))
-    ends = walks.follow_pages(limited).drop("failure")
-    counted = parts.join(ends, RUN).where("seq BETWEEN 1 AND last_seq AND top_key != '_metadata'")
+    limited = lookup(pages, limits, RUN, "left").withColumn("has_next", F.expr("has_next AND NOT seq <=> max_pages"))
+    ends = materialize(walks.follow_pages(limited).drop("failure"), "ends")
+    counted = lookup(parts, ends, RUN).where("seq BETWEEN 1 AND last_seq AND top_key != '_metadata'")
 
     document_key = [*RUN, "top_key", "kind"]
     lists = with_position(counted.where("kind = 'list'"), document_key, ["seq"], _SEQ_SECTION, "start", "length")
@@ -60,7 +61,7 @@ def merged_pages(responses: DataFrame, configs: DataFrame) -> DataFrame:
     named = counted.where("kind = 'object' OR (kind = 'scalar' AND seq = 1)").selectExpr(
         *document_key, "seq AS page", "inline(elements)"
     )
-    return list_rows.unionByName(first_per_key(named, [*document_key, "entry"], [F.desc("page")]))
+    return list_rows.unionByName(best_per_key(named, [*document_key, "entry"], "page"))
 
 
 def _page_parts(responses: DataFrame) -> DataFrame:

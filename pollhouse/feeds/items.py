@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from pollhouse import schemas
 from pollhouse.feeds.feed import Feed
-from pollhouse.functions.json_values import Json, as_written
+from pollhouse.functions.json_escapes import restore_number
+from pollhouse.functions.json_values import Json
 from pollhouse.functions.numbers import to_double, to_integer
 from pollhouse.functions.sql import bind
 from pollhouse.operators import flatten
@@ -20,7 +21,7 @@ def _lenient(convert: Callable[[str], str]) -> Kind:
     """A number for which the API sometimes sends a list. The list stands for its first element."""
 
     def read(leaf: str) -> str:
-        text = as_written(f"coalesce({Json(leaf)[0].cast('string')}, {Json(leaf).cast('string')})")
+        text = restore_number(f"coalesce({Json(leaf)[0].cast('string')}, {Json(leaf).cast('string')})")
         return bind("_number", text, convert("_number"))
 
     return Kind("variant", read)

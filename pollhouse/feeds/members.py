@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pollhouse import schemas
 from pollhouse.feeds.feed import Feed
@@ -11,7 +10,7 @@ from pollhouse.functions.endpoints import id_in_name
 from pollhouse.functions.numbers import to_id
 from pollhouse.operators import flatten
 from pollhouse.operators.flatten import FLAG, INTEGER, TEXT, TIME, UNKNOWN, Field, Layout
-from pollhouse.operators.sequences import first_per_key
+from pollhouse.operators.sequences import best_per_key
 from pollhouse.operators.walks import follow_pages
 from pollhouse.sources.responses import BODY, RUN
 
@@ -91,5 +90,5 @@ KEYED_MEMBERS = Feed(
     to_records=_keyed_records,
     to_rows=lambda records: _roster(records, KEYED_ENDPOINT, KEYED_MEMBER, "record_id AS member_id"),
     walk=follow_pages,
-    pick_winners=lambda records: first_per_key(records, [*RUN, "record_id"], [F.desc("seq"), F.desc("element_no")]),
+    pick_winners=lambda records: best_per_key(records, [*RUN, "record_id"], "seq", "element_no"),
 )

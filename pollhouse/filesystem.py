@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -40,8 +42,15 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._files.rename(draft, self._path(path))
 
-    def remove(self, folder: str) -> None:
-        self._files.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in ``parent``, and remove that folder alone when the block ends."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,8 +1,7 @@
 """Strict JSON parsing into VARIANT, and access to values of any shape.
 
-Payloads are dirty: a field may hold a number today and a string or a list tomorrow. VARIANT keeps
-that apart, but it forgets how a number was written (``12.50``, ``1e3``) and accepts text after
-the first value. ``with_json`` closes both gaps.
+Payloads are dirty: a field may hold a number today and a string or a list tomorrow. A typed
+``from_json`` cannot tell those cases from a missing field; VARIANT can.
 """
 
 from __future__ import annotations
@@ -11,23 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pollhouse.functions import json_escapes as escapes
 from pollhouse.functions.sql import bind, first_label, literal, struct
 
-# A number that VARIANT would respell travels as a string behind this Unicode noncharacter.
-_MARK = "\ufdd0"
-
-# A quick test that lets most documents skip the slower, string-aware rewrite below.
-_MAY_BE_RESPELLED = r"""(?x) [0-9] (?<![0-9.][0-9])             # the first digit of a number that
-    (?: [0-9.]{38}                                              # is too long for a decimal,
-      | (?<=-0) (?![0-9])                                       # may be minus zero,
-      | (?>[0-9]*) (?: [eE] | \. (?>[0-9]*) (?: [eE] | (?<=0) ) )  # has an exponent or a final zero
-    )"""
-
-_NEXT_UNUSUAL_NUMBER = r"""(?x) \G
-    ( (?: (?>[^"0-9-]+) | " (?: (?>[^"\\]+) | \\. )*+ "         # skip punctuation, strings
-        | (?: 0 | -?[1-9][0-9]{0,17}+ ) (?![0-9.eE]) )*+ )      # and ordinary integers
-    ( -? (?: 0 | [1-9][0-9]*+ ) (?: \.[0-9]++ )?+ (?: [eE][+-]?[0-9]++ )?+ ) (?= \s*+ [,\]}] )"""
-
 
 @dataclass(frozen=True)
 class Json:
@@ -56,7 +41,7 @@ class Json:
     @property
     def members(self) -> str:
         """The members of an object as a map; null for any other value."""
-        return self.cast("map<string, variant>")
+        return f"transform_keys({self.cast('map<string, variant>')}, (_key, _) -> {escapes.restore_text('_key')})"
 
     @property
     def is_given(self) -> str:
@@ -79,16 +64,15 @@ class Json:
     @property
     def text(self) -> str:
         """A string's content, or a number or boolean as written; null for any other value."""
-        return f"if(endswith(schema_of_variant({self.variant}), '>'), NULL, {as_written(self.cast('string'))})"
+        return bind("_text", self.cast("string"), _scalar_text(f"schema_of_variant({self.variant})", "_text"))
 
     @property
     def token(self) -> str:
         """A struct of the value's ``kind`` and ``text``, which ``functions.tokens`` converts.
 
-        The kind is object, list, string, number, boolean or null, the last also for an absent
-        value.
+        The kind is object, list, string, number, boolean or null, the last also for an absent value.
         """
-        read = f"named_struct('type', schema_of_variant({self.variant}), 'text', {self.cast('string')})"
+        read = struct({"type": f"schema_of_variant({self.variant})", "text": self.cast("string")})
         return bind("_json", read, _token("_json.type", "_json.text"))
 
     @property
@@ -98,53 +82,42 @@ class Json:
 
     @property
     def json(self) -> str:
-        """The value as compact JSON text."""
-        return _restore_numbers(f"to_json({self.variant})")
+        """The value as compact JSON text, with sorted keys."""
+        return escapes.restore_json(f"to_json({self.variant})")
 
+    def updated(self, changes: str) -> Json:
+        """This object with the members in the map ``changes`` added or replaced."""
+        merged = f"map_zip_with({self.cast('map<string, variant>')}, {changes}, (_, _old, _new) -> nvl(_new, _old))"
+        return Json(f"to_variant_object({merged})")
 
-def as_written(text: str) -> str:
-    """The text of a value that was cast to a string, with a number spelled as in the document."""
-    return f"ltrim('{_MARK}', {text})"
 
-
-def with_token(frame: DataFrame, name: str, value: Json) -> DataFrame:
-    """Add ``value.token`` as a column. Free of lambdas, this form is compiled instead of interpreted."""
-    read = frame.selectExpr("*", f"schema_of_variant({value.variant}) AS _type", f"{value.cast('string')} AS _text")
-    return read.selectExpr("* EXCEPT (_type, _text)", f"{_token('_type', '_text')} AS {name}")
+def _scalar_text(variant_type: str, text: str) -> str:
+    is_container = f"(startswith({text}, '{{') OR startswith({text}, '[')) AND {variant_type} != 'STRING'"
+    return f"if({is_container}, NULL, {escapes.restore_text(text)})"
 
 
 def _token(variant_type: str, text: str) -> str:
     kinds = {
         "null": f"{text} IS NULL",
-        "string": f"{variant_type} = 'STRING' AND NOT startswith({text}, '{_MARK}')",
+        "string": f"{variant_type} = 'STRING' AND NOT {escapes.is_number(text)}",
         "boolean": f"{variant_type} = 'BOOLEAN'",
         "object": f"startswith({variant_type}, 'OBJECT')",
         "list": f"startswith({variant_type}, 'ARRAY')",
     }
-    scalar_text = f"if(endswith({variant_type}, '>'), NULL, {as_written(text)})"
-    return struct({"kind": first_label(kinds, otherwise="number"), "text": scalar_text})
-
-
-def _protect_numbers(text: str) -> str:
-    return f"""regexp_replace({text}, {literal(_NEXT_UNUSUAL_NUMBER)}, '$1"{_MARK}$2"')"""
-
-
-def _restore_numbers(text: str) -> str:
-    return f"""regexp_replace({text}, '"{_MARK}([^"]+)"', '$1')"""
+    return struct({"kind": first_label(kinds, otherwise="number"), "text": _scalar_text(variant_type, text)})
 
 
 def parse_object(text: str) -> str:
     """``text`` as a VARIANT if it is exactly one JSON object, else null.
 
-    The text is parsed as the first element of a list that ends with a mark, so that anything
-    after the object breaks the list or displaces the mark.
+    Spark's parser ignores what follows the first value. The text is therefore parsed as the start
+    of a list that ends with a mark, so that anything more breaks the list or displaces the mark.
     """
     pair = Json("_pair")
-    protected = f"if({text} RLIKE {literal(_MAY_BE_RESPELLED)}, {_protect_numbers(text)}, {text})"
     return bind(
         pair.root,
-        f"""try_parse_json(concat('[', {protected}, ',"{_MARK}"]'))""",
-        f"if({pair[0].is_object} AND {pair[1].cast('string')} = '{_MARK}', {pair[0].variant}, NULL)",
+        f"""try_parse_json(concat('[', {escapes.escape(text)}, ',"{escapes.MARK}"]'))""",
+        f"if({pair[0].is_object} AND {pair[1].cast('string')} = '{escapes.MARK}', {pair[0].variant}, NULL)",
     )
 
 
@@ -159,7 +132,13 @@ def with_json(frame: DataFrame, name: str, value: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
+def with_token(frame: DataFrame, name: str, value: Json) -> DataFrame:
+    """Add ``value.token`` as a column. Free of lambdas, this form is compiled instead of interpreted."""
+    read = frame.selectExpr("*", f"schema_of_variant({value.variant}) AS _type", f"{value.cast('string')} AS _text")
+    return read.selectExpr("* EXCEPT (_type, _text)", f"{_token('_type', '_text')} AS {name}")
+
+
 def member_as_written(object_text: str, key: str) -> str:
     """A list or object member of a valid JSON object, compact but with its keys in written order."""
-    entries = f"map_entries(from_json({_protect_numbers(object_text)}, 'map<string, string>'))"
-    return _restore_numbers(f"try_element_at(filter({entries}, _entry -> _entry.key = {key}), -1).value")
+    entries = f"map_entries(from_json({escapes.escape_always(object_text)}, 'map<string, string>'))"
+    return escapes.restore_json(f"try_element_at(filter({entries}, _entry -> _entry.key = {key}), -1).value")

@@ -29,10 +29,11 @@ def to_integer(text: str) -> str:
 def is_whole(number: str) -> str:
     """Whether a JSON number has no fraction once its exponent is applied, going by its digits alone."""
     digits = f"regexp_replace({number}, '[eE].*|[-.]', '')"
-    final_zeros = f"length({digits}) - length(rtrim('0', {digits}))"
+    significant = f"trim(TRAILING '0' FROM {digits})"
+    final_zeros = f"length({digits}) - length({significant})"
     exponent = f"coalesce(double(nullif(regexp_extract({number}, '[eE](.+)', 1), '')), 0)"
     places = f"length(regexp_extract({number}, '[.]([0-9]+)', 1))"
-    return f"(rtrim('0', {digits}) = '' OR {final_zeros} + {exponent} >= {places})"
+    return f"({significant} = '' OR {final_zeros} + {exponent} >= {places})"
 
 
 def to_id(text: str) -> str:

@@ -84,11 +84,7 @@ def hourly_duration_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame
 
 def metric_points(log: DataFrame) -> DataFrame:
     """One point per number or boolean in a line's metrics, labelled with all its other entries."""
-    nested = Json(f"{_METRICS.members}[name]").json
-    in_written_order = bind(
-        "_text", nested, f"if(contains(_text, '{{'), {member_as_written('metrics', 'name')}, _text)"
-    )
-    label_text = f"coalesce(token.text, {in_written_order})"
+    label_text = f"if(token.kind = 'null', 'null', coalesce(token.text, {member_as_written('metrics', 'name')}))"
     is_point = "token.kind IN ('number', 'boolean')"
     labels = f"""sort_array(map_values(transform_values(
         map_filter(entries, (name, token) -> NOT {is_point}), (name, token) -> concat(name, '=', {label_text}))))"""

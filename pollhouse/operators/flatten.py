@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pollhouse.functions import numbers, times, tokens
-from pollhouse.functions.json_values import Json, as_written
+from pollhouse.functions.json_escapes import restore_number
+from pollhouse.functions.json_values import Json
 from pollhouse.functions.sql import all_labels, bind, first_label, identifier, struct
 
 ELEMENT = Json("element")
@@ -61,8 +62,8 @@ def _time(leaf: str) -> str:
 TEXT = Kind("variant", lambda leaf: Json(leaf).text, default="''")
 FLAG = Kind("variant", _flag, default="false")
 TIME = Kind("variant", _time)
-INTEGER = Kind("string", lambda leaf: numbers.to_integer(as_written(leaf)), strict=True)
-DOUBLE = Kind("string", lambda leaf: numbers.to_double(as_written(leaf)), strict=True)
+INTEGER = Kind("string", lambda leaf: numbers.to_integer(restore_number(leaf)), strict=True)
+DOUBLE = Kind("string", lambda leaf: numbers.to_double(restore_number(leaf)), strict=True)
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,7 @@ def single(value: Json) -> str:
 def with_map_as_list(body: Json, key: str) -> str:
     """``body``, except that a map from id to record under ``key`` becomes a list of records with an ``id``."""
     record = Json("_entry.value")
-    others = f"map_filter({record.members}, (_name, _value) -> _name != 'id')"
-    identified = f"to_variant_object(map_concat(map('id', CAST(_entry.key AS variant)), {others}))"
+    identified = record.updated("map('id', CAST(_entry.key AS variant))").variant
     records = f"transform({keyed(body[key])}, _entry -> if({record.has_members}, {identified}, _entry.value))"
     return f"if({body[key].is_object}, to_variant_object({struct({key: records})}), {body.variant})"
 

@@ -58,7 +58,7 @@ def _fill_in_turns(offers: DataFrame) -> DataFrame:
     turns = offers.select(*_LEVEL).distinct().withColumn("turn", turn)
     section = f"struct(-score, {magnitude_section('candidate')})"
     for number in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
-        due = offers.join(turns.where(F.col("turn") == number), _LEVEL, "left_semi")
+        due = lookup(offers, turns.where(F.col("turn") == number), _LEVEL, "left_semi")
         free = due.join(picks, ["group", "candidate"], "left_anti")
         queued = with_position(free, _LEVEL, [F.desc("score"), "candidate"], section, "place")
         picks = picks.union(materialize(queued.where("place <= places").select(*_PICK), "picks"))

@@ -19,11 +19,19 @@ def magnitude_section(number: str) -> str:
     return f"floor(signum({number}) * log1p(abs(double({number}))) * 1000)"
 
 
+def best_per_key(frame: DataFrame, keys: Sequence[str], *merits: str) -> DataFrame:
+    """Each key's row that is greatest by the expressions ``merits``. Every task preselects its own best."""
+    others = F.struct(*(column for column in frame.columns if column not in keys))
+    best = frame.groupBy(*keys).agg(F.max_by(others, F.struct(*map(F.expr, merits))).alias("_best"))
+    return best.select(*keys, "_best.*")
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key.
 
     For counts up to 1000 Spark applies the limit before the shuffle too, so a large key sends no
-    more than ``count`` rows from each task.
+    more than ``count`` rows from each task. It leaves that out right after a join on some of the
+    keys; use ``best_per_key`` there.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_place", place).where(f"_place <= {count}").drop("_place")

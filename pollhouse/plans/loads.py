@@ -20,7 +20,8 @@ from pollhouse.feeds.users import USERS
 from pollhouse.reports.publishing import publish_reports
 from pollhouse.session import concurrently
 from pollhouse.sinks.warehouse import Warehouse
-from pollhouse.sources.tables import read_table, read_tables, table_paths
+from pollhouse.sources.configs import read_config_files
+from pollhouse.sources.tables import read_table, table_paths
 
 
 def _load(feed: Feed, data_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -82,10 +83,18 @@ def load_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 
 def run_endpoints(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, endpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    endpoint: str | None = None,
+    config_dir: str | None = None,
 ) -> DataFrame:
-    """Check every landed run against its configuration, load the sound ones and report what became of each."""
-    responses, configs = read_tables(spark, data_dir, "api_responses", "collector_configs")
+    """Check every landed run against its configuration, load the sound ones and report what became of each.
+
+    The configuration is the JSON files in ``config_dir``, or else the table ``collector_configs``.
+    """
+    responses = read_table(spark, data_dir, "api_responses")
+    configs = read_config_files(spark, config_dir) if config_dir else read_table(spark, data_dir, "collector_configs")
     return dispatch(responses, configs, Warehouse.open(spark, warehouse_dir), endpoint).select(
         "endpoint", "run_at", "collector_id", "endpoint_type", "storage_mode", "table_name", "outcome", "row_count"
     )

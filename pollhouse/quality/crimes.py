@@ -51,7 +51,8 @@ def dangling_ids(crimes: DataFrame, members: DataFrame, items: DataFrame) -> Dat
 
     rosters = members.selectExpr("faction_id", "id AS missing_id").distinct()
     players = members.selectExpr("id AS missing_id", "true AS found_elsewhere").distinct()
-    missing_members = unknown(["slots_user_id", "rewards_payout_paid_by"], rosters).join(players, "missing_id", "left")
+    strangers = unknown(["slots_user_id", "rewards_payout_paid_by"], rosters)
+    missing_members = lookup(strangers, players, ["missing_id"], "left")
     missing_items = unknown(["slots_item_requirement_id", "rewards_items_id"], items.selectExpr("id AS missing_id"))
     return missing_members.unionByName(missing_items, allowMissingColumns=True).selectExpr(
         *mention, "row_count", "crimes", "coalesce(found_elsewhere, false) AS found_elsewhere"

@@ -6,13 +6,14 @@ and all verdicts on a batch are aggregates, so a version that most records claim
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.functions import numbers, times, tokens
-from pollhouse.functions.json_values import Json, with_token
+from pollhouse.functions.json_values import Json, parse_object, with_token
 from pollhouse.functions.sql import first_label, literal, mapping, matches
 from pollhouse.operators.joins import lookup
 from pollhouse.quality.declared_schemas import with_fields
@@ -131,23 +132,19 @@ def filled_batches(
         F.expr("collect_set(if(action = 'filled', field_name, NULL)) AS to_fill")
     )
     passing = versions.select(*BATCH).join(verdicts, BATCH, "left").where("batch_passes IS NOT FALSE")
-    default_values = mapping({name: _as_json(default) for name, default in defaults.items()})
+    constants = Json(parse_object(literal(json.dumps(dict(defaults))))).members
+    staging_time = f"CAST({times.to_iso('staged_at')} AS variant)"
     is_due = f"array_contains(to_fill, name) AND NOT {Json('content[name]').is_given}"
-    completed = Json("to_variant_object(map_zip_with(content, fills, (name, given, fill) -> coalesce(fill, given)))")
+    fills = f"""transform_values(map_filter({constants}, (name, fill) -> {is_due}),
+        (name, fill) -> if(string(fill) = '{STAGING_TIME}', {staging_time}, fill))"""
+    completed = Json(parse_object("record_json")).updated(fills).json
     return (
         parsable_records(lookup(staged, passing, BATCH))
-        .withColumn("fills", F.expr(f"map_filter({default_values}, (name, fill) -> {is_due})"))
-        .withColumn("record_json", F.expr(f"if(size(fills) > 0, {completed.json}, record_json)"))
+        .withColumn("record_json", F.expr(f"if(exists(to_fill, name -> {is_due}), {completed}, record_json)"))
         .select(*staged.columns)
     )
 
 
-def _as_json(default: object) -> str:
-    if default == STAGING_TIME:
-        return f"CAST({times.to_iso('staged_at')} AS variant)"
-    return f"CAST({literal(default) if isinstance(default, str) else default} AS variant)"
-
-
 def temporal_formats(staged: DataFrame) -> DataFrame:
     """Per dataset and key, how many of its strings are dates, times, datetimes and timestamps."""
     counts = [F.expr(f"count_if({has_form}) AS {name.lower()}s") for name, has_form in _TEMPORAL_FORMS.items()]

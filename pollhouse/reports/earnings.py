@@ -15,11 +15,12 @@ from pollhouse.session import materialize
 CRIME = ["faction_id", "crime_id"]
 
 
-def price_list(items: DataFrame) -> DataFrame:
-    """One name and market price per item id; the greatest where the catalog repeats an id."""
-    return items.groupBy(F.col("id").alias("item_id")).agg(
+def with_prices(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the ``item_name`` and ``unit_price`` of each row's ``item_id``; the greatest if the catalog repeats it."""
+    prices = items.groupBy(F.col("id").alias("item_id")).agg(
         F.max("name").alias("item_name"), F.max("value_market_price").alias("unit_price")
     )
+    return lookup(rows, prices, ["item_id"], "left")
 
 
 def member_earnings(crimes: DataFrame, members: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
         .where("account IS NOT NULL")
         .groupBy(*CRIME, "account", "item_id", "position", "member")
         .agg(F.max("amount").alias("amount"))
-        .join(price_list(items), "item_id", "left")
+        .transform(with_prices, items)
         .groupBy(*CRIME)
         .agg(*totals)
         .selectExpr("*", "try_subtract(try_add(money, loot_value), consumed_cost) AS net_value")
@@ -91,7 +92,7 @@ def shopping_list(crimes: DataFrame, items: DataFrame) -> DataFrame:
         )
         .groupBy("faction_id", "item_id")
         .agg(F.sum("slots").alias("slots"), F.expr("count(*) AS crimes"), F.min("ready_at").alias("needed_by"))
-        .join(price_list(items), "item_id", "left")
+        .transform(with_prices, items)
         .select("faction_id", "item_id", "item_name", "slots", "crimes", "needed_by", "unit_price")
         .withColumn("total_cost", F.try_multiply("slots", "unit_price"))
     )
@@ -100,7 +101,7 @@ def shopping_list(crimes: DataFrame, items: DataFrame) -> DataFrame:
 def valued_inventories(inventories: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``feeds.users.latest_inventories`` with their worth at market prices."""
     return (
-        inventories.join(price_list(items), "item_id", "left")
+        with_prices(inventories, items)
         .withColumn("market_value", F.try_multiply("quantity", "unit_price"))
         .select("user_id", "item_key", "run_at", "name", "quantity", "equipped", "market_value")
     )

@@ -45,15 +45,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, where every executor can reach it.
+    """Name a new folder in the scratch space, where every executor can reach it."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
-    Only a local session may leave the setting out; it then gets a temporary folder that lasts as
-    long as this process.
-    """
+
+def _scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may lack one, and then gets a temporary folder."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root and not spark.sparkContext.master.startswith("local"):
         raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return f"{(root or _local_scratch().name).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return (root or _local_scratch().name).rstrip("/")
 
 
 @cache
@@ -76,12 +77,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for one block. The scratch table that this call made is removed afterwards."""
-    folder = scratch_folder(frame.sparkSession, purpose)
-    table = _write_and_read(frame, folder)
-    try:
-        yield table
-    finally:
-        FileSystem(frame.sparkSession, folder).remove(folder)
+    root = _scratch_root(frame.sparkSession)
+    with FileSystem(frame.sparkSession, root).temporary_folder(root, purpose) as folder:
+        yield _write_and_read(frame, f"{folder}/table")
 
 
 def _write_and_read(frame: DataFrame, new_folder: str) -> DataFrame:

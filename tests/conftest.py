@@ -15,13 +15,14 @@ from tests.support import INPUT_TABLES, Dataset, land
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session with daylight saving and an ASCII-only JVM. No result may depend on either."""
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

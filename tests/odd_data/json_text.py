@@ -48,6 +48,7 @@ ODD_VALUES = [
 
 BROKEN_DOCUMENTS = [None, "", "null", "[1, 2]", '"text"', "<html>", '{"a": 1', '{"a": 1} x', '{"a": 1}{}', "{'a': 1}"]
 BROKEN_DOCUMENTS += ['{"a": 1},"x"', '{"a": 1}]', '{"a": NaN}', '{"a": 01}', '{"a": 1.50.0}', "{1.0: 2}", '{"a": 1,}']
+BROKEN_DOCUMENTS += ['{"a": "\\é"}', '{"a": "\\u00e"}', '{"a": é}']
 
 
 def dirty_json(random: Random, value: object, rate: float) -> str:

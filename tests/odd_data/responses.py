@@ -132,7 +132,7 @@ def _player(random: Random) -> dict:
         "job": {"position": "Clerk", "company_id": 4, "company_name": "Works"},
         "chain": {"current": 1, "maximum": 10},
         "inventory": {"items": _by_id(random, lambda _: {"name": "Rope", "quantity": 3, "equipped": True})},
-        **{"karma": 12.0, "karma2": 1, "Name": "other", "donor": False, "timestamp": 5, "extras": "x"},
+        **{"karma": 12.0, "karmä": 1, "Name": "other", "donor": False, "timestamp": 5, "extras": "x"},
     }
 
 
@@ -158,7 +158,7 @@ _ENDPOINTS = [
     ("v2_faction_{}_members", "single", lambda random: {"members": _some(random, _member, 8)}),
     ("v2_faction_{}_basic", "single", _profile),
     ("v2_faction_{}_currency", "single", lambda random: {"points": 5, "money": random.randint(-9, 99)}),
-    ("v2_faction_{}_feuds", "page", lambda random: {"feuds": [1, 2], "wins": {"a": random.random(), "b": {"c": 1}}}),
+    ("v2_faction_{}_feuds", "page", lambda random: {"feuds": [1, 2], "wins": {"a": random.random(), "ß": {"ç": 1}}}),
     ("v2_world_items", "single", lambda random: {"items": _some(random, _item, 30)}),
     ("v2_world_currency", "single", _prices),
     ("v2_user_{}", "single", _player),

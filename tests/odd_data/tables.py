@@ -137,9 +137,10 @@ _RECORD = {
     **dict.fromkeys(["id", "level", "days_in_faction", "life_current", "difficulty", "rewards_money"], 7),
     **dict.fromkeys(["name", "status", "position", "Name"], "Text"),
     **dict.fromkeys(["is_in_oc", "is_repeat"], True),
-    **{
-        "timestamp": "2025-03-09", "Sync_TimeStamp": 1741487400, "value": 1.5, "slots_user_progress": 2.5, "tags": ["a"]
-    },
+    **dict.fromkeys(["value", "slots_user_progress", "né"], 1.5),
+    "timestamp": "2025-03-09",
+    "Sync_TimeStamp": 1741487400,
+    "tags": ["a"],
 }
 
 

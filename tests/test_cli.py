@@ -44,6 +44,12 @@ def test_run_one_endpoint(run, data, warehouse):
     assert "v2_nothing" in run(*command, "v2_nothing", exit_code=1)
 
 
+def test_run_with_configuration_files(run, data, warehouse, tmp_path):
+    (tmp_path / "one.json").write_text(json.dumps(config({ENDPOINT: ("p.d.t", "upsert")})))
+    shown = run("run", "--data", data, "--warehouse", warehouse.folder, "--configs", tmp_path / "one.json")
+    assert "|bad_storage_mode|1   |0   |" in shown
+
+
 def test_refresh_and_show_a_report(run, data, warehouse):
     run("report", "member_activity", "--warehouse", warehouse.folder, exit_code=1)
     run("job", "refresh_reports", "--data", data, "--warehouse", warehouse.folder)

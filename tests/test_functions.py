@@ -1,5 +1,6 @@
 """Scalar functions against tables of known values. The keys in the masking tests are made up."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -122,6 +123,16 @@ def test_strings_that_look_like_numbers_are_left_alone(spark):
     assert read_json(spark, lambda value: value.json, values) == {value: value for value in values}
 
 
+@pytest.mark.parametrize("ensure_ascii", [True, False])
+def test_any_character_survives_in_keys_and_strings(spark, ensure_ascii):
+    texts = ["naïve 龍 😀", "\\é", "\\u00e9", "\\\\u00e9é", "\x7f", "\x7f#1.50", "\x7f00e9", '"é"\n\0', "~\x80"]
+    objects = {json.dumps({text: text}, ensure_ascii=ensure_ascii): text for text in texts}
+    tokens_read = read_json(spark, lambda value: value.member_tokens, objects)
+    assert tokens_read == {given: {text: ("string", text)} for given, text in objects.items()}
+    rewritten = read_json(spark, lambda value: value.json, objects)
+    assert all(json.loads(rewritten[given]) == {text: text} for given, text in objects.items())
+
+
 def test_long_documents_are_parsed_whole(spark):
     value = "[" + ",".join(['"a\\"b"', "1"] * 100_000) + ',"' + "\\n" * 100_000 + '",1.50]'
     assert read_json(spark, lambda parsed: parsed.json, [value]) == {value: value}

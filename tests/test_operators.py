@@ -82,6 +82,12 @@ def test_as_of_join_takes_the_latest_row_not_after(spark, events, section):
     assert tuples(result, "key", "at", "found") == expected
 
 
+def test_best_and_first_row_of_each_key(events):
+    earliest = sorted(min(event for event in _events(0) if event[0] == key) for key in (1, 2, 3))
+    assert tuples(sequences.best_per_key(events, ["key"], "-at")) == earliest
+    assert tuples(sequences.first_per_key(events, ["key"], ["at"])) == earliest
+
+
 def test_rank_over_the_whole_range_of_integers(spark):
     scores = [None, None, 0, 0, 1, -1, 5, 5, 5, 10**12, 10**12 + 1, 2**63 - 1, 2**63 - 2, -(2**63)]
     ranked = sequences.with_rank(

@@ -1,15 +1,18 @@
 """Properties of the physical plans that small results do not show."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from pollhouse.errors import ConfigurationError
 from pollhouse.feeds.loading import read_feed
 from pollhouse.feeds.members import MEMBERS
 from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import collapse_series, first_per_key, with_neighbours, with_position
 from pollhouse.plans import operations, reporting
+from pollhouse.session import CHECKPOINT_SETTING, scratch_folder
 from pollhouse.sources.tables import read_table
 from tests.support import rows_of
 
@@ -66,11 +69,18 @@ def test_feed_filters_at_the_scan_and_parses_once(spark, sample_tables, plan_of)
     responses = read_table(spark, sample_tables.folder, "api_responses").where(MEMBERS.condition)
     plan = plan_of(read_feed(MEMBERS, responses).where("reason IS NULL AND failure IS NULL"))
     assert "StringEndsWith(endpoint,_members)" in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson(concat([,") == 1
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert "Python" not in plan
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ConfigurationError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "anything")
+
+
 def test_overview_needs_no_join(spark, sample_tables, plan_of):
     assert "Join" not in plan_of(reporting.report_crime_overview(spark, sample_tables.folder))
 
