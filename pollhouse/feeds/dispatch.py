@@ -110,7 +110,7 @@ def _load_isolated(
     try:
         with loading.extract(feed, responses.join(routes, RUN, "left_semi")) as batch:
             _write_routed(routed_table(warehouse, feed), batch.rows, routes, modes)
-            loading.append_rejected(warehouse.table(f"routed_{feed.name}_quarantine"), batch.rejected)
+            loading.append_findings(warehouse.table(f"routed_{feed.name}_quarantine"), batch.rejected)
             results = materialize(batch.runs.select(*RUN, "row_count", "error"), "results")
     except Exception as error:
         logger.exception("Loading the feed %s failed", feed.name)

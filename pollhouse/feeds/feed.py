@@ -51,8 +51,11 @@ class Feed:
 
     @property
     def stored_schema(self) -> StructType:
-        """The columns plus the run that a row came from, which is null in rows from before the first load."""
-        return parse_schema(f"{self.schema}, _endpoint string, _run_at timestamp_ntz")
+        """The columns plus the run that a row came from, which is null in rows from before the first load.
+
+        The run's date is there because Spark skips Parquet data by dates, but not by zoneless times.
+        """
+        return parse_schema(f"{self.schema}, _endpoint string, _run_at timestamp_ntz, _run_date date")
 
     @property
     def condition(self) -> str:

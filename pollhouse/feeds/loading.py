@@ -30,7 +30,7 @@ class Batch:
     """What a feed makes of some responses.
 
     Attributes:
-        rows: The table's columns and ``ORIGIN``.
+        rows: The rows for the table, in the feed's ``stored_schema``.
         rejected: The elements that cannot be loaded, each with its place, reason and JSON.
         runs: Per run, ``success``, ``row_count``, ``rejected_count`` and the ``error`` that failed or ended it.
     """
@@ -58,7 +58,9 @@ def extract(feed: Feed, responses: DataFrame) -> Iterator[Batch]:
         if feed.pick_winners:
             counted = feed.pick_winners(counted.where("record_id IS NOT NULL"))
         accepted = counted.where("record IS NOT NULL AND reason IS NULL")
-        rows = feed.to_rows(accepted).selectExpr(*feed.columns.names, "endpoint AS _endpoint", "run_at AS _run_at")
+        rows = feed.to_rows(accepted).selectExpr(
+            *feed.columns.names, "endpoint AS _endpoint", "run_at AS _run_at", "date(run_at) AS _run_date"
+        )
         if feed.pick_winners:
             rows = scratch.enter_context(materialized(rows, "rows"))
         rejected = records.where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
@@ -83,6 +85,15 @@ def feed_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(feed.table, feed.stored_schema)
 
 
+def loaded_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The feed's table without the columns that say where a row came from."""
+    return feed_table(warehouse, feed).read().selectExpr(*feed.columns.names)
+
+
+def _run_log(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.table(f"{feed.name}_runs")
+
+
 def load(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
     """Load the feed's responses into its table, appending or replacing as the feed says.
 
@@ -90,10 +101,6 @@ def load(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
     again only when its result changes, as when a late page completes it.
     """
     table = feed_table(warehouse, feed)
-    quarantine, run_log = warehouse.table(f"{feed.name}_quarantine"), warehouse.table(f"{feed.name}_runs")
-    if table.exists() and run_log.exists():
-        responses = lookup(responses, _settled_runs(feed, table, run_log), RUN, "left_anti")
-
     with extract(feed, responses) as batch:
 
         def write_rows() -> None:
@@ -103,30 +110,35 @@ def load(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
                 replace_with_newest(table, batch.rows, feed.replace_by)
 
         def write_findings() -> None:
-            append_rejected(quarantine, batch.rejected)
-            run_log.append_new(batch.runs, [*RUN, "row_count", "error"], since="run_at")
+            append_findings(warehouse.table(f"{feed.name}_quarantine"), batch.rejected)
+            append_findings(_run_log(warehouse, feed), batch.runs, [*RUN, "row_count", "error"])
 
         concurrently(warehouse.spark, operator.call, [write_rows, write_findings])
 
 
-def _settled_runs(feed: Feed, table: Table, run_log: Table) -> DataFrame:
-    """The runs that need not be parsed again: logged as whole, and stored or replaced by a newer one."""
+def pending_responses(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Leave out the runs that need no second parse: logged as whole, and stored or replaced by a newer one."""
+    table, run_log = feed_table(warehouse, feed), _run_log(warehouse, feed)
+    if not (table.exists() and run_log.exists()):
+        return responses
     logged = run_log.read().where("success AND error IS NULL").select(*RUN)
     stored = table.read().selectExpr("_endpoint AS endpoint", "_run_at AS run_at")
     if feed.replace_by is None:
-        return logged.join(stored.distinct(), RUN, "left_semi")
-    newest = stored.groupBy("endpoint").agg(F.max("run_at").alias("newest"))
-    return lookup(logged, newest, ["endpoint"]).where("run_at <= newest").select(*RUN)
+        settled = logged.join(stored.distinct(), RUN, "left_semi")
+    else:
+        newest = stored.groupBy("endpoint").agg(F.max("run_at").alias("newest"))
+        settled = lookup(logged, newest, ["endpoint"]).where("run_at <= newest").select(*RUN)
+    return lookup(responses, settled, RUN, "left_anti")
 
 
-def append_rejected(table: Table, rejected: DataFrame) -> None:
-    """Quarantine the rejected elements that the table does not hold yet."""
-    table.append_new(rejected, [*RESPONSE, "element_no"], since="run_at")
+def append_findings(table: Table, findings: DataFrame, keys: Sequence[str] = RESPONSE) -> None:
+    """Append what is said about runs or responses, unless the table says it already."""
+    table.append_new(findings.selectExpr("*", "date(run_at) AS run_date"), keys, since="run_date")
 
 
 def append_runs(table: Table, rows: DataFrame) -> None:
     """Append the rows of the runs that the table does not hold yet."""
-    table.append_new(rows, ORIGIN, since="_run_at")
+    table.append_new(rows, ORIGIN, since="_run_date")
 
 
 def replace_with_newest(table: Table, rows: DataFrame, scope: Sequence[str]) -> None:

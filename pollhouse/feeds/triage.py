@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pollhouse.feeds.loading import append_findings
 from pollhouse.functions.json_values import member_as_written
 from pollhouse.session import concurrently, materialize
 from pollhouse.sinks.warehouse import Warehouse
@@ -35,8 +36,7 @@ def triage(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def deliver(name: str) -> None:
         condition, columns = _DESTINATIONS[name]
-        rows = sorted_out.where(condition).select(*RESPONSE, *columns)
-        warehouse.table(name).append_new(rows, RESPONSE, since="run_at")
+        append_findings(warehouse.table(name), sorted_out.where(condition).select(*RESPONSE, *columns))
 
     concurrently(warehouse.spark, deliver, _DESTINATIONS)
     return sorted_out.select(*summary, "payload_bytes")

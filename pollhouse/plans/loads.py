@@ -28,8 +28,9 @@ def _load(feed: Feed, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load a feed. A new table starts from the files of the same table in ``data_dir``, without copying them."""
     spark, table = warehouse.spark, loading.feed_table(warehouse, feed)
     table.create_if_missing(table_paths(spark, data_dir, feed.table))
-    loading.load(feed, read_table(spark, data_dir, "api_responses"), warehouse)
-    return table.read().drop(*loading.ORIGIN)
+    responses = read_table(spark, data_dir, "api_responses")
+    loading.load(feed, loading.pending_responses(feed, responses, warehouse), warehouse)
+    return loading.loaded_rows(warehouse, feed)
 
 
 def load_crimes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pollhouse.streaming import alerts, ingest
 def _follow_feed(feed: Feed, data_dir: str, warehouse: Warehouse, interval: str | None) -> DataFrame:
     responses = stream_table(warehouse.spark, data_dir, "api_responses")
     ingest.start_feed(feed, responses, warehouse, interval).awaitTermination()
-    return loading.feed_table(warehouse, feed).read().drop(*loading.ORIGIN)
+    return loading.loaded_rows(warehouse, feed)
 
 
 def _follow_log(

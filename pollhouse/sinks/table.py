@@ -115,8 +115,8 @@ class Table:
     def append_new(self, rows: DataFrame, keys: Sequence[str], since: str | None = None) -> bool:
         """Append the rows whose key is not stored yet, which makes a repeated write harmless.
 
-        ``keys`` are SQL expressions, with nulls equal. ``since`` may name a time column that is
-        equal in rows of equal key; stored rows older than the whole batch are then not even read.
+        ``keys`` are SQL expressions, with nulls equal. ``since`` may name a date column that is
+        equal in rows of equal key; Parquet's statistics then skip what is older than the batch.
         """
         base = self._log.latest()
         if base.paths:
