@@ -35,6 +35,7 @@ def fill_from_the_top(offers: DataFrame, max_offers_per_task: int = MAX_OFFERS_P
 
 
 def _fill_at_once(offers: DataFrame) -> DataFrame:
+    """Fold over each group's levels, each taking from its queue the first candidates not yet taken."""
     queues = offers.groupBy(*_LEVEL, "places").agg(
         F.expr("sort_array(collect_list(struct(-score, candidate))).candidate AS queue")
     )
@@ -42,7 +43,8 @@ def _fill_at_once(offers: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(level, places, queue)), false) AS levels")
     )
     take_turn = "slice(array_except(next.queue, flatten(taken)), 1, int(least(next.places, size(next.queue))))"
-    chosen = f"aggregate(levels, slice(levels.queue, 1, 0), (taken, next) -> array_append(taken, {take_turn}))"
+    nobody = "slice(levels.queue, 1, 0)"
+    chosen = f"aggregate(levels, {nobody}, (taken, next) -> array_append(taken, {take_turn}))"
     return (
         levels.selectExpr("group", "levels.level AS level", f"{chosen} AS chosen")
         .selectExpr("group", "inline(arrays_zip(level, chosen))")

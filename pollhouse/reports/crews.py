@@ -22,7 +22,7 @@ def linked_groups(crimes: DataFrame) -> DataFrame:
     Crime id 0 is the load's default for unrelated crimes and links nobody.
     """
     used = crimes.where("slots_user_id IS NOT NULL AND id != 0")
-    seats = used.selectExpr("faction_id", "id AS crime_id", "slots_user_id AS member_id").distinct()
+    seats = used.selectExpr("faction_id", "id AS crime_id", "slots_user_id AS member_id")
     anchors = seats.groupBy(*CRIME).agg(F.min("member_id").alias("a"))
     components = connected_components(lookup(seats, anchors, CRIME).selectExpr("a", "member_id AS b"))
     memberships = materialize(

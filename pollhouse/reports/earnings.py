@@ -46,7 +46,7 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
     """Each successful crime's money, plus its loot and less the items it used up, at market prices.
 
     Stored rows repeat all three for every slot and reward item. Each row is therefore split into
-    postings, which are made distinct before they are priced.
+    postings, which are made distinct before they are priced. A total beyond 64 bits is null.
     """
 
     def posting(account: str, amount: str, item: str = "NULL", position: str = "NULL", member: str = "NULL") -> str:
@@ -59,9 +59,9 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
     consumed = posting("consumed_cost", "1L", "slots_item_requirement_id", "slots_position", "slots_user_id")
     postings = f"""array({money}, if(rewards_items_id IS NOT NULL, {loot}, NULL),
         if(slots_item_requirement_id IS NOT NULL AND NOT slots_item_requirement_is_reusable, {consumed}, NULL))"""
-    worth = "if(account = 'money', amount, try_multiply(amount, unit_price))"
+    worth = f"coalesce({wide('amount')} * if(account = 'money', 1, unit_price), 0)"
     totals = [
-        F.expr(f"coalesce(try_sum(if(account = '{account}', {worth}, NULL)), 0) AS {account}")
+        F.expr(f"try_cast(sum(if(account = '{account}', {worth}, 0)) AS bigint) AS {account}")
         for account in ("money", "loot_value", "consumed_cost")
     ]
     return (

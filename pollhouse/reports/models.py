@@ -18,10 +18,11 @@ from pollhouse.session import materialize
 SCORE_FROM = date(2025, 5, 15)
 
 # Aggregates over a crime's distinct slots. All of them are known before the crime is carried out.
+# Without is_unrated, crimes that have no pass rates would be taken for hopeless ones and flatten the fit.
 _CREW_FEATURES = {
     "mean_pass_rate": "avg(pass_rate)",
-    "lowest_pass_rate": "min(pass_rate)",
-    "difficulty": "max(difficulty)",
+    "is_unrated": "int(count(pass_rate) = 0)",
+    "share_lacking_item": "avg(int(lacks_item))",
 }
 
 _MEMBER_FEATURES = ["level", "days_in_faction", "successes"]
@@ -40,13 +41,13 @@ def success_probabilities(crimes: DataFrame, score_from: date = SCORE_FROM) -> D
 
 
 def _crew_features(crimes: DataFrame) -> DataFrame:
-    """One row per crime. Rates and difficulties are clipped, so that a stray value cannot bend the fit."""
+    """One row per crime. Pass rates are clipped, so that a stray value cannot bend the fit."""
     rows = crimes.where("id != 0").selectExpr(
         "faction_id",
         "id AS crime_id",
         "slots_position",
         "if(slots_crime_pass_rate IS NULL, NULL, least(greatest(slots_crime_pass_rate, 0), 100)) AS pass_rate",
-        "least(greatest(difficulty, 1), 10) AS difficulty",
+        "slots_item_requirement_id IS NOT NULL AND slots_item_requirement_is_available IS FALSE AS lacks_item",
         "created_at",
         f"{IS_SUCCESSFUL} AS succeeded",
         "status = 'Failure' AS failed",
@@ -54,7 +55,7 @@ def _crew_features(crimes: DataFrame) -> DataFrame:
     facts = [F.min(name).alias(name) for name in ("created_at", "succeeded", "failed")]
     features = [F.expr(f"double(coalesce({value}, 0)) AS {name}") for name, value in _CREW_FEATURES.items()]
     return (
-        rows.groupBy(*CRIME, "slots_position", "pass_rate", "difficulty")
+        rows.groupBy(*CRIME, "slots_position", "pass_rate", "lacks_item")
         .agg(*facts)
         .groupBy(*CRIME)
         .agg(*facts, *features)
