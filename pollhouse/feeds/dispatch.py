@@ -139,7 +139,8 @@ def _completions(routes: DataFrame, results: DataFrame) -> DataFrame:
     """One log line per run. Runs are loaded together, so a duration is that of the feed's whole batch."""
     refusal = f"if(outcome = '{DISPATCHED}', 'no feed reads this endpoint', concat_ws(': ', outcome, failure))"
     return routes.join(results, RUN, "left").selectExpr(
-        "* EXCEPT (failure, row_count, error)",
+        "* EXCEPT (failure, row_count, error, duration_seconds)",
+        "coalesce(duration_seconds, 0) AS duration_seconds",
         "coalesce(row_count, 0) AS row_count",
         "coalesce(row_count > 0, false) AS success",
         f"if(row_count IS NULL, {refusal}, error) AS error",

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.sources.responses import open_envelopes
+from pollhouse.sources.responses import RESPONSE
 
 _JSON_TYPES = {dict: "object", list: "list", str: "string", float: "number", bool: "boolean", type(None): "null"}
 _COUNTS = "family string, run_at timestamp_ntz, counts array<struct<path string, json_type string, occurrences bigint>>"
@@ -20,13 +20,22 @@ def path_census(responses: DataFrame) -> DataFrame:
     """Per endpoint family, path and type: how often it occurs, in how many responses, and from when to when.
 
     Ids are generalised, to ``N`` in endpoint names and to ``*`` in keys. A walk to any depth is
-    beyond Spark's expressions, so each response's paths are counted in Python, in Arrow batches.
+    beyond Spark's expressions, so each response is parsed and counted in Python, in Arrow batches.
     The helpers are local so that they reach executors that lack this package.
     """
 
-    def count_paths(payload: str, is_wrapped: bool) -> list[tuple[str, str, int]]:
-        document = json.loads(payload, parse_int=float)
-        counts, pending = defaultdict(int), [("$", [document["data"] if is_wrapped else document])]
+    def usable_body(payload: str) -> dict:
+        try:
+            # int refuses NaN and Infinity, which are not JSON.
+            document = json.loads(payload, parse_int=float, parse_constant=int)
+        except (ValueError, RecursionError):
+            return {}
+        if type(document) is not dict or "error" in document:
+            return {}
+        return document["data"] if type(document.get("data")) is dict else document
+
+    def count_paths(body: dict) -> list[tuple[str, str, int]]:
+        counts, pending = defaultdict(int), [("$", [body])]
         while pending:
             parent, containers = pending.pop()
             children = defaultdict(list)
@@ -35,9 +44,9 @@ def path_census(responses: DataFrame) -> DataFrame:
                     children[None] += container
                 elif type(container) is dict:
                     for key, value in container.items():
-                        children[key].append(value)
+                        children["*" if key.isdigit() and key.isascii() else key].append(value)
             for key, values in children.items():
-                path = parent + ("[]" if key is None else ".*" if key.isascii() and key.isdigit() else f".{key}")
+                path = f"{parent}[]" if key is None else f"{parent}.{key}"
                 types = list(map(type, values))
                 for kind in set(types):
                     counts[path, _JSON_TYPES[kind]] += types.count(kind)
@@ -48,14 +57,14 @@ def path_census(responses: DataFrame) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("occurrences", pa.int64())])
         for batch in batches:
-            counts = map(count_paths, batch["payload"].to_pylist(), batch["is_wrapped"].to_pylist())
-            yield batch.select(["family", "run_at"]).append_column("counts", pa.array(list(counts), pa.list_(entry)))
+            counts = [count_paths(usable_body(payload.as_py())) for payload in batch["payload"]]
+            yield batch.select(["family", "run_at"]).append_column("counts", pa.array(counts, pa.list_(entry)))
 
-    family = r"regexp_replace(endpoint, '(?<![^_])[0-9]+(?![^_])', 'N')"
+    family = "regexp_replace(endpoint, '(?<![^_])[0-9]+(?![^_])', 'N')"
     return (
-        open_envelopes(responses)
-        .where("is_usable")
-        .selectExpr(f"{family} AS family", "run_at", "payload", "is_wrapped")
+        responses.where("http_status = 200 AND payload IS NOT NULL")
+        .dropDuplicates(RESPONSE)
+        .selectExpr(f"{family} AS family", "run_at", "payload")
         .mapInArrow(count_batches, _COUNTS)
         .selectExpr("family", "run_at", "inline(counts)")
         .groupBy("family", "path", "json_type")

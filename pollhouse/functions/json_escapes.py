@@ -32,13 +32,13 @@ _HIGH_UNICODE_ESCAPE = r"""(?x) (?<!\\) ((?:\\\\)*+) \\u            # a backslas
 
 def escape(document: str) -> str:
     """JSON text that VARIANT stores without loss. It is valid exactly if ``document`` is."""
-    # The empty piece of the document keeps this from being folded: each executor must test its own JVM.
-    jvm_keeps_unicode = f"""string(parse_json(concat('"é"', left({document}, 0)))) = 'é'"""
+    # Naming the document keeps this from being folded into a constant: each executor must test its own JVM.
+    jvm_keeps_unicode = f"""string(parse_json(concat('"é"', repeat({document}, 0)))) = 'é'"""
     has_unicode = f"(octet_length({document}) > length({document}) OR contains({document}, '\\\\u'))"
     has_mark = f"contains({document}, '{MARK}') OR contains({document}, '\\\\u007')"
     return bind(
         "_plain",
-        f"if({has_mark} OR ({has_unicode} AND NOT {jvm_keeps_unicode}), {_escape_characters(document)}, {document})",
+        f"if({has_mark} OR (NOT {jvm_keeps_unicode} AND {has_unicode}), {_escape_characters(document)}, {document})",
         f"if(_plain RLIKE {literal(_MAY_BE_RESPELLED)}, {_escape_numbers('_plain')}, _plain)",
     )
 

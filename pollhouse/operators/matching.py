@@ -30,7 +30,9 @@ def fill_from_the_top(offers: DataFrame, max_offers_per_task: int = MAX_OFFERS_P
     """
     sizes = offers.groupBy("group").agg((F.count("*") > max_offers_per_task).alias("is_large"))
     offers = materialize(lookup(offers, sizes, ["group"]), "offers")
-    picks = _fill_at_once(offers.where("NOT is_large")).union(_fill_in_turns(offers.where("is_large")))
+    picks, large = _fill_at_once(offers.where("NOT is_large")), offers.where("is_large")
+    if not large.isEmpty():
+        picks = picks.union(_fill_in_turns(large))
     return picks.join(offers, [*_LEVEL, "candidate"]).select(*_PICK, "score")
 
 
@@ -58,10 +60,10 @@ def _fill_in_turns(offers: DataFrame) -> DataFrame:
     picks = offers.selectExpr(*_LEVEL, "0L AS place", "candidate").limit(0)
     turn = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("level")))
     turns = offers.select(*_LEVEL).distinct().withColumn("turn", turn)
+    offers = materialize(lookup(offers, turns, _LEVEL), "turns")
     section = f"struct(-score, {magnitude_section('candidate')})"
-    for number in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
-        due = lookup(offers, turns.where(F.col("turn") == number), _LEVEL, "left_semi")
-        free = due.join(picks, ["group", "candidate"], "left_anti")
+    for number in range(1, offers.agg(F.max("turn")).first()[0] + 1):
+        free = offers.where(F.col("turn") == number).join(picks, ["group", "candidate"], "left_anti")
         queued = with_position(free, _LEVEL, [F.desc("score"), "candidate"], section, "place")
         picks = picks.union(materialize(queued.where("place <= places").select(*_PICK), "picks"))
     return picks
