@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pollhouse import schemas
 from pollhouse.feeds.feed import Feed
@@ -71,7 +72,7 @@ CRIME = (
     Field("rewards.payout.paid_at", TIME),
 )
 
-_FACTION_ID = f"{id_in_name('endpoint', ENDPOINT)} AS faction_id"
+_FACTION_ID = id_in_name("endpoint", ENDPOINT)
 
 
 def read_crimes(opened: DataFrame, layout: Layout = CRIME) -> DataFrame:
@@ -79,9 +80,13 @@ def read_crimes(opened: DataFrame, layout: Layout = CRIME) -> DataFrame:
     return read_records(opened, listed(BODY["crimes"]), layout).selectExpr("*", "record.id AS record_id")
 
 
+def own_responses(responses: DataFrame) -> DataFrame:
+    """The responses of the crimes endpoints in any fetch mode, with their ``faction_id``."""
+    return responses.where(is_named("endpoint", ENDPOINT)).withColumn("faction_id", F.expr(_FACTION_ID))
+
+
 def _landed_crimes(responses: DataFrame, layout: Layout) -> DataFrame:
-    opened = open_envelopes(responses.where(is_named("endpoint", ENDPOINT)))
-    return read_crimes(opened.selectExpr("*", _FACTION_ID), layout)
+    return read_crimes(open_envelopes(own_responses(responses)), layout)
 
 
 def _crime_rows(records: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def _crime_rows(records: DataFrame) -> DataFrame:
     return (
         records.selectExpr(
             *RUN,
-            _FACTION_ID,
+            f"{_FACTION_ID} AS faction_id",
             "run_at AS server_timestamp",
             *with_defaults("record", CRIME),
             "record.slots",

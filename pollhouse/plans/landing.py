@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.feeds import crime_states, crimes, inspection, shapes, users
+from pollhouse.feeds.feed import Step
 from pollhouse.reports.earnings import valued_inventories
+from pollhouse.sinks.table import Table
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.responses import RESPONSE
 from pollhouse.sources.tables import read_table, read_tables
@@ -40,25 +42,32 @@ def user_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued_inventories(users.latest_inventories(responses), items)
 
 
+def _extend(table: Table, responses: DataFrame, keys: list[str], derive: Step) -> DataFrame:
+    """Append the rows derived from the responses that have none in the table yet. The others are not parsed."""
+    table.write(derive(table.not_yet_stored(responses, keys)))
+    return table.read()
+
+
+def _crimes_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crimes.own_responses(read_table(spark, data_dir, "api_responses"))
+
+
 def rejected_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every crime or member element that cannot be loaded, with its place and the reason."""
     table = Warehouse.open(spark, warehouse_dir).table("rejected_records")
-    table.append_new(inspection.rejected_elements(read_table(spark, data_dir, "api_responses")), RESPONSE)
-    return table.read()
+    return _extend(table, read_table(spark, data_dir, "api_responses"), RESPONSE, inspection.rejected_elements)
 
 
 def crime_slots_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the slots of all landed crimes to a child table of their own."""
     table = Warehouse.open(spark, warehouse_dir).table("crime_slots")
-    table.append_new(crimes.slot_rows(read_table(spark, data_dir, "api_responses")), _CRIMES_RESPONSE)
-    return table.read()
+    return _extend(table, _crimes_responses(spark, data_dir), _CRIMES_RESPONSE, crimes.slot_rows)
 
 
 def crime_reward_items_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the reward items of all landed crimes to a child table of their own."""
     table = Warehouse.open(spark, warehouse_dir).table("crime_reward_items")
-    table.append_new(crimes.reward_item_rows(read_table(spark, data_dir, "api_responses")), _CRIMES_RESPONSE)
-    return table.read()
+    return _extend(table, _crimes_responses(spark, data_dir), _CRIMES_RESPONSE, crimes.reward_item_rows)
 
 
 def upsert_crime_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

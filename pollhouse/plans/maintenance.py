@@ -39,7 +39,7 @@ def schema_version_log(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def schema_evolution_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Widen the member history by the roster's newer columns and append the current rosters to it."""
+    """Widen the member history by the roster's newer columns. Each call appends the current rosters to it."""
     history, members = read_tables(spark, data_dir, "member_history", "faction_members")
     narrow = schema_of("member_history")
     wide = StructType([*narrow, *(schema_of("faction_members")[name] for name in _NEW_IN_HISTORY)])

@@ -49,7 +49,7 @@ def mask_log_secrets(
 def run_metric_points(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the loose metrics of each run to a table of typed monitoring points."""
     table = Warehouse.open(spark, warehouse_dir).table("metric_points")
-    table.append_new(runs.metric_points(read_table(spark, data_dir, "run_log")), ["event_id"])
+    table.write(runs.metric_points(table.not_yet_stored(read_table(spark, data_dir, "run_log"), ["event_id"])))
     return table.read()
 
 

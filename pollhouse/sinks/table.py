@@ -112,21 +112,25 @@ class Table:
             logger.warning("Skipped an empty batch for %s", self.folder)
         return written
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], since: str | None = None) -> bool:
-        """Append the rows whose key is not stored yet, which makes a repeated write harmless.
+    def not_yet_stored(self, rows: DataFrame, keys: Sequence[str], since: str | None = None) -> DataFrame:
+        """The ``rows`` whose key the table does not hold.
 
         ``keys`` are SQL expressions, with nulls equal. ``since`` may name a date column that is
         equal in rows of equal key; Parquet's statistics then skip what is older than the batch.
         """
+        if not self._log.latest().paths:
+            return rows
+        stored = self.read()
+        if since:
+            stored = stored.where(F.col(since) >= rows.agg(F.min(since)).scalar())
+        key = f"struct({', '.join(keys)}) AS _key"
+        known = stored.selectExpr(key).distinct()
+        return lookup(rows.selectExpr("*", key), known, ["_key"], "left_anti").drop("_key")
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], since: str | None = None) -> bool:
+        """Append what is ``not_yet_stored``, which makes a repeated write harmless, and say if there was any."""
         base = self._log.latest()
-        if base.paths:
-            stored = self._scan(base.schema, base.paths)
-            if since:
-                stored = stored.where(F.col(since) >= rows.agg(F.min(since)).scalar())
-            key = f"struct({', '.join(keys)}) AS _key"
-            known = stored.selectExpr(key).distinct()
-            rows = lookup(rows.selectExpr("*", key), known, ["_key"], "left_anti").drop("_key")
-        return self._add(base, rows, kept=base.paths)
+        return self._add(base, self.not_yet_stored(rows, keys, since), kept=base.paths)
 
     def overwrite(self, rows: DataFrame, properties: dict[str, str] | None = None) -> None:
         """Make ``rows`` the whole table even if there are none, as suits a derived table."""

@@ -6,15 +6,23 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse.session import scratch_folder
 from pollhouse.sinks.table import Table
 
-_DESCRIPTION = """
-    table_name string, column_no int, column_name string, data_type string, is_required boolean, description string
-"""
+_DESCRIPTION = pa.schema(
+    {
+        "table_name": pa.string(),
+        "column_no": pa.int32(),
+        "column_name": pa.string(),
+        "data_type": pa.string(),
+        "is_required": pa.bool_(),
+        "description": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +54,8 @@ class Warehouse:
             for name in names
             for number, field in enumerate(self.table(name).state().schema)
         ]
-        return self.spark.createDataFrame(columns, _DESCRIPTION)
+        rows = [dict(zip(_DESCRIPTION.names, column, strict=True)) for column in columns]
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, _DESCRIPTION))
 
     def drop(self, names: Iterable[str]) -> None:
         """Drop the named tables. If one is missing, that is an error and none is dropped."""

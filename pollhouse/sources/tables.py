@@ -9,6 +9,9 @@ from pollhouse.filesystem import path_exists
 from pollhouse.schemas import TABLES, schema_of
 from pollhouse.sinks.warehouse import Warehouse
 
+# A long backlog is worked off in portions of this size, so that a stop loses only the current one.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 def parquet_path(data_dir: str, name: str) -> str:
     """Where a plain table lies: one Parquet file, or a folder of them."""
@@ -43,8 +46,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a plain table as a stream: the files that are there, then each one that lands."""
-    reader = spark.readStream.schema(schema_of(name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    portion = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    reader = spark.readStream.schema(schema_of(name)).options(**portion)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(parquet_path(data_dir, f"{{{name}}}"))
