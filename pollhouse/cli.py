@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 on an error in the configuration, a schema or a table."""
+"""The command line. It exits with 1 on an error in the configuration, a schema, a table or a whole load."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.errors import ConfigurationError, PollhouseError
+from pollhouse.feeds.dispatch import raise_for_breakdowns
 from pollhouse.feeds.registry import FEEDS
 from pollhouse.feeds.triage import triage
 from pollhouse.plans.loads import run_endpoints
@@ -38,6 +39,7 @@ def _warehouse(arguments: Namespace) -> Warehouse:
 def _run(arguments: Namespace) -> DataFrame:
     """Load the landed runs of one configured endpoint, or of all."""
     runs = run_endpoints(_session(), arguments.data, arguments.warehouse, arguments.endpoint, arguments.configs)
+    raise_for_breakdowns(runs, _warehouse(arguments))
     totals = runs.groupBy("outcome").agg(F.count("*").alias("runs"), F.sum("row_count").alias("rows"))
     return totals.orderBy("outcome")
 

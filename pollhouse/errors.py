@@ -13,6 +13,10 @@ class SchemaError(PollhouseError, ValueError):
     """A schema is unsound, or data or another schema does not fit it."""
 
 
+class LoadError(PollhouseError):
+    """The load of a whole feed broke down, as opposed to single runs that brought bad data."""
+
+
 class TableNotFoundError(PollhouseError, LookupError):
     """The table was never created or has been dropped."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pollhouse.errors import ConfigurationError
+from pollhouse.errors import ConfigurationError, LoadError
 from pollhouse.feeds import loading
 from pollhouse.feeds.feed import Feed
 from pollhouse.feeds.registry import FEEDS
@@ -30,6 +30,7 @@ COMPLETIONS = "completions"
 SERVER_TIMESTAMPS = "server_timestamps"
 DISPATCHED = "dispatched"
 
+_BREAKDOWN = "load broke down"
 _RESULT = "endpoint string, run_at timestamp_ntz, row_count bigint, error string, duration_seconds double"
 
 
@@ -102,6 +103,13 @@ def dispatch(
     return completions.read().join(responses.select(*RUN).distinct(), RUN, "left_semi")
 
 
+def raise_for_breakdowns(runs: DataFrame, warehouse: Warehouse) -> None:
+    """Raise if the load of any of these dispatched ``runs`` broke down, which no scheduler should miss."""
+    broken = warehouse.table(COMPLETIONS).read().where(F.col("error").startswith(_BREAKDOWN))
+    if example := broken.join(runs, RUN, "left_semi").first():
+        raise LoadError(f"Feed {example.feed}: {example.error}")
+
+
 def _load_isolated(
     feed: Feed, responses: DataFrame, routes: DataFrame, modes: Sequence[str], warehouse: Warehouse
 ) -> DataFrame:
@@ -114,7 +122,7 @@ def _load_isolated(
             results = materialize(batch.runs.select(*RUN, "row_count", "error"), "results")
     except Exception as error:
         logger.exception("Loading the feed %s failed", feed.name)
-        summary = f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
+        summary = f"{_BREAKDOWN}: {type(error).__name__}: {str(error).strip()}".splitlines()[0]
         results = routes.select(*RUN, F.lit(0).alias("row_count"), F.lit(summary).alias("error"))
     return results.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 3)))
 

@@ -68,10 +68,11 @@ def extract(feed: Feed, responses: DataFrame) -> Iterator[Batch]:
 
 
 def _summarize_runs(ends: DataFrame, rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    loaded = rows.selectExpr("_endpoint AS endpoint", "_run_at AS run_at", "1 AS row")
     facts = (
         ends.select(*RUN, "failure")
-        .unionByName(rows.selectExpr("_endpoint AS endpoint", "_run_at AS run_at", "1 AS row"), True)
-        .unionByName(rejected.select(*RUN, "reason"), True)
+        .unionByName(loaded, allowMissingColumns=True)
+        .unionByName(rejected.select(*RUN, "reason"), allowMissingColumns=True)
     )
     return facts.groupBy(*RUN).agg(
         F.expr("count(row) > 0 AS success"),
@@ -149,13 +150,13 @@ def replace_with_newest(table: Table, rows: DataFrame, scope: Sequence[str]) ->
     """
 
     def runs(frame: DataFrame, is_stored: bool) -> DataFrame:
-        return frame.groupBy(*scope, *ORIGIN).agg(F.expr(f"struct(_run_at, _endpoint, count(*), {is_stored}) AS run"))
+        precedence = f"struct(_run_at, _endpoint, count(*) AS row_count, {is_stored} AS is_stored)"
+        return frame.groupBy(*scope, *ORIGIN).agg(F.expr(precedence).alias("run"))
 
     candidates = runs(rows, is_stored=False)
     if table.exists():
         candidates = candidates.union(runs(table.read().where("_run_at IS NOT NULL"), is_stored=True))
-    best = F.max("run").cast("struct<_run_at timestamp_ntz, _endpoint string, size bigint, is_stored boolean>")
-    winners = candidates.groupBy(*scope).agg(best.alias("run")).where("NOT run.is_stored")
+    winners = candidates.groupBy(*scope).agg(F.max("run").alias("run")).where("NOT run.is_stored")
     newest = lookup(rows, winners.select(*scope, "run._endpoint", "run._run_at"), [*scope, *ORIGIN], "left_semi")
     if scope:
         table.replace_keys(newest, scope)

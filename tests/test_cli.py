@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pollhouse.cli import main
 from pollhouse.feeds.registry import FEEDS
 from pollhouse.plans.registry import JOBS
+from pollhouse.schemas import parse_schema
 from pollhouse.sources.configs import effective_entries, read_config_files
 from pollhouse.sources.files import list_objects
 from tests.support import config, land, response, tuples
@@ -44,6 +45,11 @@ def test_run_one_endpoint(run, data, warehouse):
     assert "v2_nothing" in run(*command, "v2_nothing", exit_code=1)
 
 
+def test_run_fails_if_a_table_cannot_be_written(run, data, warehouse):
+    warehouse.table("routed_members", parse_schema("other int")).create()
+    assert "Feed members: load broke down" in run("run", "--data", data, "--warehouse", warehouse.folder, exit_code=1)
+
+
 def test_run_with_configuration_files(run, data, warehouse, tmp_path):
     (tmp_path / "one.json").write_text(json.dumps(config({ENDPOINT: ("p.d.t", "upsert")})))
     shown = run("run", "--data", data, "--warehouse", warehouse.folder, "--configs", tmp_path / "one.json")
