@@ -12,30 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.operators.joins import lookup
-from pollhouse.session import materialize
+from pollhouse.session import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another in the columns ``a`` and ``b``, its ``component``: one node of it."""
-    merges = []
-    edges = _simplify(edges)
-    while not edges.isEmpty():
-        merges.append(_choose_leaders(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            leaders = merges[-1].withColumnRenamed("node", end)
-            edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-        edges = _simplify(edges)
-
-    labels = edges.selectExpr("a AS node", "b AS component")
-    for merge in reversed(merges):
-        labels = merge.join(labels.withColumnRenamed("node", "leader"), "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return labels
+    with scratch_tables(edges.sparkSession, "contraction") as store:
+        merges = []
+        edges = store(_simplify(edges))
+        while not edges.isEmpty():
+            merges.append(store(_choose_leaders(edges, seed=len(merges))))
+            for end in ("a", "b"):
+                leaders = merges[-1].withColumnRenamed("node", end)
+                edges = lookup(edges, leaders, [end]).drop(end).withColumnRenamed("leader", end)
+            edges = store(_simplify(edges))
+
+        labels = edges.selectExpr("a AS node", "b AS component")
+        for merge in reversed(merges):
+            labels = lookup(merge, labels.withColumnRenamed("node", "leader"), ["leader"], "left").selectExpr(
+                "node", "coalesce(component, leader) AS component"
+            )
+        return materialize(labels, "components")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -53,7 +54,6 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS near"))
     )
     onward = nearest.selectExpr("node AS near", "near AS far")
-    leaders = lookup(nearest, onward, ["near"]).selectExpr(
+    return lookup(nearest, onward, ["near"]).selectExpr(
         "node", f"if({priority('far')} < {priority('near')}, far, near) AS leader"
     )
-    return materialize(leaders, "leaders")

@@ -9,10 +9,35 @@ exact whatever the section size; it only decides how the work is spread.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pollhouse.session import Store
+
+
+def with_slots(frame: DataFrame, order: Sequence[Column | str], name: str, store: Store) -> DataFrame:
+    """Sort over all tasks, and ``store`` the rows with ``name``: a number that grows along the order.
+
+    It counts up by one within a task's share and leaps between shares. Storing fixes the numbers,
+    which another sort might deal differently.
+    """
+    return store(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_sections(
+    frame: DataFrame, order: Sequence[Column | str], name: str, store: Store, border_rows: int = 1
+) -> DataFrame:
+    """Add ``name``: sections cut from the data, for an ``order`` (keys first) of unknown distribution.
+
+    If ``border_rows`` of each section meet afterwards, their length is such that neither a section
+    nor that meeting holds more than about the square root of ``border_rows`` times all rows.
+    """
+    rows = with_slots(frame, order, name, store)
+    length = max(isqrt(rows.count() * border_rows), 2 * border_rows)
+    return rows.withColumn(name, F.expr(f"{name} DIV {length}"))
+
 
 def magnitude_section(number: str) -> str:
     """A section for ordering by a number of unknown range: each spans a thousandth of its magnitude."""

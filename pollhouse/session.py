@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -19,6 +19,8 @@ from pollhouse.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -77,9 +79,32 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for one block. The scratch table that this call made is removed afterwards."""
-    root = _scratch_root(frame.sparkSession)
-    with FileSystem(frame.sparkSession, root).temporary_folder(root, purpose) as folder:
-        yield _write_and_read(frame, f"{folder}/table")
+    with scratch_tables(frame.sparkSession, purpose) as store:
+        yield store(frame)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function that works like ``materialize``. The tables that it made are removed when the block ends."""
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root, purpose) as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the block's jobs under ``settings``, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _write_and_read(frame: DataFrame, new_folder: str) -> DataFrame:
