@@ -10,60 +10,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollhouse.operators.joins import lookup
-from pollhouse.operators.sequences import magnitude_section, with_position
-from pollhouse.session import materialize
-
-# A group of this many offers takes a few megabytes in one task.
-MAX_OFFERS_PER_TASK = 100_000
+from pollhouse.operators.sequences import with_position, with_sections
+from pollhouse.session import Store
 
 _LEVEL = ["group", "level"]
-_PICK = [*_LEVEL, "place", "candidate"]
+_PICK = [*_LEVEL, "place", "candidate", "score"]
 
 
-def fill_from_the_top(offers: DataFrame, max_offers_per_task: int = MAX_OFFERS_PER_TASK) -> DataFrame:
+def fill_from_the_top(offers: DataFrame, store: Store) -> DataFrame:
     """The ``candidate`` and ``score`` for each ``place`` (from 1) of each ``group`` and ``level`` that is filled.
 
     ``offers`` has one row per group, level and eligible candidate, with the level's number of
-    ``places``. A higher score goes first, then the lower candidate. Groups of up to
-    ``max_offers_per_task`` offers are settled in one go; larger ones level by level across the
-    cluster, with the same result.
+    ``places``. A higher score goes first, then the lower candidate. In turn n, every group fills
+    its n-th highest level, so there are as many passes as one group has levels.
     """
-    sizes = offers.groupBy("group").agg((F.count("*") > max_offers_per_task).alias("is_large"))
-    offers = materialize(lookup(offers, sizes, ["group"]), "offers")
-    picks, large = _fill_at_once(offers.where("NOT is_large")), offers.where("is_large")
-    if not large.isEmpty():
-        picks = picks.union(_fill_in_turns(large))
-    return picks.join(offers, [*_LEVEL, "candidate"]).select(*_PICK, "score")
-
-
-def _fill_at_once(offers: DataFrame) -> DataFrame:
-    """Fold over each group's levels, each taking from its queue the first candidates not yet taken."""
-    queues = offers.groupBy(*_LEVEL, "places").agg(
-        F.expr("sort_array(collect_list(struct(-score, candidate))).candidate AS queue")
-    )
-    levels = queues.groupBy("group").agg(
-        F.expr("sort_array(collect_list(struct(level, places, queue)), false) AS levels")
-    )
-    take_turn = "slice(array_except(next.queue, flatten(taken)), 1, int(least(next.places, size(next.queue))))"
-    nobody = "slice(levels.queue, 1, 0)"
-    chosen = f"aggregate(levels, {nobody}, (taken, next) -> array_append(taken, {take_turn}))"
-    return (
-        levels.selectExpr("group", "levels.level AS level", f"{chosen} AS chosen")
-        .selectExpr("group", "inline(arrays_zip(level, chosen))")
-        .selectExpr(*_LEVEL, "posexplode(chosen) AS (position, candidate)")
-        .selectExpr(*_LEVEL, "position + 1L AS place", "candidate")
-    )
-
-
-def _fill_in_turns(offers: DataFrame) -> DataFrame:
-    """In turn n, every group fills its n-th highest level."""
-    picks = offers.selectExpr(*_LEVEL, "0L AS place", "candidate").limit(0)
+    queue = [F.desc("score"), "candidate"]
+    offers = with_sections(offers, [*_LEVEL, *queue], "section", store)
     turn = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("level")))
-    turns = offers.select(*_LEVEL).distinct().withColumn("turn", turn)
-    offers = materialize(lookup(offers, turns, _LEVEL), "turns")
-    section = f"struct(-score, {magnitude_section('candidate')})"
-    for number in range(1, offers.agg(F.max("turn")).first()[0] + 1):
-        free = offers.where(F.col("turn") == number).join(picks, ["group", "candidate"], "left_anti")
-        queued = with_position(free, _LEVEL, [F.desc("score"), "candidate"], section, "place")
-        picks = picks.union(materialize(queued.where("place <= places").select(*_PICK), "picks"))
+    offers = store(lookup(offers, offers.select(*_LEVEL).distinct().withColumn("turn", turn), _LEVEL))
+    picks = offers.withColumn("place", F.expr("0L")).select(*_PICK).limit(0)
+    for number in range(offers.agg(F.zeroifnull(F.max("turn"))).first()[0]):
+        free = offers.where(F.col("turn") == number + 1).join(picks, ["group", "candidate"], "left_anti")
+        queued = with_position(free, _LEVEL, queue, "section", "place")
+        picks = picks.union(store(queued.where("place <= places").select(*_PICK)))
     return picks

@@ -1,9 +1,9 @@
 """Ordered calculations within keys that may be far too large for one task.
 
 A plain window sends all rows of a key to one task. These operators cut each key into *sections*,
-given by an expression that never decreases along the order (an hour number, say). The sections
-are worked on in parallel, and only a few rows from each border meet in one task. Results are
-exact whatever the section size; it only decides how the work is spread.
+given by an expression that never decreases along the order (an hour number, say) or cut from the
+data by ``with_sections``. The sections are worked on in parallel, and only a few rows from each
+border meet in one task. Results are exact whatever the section size; it only spreads the work.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pollhouse.session import Store
+from pollhouse.operators.joins import lookup
+from pollhouse.session import Store, materialize, scratch_tables
 
 
 def with_slots(frame: DataFrame, order: Sequence[Column | str], name: str, store: Store) -> DataFrame:
@@ -39,11 +40,6 @@ def with_sections(
     return rows.withColumn(name, F.expr(f"{name} DIV {length}"))
 
 
-def magnitude_section(number: str) -> str:
-    """A section for ordering by a number of unknown range: each spans a thousandth of its magnitude."""
-    return f"floor(signum({number}) * log1p(abs(double({number}))) * 1000)"
-
-
 def best_per_key(frame: DataFrame, keys: Sequence[str], *merits: str) -> DataFrame:
     """Each key's row that is greatest by the expressions ``merits``. Every task preselects its own best."""
     others = F.struct(*(column for column in frame.columns if column not in keys))
@@ -140,9 +136,12 @@ def with_rank(frame: DataFrame, keys: Sequence[str], score: str, name: str) -> D
 
     Equal scores are counted together first, so that a mass of ties does not fill one section.
     """
-    scores = frame.where(F.col(score).isNotNull()).groupBy(*keys, score).count()
-    ranks = with_position(scores, keys, [F.desc(score)], f"-{magnitude_section(score)}", name, weight="count")
-    return frame.join(ranks.drop("count"), [*keys, score], "left")
+    with scratch_tables(frame.sparkSession, "scores") as store:
+        rows, order = store(frame), [F.desc(score)]
+        scores = rows.where(F.col(score).isNotNull()).groupBy(*keys, score).count()
+        scores = with_sections(scores, [*keys, *order], "_part", store)
+        ranks = with_position(scores, keys, order, "_part", name, weight="count").drop("count", "_part")
+        return materialize(lookup(rows, ranks, [*keys, score], "left"), "ranks")
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, section: str, name: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pollhouse.functions.sketches import distinct_sketch
 from pollhouse.operators.components import connected_components
 from pollhouse.operators.joins import lookup
-from pollhouse.operators.matching import MAX_OFFERS_PER_TASK, fill_from_the_top
-from pollhouse.operators.sequences import magnitude_section, with_position
+from pollhouse.operators.matching import fill_from_the_top
+from pollhouse.operators.sequences import with_position, with_sections
 from pollhouse.reports.earnings import CRIME
 from pollhouse.reports.standard import IS_SUCCESSFUL, MEMBER, PROVEN_PASS_RATE
-from pollhouse.session import materialize
+from pollhouse.session import materialize, scratch_tables
+
+_LEVEL = ["faction_id", "difficulty"]
 
 
 def linked_groups(crimes: DataFrame) -> DataFrame:
@@ -40,22 +42,26 @@ def linked_groups(crimes: DataFrame) -> DataFrame:
     return lookup(memberships.select("member_id", "component").distinct(), groups, ["component"]).drop("component")
 
 
-def staff_open_slots(
-    crimes: DataFrame,
-    members: DataFrame,
-    min_score: int = PROVEN_PASS_RATE,
-    max_offers_per_task: int = MAX_OFFERS_PER_TASK,
-) -> DataFrame:
+def staff_open_slots(crimes: DataFrame, members: DataFrame, min_score: int = PROVEN_PASS_RATE) -> DataFrame:
     """Give each open slot the best free member who has proven themselves at its difficulty or above.
 
     The hardest crimes choose first. A slot that nobody qualifies for stays, without a member.
     """
-    slots = materialize(
+    open_slots = (
         crimes.where("status = 'Recruiting' AND slots_user_id IS NULL AND slots_position != ''")
         .groupBy("faction_id", F.col("id").alias("crime_id"), F.col("slots_position").alias("position"))
-        .agg(F.max("difficulty").alias("difficulty")),
-        "slots",
+        .agg(F.max("difficulty").alias("difficulty"))
     )
+    with scratch_tables(crimes.sparkSession, "staffing") as store:
+        slots = with_sections(open_slots, [*_LEVEL, "crime_id", "position"], "section", store)
+        picks = fill_from_the_top(_offers(crimes, members, slots, min_score), store)
+        queued = with_position(slots, _LEVEL, ["crime_id", "position"], "section", "place")
+        staffed = queued.join(picks.toDF(*_LEVEL, "place", "member_id", "score"), [*_LEVEL, "place"], "left")
+        return materialize(staffed.select(*open_slots.columns, "member_id", "score"), "slots")
+
+
+def _offers(crimes: DataFrame, members: DataFrame, slots: DataFrame, min_score: int) -> DataFrame:
+    """Each free member's best pass rate for every difficulty at which the faction has open slots."""
     free_members = (
         members.groupBy("faction_id", F.col("id").alias("member_id"))
         .agg(F.count_if("is_in_oc").alias("engagements"))
@@ -68,17 +74,13 @@ def staff_open_slots(
         .agg(F.max("slots_crime_pass_rate").alias("rate"))
         .join(free_members, MEMBER, "left_semi")
     )
-    level = ["faction_id", "difficulty"]
-    offers = (
-        lookup(proofs, slots.groupBy(*level).agg(F.expr("count(*) AS places")), ["faction_id"])
+    return (
+        lookup(proofs, slots.groupBy(*_LEVEL).agg(F.expr("count(*) AS places")), ["faction_id"])
         .where("proven_at >= difficulty")
-        .groupBy(*level, "places", "member_id")
+        .groupBy(*_LEVEL, "places", "member_id")
         .agg(F.max("rate"))
         .toDF("group", "level", "places", "candidate", "score")
     )
-    picks = fill_from_the_top(offers, max_offers_per_task).toDF(*level, "place", "member_id", "score")
-    queued = with_position(slots, level, ["crime_id", "position"], magnitude_section("crime_id"), "place")
-    return queued.join(picks, [*level, "place"], "left").select(*slots.columns, "member_id", "score")
 
 
 def active_players(crimes: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pollhouse.functions.numbers import wide
 from pollhouse.functions.times import DAY, HOUR, elapsed_micros, period_no
 from pollhouse.operators.joins import lookup
-from pollhouse.operators.sequences import as_of_join, with_neighbours, with_rank
-from pollhouse.session import materialize
+from pollhouse.operators.sequences import as_of_join, with_neighbours, with_rank, with_sections
+from pollhouse.session import materialize, scratch_tables
 
 SNAPSHOT = ["faction_id", "server_timestamp"]
 SNAPSHOT_HOUR = period_no("server_timestamp", HOUR)
@@ -64,7 +64,7 @@ def weekly_respect_ranks(profiles: DataFrame) -> DataFrame:
         .select("faction_id", "week_start", "closing.name", "closing.respect")
         .withColumn("respect_gain", F.when(follows_directly, F.try_subtract("respect", F.lag("respect").over(by_week))))
     )
-    ranked = with_rank(materialize(gains, "gains"), ["week_start"], "respect_gain", "gain_rank")
+    ranked = with_rank(gains, ["week_start"], "respect_gain", "gain_rank")
     return ranked.select(*gains.columns, "gain_rank")
 
 
@@ -85,20 +85,22 @@ def unusual_balances(
     currency: DataFrame, look_back: int = 14, min_history: int = 5, tolerance_percent: int = 30
 ) -> DataFrame:
     """The balances that stray too far from the (lower) median of the snapshots just before them."""
-    with_history = with_neighbours(
-        _balances(currency),
-        ["faction_id"],
-        ["server_timestamp"],
-        SNAPSHOT_HOUR,
-        lambda in_order: {"history": F.collect_list("money").over(in_order.rowsBetween(-look_back, -1))},
-        reach=look_back,
-    )
-    return (
-        with_history.where(F.size("history") >= min_history)
-        .selectExpr(*SNAPSHOT, "money", "get(sort_array(history), int((size(history) - 1) DIV 2)) AS baseline")
-        .where(f"100 * abs({wide('money')} - baseline) > {tolerance_percent} * abs({wide('baseline')})")
-        .selectExpr("*", "if(money > baseline, 'jump', 'drop') AS direction")
-    )
+    with scratch_tables(currency.sparkSession, "balances") as store:
+        with_history = with_neighbours(
+            with_sections(_balances(currency), SNAPSHOT, "section", store, border_rows=4 * look_back),
+            ["faction_id"],
+            ["server_timestamp"],
+            "section",
+            lambda in_order: {"history": F.collect_list("money").over(in_order.rowsBetween(-look_back, -1))},
+            reach=look_back,
+        )
+        unusual = (
+            with_history.where(F.size("history") >= min_history)
+            .selectExpr(*SNAPSHOT, "money", "get(sort_array(history), int((size(history) - 1) DIV 2)) AS baseline")
+            .where(f"100 * abs({wide('money')} - baseline) > {tolerance_percent} * abs({wide('baseline')})")
+            .selectExpr("*", "if(money > baseline, 'jump', 'drop') AS direction")
+        )
+        return materialize(unusual, "anomalies")
 
 
 def respect_trends(profiles: DataFrame, days_ahead: int = 7, min_snapshots: int = 3) -> DataFrame:

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from pollhouse.operators import sequences, walks
 from pollhouse.operators.components import connected_components
-from pollhouse.reports.crews import staff_open_slots
-from pollhouse.sources.tables import read_tables
-from tests.models.crews import slot_assignment
 from tests.support import assert_same_rows, frame, hour, rows_of, tuples
 
 SECTIONS = ["at", "at DIV 7", "at DIV 100", "0"]
@@ -108,13 +105,6 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert tuples(groups, "nodes") == [([-2, -1],), (sorted(chain),), (list(star),)]
 
 
-@pytest.mark.parametrize("max_offers_per_task", [0, 150])
-def test_staffing_is_the_same_when_factions_are_too_large_for_one_task(spark, odd_tables, max_offers_per_task):
-    crimes, members = read_tables(spark, odd_tables.folder, "crime_rows", "faction_members")
-    staffed = staff_open_slots(crimes, members, max_offers_per_task=max_offers_per_task)
-    assert_same_rows(staffed, slot_assignment(odd_tables.tables))
-
-
 def test_pages_count_only_if_none_is_lost_or_broken(spark):
     pages = {
         "complete": [(1, None, True), (2, None, False), (3, "malformed", False), (2**31 - 1, None, True)],

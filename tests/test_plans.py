@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pollhouse.errors import ConfigurationError
 from pollhouse.feeds.loading import read_feed
 from pollhouse.feeds.members import MEMBERS
+from pollhouse.operators import matching
 from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import collapse_series, first_per_key, with_neighbours, with_position
 from pollhouse.plans import operations, reporting
+from pollhouse.reports import crews, factions
 from pollhouse.session import CHECKPOINT_SETTING, scratch_folder
 from pollhouse.sources.tables import read_table
 from tests.support import rows_of
@@ -113,3 +115,48 @@ def test_one_key_is_spread_over_all_tasks(large_cluster, operator):
     result = operator(large_cluster.range(100_000).selectExpr("id DIV 1000000 AS key", "id", "id DIV 2 AS state"))
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("x") > 0)).collect()]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.fixture
+def largest_shares(monkeypatch):
+    """For each call of an ordered operator, the share of its rows that the fullest task has."""
+    shares = []
+
+    def watched(operator):
+        def call(rows, *arguments, **options):
+            result = operator(rows, *arguments, **options)
+            tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(result.columns[-1])).collect()
+            shares.append(max(size for _, size, _ in tasks) / sum(size for _, size, _ in tasks))
+            return result
+
+        return call
+
+    monkeypatch.setattr(factions, "with_neighbours", watched(with_neighbours))
+    for module in (crews, matching):
+        monkeypatch.setattr(module, "with_position", watched(with_position))
+    return shares
+
+
+def test_balances_of_one_faction_with_six_polls_an_hour_are_spread(large_cluster, largest_shares):
+    polls = large_cluster.range(20_000).selectExpr(
+        "id DIV 99999 AS faction_id",
+        "TIMESTAMP_NTZ'2025-01-01' + id * INTERVAL '10' MINUTE AS server_timestamp",
+        "if(id % 1000 = 999, 500, 100) AS money",
+    )
+    assert factions.unusual_balances(polls).count() == 20
+    assert len(largest_shares) == 1 and max(largest_shares) < 1 / 3
+
+
+def test_slots_and_members_of_one_faction_with_dense_ids_are_spread(large_cluster, largest_shares):
+    ids = large_cluster.range(10**9, 10**9 + 8000).selectExpr("id DIV 99999999999 AS faction_id", "id")
+    crimes = ids.selectExpr(
+        "*",
+        "if(id % 2 = 0, 'Recruiting', 'Successful') AS status",
+        "if(id % 2 = 0, NULL, id) AS slots_user_id",
+        "'Lookout' AS slots_position",
+        "5L AS difficulty",
+        "90L AS slots_crime_pass_rate",
+    )
+    staffed = crews.staff_open_slots(crimes, ids.withColumn("is_in_oc", F.lit(False)))
+    assert staffed.where("member_id = crime_id + 1").count() == 4000
+    assert len(largest_shares) == 2 and max(largest_shares) < 1 / 3
