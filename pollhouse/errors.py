@@ -17,6 +17,14 @@ class LoadError(PollhouseError):
     """The load of a whole feed broke down, as opposed to single runs that brought bad data."""
 
 
+class BackupError(PollhouseError):
+    """A backup is unfinished, or one of its files is missing or not as it was written."""
+
+
+class ModelError(PollhouseError):
+    """A model could not be fitted as asked."""
+
+
 class TableNotFoundError(PollhouseError, LookupError):
     """The table was never created or has been dropped."""
 

@@ -51,6 +51,13 @@ def wide(integer: str) -> str:
     return f"CAST({integer} AS decimal(20, 0))"
 
 
+def exact_sum(product: str) -> str:
+    """The sum of products of two 64-bit integers, or null if it is beyond 64 bits. No partial sum can overflow."""
+    unit = f"{10**19}BD"
+    high, low = f"sum({wide(f'({product}) DIV {unit}')})", f"sum(({product}) % {unit})"
+    return f"try_cast(try_add(try_multiply({high}, {unit}), {low}) AS bigint)"
+
+
 def rounded_quotient(dividend: str, divisor: str) -> str:
     """The exact quotient of two whole numbers, rounded with halves away from zero; null for ``/ 0``."""
     top, bottom = (f"CAST({number} AS decimal(38, 0))" for number in (dividend, f"nullif({divisor}, 0)"))

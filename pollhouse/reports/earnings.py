@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions.numbers import wide
+from pollhouse.functions.numbers import exact_sum, wide
 from pollhouse.functions.sql import struct
 from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import with_rank
 from pollhouse.reports.standard import IS_PAID, IS_SPLIT, IS_SUCCESSFUL, MEMBER
-from pollhouse.session import materialize
 
 CRIME = ["faction_id", "crime_id"]
 
@@ -37,7 +36,7 @@ def member_earnings(crimes: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(*MEMBER)
         .agg(F.expr("count(*) AS crimes"), F.try_sum("share").alias("earned"))
     )
-    ranked = with_rank(materialize(earnings, "earnings"), ["faction_id"], "earned", "earnings_rank")
+    ranked = with_rank(earnings, ["faction_id"], "earned", "earnings_rank")
     names = members.groupBy("faction_id", F.col("id").alias("member_id")).agg(F.max("name").alias("member_name"))
     return ranked.join(names, MEMBER, "left").select(*MEMBER, "member_name", "crimes", "earned", "earnings_rank")
 
@@ -46,7 +45,8 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
     """Each successful crime's money, plus its loot and less the items it used up, at market prices.
 
     Stored rows repeat all three for every slot and reward item. Each row is therefore split into
-    postings, which are made distinct before they are priced. A total beyond 64 bits is null.
+    postings, which are made distinct before they are priced. All arithmetic is exact, and a column
+    is null only where its own value is beyond 64 bits.
     """
 
     def posting(account: str, amount: str, item: str = "NULL", position: str = "NULL", member: str = "NULL") -> str:
@@ -59,11 +59,9 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
     consumed = posting("consumed_cost", "1L", "slots_item_requirement_id", "slots_position", "slots_user_id")
     postings = f"""array({money}, if(rewards_items_id IS NOT NULL, {loot}, NULL),
         if(slots_item_requirement_id IS NOT NULL AND NOT slots_item_requirement_is_reusable, {consumed}, NULL))"""
-    worth = f"coalesce({wide('amount')} * if(account = 'money', 1, unit_price), 0)"
-    totals = [
-        F.expr(f"try_cast(sum(if(account = '{account}', {worth}, 0)) AS bigint) AS {account}")
-        for account in ("money", "loot_value", "consumed_cost")
-    ]
+    amount, price = wide("zeroifnull(amount)"), "if(account = 'money', 1, zeroifnull(unit_price))"
+    amounts = {name: f"if(account = '{name}', {amount}, 0)" for name in ("money", "loot_value", "consumed_cost")}
+    amounts["net_value"] = f"if(account = 'consumed_cost', -{amount}, {amount})"
     return (
         crimes.where(IS_SUCCESSFUL)
         .selectExpr("faction_id", "id AS crime_id", f"inline({postings})")
@@ -72,8 +70,7 @@ def crime_net_values(crimes: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.max("amount").alias("amount"))
         .transform(with_prices, items)
         .groupBy(*CRIME)
-        .agg(*totals)
-        .selectExpr("*", "try_subtract(try_add(money, loot_value), consumed_cost) AS net_value")
+        .agg(*(F.expr(exact_sum(f"{counted} * {price}")).alias(name) for name, counted in amounts.items()))
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollhouse.errors import ModelError
 from pollhouse.reports.earnings import CRIME
 from pollhouse.reports.standard import IS_SUCCESSFUL, MEMBER
 from pollhouse.session import materialize
@@ -115,5 +116,5 @@ def _fit_clusters(points: DataFrame, count: int, seed: int) -> KMeansModel:
     for attempt in range(_CLUSTERING_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            break
-    return model
+            return model
+    raise ModelError(f"{_CLUSTERING_ATTEMPTS} starts each left one of the {count} segments empty; try another seed")
