@@ -2,71 +2,48 @@
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from pollhouse.feeds.bodies import count_paths, usable_body
+from pollhouse.schemas import parse_schema
 from pollhouse.sources.responses import RESPONSE
 
-_JSON_TYPES = {dict: "object", list: "list", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_COUNTS = "family string, run_at timestamp_ntz, counts array<struct<path string, json_type string, occurrences bigint>>"
+_FAMILY = "regexp_replace(endpoint, '(?<![^_])[0-9]+(?![^_])', 'N')"
+_ROWS_PER_BATCH = 2000
 
 
-def path_census(responses: DataFrame) -> DataFrame:
-    """Per endpoint family, path and type: how often it occurs, in how many responses, and from when to when.
+def walk_bodies(responses: DataFrame, walk: Callable[[dict], Iterable[tuple]], columns: str) -> DataFrame:
+    """The rows that ``walk`` makes of each distinct usable body, with their response and its endpoint ``family``.
 
-    Ids are generalised, to ``N`` in endpoint names and to ``*`` in keys. A walk to any depth is
-    beyond Spark's expressions, so each response is parsed and counted in Python, in Arrow batches.
-    The helpers are local so that they reach executors that lack this package.
+    The family is the endpoint's name with ``N`` for its ids.
     """
+    payloads = responses.where("http_status = 200 AND payload IS NOT NULL").select(*RESPONSE, "payload")
+    row_type, key = to_arrow_type(parse_schema(columns)), list(RESPONSE)
 
-    def usable_body(payload: str) -> dict:
-        try:
-            # int refuses NaN and Infinity, which are not JSON.
-            document = json.loads(payload, parse_int=float, parse_constant=int)
-        except (ValueError, RecursionError):
-            return {}
-        if type(document) is not dict or "error" in document:
-            return {}
-        return document["data"] if type(document.get("data")) is dict else document
+    def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = enumerate(usable_body(payload.as_py()) for payload in batch["payload"])
+            found = ((owner, row) for owner, body in bodies if body is not None for row in walk(body))
+            for some in batched(found, _ROWS_PER_BATCH):
+                owners, rows = zip(*some, strict=True)
+                yield batch.select(key).take(list(owners)).append_column("found", pa.array(rows, row_type))
 
-    def count_paths(body: dict) -> list[tuple[str, str, int]]:
-        counts, pending = defaultdict(int), [("$", [body])]
-        while pending:
-            parent, containers = pending.pop()
-            children = defaultdict(list)
-            for container in containers:
-                if type(container) is list:
-                    children[None] += container
-                elif type(container) is dict:
-                    for key, value in container.items():
-                        children["*" if key.isdigit() and key.isascii() else key].append(value)
-            for key, values in children.items():
-                path = f"{parent}[]" if key is None else f"{parent}.{key}"
-                types = list(map(type, values))
-                for kind in set(types):
-                    counts[path, _JSON_TYPES[kind]] += types.count(kind)
-                if dict in types or list in types:
-                    pending.append((path, values))
-        return [(*shape, number) for shape, number in counts.items()]
+    schema = StructType(payloads.schema.fields[:-1]).add("found", parse_schema(columns))
+    walked = payloads.dropDuplicates(RESPONSE).mapInArrow(walk_batches, schema)
+    return walked.selectExpr(*RESPONSE, f"{_FAMILY} AS family", "found.*")
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("occurrences", pa.int64())])
-        for batch in batches:
-            counts = [count_paths(usable_body(payload.as_py())) for payload in batch["payload"]]
-            yield batch.select(["family", "run_at"]).append_column("counts", pa.array(counts, pa.list_(entry)))
 
-    family = "regexp_replace(endpoint, '(?<![^_])[0-9]+(?![^_])', 'N')"
+def path_census(responses: DataFrame) -> DataFrame:
+    """Per endpoint family, path and type: how often it occurs, in how many responses, and from when to when."""
     return (
-        responses.where("http_status = 200 AND payload IS NOT NULL")
-        .dropDuplicates(RESPONSE)
-        .selectExpr(f"{family} AS family", "run_at", "payload")
-        .mapInArrow(count_batches, _COUNTS)
-        .selectExpr("family", "run_at", "inline(counts)")
+        walk_bodies(responses, count_paths, "path string, json_type string, occurrences bigint")
         .groupBy("family", "path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pollhouse.feeds.loading import append_findings
 from pollhouse.functions.json_values import member_as_written
-from pollhouse.session import concurrently, materialize
+from pollhouse.session import concurrently, materialize, materialized
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.responses import RESPONSE, open_envelopes
 
@@ -16,6 +16,7 @@ _DESTINATIONS = {
     "api_errors": ("outcome = 'api_error'", ["error_code", "error_message"]),
     "transport_errors": ("outcome IN ('no_response', 'http_error')", ["http_status"]),
     "malformed_payloads": ("outcome = 'malformed'", ["raw_text"]),
+    "deep_payloads": ("outcome = 'too_deep'", ["raw_text"]),
 }
 
 
@@ -23,20 +24,18 @@ def triage(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each response to the table for its outcome, once, and return one summary row per response."""
     summary = [*RESPONSE, "outcome", "is_wrapped", "error_code", "error_message"]
     unwrapped = member_as_written("payload", "'data'")
-    sorted_out = materialize(
-        open_envelopes(responses).selectExpr(
-            *summary,
-            "bigint(octet_length(payload)) AS payload_bytes",
-            "http_status",
-            f"if(outcome = 'ok', if(is_wrapped, {unwrapped}, payload), NULL) AS body_json",
-            "if(outcome = 'malformed', payload, NULL) AS raw_text",
-        ),
-        "triage",
+    opened = open_envelopes(responses).selectExpr(
+        *summary,
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "http_status",
+        f"if(outcome = 'ok', if(is_wrapped, {unwrapped}, payload), NULL) AS body_json",
+        "if(outcome IN ('malformed', 'too_deep'), payload, NULL) AS raw_text",
     )
+    with materialized(opened, "triage") as sorted_out:
 
-    def deliver(name: str) -> None:
-        condition, columns = _DESTINATIONS[name]
-        append_findings(warehouse.table(name), sorted_out.where(condition).select(*RESPONSE, *columns))
+        def deliver(name: str) -> None:
+            condition, columns = _DESTINATIONS[name]
+            append_findings(warehouse.table(name), sorted_out.where(condition).select(*RESPONSE, *columns))
 
-    concurrently(warehouse.spark, deliver, _DESTINATIONS)
-    return sorted_out.select(*summary, "payload_bytes")
+        concurrently(warehouse.spark, deliver, _DESTINATIONS)
+        return materialize(sorted_out.select(*summary, "payload_bytes"), "outcomes")

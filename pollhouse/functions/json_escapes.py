@@ -15,11 +15,11 @@ MARK = "\x7f"
 _NUMBER_MARK = f"{MARK}#"
 
 # A quick test that lets most documents skip the slower, string-aware rewrite below.
-_MAY_BE_RESPELLED = r"""(?x) [0-9] (?<![0-9.][0-9])                 # the first digit of a number that
-    (?: [0-9.]{38}                                                  # is too long for a decimal,
-      | (?<=-0) (?![0-9])                                           # may be minus zero,
-      | (?>[0-9]*) (?: [eE] | \. (?>[0-9]*) (?: [eE] | (?<=0) ) )   # or has an exponent or a final zero
-    )"""
+_ONLY_ORDINARY_NUMBERS = r"""(?x) \A
+    (?: (?>[^0-9-]+) | - (?! 0 (?![0-9]) )                          # anything but digits and minus zero,
+      | (?>[0-9]{1,18}) (?: \. (?>[0-9]{1,18}) (?<!0) )?+           # or a short number without a final zero
+        (?! [0-9eE] | \.[0-9] )                                     # and without an exponent
+    )*+ \z"""
 
 _NEXT_UNUSUAL_NUMBER = r"""(?x) \G
     ( (?: (?>[^"0-9-]+) | " (?: (?>[^"\\]+) | \\. )*+ "             # skip punctuation, strings
@@ -39,7 +39,7 @@ def escape(document: str) -> str:
     return bind(
         "_plain",
         f"if({has_mark} OR (NOT {jvm_keeps_unicode} AND {has_unicode}), {_escape_characters(document)}, {document})",
-        f"if(_plain RLIKE {literal(_MAY_BE_RESPELLED)}, {_escape_numbers('_plain')}, _plain)",
+        f"if(_plain RLIKE {literal(_ONLY_ORDINARY_NUMBERS)}, _plain, {_escape_numbers('_plain')})",
     )
 
 

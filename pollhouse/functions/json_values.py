@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pollhouse.functions import json_escapes as escapes
 from pollhouse.functions.sql import bind, first_label, literal, struct
 
+# Spark's JSON parser reads 1000 levels, of which ``parse_object`` needs one for itself.
+MAX_DEPTH = 999
+
+_ALL_BUT_BRACKETS = r'''"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++'''
+
 
 @dataclass(frozen=True)
 class Json:
@@ -121,6 +126,19 @@ def parse_object(text: str) -> str:
     )
 
 
+def is_too_deep(text: str) -> str:
+    """Whether ``text`` is an object whose brackets are balanced, but nested beyond what ``parse_object`` reads."""
+    brackets = f"""regexp_replace({text}, {literal(_ALL_BUT_BRACKETS)}, '')"""
+    step = "_walk.depth + if(_bracket IN ('{', '['), 1, -1)"
+    walk = f"""aggregate(
+        split({brackets}, ''),
+        {struct({"depth": "0", "deepest": "0"})},
+        (_walk, _bracket) -> {struct({"depth": step, "deepest": "greatest(_walk.deepest, _walk.depth)"})},
+        _walk -> _walk.depth = 0 AND _walk.deepest > {MAX_DEPTH}
+    )"""
+    return f"({text} RLIKE {literal(r'\A\s*[{]')} AND {walk})"
+
+
 def with_json(frame: DataFrame, name: str, value: str) -> DataFrame:
     """Add the column ``name``, whose ``value`` calls ``parse_object``, parsing each row once.
 
@@ -141,4 +159,5 @@ def with_token(frame: DataFrame, name: str, value: Json) -> DataFrame:
 def member_as_written(object_text: str, key: str) -> str:
     """A list or object member of a valid JSON object, compact but with its keys in written order."""
     entries = f"map_entries(from_json({escapes.escape_always(object_text)}, 'map<string, string>'))"
-    return escapes.restore_json(f"try_element_at(filter({entries}, _entry -> _entry.key = {key}), -1).value")
+    named = f"filter({entries}, _entry -> {escapes.restore_text('_entry.key')} = {key})"
+    return escapes.restore_json(f"try_element_at({named}, -1).value")

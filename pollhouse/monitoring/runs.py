@@ -13,6 +13,7 @@ from pollhouse.functions.masking import mask_secrets
 from pollhouse.functions.numbers import is_finite
 from pollhouse.functions.sql import bind
 from pollhouse.functions.times import HOUR, MINUTE, period_no, period_start
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import collapse_series
 
 ENDPOINT = ["collector_id", "endpoint"]
@@ -84,7 +85,10 @@ def hourly_duration_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame
 
 def metric_points(log: DataFrame) -> DataFrame:
     """One point per number or boolean in a line's metrics, labelled with all its other entries."""
-    label_text = f"if(token.kind = 'null', 'null', coalesce(token.text, {member_as_written('metrics', 'name')}))"
+    # A nested value is shown as written, unless it has a key twice. Parsed, it is shorter and keeps the last.
+    written, parsed = member_as_written("metrics", "name"), Json(f"{_METRICS.members}[name]").json
+    nested = f"if(length({parsed}) < length({written}), {parsed}, {written})"
+    label_text = f"if(token.kind = 'null', 'null', coalesce(token.text, {nested}))"
     is_point = "token.kind IN ('number', 'boolean')"
     labels = f"""sort_array(map_values(transform_values(
         map_filter(entries, (name, token) -> NOT {is_point}), (name, token) -> concat(name, '=', {label_text}))))"""
@@ -116,8 +120,7 @@ def masked_log(log: DataFrame, configs: DataFrame, key_values: Sequence[str] = (
         known_values = log.sparkSession.createDataFrame([(list(key_values),)], "secrets array<string>").scalar()
     secrets = "concat(known_values, coalesce(key_names, array()))"
     return (
-        log.dropDuplicates(["event_id"])
-        .join(configs.select("collector_id", "key_names"), "collector_id", "left")
+        lookup(log.dropDuplicates(["event_id"]), configs.select("collector_id", "key_names"), ["collector_id"], "left")
         .withColumn("known_values", known_values)
         .selectExpr(*log.columns, f"{mask_secrets('error_text', secrets)} AS masked_text")
         .selectExpr("* EXCEPT (error_text)", "masked_text != error_text AS was_masked")

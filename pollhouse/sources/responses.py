@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pollhouse.functions import tokens
-from pollhouse.functions.json_values import Json, parse_object, with_json
+from pollhouse.functions.json_values import Json, is_too_deep, parse_object, with_json
 from pollhouse.functions.sql import bind, first_label
 
 # A run is one poll of an endpoint; its responses are the pages or time windows that it fetched.
@@ -20,7 +20,7 @@ _DOCUMENT = Json("document")
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Parse each distinct response once and add what its envelope says.
 
-    ``outcome``: no_response, http_error, malformed, api_error, empty or ok.
+    ``outcome``: no_response, http_error, too_deep (for Spark to parse), malformed, api_error, empty or ok.
     ``is_usable``: whether the outcome is one of the last two.
     ``body``: for a usable response, its ``data`` object (then ``is_wrapped``) or else the payload.
     ``has_next``: whether it links to a further page.
@@ -32,6 +32,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         {
             "no_response": "http_status IS NULL",
             "http_error": "http_status != 200",
+            "too_deep": f"document IS NULL AND {is_too_deep('payload')}",
             "malformed": "document IS NULL",
             "api_error": f"{error.variant} IS NOT NULL",
             "ok": f"if({data.is_object}, {data.has_members}, {_DOCUMENT.has_members})",

@@ -110,6 +110,7 @@ def item_catalog(random: Random) -> list[dict]:
 def run_log(random: Random) -> list[dict]:
     ids = iter(random.sample(range(10**6), 1500))
     metrics = {"upload_size": 40, "table_name": "a.b.c", "api_latency": 0.25, "schema_valid": True, "retries": [1, 2]}
+    metrics |= {"régions": ["a"], "龍": {"ç": 1}}
     errors = [
         "GET /x?key=abc def&y=1 key=", "key=\nspare", "a" * 35, "no default for spares", "k3yk3yk3yk3yk3yk!", "*** ok"
     ]

@@ -1,6 +1,6 @@
 """Hand-worked cases of the reports: rounding, borders and amounts near the limits of 64 bits."""
 
-from pollhouse.monitoring import polling
+from pollhouse.monitoring import polling, runs
 from pollhouse.reports import earnings, factions, standard
 from tests.support import hour, table_frame, tuples
 
@@ -59,6 +59,22 @@ def test_value_beyond_64_bits_is_null_and_not_zero(spark):
     assert tuples(earnings.crime_net_values(rows, items)) == [(0, 0, 0, None, 0, None)]
 
 
+def test_net_value_is_exact_even_where_its_parts_are_beyond_64_bits(spark):
+    quantities = enumerate([LARGEST] * 3 + [-LARGEST] * 3)
+    loot = [PAID | {"rewards_items_id": item, "rewards_items_quantity": quantity} for item, quantity in quantities]
+    debt = PAID | {"id": 1, "rewards_money": -LARGEST, "rewards_items_id": 1, "rewards_items_quantity": 2}
+    items = table_frame(spark, "item_catalog", [{"id": item, "value_market_price": LARGEST} for item in range(6)])
+    assert tuples(earnings.crime_net_values(crimes(spark, *loot, debt), items)) == [
+        (0, 0, 0, 0, 0, 0),
+        (0, 1, -LARGEST, None, 0, LARGEST),
+    ]
+
+
+def test_lists_and_objects_under_non_ascii_keys_are_labels(spark):
+    log = table_frame(spark, "run_log", [{"metrics": '{"n":1,"régions":["a"],"tags":["b"],"\\u9f8d":{"é":1}}'}])
+    assert tuples(runs.metric_points(log), "labels") == [(['régions=["a"]', 'tags=["b"]', '龍={"é":1}'],)]
+
+
 def test_constant_respect_has_a_slope_of_exactly_zero(spark):
     snapshots = [{"server_timestamp": hour(at / 7), "respect": 10**15 + 1} for at in range(49)]
     trend = factions.respect_trends(table_frame(spark, "faction_basic", snapshots))
