@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.feeds.crimes import sightings
 from pollhouse.functions.sql import first_label
+from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import first_per_key
+from pollhouse.session import materialized
 from pollhouse.sinks.table import Table
 
 CRIME = ["faction_id", "crime_id"]
@@ -29,27 +34,30 @@ def stored_states(crimes: DataFrame) -> DataFrame:
 
 def merge_latest_states(table: Table, responses: DataFrame) -> None:
     """Insert unknown crimes and overwrite those seen later than stored; ``action`` says what last happened."""
-    latest = first_per_key(sightings(responses), CRIME, [F.desc("run_at"), "seq", F.desc("element_no")])
-    stored = table.read().selectExpr(*CRIME, "struct(name, status, seen_at) AS stored")
     action = first_label(
         {"inserted": "stored IS NULL", "confirmed": "name = stored.name AND status = stored.status"},
         otherwise="updated",
     )
-    changes = (
-        latest.join(stored, CRIME, "left")
-        .where("stored IS NULL OR run_at > stored.seen_at")
-        .selectExpr(*CRIME, "name", "status", "run_at AS seen_at", f"{action} AS action")
-    )
-    table.replace_keys(changes, CRIME)
+    with _beside_stored(table, responses, [F.desc("run_at"), "seq", F.desc("element_no")]) as latest:
+        changes = latest.where("stored IS NULL OR run_at > stored.seen_at")
+        table.replace_keys(
+            changes.selectExpr(*CRIME, "name", "status", "run_at AS seen_at", f"{action} AS action"), CRIME
+        )
 
 
 def merge_first_sightings(table: Table, responses: DataFrame) -> None:
     """Insert unknown crimes and correct those that a late response shows to have been seen earlier."""
-    first = first_per_key(sightings(responses), CRIME, ["run_at", "seq", F.desc("element_no")])
-    stored = table.read().selectExpr(*CRIME, "struct(first_run_at AS run_at, first_seq AS seq) AS stored")
-    changes = (
-        first.join(stored, CRIME, "left")
-        .where("stored IS NULL OR struct(run_at, seq) < stored")
-        .selectExpr(*CRIME, "run_at AS first_run_at", "seq AS first_seq", "name", "status")
-    )
-    table.replace_keys(changes, CRIME)
+    with _beside_stored(table, responses, ["run_at", "seq", F.desc("element_no")]) as first:
+        changes = first.where("stored IS NULL OR (run_at, seq) < (stored.first_run_at, stored.first_seq)")
+        table.replace_keys(
+            changes.selectExpr(*CRIME, "run_at AS first_run_at", "seq AS first_seq", "name", "status"), CRIME
+        )
+
+
+@contextmanager
+def _beside_stored(table: Table, responses: DataFrame, order: Sequence[Column | str]) -> Iterator[DataFrame]:
+    """Each crime's first sighting by ``order``, with its ``stored`` row. Only the batch's factions are joined."""
+    with materialized(first_per_key(sightings(responses), CRIME, order), "sightings") as seen:
+        factions = seen.select("faction_id").distinct()
+        stored = lookup(table.read_around(seen, "faction_id"), factions, ["faction_id"], "left_semi")
+        yield seen.join(stored.selectExpr(*CRIME, "struct(*) AS stored"), CRIME, "left")

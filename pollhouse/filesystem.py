@@ -17,6 +17,7 @@ class FileSystem:
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -42,15 +43,28 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._files.rename(draft, self._path(path))
 
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Make a uniquely named folder in ``parent``."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        self._made.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this object's ``new_folder`` made. Any other path is refused."""
+        if folder not in self._made:
+            raise PermissionError(f"{folder} was not made here")
+        self._made.remove(folder)
+        self._files.delete(self._path(folder), True)
+
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a uniquely named folder in ``parent``, and remove that folder alone when the block ends."""
-        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(folder))
+        folder = self.new_folder(parent, prefix)
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.discard(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -3,22 +3,23 @@
 Spark's own overwrite deletes before it writes, so a stop in between loses the table. Here every
 write goes to a new folder and only then is added to the table's commit log. Readers see the old
 state or the new one, a stopped write leaves no trace in the table, and old states stay readable.
-No file is ever changed or deleted. Each table expects one writer at a time.
+No committed file is ever changed or deleted. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterable, Sequence
 from enum import StrEnum
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from pollhouse.errors import ConfigurationError, SchemaError, TableExistsError, TableNotFoundError
+from pollhouse.filesystem import FileSystem
+from pollhouse.functions.sql import identifier
 from pollhouse.operators.joins import lookup
 from pollhouse.session import empty_frame
 from pollhouse.sinks.commit_log import Commit, CommitLog
@@ -71,6 +72,10 @@ class Table:
         state = self.state(version)
         return self._scan(state.schema, state.paths)
 
+    def read_around(self, batch: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is within its range in ``batch``. Parquet's statistics skip the others."""
+        return _within_range(self.read(), batch, column)
+
     def create(self, existing_paths: Sequence[str] = ()) -> None:
         """Create the table with ``first_schema``, empty or from Parquet files that stay where they are."""
         base, schema = self._log.latest(), self._first_schema
@@ -101,6 +106,11 @@ class Table:
             raise SchemaError(f"Incompatible schema for {self.folder}: {', '.join(problems)}")
         self._commit(base, schema, base.paths)
 
+    def retype(self, schema: StructType) -> None:
+        """Rewrite the table with its columns cast to the types in ``schema``, which may also add columns."""
+        base = self.state()
+        self._commit(base, schema, self._write_folder(self._scan(base.schema, base.paths).to(schema), schema))
+
     def write(self, rows: DataFrame, mode: str = StorageMode.APPEND) -> bool:
         """Write a batch in a storage mode and say whether it had rows. An empty batch changes no rows."""
         mode = StorageMode(mode)
@@ -142,16 +152,17 @@ class Table:
         """Put ``rows`` in place of the stored rows that share their non-null key columns.
 
         The keys in ``also_remove`` lose their stored rows without getting new ones. Only files
-        that hold an outgoing row are rewritten, so the cost follows the change, not the table.
+        that hold an outgoing row are rewritten. All are written in the order of the keys, so
+        that the next change touches few of them.
         """
         base, keys = self._log.latest(), list(keys)
         schema = self._schema_for(base, rows)
-        added, kept = self._write_folder(rows, schema), base.paths
+        added, kept = self._write_folder(_clustered(rows, keys), schema), base.paths
         if kept and (added or also_remove is not None):
             outgoing = self._scan(schema, added).select(*keys)
             if also_remove is not None:
                 outgoing = outgoing.union(also_remove.select(*keys))
-            kept = self._without_keys(base, outgoing.distinct())
+            kept = self._without_keys(base, outgoing)
         if added or kept != base.paths or base.schema is None:
             self._commit(base, schema, kept + added)
 
@@ -177,14 +188,16 @@ class Table:
     def _without_keys(self, base: Commit, outgoing: DataFrame) -> tuple[str, ...]:
         keys = outgoing.columns
         stored = self._scan(base.schema, base.paths)
-        holders = lookup(stored.select(*keys, "_metadata.file_name"), outgoing, keys, "left_semi")
+        candidates = _within_range(stored.select(*keys, "_metadata.file_name"), outgoing, keys[0])
+        holders = lookup(candidates, outgoing.distinct(), keys, "left_semi")
         names = {unquote(row.file_name) for row in holders.select("file_name").distinct().collect()}
         if not names:
             return base.paths
         files = self._files(stored)
         touched = {path for path in files if path.rpartition("/")[2] in names}
-        survivors = lookup(self._scan(base.schema, sorted(touched)), outgoing, keys, "left_anti")
-        return tuple(path for path in files if path not in touched) + self._write_folder(survivors, base.schema)
+        survivors = lookup(self._scan(base.schema, sorted(touched)), outgoing.distinct(), keys, "left_anti")
+        rewritten = self._write_folder(_clustered(survivors, keys), base.schema)
+        return tuple(path for path in files if path not in touched) + rewritten
 
     def _add(self, base: Commit, rows: DataFrame, kept: tuple[str, ...]) -> bool:
         schema = self._schema_for(base, rows)
@@ -198,9 +211,13 @@ class Table:
 
     def _write_folder(self, rows: DataFrame, schema: StructType) -> tuple[str, ...]:
         """Write ``rows`` outside the table; return the new folder, or nothing if it got no rows."""
-        folder = f"{self.folder}/data-{uuid.uuid4().hex}"
-        enforce_schema(rows, schema).write.options(**self._write_options).parquet(folder)
-        return () if self._scan(schema, [folder]).isEmpty() else (folder,)
+        files = FileSystem(self.spark, self.folder)
+        folder = files.new_folder(self.folder, "data")
+        enforce_schema(rows, schema).write.mode("append").options(**self._write_options).parquet(folder)
+        if self._scan(schema, [folder]).isEmpty():
+            files.discard(folder)
+            return ()
+        return (folder,)
 
     def _commit(
         self, base: Commit, schema: StructType | None, paths: Iterable[str], properties: dict[str, str] | None = None
@@ -213,3 +230,13 @@ class Table:
     @staticmethod
     def _files(scan: DataFrame) -> list[str]:
         return sorted(map(unquote, scan.inputFiles()))
+
+
+def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each file a narrow range of keys. A hash of the row lets a very large key span several."""
+    plain = [identifier(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return rows.repartitionByRange(*keys, F.hash(*plain)).sortWithinPartitions(*keys)
+
+
+def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    return stored.where(F.col(column).between(batch.agg(F.min(column)).scalar(), batch.agg(F.max(column)).scalar()))

@@ -65,6 +65,7 @@ def test_empty_batch_is_skipped_with_a_warning(table, batch, mode, caplog):
     assert not table.write(batch(), mode)
     assert table.state() == before
     assert "empty batch" in caplog.text
+    assert table.unused_files().isEmpty()
 
 
 def test_write_if_empty_needs_a_table_without_rows(table, batch):
