@@ -23,11 +23,9 @@ def _follow_feed(feed: Feed, data_dir: str, warehouse: Warehouse, interval: str
     return loading.loaded_rows(warehouse, feed)
 
 
-def _follow_log(
-    rule: alerts.AlertRule, data_dir: str, warehouse: Warehouse, interval: str | None, max_lateness: str | None
-) -> DataFrame:
+def _follow_log(rule: alerts.AlertRule, data_dir: str, warehouse: Warehouse, interval: str | None) -> DataFrame:
     log = stream_table(warehouse.spark, data_dir, "run_log")
-    alerts.start_alerts(rule, log, warehouse, interval, max_lateness).awaitTermination()
+    alerts.start_alerts(rule, log, warehouse, interval).awaitTermination()
     return warehouse.table(rule.table).read()
 
 
@@ -55,22 +53,14 @@ def stream_dedup_crimes(
 
 
 def stream_error_rate_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Alert when more than 5% of a collector's runs in a clock hour fail."""
-    return _follow_log(alerts.ERROR_RATE, data_dir, Warehouse.open(spark, warehouse_dir), interval, max_lateness)
+    return _follow_log(alerts.ERROR_RATE, data_dir, Warehouse.open(spark, warehouse_dir), interval)
 
 
 def stream_slow_run_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Alert when an endpoint's runs in a quarter of an hour take more than 300 seconds on average."""
-    return _follow_log(alerts.SLOW_RUNS, data_dir, Warehouse.open(spark, warehouse_dir), interval, max_lateness)
+    return _follow_log(alerts.SLOW_RUNS, data_dir, Warehouse.open(spark, warehouse_dir), interval)

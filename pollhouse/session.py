@@ -29,10 +29,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing JSON costs far more per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Keep the state of streaming alerts off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -115,8 +111,7 @@ def _write_and_read(frame: DataFrame, new_folder: str) -> DataFrame:
 def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit a handful of independent Spark jobs together, so that they share the executors."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    """Submit independent Spark jobs a dozen at a time, so that they share the executors."""
+    with ThreadPoolExecutor(max_workers=12) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

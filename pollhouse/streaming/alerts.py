@@ -1,4 +1,8 @@
-"""Alerts over clock windows of the collectors' log."""
+"""Alerts over clock windows of the collectors' log.
+
+The stream keeps no state. Each batch adds its new lines to a table that is read by date, and the
+windows that it touches are computed again from there. So a line counts however late it is.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pollhouse.functions.times import from_instant, to_instant
+from pollhouse.functions.times import HOUR, MINUTE, period_start
 from pollhouse.monitoring.runs import HAS_DURATION, HAS_OUTCOME
-from pollhouse.session import materialized
+from pollhouse.operators.joins import lookup
+from pollhouse.session import scratch_tables
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.streaming.runner import start_stream
 
 
 @dataclass(frozen=True)
 class AlertRule:
-    """Group the log ``lines`` by ``keys`` and ``window``, compute the ``measures``, and alert ``when`` they say so."""
+    """Group the log ``lines`` by ``keys`` and window, compute the ``measures``, and alert ``when`` they say so."""
 
     table: str
     lines: str
     keys: tuple[str, ...]
-    window: str
+    window_seconds: int
     measures: tuple[str, ...]
     when: str
 
@@ -31,7 +36,7 @@ ERROR_RATE = AlertRule(
     table="error_rate_alerts",
     lines=HAS_OUTCOME,
     keys=("collector_id",),
-    window="1 hour",
+    window_seconds=HOUR,
     measures=(
         "count(*) AS runs", "count_if(NOT success) AS failures", "count_if(NOT success) / count(*) AS error_rate"
     ),
@@ -42,36 +47,32 @@ SLOW_RUNS = AlertRule(
     table="slow_run_alerts",
     lines=HAS_DURATION,
     keys=("collector_id", "endpoint"),
-    window="15 minutes",
+    window_seconds=15 * MINUTE,
     measures=("count(*) AS runs", "avg(duration_seconds) AS mean_seconds", "max(duration_seconds) AS max_seconds"),
     when="mean_seconds > 300",
 )
 
 
-def start_alerts(
-    rule: AlertRule, log: DataFrame, warehouse: Warehouse, interval: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Keep the rule's table at the windows that alert now. An alert that later lines disprove is taken out.
-
-    By default every line counts however late it is, for which Spark keeps all event ids and
-    windows as state. A stream that runs for good should give ``max_lateness`` (such as
-    ``"7 days"``): older state is then released, and older lines are ignored.
-    """
-    lines = log.where(rule.lines).withColumn("event_time", F.expr(to_instant("logged_at")))
-    if max_lateness:
-        lines = lines.withWatermark("event_time", max_lateness)
+def start_alerts(rule: AlertRule, log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep the rule's table at the windows that alert now. An alert that later lines disprove is taken out."""
     keys = [*rule.keys, "window_start"]
-    windows = (
-        lines.dropDuplicates(["event_id", "event_time"])
-        .groupBy(*rule.keys, F.window("event_time", rule.window))
-        .agg(*map(F.expr, rule.measures))
-        .withColumn("window", F.expr(from_instant("window.start")))
-        .withColumnRenamed("window", "window_start")
+    lines = log.where(rule.lines).selectExpr(
+        "* EXCEPT (error_text, metrics)",
+        f"{period_start('logged_at', rule.window_seconds)} AS window_start",
+        "date(window_start) AS window_date",
     )
-    warehouse.table(rule.table, windows.schema).create_if_missing()
+
+    def measure(some_lines: DataFrame) -> DataFrame:
+        return some_lines.groupBy(*keys).agg(*map(F.expr, rule.measures))
 
     def write_batch(batch: DataFrame, target: Warehouse) -> None:
-        with materialized(batch, "windows") as changed:
-            target.table(rule.table).replace_keys(changed.where(rule.when), keys, also_remove=changed)
+        history = target.table(f"{rule.table}_lines")
+        with scratch_tables(target.spark, "alerts") as store:
+            arrived = store(batch.distinct())
+            history.append_new(arrived, ["event_id"], since="window_date")
+            nearby = history.read_around(arrived, "window_date")
+            windows = store(measure(lookup(nearby, arrived.select(*keys).distinct(), keys, "left_semi")))
+            target.table(rule.table).replace_keys(windows.where(rule.when), keys, also_remove=windows)
 
-    return start_stream(windows, warehouse, rule.table, write_batch, interval)
+    warehouse.table(rule.table, measure(lines).schema).create_if_missing()
+    return start_stream(lines, warehouse, rule.table, write_batch, interval)

@@ -24,9 +24,8 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/_checkpoints/{name}")
         .foreachBatch(lambda batch, _: write_batch(batch, Warehouse(batch.sparkSession, warehouse.folder)))
-        .option("checkpointLocation", f"{warehouse.folder}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
