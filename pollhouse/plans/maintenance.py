@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.functions.times import time_of_day
@@ -11,10 +14,13 @@ from pollhouse.quality import declared_schemas
 from pollhouse.quality.guarded_replace import GuardedTable
 from pollhouse.schemas import schema_of
 from pollhouse.session import materialize, scratch_folder
+from pollhouse.sinks.backup import Backup, compare_rows
 from pollhouse.sinks.json_lines import write_json_lines
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.tables import read_table, read_tables
 
+STORED_TABLES = ("crime_rows", "faction_members", "member_history", "faction_basic", "faction_currency", "item_catalog")
+
 # The roster's columns that the member history lacks, and those that it knows under another name.
 _NEW_IN_HISTORY = ("is_in_oc", "life_current", "life_maximum")
 _RENAMED_IN_HISTORY = {"id": "member_id", "last_action_timestamp": "last_action", "status_state": "status"}
@@ -84,6 +90,28 @@ def export_json_lines(spark: SparkSession, data_dir: str, export_dir: str | None
     return exported.select("faction_id", "id", "name", "level", "is_in_oc", *times)
 
 
+def backup_and_restore(spark: SparkSession, data_dir: str, bucket_dir: str | None = None) -> DataFrame:
+    """Back up the stored tables under the date after their newest poll, restore them elsewhere and compare."""
+    tables = dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES), strict=True))
+    polls = reduce(DataFrame.union, (rows.select("server_timestamp") for rows in tables.values()))
+    day = polls.selectExpr("string(nvl(date(max(server_timestamp)) + 1, current_date()))").first()[0]
+    folder = f"{backups.BACKUP_PREFIX}{day.replace('-', '/')}/"
+    backup = Backup(spark, f"{(bucket_dir or scratch_folder(spark, 'bucket')).rstrip('/')}/{folder}")
+    backup.write(tables)
+    trial = Warehouse.open(spark)
+    sizes = backup.restore(trial)
+    checks = (
+        compare_rows(trial.table(name).read(), original).select(
+            F.lit(name).alias("table_name"),
+            F.lit(folder).alias("folder"),
+            F.lit(sizes[name]).cast("bigint").alias("size_bytes"),
+            "*",
+        )
+        for name, original in tables.items()
+    )
+    return reduce(DataFrame.union, checks)
+
+
 def backup_listing(spark: SparkSession, data_dir: str, prefix: str = backups.BACKUP_PREFIX) -> DataFrame:
     """Total the stored objects under a prefix by folder, at every level."""
     return backups.folder_totals(read_table(spark, data_dir, "backup_objects"), prefix)
