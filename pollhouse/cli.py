@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,14 @@ from pollhouse.errors import ConfigurationError, PollhouseError
 from pollhouse.feeds.dispatch import raise_for_breakdowns
 from pollhouse.feeds.registry import FEEDS
 from pollhouse.feeds.triage import triage
+from pollhouse.functions.tokens import TRUE_WORDS
 from pollhouse.plans.loads import run_endpoints
 from pollhouse.plans.registry import JOBS
 from pollhouse.quality.conform import convert_columns_by_name
 from pollhouse.reports.publishing import REPORTS, published_reports, with_headings
 from pollhouse.reports.stored_sql import run_sql
 from pollhouse.session import build_session
+from pollhouse.sinks.backup import Backup
 from pollhouse.sinks.table import StorageMode
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.files import read_json_lines, read_landed_responses
@@ -50,10 +53,11 @@ def _job(arguments: Namespace) -> DataFrame:
     if arguments.warehouse:
         options["warehouse_dir"] = arguments.warehouse
     parameters = list(inspect.signature(job).parameters.values())[2:]
-    accepted = {parameter.name for parameter in parameters if parameter.annotation in ("str", "str | None")}
-    if unknown := sorted(options.keys() - accepted):
+    kinds = {parameter.name: parameter.annotation for parameter in parameters}
+    if unknown := sorted(name for name in options if kinds.get(name) not in ("str", "str | None", "bool")):
         raise ConfigurationError(f"{arguments.name} does not take {', '.join(unknown)}")
-    return job(_session(), arguments.data, **options)
+    flags = {name: value.lower() in TRUE_WORDS for name, value in options.items() if kinds[name] == "bool"}
+    return job(_session(), arguments.data, **options | flags)
 
 
 def _jobs(_: Namespace) -> None:
@@ -77,8 +81,9 @@ def _report(arguments: Namespace) -> DataFrame:
 
 def _sql(arguments: Namespace) -> DataFrame:
     """Run a SQL file with named text parameters."""
-    tables = {alias: read_table(_session(), arguments.data, name) for alias, name in arguments.table}
-    return run_sql(_session(), arguments.file.read_text(), tables, dict(arguments.parameter))
+    by_name = partial(read_table, _session(), arguments.data)
+    tables = {alias: by_name(name) for alias, name in arguments.table}
+    return run_sql(_session(), arguments.file.read_text(), tables, dict(arguments.parameter), by_name)
 
 
 def _triage(arguments: Namespace) -> DataFrame:
@@ -109,6 +114,11 @@ def _restore(arguments: Namespace) -> None:
     _warehouse(arguments).table(arguments.table).restore(arguments.version)
 
 
+def _recover(arguments: Namespace) -> None:
+    """Validate a dated backup and restore its tables into an empty warehouse."""
+    Backup(_session(), arguments.folder).restore(_warehouse(arguments))
+
+
 def _compact(arguments: Namespace) -> None:
     """Rewrite a table into evenly sized files."""
     _warehouse(arguments).table(arguments.table).compact()
@@ -147,7 +157,7 @@ def _parser() -> ArgumentParser:
     job = command(_job, data, output)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--warehouse", help="folder of the written tables; scratch space by default")
-    job.add_argument("--option", help="a text argument of the job, such as interval='15 minutes'", **pairs)
+    job.add_argument("--option", help="an argument of the job, such as interval='15 minutes'", **pairs)
     command(_jobs)
     command(_feeds)
     command(_report, warehouse, output).add_argument("name", choices=REPORTS)
@@ -167,6 +177,7 @@ def _parser() -> ArgumentParser:
     restore = command(_restore, warehouse)
     restore.add_argument("table")
     restore.add_argument("version", type=int)
+    command(_recover, warehouse).add_argument("folder")
     command(_compact, warehouse).add_argument("table")
     unused = command(_unused, warehouse, output)
     unused.add_argument("table")

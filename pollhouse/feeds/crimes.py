@@ -171,7 +171,7 @@ def sightings(responses: DataFrame) -> DataFrame:
 
 
 PAGED_CRIMES = Feed(
-    name="paged_crimes",
+    name="crimes_paged",
     endpoint_type="crimes",
     endpoint=ENDPOINT,
     table="crime_history",
@@ -180,6 +180,7 @@ PAGED_CRIMES = Feed(
     to_rows=_crime_rows,
     fetch_mode="page",
     walk=follow_pages,
+    same_rows_as="crimes",
 )
 
 # Windows overlap, so here a crime needs its id: the window nearest to the poll has its newest state.
@@ -192,4 +193,5 @@ CRIMES = replace(
     walk=follow_windows,
     pick_winners=lambda records: best_per_key(records, [*RUN, "record_id"], "-seq", "element_no"),
     replace_by=("faction_id",),
+    same_rows_as=None,
 )

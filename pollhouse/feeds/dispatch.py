@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from pollhouse.errors import ConfigurationError, LoadError
 from pollhouse.feeds import loading
@@ -18,15 +18,15 @@ from pollhouse.feeds.registry import FEEDS
 from pollhouse.functions.endpoints import endpoint_type
 from pollhouse.functions.sql import first_label
 from pollhouse.operators.joins import lookup
-from pollhouse.session import concurrently, empty_frame, materialize
+from pollhouse.session import Store, concurrently, empty_frame, scratch_tables
 from pollhouse.sinks.table import StorageMode, Table
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.configs import ENTRY_PROBLEMS, effective_entries
-from pollhouse.sources.responses import RUN, open_envelopes
+from pollhouse.sources.configured import COMPLETIONS, routed_table
+from pollhouse.sources.responses import RESPONSE, RUN, open_envelopes
 
 logger = logging.getLogger(__name__)
 
-COMPLETIONS = "completions"
 SERVER_TIMESTAMPS = "server_timestamps"
 DISPATCHED = "dispatched"
 
@@ -34,37 +34,52 @@ _BREAKDOWN = "load broke down"
 _RESULT = "endpoint string, run_at timestamp_ntz, row_count bigint, error string, duration_seconds double"
 
 
-def route_runs(responses: DataFrame, configs: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Check each run against its collector's entry: its ``outcome``, ``feed``, table name and storage mode."""
-    first = open_envelopes(responses.where("seq = 1")).selectExpr(
-        *RUN,
-        "collector_id",
-        "failure",
-        f"{endpoint_type('endpoint', tuple(feed.endpoint_type for feed in feeds))} AS endpoint_type",
-        f"{first_label({feed.name: feed.condition for feed in feeds})} AS feed",
-    )
+def _outcome(fetch_failed: str) -> str:
     checks = {
         "not_configured": "entry_no IS NULL",
         "no_processor": "endpoint_type IS NULL",
         "bad_storage_mode": ENTRY_PROBLEMS["bad_storage_mode"],
         "missing_key": ENTRY_PROBLEMS["missing_key"],
         "missing_url": ENTRY_PROBLEMS["missing_url"],
-        "fetch_failed": "failure IS NOT NULL",
+        "fetch_failed": fetch_failed,
         "bad_table": ENTRY_PROBLEMS["bad_table"],
     }
-    return lookup(first, effective_entries(configs), ["collector_id", "endpoint"], "left").selectExpr(
-        *first.columns, "storage_mode", "table_name", f"{first_label(checks, otherwise=DISPATCHED)} AS outcome"
+    return first_label(checks, otherwise=DISPATCHED)
+
+
+def _configured_runs(responses: DataFrame, configs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Each run with its collector's entry, its number of ``responses`` and a ``route_hash``. No payload is read."""
+    counts = responses.groupBy(*RUN).agg(F.count_distinct("seq").alias("responses"))
+    first = responses.where("seq = 1").select(*RESPONSE, "collector_id", "fetch_mode").distinct()
+    runs = first.join(counts, RUN).selectExpr(
+        *RUN,
+        "collector_id",
+        "responses",
+        f"{endpoint_type('endpoint', tuple(feed.endpoint_type for feed in feeds))} AS endpoint_type",
+        f"{first_label({feed.name: feed.condition for feed in feeds})} AS feed",
+    )
+    return lookup(runs, effective_entries(configs), ["collector_id", "endpoint"], "left").selectExpr(
+        "*", f"xxhash64({_outcome('false')}, feed, storage_mode, table_name) AS route_hash"
     )
 
 
-def routed_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """Where dispatched rows are kept.
+def _unsettled(runs: DataFrame, completions: DataFrame) -> DataFrame:
+    """The runs that are new or longer, and the failed ones that broke down or are now routed otherwise."""
+    return runs.join(completions.selectExpr(*RUN, "struct(*) AS logged"), RUN, "left").where(
+        f"""logged IS NULL OR responses > logged.responses
+        OR NOT logged.success AND (route_hash != logged.route_hash OR startswith(logged.error, '{_BREAKDOWN}'))"""
+    )
 
-    Configurations name a table per faction, far too many to write one by one. All tables of a
-    feed therefore share one stored table and are told apart by its column ``table_name``.
-    """
-    schema = StructType([StructField("table_name", StringType(), nullable=False), *feed.stored_schema])
-    return warehouse.table(f"routed_{feed.name}", schema)
+
+def _route(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Open each run's first response, and settle its ``outcome``."""
+    first = open_envelopes(responses.where("seq = 1").join(runs, RUN, "left_semi"))
+    return runs.join(first.select(*RUN, "failure"), RUN).selectExpr(
+        *RUN,
+        "date(run_at) AS run_date",
+        *("collector_id", "responses", "route_hash", "failure", "endpoint_type", "feed", "storage_mode", "table_name"),
+        f"{_outcome('failure IS NOT NULL')} AS outcome",
+    )
 
 
 def dispatch(
@@ -76,29 +91,29 @@ def dispatch(
 ) -> DataFrame:
     """Load the landed runs of one configured endpoint, or of all, and return their completions.
 
-    Runs that an earlier call wrote are skipped. Failed ones are tried again, since a late page or
-    a mended configuration may let them through.
+    A run is read again only when a late response has lengthened it or, if it failed, when its
+    configuration has changed or its load broke down. ``sources.configured`` reads the tables back.
     """
     spark, completions = warehouse.spark, warehouse.table(COMPLETIONS)
     if endpoint is not None:
         if effective_entries(configs).where(F.col("endpoint") == endpoint).isEmpty():
             raise ConfigurationError(f"No collector is configured for the endpoint {endpoint!r}")
         responses = responses.where(F.col("endpoint") == endpoint)
-    pending = responses
-    if completions.exists():
-        pending = responses.join(completions.read().where("success"), RUN, "left_anti")
-
-    routes = materialize(route_runs(pending, configs, feeds), "routes")
-    dispatched = routes.where(F.col("outcome") == DISPATCHED)
-    modes_of_feed = dict(dispatched.groupBy("feed").agg(F.collect_set("storage_mode")).collect())
-
-    def load_feed(feed: Feed) -> DataFrame:
-        own_routes = dispatched.where(F.col("feed") == feed.name).select(*RUN, "table_name", "storage_mode")
-        return _load_isolated(feed, responses, own_routes, modes_of_feed[feed.name], warehouse)
-
-    loads = concurrently(spark, load_feed, [feed for feed in feeds if feed.name in modes_of_feed])
-    results = reduce(DataFrame.unionByName, loads, empty_frame(spark, _RESULT))
-    completions.replace_keys(_completions(routes, results), RUN)
+    runs = _configured_runs(responses, configs, feeds)
+    with scratch_tables(spark, "dispatch") as store:
+        routes = store(_route(store(_unsettled(runs, completions.read()) if completions.exists() else runs), responses))
+        dispatched = routes.where(F.col("outcome") == DISPATCHED)
+        names = {name for (name,) in dispatched.select("feed").distinct().collect()}
+        needed = [feed for feed in feeds if feed.name in names]
+
+        def load_layout(layout: str) -> DataFrame:
+            sharing = [feed for feed in needed if feed.layout == layout]
+            own_routes = dispatched.where(F.col("feed").isin([feed.name for feed in sharing]))
+            return _load_isolated(sharing, responses, own_routes, warehouse, store)
+
+        loads = concurrently(spark, load_layout, {feed.layout for feed in needed})
+        results = reduce(DataFrame.unionByName, loads, empty_frame(spark, _RESULT))
+        completions.replace_keys(_completions(routes, results), ["run_date", *RUN])
     _record_run_times(completions.read(), warehouse.table(SERVER_TIMESTAMPS))
     return completions.read().join(responses.select(*RUN).distinct(), RUN, "left_semi")
 
@@ -111,40 +126,65 @@ def raise_for_breakdowns(runs: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _load_isolated(
-    feed: Feed, responses: DataFrame, routes: DataFrame, modes: Sequence[str], warehouse: Warehouse
+    feeds: Sequence[Feed], responses: DataFrame, routes: DataFrame, warehouse: Warehouse, store: Store
 ) -> DataFrame:
-    """Load the routed runs of one feed. If that raises, they fail with the error and other feeds go on."""
+    """Load the runs of the feeds of one layout. If that raises, they fail with the error and other layouts go on."""
     started = time.monotonic()
     try:
-        with loading.extract(feed, responses.join(routes, RUN, "left_semi")) as batch:
-            _write_routed(routed_table(warehouse, feed), batch.rows, routes, modes)
-            loading.append_findings(warehouse.table(f"routed_{feed.name}_quarantine"), batch.rejected)
-            results = materialize(batch.runs.select(*RUN, "row_count", "error"), "results")
+        with ExitStack() as open_batches:
+
+            def extract(feed: Feed) -> loading.Batch:
+                own = responses.join(routes.where(F.col("feed") == feed.name), RUN, "left_semi")
+                batch = open_batches.enter_context(loading.extract(feed, own))
+                loading.append_findings(warehouse.table(f"routed_{feed.name}_quarantine"), batch.rejected)
+                return batch
+
+            batches = concurrently(warehouse.spark, extract, feeds)
+            runs = reduce(DataFrame.union, (batch.runs for batch in batches))
+            results = store(runs.selectExpr(*RUN, "row_count", "detail AS error"))
+            arrivals = routes.join(results.where("row_count > 0"), RUN)
+            rows = reduce(DataFrame.union, (batch.rows for batch in batches))
+            _write_routed(routed_table(warehouse, feeds[0]), rows, arrivals, store)
     except Exception as error:
-        logger.exception("Loading the feed %s failed", feed.name)
+        logger.exception("Loading %s failed", feeds[0].layout)
         summary = f"{_BREAKDOWN}: {type(error).__name__}: {str(error).strip()}".splitlines()[0]
         results = routes.select(*RUN, F.lit(0).alias("row_count"), F.lit(summary).alias("error"))
-    return results.withColumn("duration_seconds", F.lit(round(time.monotonic() - started, 3)))
+    # The runs were loaded together, so each is given a share of the time by its size.
+    share = (F.col("row_count") + 1) / results.selectExpr("sum(row_count + 1)").scalar()
+    return results.withColumn("duration_seconds", share * (time.monotonic() - started))
+
 
+def _write_routed(table: Table, rows: DataFrame, arrivals: DataFrame, store: Store) -> None:
+    """Leave each configured table as if all its runs had been applied in order, whenever they arrived.
 
-def _write_routed(table: Table, rows: DataFrame, routes: DataFrame, modes: Sequence[str]) -> None:
-    targets = routes.withColumnsRenamed(dict(zip(RUN, loading.ORIGIN, strict=True)))
-    replacing, appending = (
-        targets.where(f"storage_mode = '{mode}'").drop("storage_mode")
-        for mode in (StorageMode.REPLACE, StorageMode.APPEND)
+    A table then holds its newest replacing run and the appending ones after it. A stored run is
+    written again if late responses have made it longer. All of that is one commit.
+    """
+    key = ["table_name", *loading.ORIGIN]
+    runs = arrivals.selectExpr(
+        "table_name",
+        "endpoint AS _endpoint",
+        "run_at AS _run_at",
+        f"storage_mode = '{StorageMode.REPLACE}' AS _replaces",
+        "row_count AS arriving",
+        "0L AS stored",
+    )
+    if table.exists():
+        stored = table.read_around(runs, "table_name").groupBy(*key, "_replaces").agg(F.lit(0), F.count("*"))
+        runs = runs.union(stored)
+    runs = runs.groupBy(*key).agg(*(F.max(name).alias(name) for name in ("_replaces", "arriving", "stored")))
+    cutoffs = runs.where("_replaces").groupBy("table_name").agg(F.expr("max(struct(_run_at, _endpoint)) AS cutoff"))
+    fates = store(
+        lookup(runs, cutoffs, ["table_name"], "left")
+        .withColumn("is_wiped", F.expr("(struct(_run_at, _endpoint) < cutoff) IS TRUE"))
+        .where("if(is_wiped, stored > 0, arriving > stored)")
     )
-    if StorageMode.REPLACE in modes:
-        replacements = rows.join(replacing, loading.ORIGIN)
-        loading.replace_with_newest(table, replacements, ["table_name"])
-        replaced = replacements.groupBy("table_name").agg(F.max("_run_at").alias("replaced_at"))
-        appending = lookup(appending, replaced, ["table_name"], "left")
-        appending = appending.where("replaced_at IS NULL OR _run_at >= replaced_at").drop("replaced_at")
-    if StorageMode.APPEND in modes:
-        loading.append_runs(table, rows.join(appending, loading.ORIGIN))
+    written = rows.join(fates.where("NOT is_wiped").select(*key, "_replaces"), loading.ORIGIN)
+    table.replace_keys(written, key, also_remove=fates.where("is_wiped"))
 
 
 def _completions(routes: DataFrame, results: DataFrame) -> DataFrame:
-    """One log line per run. Runs are loaded together, so a duration is that of the feed's whole batch."""
+    """One log line per run."""
     refusal = f"if(outcome = '{DISPATCHED}', 'no feed reads this endpoint', concat_ws(': ', outcome, failure))"
     return routes.join(results, RUN, "left").selectExpr(
         "* EXCEPT (failure, row_count, error, duration_seconds)",

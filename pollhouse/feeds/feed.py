@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.functions.endpoints import is_named
-from pollhouse.operators.flatten import with_map_as_list
 from pollhouse.schemas import parse_schema
-from pollhouse.sources.responses import BODY
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,6 +28,8 @@ class Feed:
         pick_winners: Chooses among the records of a run that share an id, before any is rejected.
         replace_by: None to append every run. Otherwise the newest run replaces the stored rows
             that are equal in these columns; no columns means the whole table.
+        ignored: The reasons for which an element goes to quarantine without counting as a rejected record.
+        same_rows_as: The name of another feed whose rows are of the same kind, and may share its tables.
     """
 
     name: str
@@ -44,6 +43,13 @@ class Feed:
     walk: Step | None = None
     pick_winners: Step | None = None
     replace_by: tuple[str, ...] | None = None
+    ignored: tuple[str, ...] = ("junk",)
+    same_rows_as: str | None = None
+
+    @property
+    def layout(self) -> str:
+        """The name of the kind of rows that the feed yields."""
+        return self.same_rows_as or self.name
 
     @property
     def columns(self) -> StructType:
@@ -57,15 +63,13 @@ class Feed:
         """
         return parse_schema(f"{self.schema}, _endpoint string, _run_at timestamp_ntz, _run_date date")
 
+    @property
+    def scope(self) -> str:
+        """SQL that is true for all responses of this feed's runs."""
+        named = is_named("endpoint", self.endpoint)
+        return f"{named} AND fetch_mode = '{self.fetch_mode}'" if self.fetch_mode else named
+
     @property
     def condition(self) -> str:
         """SQL that is true for the responses this feed reads."""
-        conditions = [is_named("endpoint", self.endpoint), "seq >= 1" if self.walk else "seq = 1"]
-        if self.fetch_mode:
-            conditions.append(f"fetch_mode = '{self.fetch_mode}'")
-        return " AND ".join(conditions)
-
-    def accepting_map(self, key: str) -> Feed:
-        """This feed, but also for bodies that hold a map from id to record where the list ``key`` belongs."""
-        listed_body = with_map_as_list(BODY, key)
-        return replace(self, to_records=lambda opened: self.to_records(opened.withColumn("body", F.expr(listed_body))))
+        return f"{self.scope} AND {'seq >= 1' if self.walk else 'seq = 1'}"

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.feeds.feed import Feed
+from pollhouse.functions.sql import first_label
 from pollhouse.operators.joins import lookup
-from pollhouse.session import concurrently, materialized
+from pollhouse.operators.walks import ABSENT
+from pollhouse.session import concurrently, materialized, scratch_tables
 from pollhouse.sinks.table import Table
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.responses import RESPONSE, RUN, open_envelopes
@@ -32,7 +35,8 @@ class Batch:
     Attributes:
         rows: The rows for the table, in the feed's ``stored_schema``.
         rejected: The elements that cannot be loaded, each with its place, reason and JSON.
-        runs: Per run, ``success``, ``row_count``, ``rejected_count`` and the ``error`` that failed or ended it.
+        runs: Per run, the ``responses`` read, ``row_count``, ``rejected_count``, ``null_counts`` as sorted
+            ``column=count``, the ``error`` (fetch_failed, incomplete or no_rows) and its ``detail``.
     """
 
     rows: DataFrame
@@ -41,44 +45,74 @@ class Batch:
 
 
 def read_feed(feed: Feed, responses: DataFrame) -> DataFrame:
-    """The typed records of all ``responses``, rejected ones included, without the raw payloads."""
-    opened = open_envelopes(responses).select(*RESPONSE, "failure", "has_next", "body")
+    """The typed records of all ``responses``, rejected ones included, without the raw payloads.
+
+    If they have a column ``max_pages``, that page is the last of its run whatever it links to.
+    """
+    has_next = "has_next AND NOT seq <=> max_pages" if "max_pages" in responses.columns else "has_next"
+    opened = open_envelopes(responses).selectExpr(*RESPONSE, "failure", f"{has_next} AS has_next", "body")
     return feed.to_records(opened).drop("body", "element")
 
 
 @contextmanager
 def extract(feed: Feed, responses: DataFrame) -> Iterator[Batch]:
     """Turn the feed's share of ``responses`` into a batch, which lasts for the block and is parsed only once."""
-    with ExitStack() as scratch:
-        records = scratch.enter_context(materialized(read_feed(feed, responses.where(feed.condition)), "records"))
-        counted, ends = records, records.where("coalesce(element_no, 0) = 0")
+    with scratch_tables(responses.sparkSession, feed.name) as store:
+        records = store(read_feed(feed, responses.where(feed.condition)))
+        counted, ends = records, records.where("coalesce(element_no, 0) = 0").withColumnRenamed("seq", "stop_seq")
         if feed.walk:
-            ends = scratch.enter_context(materialized(feed.walk(records), "ends"))
-            counted = lookup(records, ends.drop("failure"), RUN).where("seq <= last_seq")
+            ends = store(feed.walk(records))
+            counted = lookup(records, ends.select(*RUN, "last_seq"), RUN).where("seq <= last_seq")
         if feed.pick_winners:
-            counted = feed.pick_winners(counted.where("record_id IS NOT NULL"))
-        accepted = counted.where("record IS NOT NULL AND reason IS NULL")
-        rows = feed.to_rows(accepted).selectExpr(
+            counted = store(feed.pick_winners(counted.where("record_id IS NOT NULL")))
+        rows = feed.to_rows(counted.where("record IS NOT NULL AND reason IS NULL")).selectExpr(
             *feed.columns.names, "endpoint AS _endpoint", "run_at AS _run_at", "date(run_at) AS _run_date"
         )
-        if feed.pick_winners:
-            rows = scratch.enter_context(materialized(rows, "rows"))
-        rejected = records.where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
-        yield Batch(rows, rejected, _summarize_runs(ends, rows, rejected))
+        runs = _summarize_runs(feed, responses, ends, rows, counted.where(~F.col("reason").isin(*feed.ignored)))
+        yield Batch(rows, records.where("reason IS NOT NULL").select(*REJECTED_COLUMNS), runs)
+
 
+def _landed_runs(feed: Feed, responses: DataFrame) -> DataFrame:
+    """The feed's runs, with the number of distinct ``responses`` that it reads of each. No payload is touched."""
+    readable = F.expr(f"count(DISTINCT if({feed.condition}, seq, NULL)) AS responses")
+    return responses.where(feed.scope).groupBy(*RUN).agg(readable)
 
-def _summarize_runs(ends: DataFrame, rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    loaded = rows.selectExpr("_endpoint AS endpoint", "_run_at AS run_at", "1 AS row")
-    facts = (
-        ends.select(*RUN, "failure")
-        .unionByName(loaded, allowMissingColumns=True)
-        .unionByName(rejected.select(*RUN, "reason"), allowMissingColumns=True)
+
+def _summarize_runs(feed: Feed, responses: DataFrame, ends: DataFrame, rows: DataFrame, lost: DataFrame) -> DataFrame:
+    optional = [field.name for field in feed.columns if field.nullable]
+    null_counts = ", ".join(f"'{name}=' || nullif(count_if({name} IS NULL), 0)" for name in optional)
+    yields = rows.groupBy(F.col("_endpoint").alias("endpoint"), F.col("_run_at").alias("run_at")).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"sort_array(array_compact(CAST(array({null_counts}) AS array<string>))) AS null_counts"),
+    )
+    failures = ends.select(*RUN, "stop_seq", "failure")
+    facts = [_landed_runs(feed, responses), failures, yields, lost.select(*RUN, "reason")]
+    error = first_label(
+        {
+            "fetch_failed": "responses = 0 OR failure IS NOT NULL AND stop_seq = 1",
+            "incomplete": "failure IS NOT NULL",
+            "no_rows": "row_count = 0",
+        }
     )
-    return facts.groupBy(*RUN).agg(
-        F.expr("count(row) > 0 AS success"),
-        F.expr("count(row) AS row_count"),
-        F.expr("count(reason) AS rejected_count"),
-        F.expr("coalesce(max(failure), if(count(row) = 0, concat_ws(': ', 'no rows', max(reason)), NULL)) AS error"),
+    return (
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
+        .groupBy(*RUN)
+        .agg(
+            *(F.max(name).alias(name) for name in ("responses", "stop_seq", "failure", "null_counts", "reason")),
+            F.zeroifnull(F.max("row_count")).alias("row_count"),
+            F.count("reason").alias("rejected_count"),
+        )
+        .selectExpr(
+            *RUN,
+            "date(run_at) AS run_date",
+            "responses",
+            "row_count",
+            "rejected_count",
+            "coalesce(null_counts, array()) AS null_counts",
+            f"{error} AS error",
+            f"""CASE WHEN responses = 0 THEN '{ABSENT}' WHEN failure IS NOT NULL THEN failure
+                WHEN row_count = 0 THEN concat_ws(': ', 'no rows', reason) END AS detail""",
+        )
     )
 
 
@@ -91,55 +125,70 @@ def loaded_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return feed_table(warehouse, feed).read().selectExpr(*feed.columns.names)
 
 
-def _run_log(warehouse: Warehouse, feed: Feed) -> Table:
+def run_log(warehouse: Warehouse, feed: Feed) -> Table:
+    """One entry per run of the feed, as ``Batch.runs`` describes."""
     return warehouse.table(f"{feed.name}_runs")
 
 
 def load(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> None:
     """Load the feed's responses into its table, appending or replacing as the feed says.
 
-    Rejected elements go to ``<feed>_quarantine`` and every run to ``<feed>_runs``. A run is logged
-    again only when its result changes, as when a late page completes it.
+    Rejected elements go to ``<feed>_quarantine`` and every run to ``<feed>_runs``, where a response
+    that lands late corrects its run's entry.
     """
     table = feed_table(warehouse, feed)
     with extract(feed, responses) as batch:
 
         def write_rows() -> None:
             if feed.replace_by is None:
-                append_runs(table, batch.rows)
+                table.append_new(batch.rows, ORIGIN, since="_run_date")
             else:
                 replace_with_newest(table, batch.rows, feed.replace_by)
 
         def write_findings() -> None:
             append_findings(warehouse.table(f"{feed.name}_quarantine"), batch.rejected)
-            append_findings(_run_log(warehouse, feed), batch.runs, [*RUN, "row_count", "error"])
+            _log_runs(run_log(warehouse, feed), batch.runs)
 
         concurrently(warehouse.spark, operator.call, [write_rows, write_findings])
 
 
-def pending_responses(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Leave out the runs that need no second parse: logged as whole, and stored or replaced by a newer one."""
-    table, run_log = feed_table(warehouse, feed), _run_log(warehouse, feed)
-    if not (table.exists() and run_log.exists()):
-        return responses
-    logged = run_log.read().where("success AND error IS NULL").select(*RUN)
-    stored = table.read().selectExpr("_endpoint AS endpoint", "_run_at AS run_at")
-    if feed.replace_by is None:
-        settled = logged.join(stored.distinct(), RUN, "left_semi")
-    else:
-        newest = stored.groupBy("endpoint").agg(F.max("run_at").alias("newest"))
-        settled = lookup(logged, newest, ["endpoint"]).where("run_at <= newest").select(*RUN)
-    return lookup(responses, settled, RUN, "left_anti")
+def _log_runs(log: Table, runs: DataFrame) -> None:
+    """Enter the runs that are new, or that now have more responses than their entry knows of."""
+    if not log.exists():
+        log.overwrite(runs)
+        return
+    with materialized(runs, "runs") as entries:
+        logged = log.read_around(entries, "run_date").selectExpr(*RUN, "responses AS logged")
+        changed = entries.join(logged, RUN, "left").where("logged IS NULL OR responses > logged").drop("logged")
+        log.replace_keys(changed, ["run_date", *RUN])
+
 
+def pending_responses(feed: Feed, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Leave out the runs that need no second parse, failed ones too.
 
-def append_findings(table: Table, findings: DataFrame, keys: Sequence[str] = RESPONSE) -> None:
-    """Append what is said about runs or responses, unless the table says it already."""
-    table.append_new(findings.selectExpr("*", "date(run_at) AS run_date"), keys, since="run_date")
+    Those are logged with all the responses that have landed, and any rows that they yield are
+    stored or have been replaced by a newer run's.
+    """
+    table, log = feed_table(warehouse, feed), run_log(warehouse, feed)
+    if not (table.exists() and log.exists()):
+        return responses
+    stored = table.read().groupBy(F.col("_endpoint").alias("endpoint"), F.col("_run_at").alias("run_at")).count()
+    runs = (
+        _landed_runs(feed, responses)
+        .join(log.read().selectExpr(*RUN, "responses AS logged", "row_count"), RUN, "left")
+        .join(stored, RUN, "left")
+    )
+    is_kept = "row_count <= zeroifnull(count)"
+    if feed.replace_by is not None:
+        runs = lookup(runs, stored.groupBy("endpoint").agg(F.max("run_at").alias("newest")), ["endpoint"], "left")
+        is_kept += " OR run_at < newest"
+    unsettled = runs.where(f"(responses <= logged AND ({is_kept})) IS NOT TRUE")
+    return lookup(responses, unsettled.select(*RUN), RUN, "left_semi")
 
 
-def append_runs(table: Table, rows: DataFrame) -> None:
-    """Append the rows of the runs that the table does not hold yet."""
-    table.append_new(rows, ORIGIN, since="_run_date")
+def append_findings(table: Table, findings: DataFrame) -> None:
+    """Append what is said about responses, unless the table says it already."""
+    table.append_new(findings.selectExpr("*", "date(run_at) AS run_date"), RESPONSE, since="run_date")
 
 
 def replace_with_newest(table: Table, rows: DataFrame, scope: Sequence[str]) -> None:
@@ -157,7 +206,7 @@ def replace_with_newest(table: Table, rows: DataFrame, scope: Sequence[str]) ->
     if table.exists():
         candidates = candidates.union(runs(table.read().where("_run_at IS NOT NULL"), is_stored=True))
     winners = candidates.groupBy(*scope).agg(F.max("run").alias("run")).where("NOT run.is_stored")
-    newest = lookup(rows, winners.select(*scope, "run._endpoint", "run._run_at"), [*scope, *ORIGIN], "left_semi")
+    newest = lookup(rows, winners.select("run._endpoint", "run._run_at", *scope), [*scope, *ORIGIN], "left_semi")
     if scope:
         table.replace_keys(newest, scope)
     else:

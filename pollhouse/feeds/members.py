@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pollhouse import schemas
 from pollhouse.feeds.feed import Feed
 from pollhouse.functions.endpoints import id_in_name
-from pollhouse.functions.numbers import to_id
 from pollhouse.operators import flatten
 from pollhouse.operators.flatten import FLAG, INTEGER, TEXT, TIME, UNKNOWN, Field, Layout
 from pollhouse.operators.sequences import best_per_key
@@ -51,22 +50,12 @@ def _records(opened: DataFrame) -> DataFrame:
     return flatten.with_rejections(records, flatten.JUNK | flatten.UNREADABLE)
 
 
-def _keyed_records(opened: DataFrame) -> DataFrame:
-    """A page holds either a map from id to member or a list of members that hold their id."""
-    entries = f"coalesce({flatten.keyed(BODY['members'])}, {flatten.listed(BODY['members'])})"
-    records = flatten.read_records(opened, entries, KEYED_MEMBER)
-    identified = records.selectExpr("*", f"if(key IS NULL, record.id, {to_id('key')}) AS record_id")
-    unreadable = {"unreadable_number": "size(array_remove(record.bad_columns, 'id')) > 0"}
-    return flatten.with_rejections(identified, flatten.JUNK | flatten.NO_ID | unreadable)
-
-
-def _roster(records: DataFrame, endpoint: str, layout: Layout, *more_columns: str) -> DataFrame:
+def _roster(records: DataFrame, endpoint: str, layout: Layout) -> DataFrame:
     return records.selectExpr(
         *RUN,
         f"{id_in_name('endpoint', endpoint)} AS faction_id",
         "run_at AS server_timestamp",
         *flatten.with_defaults("record", layout),
-        *more_columns,
     )
 
 
@@ -87,8 +76,8 @@ KEYED_MEMBERS = Feed(
     endpoint=KEYED_ENDPOINT,
     table="member_history",
     schema=schemas.MEMBER_HISTORY,
-    to_records=_keyed_records,
-    to_rows=lambda records: _roster(records, KEYED_ENDPOINT, KEYED_MEMBER, "record_id AS member_id"),
+    to_records=lambda opened: flatten.read_collection(opened, BODY["members"], KEYED_MEMBER),
+    to_rows=lambda records: _roster(records, KEYED_ENDPOINT, KEYED_MEMBER).withColumnRenamed("id", "member_id"),
     walk=follow_pages,
     pick_winners=lambda records: best_per_key(records, [*RUN, "record_id"], "seq", "element_no"),
 )

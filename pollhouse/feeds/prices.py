@@ -42,8 +42,8 @@ def _records(opened: DataFrame) -> DataFrame:
         records.selectExpr("*", f"if({_IS_POINTS}, {POINTS_ID}, {to_id('key')}) AS record_id"),
         {
             **flatten.JUNK,
-            **flatten.NO_ID,
             "no_name": f"NOT ({_IS_POINTS}) AND coalesce(record.name, '') = ''",
+            **flatten.NO_ID,
             "unreadable_number": f"arrays_overlap(record.bad_columns, {own_numbers})",
         },
     )
@@ -65,4 +65,6 @@ def _rows(records: DataFrame) -> DataFrame:
     )
 
 
-PRICES = Feed("prices", "currency", "v2_world_currency", "prices", schemas.PRICES, _records, _rows)
+PRICES = Feed(
+    "prices", "currency", "v2_world_currency", "prices", schemas.PRICES, _records, _rows, ignored=("junk", "no_name")
+)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pollhouse.functions import numbers, times, tokens
 from pollhouse.functions.json_escapes import restore_number
@@ -133,14 +134,6 @@ def single(value: Json) -> str:
     return f"filter(array({_entry(value.variant)}), _entry -> _entry.value IS NOT NULL)"
 
 
-def with_map_as_list(body: Json, key: str) -> str:
-    """``body``, except that a map from id to record under ``key`` becomes a list of records with an ``id``."""
-    record = Json("_entry.value")
-    identified = record.updated("map('id', CAST(_entry.key AS variant))").variant
-    records = f"transform({keyed(body[key])}, _entry -> if({record.has_members}, {identified}, _entry.value))"
-    return f"if({body[key].is_object}, to_variant_object({struct({key: records})}), {body.variant})"
-
-
 def read_records(frame: DataFrame, entries: str, layout: Layout) -> DataFrame:
     """One row per entry, with its ``element_no``, map ``key``, raw ``element`` and typed ``record``.
 
@@ -153,6 +146,18 @@ def read_records(frame: DataFrame, entries: str, layout: Layout) -> DataFrame:
     )
 
 
+def read_collection(frame: DataFrame, collection: Json, layout: Layout) -> DataFrame:
+    """The records of a map from id to record, or of a list of records with an ``id``, with their rejections.
+
+    In a map the key is the ``record_id`` and the record's ``id``, whatever it says itself.
+    """
+    records = read_records(frame, f"coalesce({keyed(collection)}, {listed(collection)})", layout)
+    other_faults = F.array_remove("record.bad_columns", "id")
+    identified = records.withColumn("record_id", F.expr(f"if(key IS NULL, record.id, {numbers.to_id('key')})"))
+    record = F.col("record").withField("id", F.col("record_id")).withField("bad_columns", other_faults)
+    return with_rejections(identified.withColumn("record", record), JUNK | NO_ID | UNREADABLE)
+
+
 def with_rejections(records: DataFrame, reasons: Mapping[str, str]) -> DataFrame:
     """Add the first ``reason`` whose condition holds, and for such an element its ``raw_json``."""
     return records.selectExpr("*", f"if(element IS NULL, NULL, {first_label(reasons)}) AS reason").selectExpr(

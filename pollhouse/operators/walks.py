@@ -34,10 +34,13 @@ def first_stop(steps: DataFrame) -> DataFrame:
 
 
 def follow_pages(responses: DataFrame) -> DataFrame:
-    """Per run, the ``last_seq`` that counts, or 0 and a ``failure`` if a page up to the last is not usable."""
+    """Per run, the ``last_seq`` that counts, or 0 and a ``failure`` if the page ``stop_seq`` is not usable."""
     stops = first_stop(responses.selectExpr(*RUN, "seq", "failure", "failure IS NULL AND has_next AS goes_on"))
     return stops.selectExpr(
-        *RUN, "if(failure IS NULL, stop_seq, 0) AS last_seq", "concat('page ', stop_seq, ': ', failure) AS failure"
+        *RUN,
+        "stop_seq",
+        "if(failure IS NULL, stop_seq, 0) AS last_seq",
+        "concat('page ', stop_seq, ': ', failure) AS failure",
     )
 
 
@@ -48,9 +51,9 @@ def first_sightings(records: DataFrame) -> DataFrame:
 
 
 def follow_windows(records: DataFrame) -> DataFrame:
-    """Per run, the ``last_seq`` before the first window without a new id, and that window's ``failure``."""
+    """Per run, the ``last_seq`` before ``stop_seq``, the first window without a new id, and its ``failure``."""
     arrived = records.selectExpr(*RUN, "seq", "failure", "false AS goes_on")
     fruitful = first_sightings(records).selectExpr(*RUN, "seq", "NULL AS failure", "true AS goes_on")
     return first_stop(arrived.union(fruitful)).selectExpr(
-        *RUN, "stop_seq - 1 AS last_seq", "concat('window ', stop_seq, ': ', failure) AS failure"
+        *RUN, "stop_seq", "stop_seq - 1 AS last_seq", "concat('window ', stop_seq, ': ', failure) AS failure"
     )

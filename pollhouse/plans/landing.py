@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pollhouse.feeds import crime_states, crimes, inspection, shapes, users
 from pollhouse.feeds.feed import Step
 from pollhouse.reports.earnings import valued_inventories
-from pollhouse.sinks.table import Table
 from pollhouse.sinks.warehouse import Warehouse
 from pollhouse.sources.responses import RESPONSE
 from pollhouse.sources.tables import read_table, read_tables
@@ -42,9 +41,15 @@ def user_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued_inventories(users.latest_inventories(responses), items)
 
 
-def _extend(table: Table, responses: DataFrame, keys: list[str], derive: Step) -> DataFrame:
-    """Append the rows derived from the responses that have none in the table yet. The others are not parsed."""
-    table.write(derive(table.not_yet_stored(responses, keys)))
+def _extend(warehouse: Warehouse, name: str, responses: DataFrame, keys: list[str], derive: Step) -> DataFrame:
+    """Append the rows derived from the responses that ``<name>_sources`` does not list yet. No other is parsed.
+
+    The list is written last, so after a stop the table's own ``keys`` tell what it already has.
+    """
+    table, sources = warehouse.table(name), warehouse.table(f"{name}_sources")
+    unread = sources.not_yet_stored(responses, RESPONSE) if table.exists() else responses
+    table.write(derive(table.not_yet_stored(unread, keys)))
+    sources.append_new(responses.select(*RESPONSE).distinct(), RESPONSE)
     return table.read()
 
 
@@ -54,26 +59,26 @@ def _crimes_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every crime or member element that cannot be loaded, with its place and the reason."""
-    table = Warehouse.open(spark, warehouse_dir).table("rejected_records")
-    return _extend(table, read_table(spark, data_dir, "api_responses"), RESPONSE, inspection.rejected_elements)
+    warehouse, responses = Warehouse.open(spark, warehouse_dir), read_table(spark, data_dir, "api_responses")
+    return _extend(warehouse, "rejected_records", responses, RESPONSE, inspection.rejected_elements)
 
 
 def crime_slots_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the slots of all landed crimes to a child table of their own."""
-    table = Warehouse.open(spark, warehouse_dir).table("crime_slots")
-    return _extend(table, _crimes_responses(spark, data_dir), _CRIMES_RESPONSE, crimes.slot_rows)
+    warehouse, responses = Warehouse.open(spark, warehouse_dir), _crimes_responses(spark, data_dir)
+    return _extend(warehouse, "crime_slots", responses, _CRIMES_RESPONSE, crimes.slot_rows)
 
 
 def crime_reward_items_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the reward items of all landed crimes to a child table of their own."""
-    table = Warehouse.open(spark, warehouse_dir).table("crime_reward_items")
-    return _extend(table, _crimes_responses(spark, data_dir), _CRIMES_RESPONSE, crimes.reward_item_rows)
+    warehouse, responses = Warehouse.open(spark, warehouse_dir), _crimes_responses(spark, data_dir)
+    return _extend(warehouse, "crime_reward_items", responses, _CRIMES_RESPONSE, crimes.reward_item_rows)
 
 
 def upsert_crime_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the latest landed state of each crime into a status table that starts from the stored crimes."""
     table = Warehouse.open(spark, warehouse_dir).table("crime_status")
     if not table.exists():
-        table.overwrite(crime_states.stored_states(read_table(spark, data_dir, "crime_rows")))
+        table.replace_keys(crime_states.stored_states(read_table(spark, data_dir, "crime_rows")), crime_states.CRIME)
     crime_states.merge_latest_states(table, read_table(spark, data_dir, "api_responses"))
     return table.read()

@@ -5,42 +5,62 @@ Each load also fills ``<feed>_quarantine`` and ``<feed>_runs``, and can be repea
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pollhouse.feeds import loading
+from pollhouse.feeds import inferred, loading
 from pollhouse.feeds.crimes import CRIMES, PAGED_CRIMES
 from pollhouse.feeds.dispatch import dispatch
 from pollhouse.feeds.factions import FACTION_BASIC, FACTION_CURRENCY
 from pollhouse.feeds.feed import Feed
 from pollhouse.feeds.items import ITEMS
+from pollhouse.feeds.keyed import KEYED_FEEDS
 from pollhouse.feeds.legacy_crimes import LEGACY_CRIMES
 from pollhouse.feeds.members import KEYED_MEMBERS, MEMBERS
 from pollhouse.feeds.prices import PRICES
+from pollhouse.feeds.registry import FEEDS
 from pollhouse.feeds.users import USERS
-from pollhouse.reports.publishing import publish_reports
+from pollhouse.functions.times import HOUR, plus_seconds
+from pollhouse.reports.publishing import REPORTS, publish_reports
 from pollhouse.session import concurrently
 from pollhouse.sinks.warehouse import Warehouse
-from pollhouse.sources.configs import read_config_files
-from pollhouse.sources.tables import read_table, table_paths
+from pollhouse.sources.configs import read_config_files, with_page_limits
+from pollhouse.sources.configured import table_freshness
+from pollhouse.sources.tables import read_table, read_tables, table_paths
 
 
-def _load(feed: Feed, data_dir: str, warehouse: Warehouse) -> DataFrame:
+def _load(feed: Feed, data_dir: str, warehouse: Warehouse, responses: DataFrame | None = None) -> DataFrame:
     """Load a feed. A new table starts from the files of the same table in ``data_dir``, without copying them."""
     spark, table = warehouse.spark, loading.feed_table(warehouse, feed)
     table.create_if_missing(table_paths(spark, data_dir, feed.table))
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses") if responses is None else responses
     loading.load(feed, loading.pending_responses(feed, responses, warehouse), warehouse)
     return loading.loaded_rows(warehouse, feed)
 
 
+def _pages(spark: SparkSession, data_dir: str, table: str, stop_at_max_pages: bool) -> DataFrame:
+    responses = read_table(spark, data_dir, table)
+    if stop_at_max_pages:
+        return with_page_limits(responses, read_table(spark, data_dir, "collector_configs"))
+    return responses
+
+
 def load_crimes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace each faction's crimes with its newest backfill through 7-day windows."""
     return _load(CRIMES, data_dir, Warehouse.open(spark, warehouse_dir))
 
 
-def load_crimes_paged(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append every completely paged crimes run to the crime history."""
-    return _load(PAGED_CRIMES, data_dir, Warehouse.open(spark, warehouse_dir))
+def load_crimes_paged(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_at_max_pages: bool = False
+) -> DataFrame:
+    """Append every completely paged crimes run to the crime history.
+
+    With ``stop_at_max_pages``, a run is also complete at its collector's page limit.
+    """
+    pages = _pages(spark, data_dir, "api_responses", stop_at_max_pages)
+    return _load(PAGED_CRIMES, data_dir, Warehouse.open(spark, warehouse_dir), pages)
 
 
 def load_legacy_crimes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,9 +73,34 @@ def load_members(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return _load(MEMBERS, data_dir, Warehouse.open(spark, warehouse_dir))
 
 
-def load_keyed_members(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append paged rosters, id-keyed or listed, to the member history. Later pages win."""
-    return _load(KEYED_MEMBERS, data_dir, Warehouse.open(spark, warehouse_dir))
+def load_keyed_members(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_at_max_pages: bool = False
+) -> DataFrame:
+    """Append paged rosters, id-keyed or listed, to the member history. Later pages win.
+
+    With ``stop_at_max_pages``, a run is also complete at its collector's page limit.
+    """
+    pages = _pages(spark, data_dir, "api_responses", stop_at_max_pages)
+    return _load(KEYED_MEMBERS, data_dir, Warehouse.open(spark, warehouse_dir), pages)
+
+
+def load_keyed_lists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_at_max_pages: bool = True
+) -> DataFrame:
+    """Append the crimes, members and items of ``keyed_responses``, and list each loaded record with its row count.
+
+    They may come as maps from id to record or as lists, over several pages. Later pages win.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    pages = _pages(spark, data_dir, "keyed_responses", stop_at_max_pages)
+
+    def loaded_records(feed: Feed) -> DataFrame:
+        _load(feed, data_dir, warehouse, pages)
+        rows = loading.feed_table(warehouse, feed).read()
+        records = rows.groupBy(F.lit(feed.endpoint_type), *loading.ORIGIN, "id", "name").count()
+        return records.toDF("kind", "endpoint", "run_at", "id", "name", "row_count")
+
+    return reduce(DataFrame.union, concurrently(spark, loaded_records, KEYED_FEEDS))
 
 
 def load_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -83,6 +128,25 @@ def load_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return _load(USERS, data_dir, Warehouse.open(spark, warehouse_dir))
 
 
+def load_run_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run every load, and read back what each logged per run: rows, rejected records, nulls and the error."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+
+    def logged_runs(feed: Feed) -> DataFrame:
+        _load(feed, data_dir, warehouse)
+        columns = ["endpoint", "run_at", "row_count", "rejected_count", "null_counts", "error"]
+        return loading.run_log(warehouse, feed).read().select(F.lit(feed.name).alias("feed"), *columns)
+
+    return reduce(DataFrame.union, concurrently(spark, logged_runs, FEEDS))
+
+
+def load_any_endpoint(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load all endpoints without a declared schema into tables and child tables, and describe their columns."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    inferred.load_inferred(read_table(spark, data_dir, "api_responses"), warehouse)
+    return inferred.column_figures(warehouse)
+
+
 def run_endpoints(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +165,19 @@ def run_endpoints(
     )
 
 
+def query_configured_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every configured endpoint, then give each table's size and freshness and the sizes of the five reports."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    run_endpoints(spark, data_dir, warehouse.folder)
+    recent_from = read_table(spark, data_dir, "api_responses").selectExpr(plus_seconds("max(run_at)", -HOUR)).scalar()
+    figures = table_freshness(warehouse, recent_from)
+    for name, (build, sources) in REPORTS.items():
+        report = build(*read_tables(spark, warehouse.folder, *sources))
+        size = report.selectExpr(f"'report_{name}' AS table_name", "'report' AS layout", "count(*) AS row_count")
+        figures = figures.unionByName(size, allowMissingColumns=True)
+    return figures
+
+
 def refresh_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load crimes, members and items, then publish the five standard reports from that one state."""
     warehouse = Warehouse.open(spark, warehouse_dir)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +20,36 @@ CRIMES_BY_DIFFICULTY = """
 
 CRIMES_BY_DIFFICULTY_DEFAULTS = {"status": "Successful", "min_difficulty": "5", "excluded_name": "Admiral's Last Toast"}
 
+# A string or a comment, which are passed over, or else a name like `project.dataset.table`.
+_CONFIGURED_NAME = re.compile(r"""(?s)(['"])(?:\\.|.)*?\1|--[^\n]*|/\*.*?\*/|`([^`.]+\.[^`.]+\.[^`.]+)`|`[^`]*`""")
+
 
 def run_sql(
-    spark: SparkSession, statement: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, str]
+    spark: SparkSession,
+    statement: str,
+    tables: Mapping[str, DataFrame],
+    parameters: Mapping[str, str],
+    by_name: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """Run a statement that says ``IDENTIFIER(:name)`` for each table and ``:name`` for each parameter.
 
-    Spark binds the values after parsing, so no value can change the statement.
+    Spark binds the values after parsing, so no value can change the statement. Given ``by_name``,
+    a backquoted name of three parts stands for the table that this function reads.
     """
     views = {name: f"input_{uuid.uuid4().hex}" for name in tables}
+    inputs = {views[name]: table for name, table in tables.items()}
+
+    def as_view(match: re.Match) -> str:
+        if not (by_name and match[2]):
+            return match[0]
+        inputs[view := f"input_{uuid.uuid4().hex}"] = by_name(match[2])
+        return view
+
+    statement = _CONFIGURED_NAME.sub(as_view, statement)
     try:
-        for name, view in views.items():
-            tables[name].createTempView(view)
+        for view, table in inputs.items():
+            table.createTempView(view)
         return spark.sql(statement, args={**parameters, **views})
     finally:
-        for view in views.values():
+        for view in inputs:
             spark.catalog.dropTempView(view)

@@ -130,6 +130,7 @@ TABLES = {
     "faction_currency": FACTION_CURRENCY,
     "faction_members": FACTION_MEMBERS,
     "item_catalog": ITEM_CATALOG,
+    "keyed_responses": API_RESPONSES,
     "legacy_crimes": LEGACY_CRIMES,
     "member_history": MEMBER_HISTORY,
     "prices": PRICES,

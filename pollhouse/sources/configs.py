@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.functions.endpoints import is_qualified_table
+from pollhouse.operators.joins import lookup
 from pollhouse.schemas import schema_of
 
 # What holds where a configuration says nothing.
@@ -58,3 +59,9 @@ def entries(configs: DataFrame) -> DataFrame:
 def effective_entries(configs: DataFrame) -> DataFrame:
     """The entries in force: one per collector and endpoint name."""
     return entries(configs).where("is_named AND NOT is_shadowed")
+
+
+def with_page_limits(responses: DataFrame, configs: DataFrame) -> DataFrame:
+    """Add ``max_pages``: the page at which the response's collector stops, if it has such a limit."""
+    limits = configs.where("defaults.max_pages > 0").select("collector_id", "defaults.max_pages")
+    return lookup(responses, limits, ["collector_id"], "left")

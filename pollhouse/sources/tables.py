@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollhouse.errors import TableNotFoundError
 from pollhouse.filesystem import path_exists
 from pollhouse.schemas import TABLES, schema_of
 from pollhouse.sinks.warehouse import Warehouse
+from pollhouse.sources.configured import configured_table
 
 # A long backlog is worked off in portions of this size, so that a stop loses only the current one.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -29,15 +29,15 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, ...
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its declared columns if ``schemas`` has them. A missing table is an error.
 
-    ``data_dir`` may hold it as a warehouse table or as plain Parquet, so every job runs on
-    freshly loaded tables just as on exported ones.
+    ``data_dir`` may hold it as a warehouse table, as plain Parquet, or among the tables that the
+    collectors' configuration names. So every job runs on freshly loaded tables just as on exported ones.
     """
-    table, plain = Warehouse(spark, data_dir).table(name), parquet_path(data_dir, name)
-    if table.exists():
+    warehouse, plain = Warehouse(spark, data_dir), parquet_path(data_dir, name)
+    if (table := warehouse.table(name)).exists():
         return table.read().selectExpr(*schema_of(name).names) if name in TABLES else table.read()
-    if not path_exists(spark, plain):
-        raise TableNotFoundError(f"There is no table {name} in {data_dir}")
-    return (spark.read.schema(schema_of(name)) if name in TABLES else spark.read).parquet(plain)
+    if path_exists(spark, plain):
+        return (spark.read.schema(schema_of(name)) if name in TABLES else spark.read).parquet(plain)
+    return configured_table(warehouse, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

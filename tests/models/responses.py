@@ -115,15 +115,20 @@ def read_member(run: Run, record: object) -> tuple[list[dict], set[str]]:
     return member.take(v.api_time, run.run_at, "last_action.timestamp").rows(run.stamp), member.bad
 
 
-def windowed_crimes(run: Run) -> list[dict]:
+def winning_crimes(run: Run) -> tuple[list[dict], int]:
+    """The crimes that count, and the window at which the walk stopped."""
     winners = {}
     for seq in count(1):
         new = {crime_id: crime for crime_id, crime in run.crimes(seq) if crime_id not in winners}
         if not new:
-            return [row for crime in winners.values() for row in read_crime(run, crime)[0]]
+            return list(winners.values()), seq
         winners |= new
 
 
+def windowed_crimes(run: Run) -> list[dict]:
+    return [row for crime in winning_crimes(run)[0] for row in read_crime(run, crime)[0]]
+
+
 def paged_crimes(run: Run) -> list[dict]:
     return [row for page in run.pages() for crime in as_list(page.get("crimes")) for row in read_crime(run, crime)[0]]
 
@@ -132,14 +137,18 @@ def members(run: Run) -> list[dict]:
     return [row for record in as_list(at(run.body(), "members")) for row in read_member(run, record)[0]]
 
 
-def keyed_members(run: Run) -> list[dict]:
+def last_by_id(collections: list) -> dict[int, object]:
     winners = {}
-    for page in run.pages():
-        winners |= {v.identity(key): record for key, record in as_dict(page.get("members")).items()}
-        winners |= {v.integer(at(record, "id")): record for record in as_list(page.get("members"))}
+    for collection in collections:
+        winners |= {v.identity(key): record for key, record in as_dict(collection).items()}
+        winners |= {v.integer(at(record, "id")): record for record in as_list(collection)}
     winners.pop(None, None)
+    return winners
+
+
+def keyed_members(run: Run) -> list[dict]:
     rows = []
-    for member_id, record in winners.items():
+    for member_id, record in last_by_id([page.get("members") for page in run.pages()]).items():
         member = Reader(record).take(v.text, "Unknown", "name").take(v.integer, 0, "level days_in_faction")
         member.take(v.text, "", "position", status="status.state")
         member.take(v.api_time, run.run_at, last_action="last_action.timestamp")
@@ -148,11 +157,15 @@ def keyed_members(run: Run) -> list[dict]:
 
 
 def items(run: Run) -> list[dict]:
+    return read_items(run, as_list(at(run.body(), "items")))
+
+
+def read_items(run: Run, records: list) -> list[dict]:
     def lenient(convert: Callable) -> Callable:
         return lambda raw: convert(raw[0] if as_list(raw) else raw)
 
     rows = []
-    for record in as_list(at(run.body(), "items")):
+    for record in records:
         item = Reader(record).take(lenient(v.integer), 0, "id")
         item.take(v.text, "", "name description effect requirement image type sub_type details.ammo.name")
         item.take(v.text, "", "value.vendor_country value.vendor_name details.coverage_name details.category")

@@ -18,4 +18,5 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "api_responses": landed,
         "collector_configs": tables.collector_configs(random, sorted({row["endpoint"] for row in landed})),
         **{name: make(random) for name, make in tables.INDEPENDENT.items()},
+        "keyed_responses": responses.api_responses(random, responses.KEYED_ENDPOINTS),
     }

@@ -148,8 +148,16 @@ def _legacy_crime(random: Random) -> dict:
     }
 
 
+def _collection(random: Random, make: Callable[[Random], dict]) -> dict | list:
+    return _by_id(random, make) if random.random() < 0.6 else _some(random, make, 5)
+
+
 def _keyed_members(random: Random) -> dict:
-    return {"members": _by_id(random, _member) if random.random() < 0.6 else _some(random, _member, 5)}
+    return {"members": _collection(random, _member)}
+
+
+def _keyed_items(random: Random) -> dict:
+    return {"items": _collection(random, _item)} if random.random() < 0.7 else _by_id(random, _item)
 
 
 _ENDPOINTS = [
@@ -167,6 +175,12 @@ _ENDPOINTS = [
     ("Items_Faction_{}_Basic", "single", _profile),
 ]
 
+KEYED_ENDPOINTS = [
+    ("v2_faction_{}_crimes", "page", lambda random: {"crimes": _collection(random, _crime)}),
+    ("v2_faction_{}_members", "page", _keyed_members),
+    ("v2_world_items", "single", _keyed_items),
+]
+
 
 def _payload(random: Random, body: dict, mode: str, is_last: bool) -> str | None:
     if random.random() < 0.08:
@@ -180,9 +194,9 @@ def _payload(random: Random, body: dict, mode: str, is_last: bool) -> str | None
     return dirty_json(random, document, random.choice([0.01, 0.04, 0.15]))
 
 
-def api_responses(random: Random) -> list[dict]:
+def api_responses(random: Random, endpoints: list[tuple] = _ENDPOINTS) -> list[dict]:
     rows = []
-    for kind_no, (template, mode, make_body) in enumerate(_ENDPOINTS):
+    for kind_no, (template, mode, make_body) in enumerate(endpoints):
         for run_no, owner in enumerate([*range(1, 9), "01"] * 4):
             run_at = START + timedelta(seconds=20 * run_no + kind_no, microseconds=random.choice([0, 250]))
             length = 1 if mode == "single" else random.randint(1, 4)

@@ -34,6 +34,7 @@ INPUT_TABLES = (
     "faction_currency",
     "faction_members",
     "item_catalog",
+    "keyed_responses",
     "member_history",
     "run_log",
     "schema_versions",

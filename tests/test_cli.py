@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pollhouse.cli import main
 from pollhouse.feeds.registry import FEEDS
 from pollhouse.plans.registry import JOBS
+from pollhouse.reports.publishing import REPORTS
 from pollhouse.schemas import parse_schema
 from pollhouse.sources.configs import effective_entries, read_config_files
 from pollhouse.sources.files import list_objects
@@ -45,6 +46,31 @@ def test_run_one_endpoint(run, data, warehouse):
     assert "v2_nothing" in run(*command, "v2_nothing", exit_code=1)
 
 
+def test_checks_reports_and_sql_run_on_what_run_has_loaded(run, tmp_path, warehouse):
+    crimes, slot = "v2_faction_1_crimes", {"position": "Lookout", "user": {"id": 1}, "item_requirement": {"id": 5}}
+    rewards = {"money": 900, "payout": {"paid_at": 1748822400}}
+    crime = {"id": 7, "name": "Heist", "status": "Successful", "slots": [slot], "rewards": rewards}
+    landed = [
+        response(ENDPOINT, {"members": [{"id": 1, "name": "Ash"}]}),
+        response(crimes, {"crimes": [crime]}, mode="page"),
+    ]
+    entries = {ENDPOINT: ("p.d.roster", "replace"), crimes: ("my-project.d.crimes", "replace")}
+    data = land(tmp_path / "data", api_responses=landed, collector_configs=[config(entries)])
+    run("run", "--data", data, "--warehouse", warehouse.folder)
+
+    expected = {f"report_{name}": "Heist" for name in REPORTS}
+    expected |= {"report_member_activity": "Ash", "recent_rows_check": "[7]"}
+    for job, text in expected.items():
+        assert text in run("job", job, "--data", warehouse.folder)
+    statement = tmp_path / "report.sql"
+    statement.write_text(
+        "SELECT m.name || '`a.b.c`' FROM `my-project.d.crimes` JOIN `p.d.roster` m ON slots_user_id = m.id"
+    )
+    assert "Ash`a.b.c`" in run("sql", statement, "--data", warehouse.folder)
+    statement.write_text("SELECT * FROM `p.d.other`")
+    assert "no table p.d.other" in run("sql", statement, "--data", warehouse.folder, exit_code=1)
+
+
 def test_run_fails_if_a_table_cannot_be_written(run, data, warehouse):
     warehouse.table("routed_members", parse_schema("other int")).create()
     assert "Feed members: load broke down" in run("run", "--data", data, "--warehouse", warehouse.folder, exit_code=1)
