@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions.sql import first_label
 from pollhouse.operators.sequences import first_per_key
 from pollhouse.quality.profile import gate_groups
-from pollhouse.session import materialize
+from pollhouse.session import scratch_tables
 from pollhouse.sinks.warehouse import Warehouse
 
 ROLLED_BACK = "rolled_back"
@@ -38,17 +38,18 @@ class GuardedTable:
         snapshot = [self._key, self._time]
         reason = first_label({"too_many_nulls": "null_alert", "too_many_duplicates": "duplicate_alert"})
         gated = gate_groups(rows, snapshot, uncounted=[self._key]).selectExpr(*snapshot, f"{reason} AS reason")
-        verdicts = materialize(gated, "verdicts")
-        self.refused.append_new(verdicts.where("reason IS NOT NULL"), verdicts.columns)
-        withdrawn = self.refused.read().where(F.col("reason") == ROLLED_BACK)
-        passing = verdicts.where("reason IS NULL").join(withdrawn, snapshot, "left_anti")
+        with scratch_tables(rows.sparkSession, "snapshots") as store:
+            verdicts = store(gated)
+            self.refused.append_new(verdicts.where("reason IS NOT NULL"), verdicts.columns)
+            withdrawn = self.refused.read().where(F.col("reason") == ROLLED_BACK)
+            passing = verdicts.where("reason IS NULL").join(withdrawn, snapshot, "left_anti")
 
-        held = (self.current.read() if self.current.exists() else rows.limit(0)).withColumn("is_held", F.lit(True))
-        moves = materialize(self._moves(passing, held), "moves")
-        pool = rows.withColumn("is_held", F.lit(False)).unionByName(held)
-        for table, is_newest in ((self.backup, False), (self.current, True)):
-            arriving = pool.join(moves.where(F.col("is_newest") == is_newest), [*snapshot, "is_held"], "left_semi")
-            table.replace_keys(arriving.select(*rows.columns), [self._key])
+            held = (self.current.read() if self.current.exists() else rows.limit(0)).withColumn("is_held", F.lit(True))
+            moves = store(self._moves(passing, held))
+            pool = rows.withColumn("is_held", F.lit(False)).unionByName(held)
+            for table, is_newest in ((self.backup, False), (self.current, True)):
+                arriving = pool.join(moves.where(F.col("is_newest") == is_newest), [*snapshot, "is_held"], "left_semi")
+                table.replace_keys(arriving.select(*rows.columns), [self._key])
 
     def _moves(self, passing: DataFrame, held: DataFrame) -> DataFrame:
         """The two newest snapshots of each key that gets a new current one."""
