@@ -50,13 +50,17 @@ class Vocabulary:
         entries = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def new_encoder(self) -> Callable[[pa.Array], list[bytes]]:
+    def new_encoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to their packed ids, with a memo of its own."""
         split, memo = regex.compile(self._pattern).findall, PieceMemo(self._encode_pre_tokens)
-        return lambda texts: memo.encode([split(text, concurrent=False) for text in texts.to_pylist()])
 
-    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
-        pieces = [pre_token.encode() for pre_token in pre_tokens]
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            pre_tokens = [split(text, concurrent=False) for text in texts.to_pylist()]
+            return memo.encode(pa.array(pre_tokens, pa.list_(pa.binary())))
+
+        return encode_texts
+
+    def _encode_pre_tokens(self, pieces: list[bytes]) -> list[bytes]:
         return [
             self._packed_by_slot[slot] if slot >= 0 else _merge_bytes(piece, self._ranks.get)
             for piece, slot in zip(pieces, self._whole_tokens.find(pieces).tolist(), strict=True)
@@ -147,7 +151,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
             packed = encoder(texts)
-            return {"packed_ids": pa.array(packed, pa.binary()), "decoded": vocabulary.decode(id_lists(packed))}
+            return {"packed_ids": packed, "decoded": vocabulary.decode(id_lists(packed))}
 
         return there_and_back
 

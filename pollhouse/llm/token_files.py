@@ -8,28 +8,36 @@ to the pages that it needs. The index is written last, so a store without one is
 
 from __future__ import annotations
 
+import os
+import re
+import string
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from math import ceil
 from pathlib import Path
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pollhouse.errors import ConfigurationError
 from pollhouse.functions.sql import identifier
-from pollhouse.llm.batches import SliceWorker, cut_bytes, offsets_of, whole_text, with_computed
+from pollhouse.llm.batches import SliceWorker, Words, bytes_of, cut_bytes, offsets_of, whole_text, with_computed
 from pollhouse.llm.token_ids import PACKED_ID, PieceMemo, id_lists
 from pollhouse.operators.sequences import with_position, with_sections
 from pollhouse.session import scratch_tables
 
 _OWN_COLUMNS = {"doc_id", "row_id", "n_tokens", "ids", "start"}
 _PIECES_PER_CALL = 256
+_COMBINING_ACCENT = r"(?-i:[\x{300}-\x{36f}])"
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -64,33 +72,62 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int, by_word: bo
 
     No special tokens are added, and a null or empty text gives the end id alone. ``by_word`` sends
     each distinct word to the tokenizer only once per task, which is several times faster. It gives
-    the same ids for tokenizers that drop white space, and must not be used with others.
+    the same ids for tokenizers of the CLIP kind, which lower the case, drop white space and part
+    letters from punctuation. It must not be used with others.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     end = struct.pack("<I", end_id)
 
     def new_worker() -> SliceWorker:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = _Encoder(definition.value)
+        encode = encoder.by_word if by_word else encoder.whole
+        return lambda texts: {"ids": id_lists(pc.binary_join_element_wise(encode(texts), end, b""))}
 
-        def encode_whole(pieces: list[bytes]) -> list[bytes]:
-            return [
-                struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                for some in batched(map(bytes.decode, pieces), _PIECES_PER_CALL)
-                for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ]
-
-        memo = PieceMemo(encode_whole)
-
-        def encode(texts: pa.Array) -> dict[str, pa.Array]:
-            raw = texts.cast(pa.binary()).to_pylist()
-            packed = memo.encode([text.split() for text in raw]) if by_word else encode_whole(raw)
-            return {"ids": id_lists([ids + end for ids in packed])}
+    return with_computed(documents, "ids array<int>", new_worker, whole_text())
 
-        return encode
 
-    return with_computed(documents, "ids array<int>", new_worker, whole_text())
+class _Encoder:
+    """Two ways from texts to their packed ids."""
+
+    def __init__(self, definition: str) -> None:
+        # A task has one core, so the library's own threads would only get in the way of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._memo = PieceMemo(partial(_packed_ids, self._tokenizer))
+        added = (re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._indivisible = "(?i)" + "|".join([_COMBINING_ACCENT, *added])
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(_packed_ids(self._tokenizer, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        """Added tokens span punctuation and accents compose by case, so texts that have either go whole."""
+        indivisible = pc.match_substring_regex(texts, self._indivisible)
+        packed = self._memo.encode(_word_pieces(pc.ascii_lower(pc.if_else(indivisible, "", texts))))
+        return pc.replace_with_mask(packed, indivisible, self.whole(texts.filter(indivisible)))
+
+
+def _packed_ids(tokenizer: Tokenizer, pieces: list[bytes]) -> list[bytes]:
+    return [
+        struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        for some in batched(map(bytes.decode, pieces), _PIECES_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
+
+
+def _word_pieces(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, cut again wherever punctuation follows one of the letters a to z."""
+    words = Words.of(texts)
+    data, word_starts = bytes_of(words.strings), offsets_of(pc.binary_length(words.strings).to_numpy())
+    is_start = np.zeros(len(data) + 1, bool)
+    is_punctuation = np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool)
+    is_start[1:-1] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & is_punctuation[1:]
+    is_start[word_starts] = True
+    starts = np.flatnonzero(is_start)
+    first_pieces = np.searchsorted(starts, word_starts[words.offsets])
+    return pa.ListArray.from_arrays(first_pieces.astype(np.int32), cut_bytes(data, starts))
 
 
 def with_packed_ids(tokens: DataFrame) -> DataFrame:

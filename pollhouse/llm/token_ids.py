@@ -9,9 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pollhouse.errors import ConfigurationError
-from pollhouse.llm.batches import offsets_of
+from pollhouse.llm.batches import bytes_of, offsets_of
 
 # Packed ids are little-endian unsigned 32-bit integers.
 PACKED_ID = np.dtype("<u4")
@@ -28,10 +29,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
-    """Packed ids as a column of type ``array<int>``."""
-    offsets = offsets_of([len(ids) for ids in packed]) // PACKED_ID.itemsize
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
+def id_lists(packed: pa.Array) -> pa.ListArray:
+    """A column of packed ids as one of type ``array<int>``."""
+    offsets = offsets_of(pc.binary_length(packed).to_numpy()) // PACKED_ID.itemsize
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), bytes_of(packed).view("<i4"))
 
 
 class PieceMemo:
@@ -40,22 +41,26 @@ class PieceMemo:
     At its size limit the memo forgets the half that it met last, as common words turn up early.
     """
 
-    def __init__(self, encode_new: Callable[[list], Sequence[bytes]]) -> None:
+    def __init__(self, encode_new: Callable[[list[bytes]], Sequence[bytes]]) -> None:
         self._encode_new = encode_new
-        self._packed: dict[str | bytes, bytes] = {}
+        self._packed: dict[bytes, bytes] = {}
         self._size = 0
 
-    def encode(self, texts: Sequence[Sequence[str | bytes]]) -> list[bytes]:
-        """The packed ids of each text, given as its pieces."""
+    def encode(self, texts: pa.ListArray) -> pa.Array:
+        """The packed ids of each text, given as a list of binary pieces."""
         while self._size > _MEMO_BYTES:
             self._packed = dict(islice(self._packed.items(), len(self._packed) // 2))
             self._size = _memory_of(self._packed.keys(), self._packed.values())
-        new = list(set().union(*texts).difference(self._packed))
-        packed = self._encode_new(new)
-        self._packed.update(zip(new, packed, strict=True))
-        self._size += _memory_of(new, packed)
-        return [b"".join(map(self._packed.__getitem__, pieces)) for pieces in texts]
-
-
-def _memory_of(pieces: Collection[str | bytes], packed: Collection[bytes]) -> int:
+        numbered = texts.values.dictionary_encode()
+        pieces = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._packed.get, pieces)), pa.binary())
+        new = pieces[packed.is_null().to_numpy(zero_copy_only=False)].tolist()
+        encoded = self._encode_new(new)
+        self._packed.update(zip(new, encoded, strict=True))
+        self._size += _memory_of(new, encoded)
+        packed = pc.replace_with_mask(packed, packed.is_null(), pa.array(encoded, pa.binary()))
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, packed.take(numbered.indices)), b"")
+
+
+def _memory_of(pieces: Collection[bytes], packed: Collection[bytes]) -> int:
     return len(pieces) * _BYTES_PER_ENTRY + sum(map(len, pieces)) + sum(map(len, packed))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from pollhouse.errors import ConfigurationError
 from pollhouse.llm import jobs
-from pollhouse.llm.token_files import Layout, TokenStore
+from pollhouse.llm.token_files import Layout, TokenStore, tokenize
 from pollhouse.llm.token_ids import tokenizer_file
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, tuples
@@ -30,6 +30,16 @@ def test_job_reads_back_what_the_library_encodes(spark, corpus):
     assert_same_rows(jobs.token_files(spark, corpus.folder), expected)
 
 
+def test_encoding_by_word_changes_no_id(spark):
+    rng = random.Random(1)
+    parts = [*"aZsStT'.,!<|>=19 \n\téÉΣİẞ漢\u00a0\x1c", "'ll", "the", "J\u030c", "=\u0338"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    path = tokenizer_file(jobs.WORD_TOKENIZER)
+    result = tokenize(documents(spark, enumerate(texts)), path, jobs.END_ID, by_word=True)
+    assert [ids for _, ids in tuples(result, "doc_id", "ids")] == library_ids(jobs.WORD_TOKENIZER, texts)
+
+
 @pytest.mark.parametrize(("encoding", "written"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_layout_allows_selective_reads(spark, tmp_path, encoding, written):
     rng = random.Random(2)
