@@ -55,11 +55,11 @@ def near_links(fingerprints: DataFrame, max_distance: int, store: Store, tile_si
         .where("columns > 1")
     )
     tiled = _tiles(lookup(_replicas(patterns), grids, ["anchor"], "left"))
-    return (
-        tiled.repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(lambda batches: (_link(tiles, max_distance) for tiles in _whole_tiles(batches)), "a bigint, b bigint")
-    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_link(tiles, max_distance) for tiles in _whole_tiles(batches))
+
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _pattern(half: int) -> str:

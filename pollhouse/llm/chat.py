@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions.sql import all_labels
+from pollhouse.functions.sql import all_labels, bind
 from pollhouse.llm.tool_schemas import with_checked_arguments
 from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import best_per_key, with_position, with_sections
@@ -23,17 +23,13 @@ _CALL_KEY = ["conversation", "id"]
 _LAST_TURN = 2**63 - 1
 
 # Kahn's algorithm on the calls of one turn: each step adds those that wait for none still missing.
-_IN_DEPENDENCY_ORDER = """aggregate(
-    calls,
-    CAST(array() AS array<int>),
-    (done, _) -> if(size(done) = size(calls), done, array_union(
-        done,
-        aggregate(
-            array(filter(calls, call -> NOT array_contains(done, call.place)).id),
-            done,
-            (_, missing) -> filter(calls, call -> NOT arrays_overlap(call.depends_on, missing) <=> true).place
-        )
-    ))
+_READY = bind(
+    "missing",
+    "filter(calls, call -> NOT array_contains(done, call.place)).id",
+    "filter(calls, call -> arrays_overlap(call.depends_on, missing) IS NOT TRUE).place",
+)
+_IN_DEPENDENCY_ORDER = f"""aggregate(
+    calls, CAST(array() AS array<int>), (done, _) -> if(size(done) = size(calls), done, array_union(done, {_READY}))
 )"""
 
 
@@ -65,9 +61,7 @@ def format_chats(turns: DataFrame, tools: DataFrame, turns_per_part: int = TURNS
         linked = store(_link(calls, results))
         in_order = with_sections(_exchanges(messages, linked), ["conversation", "at", "message"], "section", store)
         numbered = with_position(in_order, ["conversation"], ["at", "message"], "section", "number")
-        parts = numbered.groupBy(
-            "conversation.conv_id", F.expr(f"(number - 1) DIV {turns_per_part} AS part")
-        ).agg(
+        parts = numbered.groupBy("conversation.conv_id", F.expr(f"(number - 1) DIV {turns_per_part} AS part")).agg(
             F.expr("'[' || array_join(sort_array(collect_list(struct(number, json))).json, ',') || ']' AS messages"),
             F.sum("n_messages").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
@@ -79,7 +73,8 @@ def format_chats(turns: DataFrame, tools: DataFrame, turns_per_part: int = TURNS
 def _messages(turns: DataFrame) -> DataFrame:
     """The distinct turns, each with a ``message`` id. The conversation is a struct so that a null id joins."""
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
-    columns = [f"CAST({name if name in turns.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in optional.items()]
+    given = {name: name if name in turns.columns else "NULL" for name in optional}
+    columns = [f"CAST({given[name]} AS {data_type}) AS {name}" for name, data_type in optional.items()]
     distinct = turns.selectExpr("struct(conv_id) AS conversation", "turn", "role", "text", *columns).distinct()
     return distinct.selectExpr("*", f"coalesce(turn, {_LAST_TURN}) AS at", "unhex(md5(to_json(struct(*)))) AS message")
 
@@ -137,17 +132,18 @@ def _exchanges(messages: DataFrame, linked: DataFrame) -> DataFrame:
     """Each turn as ``json``, followed by the results that are linked to its calls."""
     call = f"""'{{"arguments":' || arguments || ',' || substring({_json_object("id", "name")}, 2)"""
     result = _json_object("content", "'tool' AS role", "id AS tool_call_id")
+    step = f"struct(place, {call} AS call, if(result IS NULL, NULL, {result}) AS result)"
     per_turn = (
-        linked.selectExpr(
-            "message", "problems", f"struct(place, {call} AS call, if(result IS NULL, NULL, {result}) AS result) AS step"
-        )
+        linked.selectExpr("message", "problems", f"{step} AS step")
         .groupBy("message")
         .agg(F.expr("sort_array(collect_list(step)) AS steps"), F.expr("flatten(collect_set(problems)) AS problems"))
     )
     plain = _json_object("text AS content", "role")
     opened = f"left({plain}, length({plain}) - 1)"
     calling = f"""{opened} || ',"tool_calls":[' || array_join(steps.call, ',') || ']}}'"""
-    own = all_labels({"missing_turn": "turn IS NULL", "missing_role": "role IS NULL", "unlinked_result": "role = 'tool'"})
+    own = all_labels(
+        {"missing_turn": "turn IS NULL", "missing_role": "role IS NULL", "unlinked_result": "role = 'tool'"}
+    )
     return (
         messages.join(linked.where("result IS NOT NULL").selectExpr("result AS message"), "message", "anti")
         .join(per_turn, "message", "left")

@@ -29,7 +29,8 @@ def with_checked_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
     The problems are ``unknown_tool``, ``malformed_arguments``, ``missing_argument``,
     ``unexpected_argument``, ``wrong_type``, ``not_in_enum`` and ``out_of_range``.
     """
-    schemas = tools.groupBy("name").agg(F.from_json(F.coalesce(F.max("parameters"), F.lit("{}")), _SCHEMA).alias("tool"))
+    parameters = F.coalesce(F.max("parameters"), F.lit("{}"))
+    schemas = tools.groupBy("name").agg(F.from_json(parameters, _SCHEMA).alias("tool"))
     parsed = Json("parsed")
     rows = with_json(lookup(calls, schemas, ["name"], "left"), parsed.root, parse_object("coalesce(arguments, '{}')"))
     of_call = all_labels(

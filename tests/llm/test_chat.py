@@ -17,6 +17,7 @@ WEATHER = {
     "required": ["city"],
     "additionalProperties": False,
 }
+UNSORTED = '{ "z": {"y": 1, "x": "\\u00e9"}, "a": [] }'
 ARGUMENTS = {
     '{"days": 2.0, "unit": null, "city": "Zürich", "hours": [1, 2.5]}': [],
     '{"days": 3}': ["missing_argument"],
@@ -51,7 +52,7 @@ CONVERSATIONS = {
     1: [
         said(0, 'say "hi"\n😀'),
         said(0, 'say "hi"\n😀'),
-        calling(1, call("c", "b", "a"), call("b", "a"), call("a", arguments='{ "z": {"y": 1, "x": "\\u00e9"}, "a": [] }')),
+        calling(1, call("c", "b", "a"), call("b", "a"), call("a", arguments=UNSORTED)),
         result(2, "c"),
         said(3, "well?"),
         result(4, "a"),

@@ -35,11 +35,12 @@ def test_job_equals_brute_force(spark, corpus):
     rows = [(doc_id, fingerprint(text)) for doc_id, text in corpus.rows]
     values = {value for _, value in rows}
     group = groups(values, near_pairs(values, 4))
+    named = [row for row in rows if row[0] is not None]
     expected = [
         {
             "doc_id": doc_id,
             "fingerprint": f"{value:016x}",
-            "component_id": min((other for other, its in rows if its in group[value] and other is not None), default=None),
+            "component_id": min((other for other, its in named if its in group[value]), default=None),
         }
         for doc_id, value in rows
     ]
@@ -65,6 +66,6 @@ def test_anchors_miss_no_link_even_when_cut_into_tiles(spark, distance, tile_siz
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(9)
     long, other = prose(rng, 3000), prose(rng, 50)
-    rows = [(5, long), (3, f"{long} more"), (9, long.title()[:1] + long[1:]), (7, other), (7, other), (8, None), (6, "")]
+    rows = [(5, long), (3, f"{long} more"), (9, long.capitalize()), (7, other), (7, other), (8, None), (6, "")]
     kept = drop_near_duplicates(documents(spark, rows).selectExpr("*", "1 AS copy", "2 AS fingerprint"))
     assert tuples(kept, "doc_id", "copy", "fingerprint") == [(3, 1, 2), (6, 1, 2), (7, 1, 2)]
