@@ -85,7 +85,7 @@ def hourly_duration_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame
 
 def metric_points(log: DataFrame) -> DataFrame:
     """One point per number or boolean in a line's metrics, labelled with all its other entries."""
-    # A nested value is shown as written, unless it has a key twice. Parsed, it is shorter and keeps the last.
+    # A nested value is shown as written. If it has a key twice, the parsed form is shorter: sorted, the last kept.
     written, parsed = member_as_written("metrics", "name"), Json(f"{_METRICS.members}[name]").json
     nested = f"if(length({parsed}) < length({written}), {parsed}, {written})"
     label_text = f"if(token.kind = 'null', 'null', coalesce(token.text, {nested}))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterator
@@ -86,12 +87,25 @@ def mask_log_secrets(tables: dict) -> Iterator[dict]:
             yield {"event_id": line["event_id"], "masked_text": text, "was_masked": text != line["error_text"]}
 
 
+def _repeats_a_key(metrics: str, name: str) -> bool:
+    """Whether an object within this member has a key twice, which makes its label come with sorted keys."""
+
+    def repeats(value: object) -> bool:
+        if isinstance(value, tuple):
+            return len(dict(value)) < len(value) or repeats(list(dict(value).values()))
+        return any(map(repeats, v.as_list(value)))
+
+    return repeats(dict(json.loads(metrics, object_pairs_hook=tuple))[name])
+
+
 def run_metric_points(tables: dict) -> Iterator[dict]:
     for line in v.once(tables["run_log"], "event_id"):
         metrics = v.parse_object(line["metrics"]) or {}
         points = {name: value for name, value in metrics.items() if isinstance(value, bool | v.Number)}
         others = {
-            name: either(v.text(value), v.compact(value)) for name, value in metrics.items() if name not in points
+            name: either(v.text(value), v.compact(value, sort_keys=_repeats_a_key(line["metrics"], name)))
+            for name, value in metrics.items()
+            if name not in points
         }
         for name, value in points.items():
             yield {
