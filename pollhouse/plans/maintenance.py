@@ -45,15 +45,19 @@ def schema_version_log(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def schema_evolution_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Widen the member history by the roster's newer columns. Each call appends the current rosters to it."""
+    """Widen the member history by the roster's newer columns. Then append the rosters, once each."""
     history, members = read_tables(spark, data_dir, "member_history", "faction_members")
     narrow = schema_of("member_history")
     wide = StructType([*narrow, *(schema_of("faction_members")[name] for name in _NEW_IN_HISTORY)])
     table = Warehouse.open(spark, warehouse_dir).table("wide_member_history", narrow)
-    if not table.exists():
+    is_new = not table.exists()
+    if is_new:
         table.overwrite(history)
     table.evolve(wide)
-    table.write(members.withColumnsRenamed(_RENAMED_IN_HISTORY).select(*wide.names), "append")
+    rows = members.withColumnsRenamed(_RENAMED_IN_HISTORY).select(*wide.names)
+    if not is_new:
+        rows = rows.unionByName(history, allowMissingColumns=True).exceptAll(table.read())
+    table.write(rows, "append")
     return table.read()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pollhouse.errors import ModelError
 from pollhouse.reports.earnings import CRIME
 from pollhouse.reports.standard import IS_SUCCESSFUL, MEMBER
-from pollhouse.session import materialize
+from pollhouse.session import materialize, materialized
 
 SCORE_FROM = date(2025, 5, 15)
 
@@ -92,13 +92,13 @@ def segment_members(members: DataFrame, crimes: DataFrame, segments: int = 5, se
         .fillna({"successes": 0}),
         "members",
     )
-    points = materialize(figures.groupBy(*_MEMBER_FEATURES).agg(F.expr("count(*) AS weight")), "points")
-    few = sorted(points.select(*_MEMBER_FEATURES).take(segments + 1))
-    if len(few) <= segments:
-        labels = F.lit([list(point) for point in few]).cast("array<array<bigint>>")
-        return figures.withColumn("segment", F.array_position(labels, F.array(*_MEMBER_FEATURES)).cast("int") - 1)
-    moments = figures.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _MEMBER_FEATURES)).first()
-    model = _fit_clusters(_standardize(points, moments), segments, seed)
+    with materialized(figures.groupBy(*_MEMBER_FEATURES).agg(F.expr("count(*) AS weight")), "points") as points:
+        few = sorted(points.select(*_MEMBER_FEATURES).take(segments + 1))
+        if len(few) <= segments:
+            labels = F.lit([list(point) for point in few]).cast("array<array<bigint>>")
+            return figures.withColumn("segment", F.array_position(labels, F.array(*_MEMBER_FEATURES)).cast("int") - 1)
+        moments = figures.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _MEMBER_FEATURES)).first()
+        model = _fit_clusters(_standardize(points, moments), segments, seed)
     return model.transform(_standardize(figures, moments)).select(*figures.columns, "segment")
 
 
