@@ -74,8 +74,8 @@ def extract(feed: Feed, responses: DataFrame) -> Iterator[Batch]:
 
 def _landed_runs(feed: Feed, responses: DataFrame) -> DataFrame:
     """The feed's runs, with the number of distinct ``responses`` that it reads of each. No payload is touched."""
-    readable = F.expr(f"count(DISTINCT if({feed.condition}, seq, NULL)) AS responses")
-    return responses.where(feed.scope).groupBy(*RUN).agg(readable)
+    readable = "count(DISTINCT if(seq >= 1, seq, NULL))" if feed.walk else "max(bigint(seq = 1))"
+    return responses.where(feed.scope).groupBy(*RUN).agg(F.expr(readable).alias("responses"))
 
 
 def _summarize_runs(feed: Feed, responses: DataFrame, ends: DataFrame, rows: DataFrame, lost: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing JSON costs far more per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A load is dozens of small stages over wide plans. Describe each briefly, and compile none twice.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
