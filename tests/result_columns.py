@@ -3,4 +3,15 @@
 import re
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+from pollhouse.plans.registry import JOBS
+
 RESULT_COLUMNS = dict(re.findall(r"(?m)^(\w+): (.+(?:\n .+)*)", Path(__file__).with_suffix(".txt").read_text()))
+
+
+def run_job(name: str, spark: SparkSession, *folders: str) -> DataFrame:
+    """Run a job, and check the columns of its result."""
+    result = JOBS[name](spark, *folders)
+    assert result.dtypes == [tuple(column.split()) for column in RESULT_COLUMNS[name].split(",")], result.dtypes
+    return result

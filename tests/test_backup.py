@@ -7,8 +7,9 @@ import pytest
 
 from pollhouse.errors import BackupError
 from pollhouse.filesystem import FileSystem
-from pollhouse.plans.maintenance import STORED_TABLES, backup_and_restore
+from pollhouse.plans.maintenance import STORED_TABLES
 from pollhouse.sinks.backup import Backup, compare_rows
+from tests.result_columns import run_job
 from tests.support import assert_same_rows, frame, tuples
 
 ROWS = [(1, float("nan")), (1, float("nan")), (2, None)]
@@ -32,7 +33,7 @@ def test_restored_tables_equal_the_stored_ones(spark, dataset, tmp_path):
         }
         for name, rows in stored.items()
     ]
-    result = backup_and_restore(spark, dataset.folder, str(tmp_path)).toArrow()
+    result = run_job("backup_and_restore", spark, dataset.folder, str(tmp_path)).toArrow()
     assert_same_rows(result.drop_columns(["folder", "size_bytes"]), expected)
     if any(stored.values()):
         folder = f"backups/{max(row['latest_at'] for row in expected) + timedelta(days=1):%Y/%m/%d}/"

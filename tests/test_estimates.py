@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pollhouse.plans import auditing, operations, reporting
+from pollhouse.plans import reporting
 from pollhouse.reports import models
 from pollhouse.sources.tables import read_table
 from tests.models import collectors, values
+from tests.result_columns import run_job
 from tests.support import assert_same_rows, hour, rows_of, table_frame, tuples
 
 CRIMES = """
@@ -37,7 +38,7 @@ def area_under_curve(scores, outcomes):
 
 
 def test_column_cardinalities(spark, dataset):
-    estimates = rows_of(auditing.approx_column_cardinality(spark, dataset.folder))
+    estimates = rows_of(run_job("approx_column_cardinality", spark, dataset.folder))
     [filled] = dataset.sql("SELECT count(COLUMNS(*)) FROM crime_rows")
     [distinct] = dataset.sql("SELECT count(DISTINCT COLUMNS(*)) FROM crime_rows")
     assert {row["column_name"]: row["non_null_count"] for row in estimates} == filled
@@ -50,7 +51,7 @@ def test_duration_quantiles(spark, dataset):
         for line in collectors.completions(dataset.tables)
     ]
     hours = {hour: sorted(collectors.durations(own)) for (hour,), own in values.grouped(lines, "hour").items()}
-    estimates = tuples(operations.approx_duration_quantiles(spark, dataset.folder))
+    estimates = tuples(run_job("approx_duration_quantiles", spark, dataset.folder))
     assert [row[:2] for row in estimates] == sorted((hour, len(seconds)) for hour, seconds in hours.items() if seconds)
     for hour, runs, *quantiles in estimates:
         assert quantiles == sorted(quantiles)
@@ -64,7 +65,7 @@ def test_active_members(spark, dataset):
         """SELECT executed_at::DATE AS day, slots_user_id AS player FROM crime_rows
         WHERE status = 'Successful' AND day IS NOT NULL AND player IS NOT NULL"""
     )
-    estimates = tuples(reporting.approx_active_members(spark, dataset.folder))
+    estimates = tuples(run_job("approx_active_members", spark, dataset.folder))
     assert [row[:2] for row in estimates] == sorted(
         (day, len(own)) for (day,), own in values.grouped(rows, "day").items()
     )
@@ -74,7 +75,7 @@ def test_active_members(spark, dataset):
 
 
 def test_success_model_scores_every_newer_crime(spark, dataset):
-    scored = reporting.crime_success_model(spark, dataset.folder)
+    scored = run_job("crime_success_model", spark, dataset.folder)
     assert_same_rows(scored.drop("success_probability"), dataset.sql(f"SELECT * EXCLUDE (pass_rate) FROM ({CRIMES})"))
     assert all(0 <= probability <= 1 for (probability,) in tuples(scored, "success_probability"))
 
@@ -115,7 +116,7 @@ def test_success_model_ignores_how_newer_crimes_went(spark, sample_tables):
 
 
 def test_segments_are_tight_and_settled(spark, dataset):
-    segmented = reporting.member_segments(spark, dataset.folder)
+    segmented = run_job("member_segments", spark, dataset.folder)
     assert_same_rows(segmented.drop("segment"), dataset.sql(MEMBERS))
     rows = np.array(tuples(segmented, "level", "days_in_faction", "successes", "segment"))
     if len(rows):

@@ -11,6 +11,7 @@ from pollhouse.quality.conform import convert_columns_by_name
 from pollhouse.quality.guarded_replace import GuardedTable
 from pollhouse.quality.profile import gate_groups, profile_columns
 from tests.models.records import schema_revisions
+from tests.result_columns import run_job
 from tests.support import assert_same_rows, config, frame, hour, land, rows_of, stop_at_commit, tuples
 
 
@@ -133,7 +134,7 @@ def test_guarded_table_through_refusal_stop_and_rollback(spark, warehouse):
 
 
 def test_version_log_has_one_fingerprint_per_shape(spark, dataset):
-    log, expected = maintenance.schema_version_log(spark, dataset.folder), list(schema_revisions(dataset.tables))
+    log, expected = run_job("schema_version_log", spark, dataset.folder), list(schema_revisions(dataset.tables))
     fingerprints = dict(tuples(log, "version_id", "fingerprint"))
     pairs = {(row.pop("shape"), fingerprints[row["version_id"]]) for row in expected}
     assert len(pairs) == len({shape for shape, _ in pairs}) == len(set(fingerprints.values()))
