@@ -123,6 +123,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _texts(spark, data_dir)
     per_document = (
         find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+        .distinct()
         .groupBy(F.col("doc_id").alias("leaked_id"))
         .agg(F.expr("count(*) AS n_items"), F.expr("max(struct(lcs_share, answer_found, item_id, cosine)) AS best"))
     )
