@@ -14,8 +14,7 @@ import string
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
+from functools import cached_property, partial
 from math import ceil
 from pathlib import Path
 from typing import Literal
@@ -35,7 +34,7 @@ from pollhouse.operators.sequences import with_position, with_sections
 from pollhouse.session import scratch_tables
 
 _OWN_COLUMNS = {"doc_id", "row_id", "n_tokens", "ids", "start"}
-_PIECES_PER_CALL = 256
+_END_OF_CYRILLIC = 0x530
 _COMBINING_ACCENT = r"(?-i:[\x{300}-\x{36f}])"
 _IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
@@ -76,7 +75,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int, by_word: bo
     letters from punctuation. It must not be used with others.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    end = struct.pack("<I", end_id)
+    end = _packed([end_id])
 
     def new_worker() -> SliceWorker:
         encoder = _Encoder(definition.value)
@@ -95,12 +94,16 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = PieceMemo(partial(_packed_ids, self._tokenizer))
         added = (re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
         self._indivisible = "(?i)" + "|".join([_COMBINING_ACCENT, *added])
 
+    @cached_property
+    def _memo(self) -> PieceMemo:
+        return PieceMemo(partial(_packed_words, self._tokenizer, _spellings(self._tokenizer)))
+
     def whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_packed_ids(self._tokenizer, texts.cast(pa.binary()).to_pylist()), pa.binary())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([_packed(encoding.ids) for encoding in encodings], pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         """Added tokens span punctuation and accents compose by case, so texts that have either go whole."""
@@ -109,12 +112,28 @@ class _Encoder:
         return pc.replace_with_mask(packed, indivisible, self.whole(texts.filter(indivisible)))
 
 
-def _packed_ids(tokenizer: Tokenizer, pieces: list[bytes]) -> list[bytes]:
-    return [
-        struct.pack(f"<{len(encoding)}I", *encoding.ids)
-        for some in batched(map(bytes.decode, pieces), _PIECES_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-    ]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each European letter reaches the tokenizer's model, if it does so as part of a word."""
+    letters = filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC)))
+    normalized = {letter: tokenizer.normalizer.normalize_str(f"a{letter}a") for letter in letters}
+    split = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(word) for letter, word in normalized.items()}
+    return {ord(letter): parts[0][0][1:-1] for letter, parts in split.items() if len(parts) == 1}
+
+
+def _packed_words(tokenizer: Tokenizer, spellings: dict[int, str], pieces: list[bytes]) -> list[bytes]:
+    """Each piece's packed ids. A word of known letters goes straight to the model, in a quarter of the time."""
+    model, is_plain = tokenizer.model.tokenize, set(map(chr, spellings)).issuperset
+
+    def ids_of(word: str) -> list[int]:
+        if is_plain(word):
+            return [token.id for token in model(word.translate(spellings))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return [_packed(ids_of(piece.decode())) for piece in pieces]
 
 
 def _word_pieces(texts: pa.Array) -> pa.ListArray:

@@ -35,6 +35,7 @@ def test_encoding_by_word_changes_no_id(spark):
     parts = [*"aZsStT'.,!<|>=19 \n\téÉΣİẞ漢\u00a0\x1c", "'ll", "the", "J\u030c", "=\u0338"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    texts += ["".join(map(chr, rng.choices(range(0x41, 0x530), k=rng.randint(1, 4)))) for _ in range(6000)]
     path = tokenizer_file(jobs.WORD_TOKENIZER)
     result = tokenize(documents(spark, enumerate(texts)), path, jobs.END_ID, by_word=True)
     assert [ids for _, ids in tuples(result, "doc_id", "ids")] == library_ids(jobs.WORD_TOKENIZER, texts)
