@@ -6,6 +6,7 @@ from pollhouse.feeds.bodies import table_rows, usable_body
 from pollhouse.feeds.inferred import CATALOG, inferred_table
 from pollhouse.plans.loads import load_any_endpoint
 from tests.models import warehouses
+from tests.result_columns import run_job
 from tests.support import assert_same_rows, land, response, stop_at_commit, tuples
 
 ODD_BODIES = [
@@ -19,7 +20,7 @@ ODD_BODIES = [
 
 @pytest.mark.parametrize("dataset", ["sample_tables", "empty_tables"], indirect=True)
 def test_figures_match_the_model(spark, dataset):
-    assert_same_rows(load_any_endpoint(spark, dataset.folder), warehouses.load_any_endpoint(dataset.tables))
+    assert_same_rows(run_job("load_any_endpoint", spark, dataset.folder), warehouses.load_any_endpoint(dataset.tables))
 
 
 def test_odd_keys_and_mixed_types(spark, tmp_path):
