@@ -75,10 +75,12 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Each line's 128-bit ``digest``, and a ``position`` that orders the corpus and counts up within a document."""
     digests = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line)))
     return (
-        documents.select("doc_id", _text_hash(), digests.alias("digests"))
+        documents.where("text IS NOT NULL")
+        .select("doc_id", _text_hash(), digests.alias("digests"))
         .distinct()
         .orderBy("doc_id", "text_hash")
-        .selectExpr("doc_id", "text_hash", "posexplode(digests) AS (line, digest)")
+        # Before the plain form, Spark would test for empty lists, and so compute all digests twice more.
+        .selectExpr("doc_id", "text_hash", "posexplode_outer(digests) AS (line, digest)")
         .withColumn("position", F.monotonically_increasing_id())
     )
 

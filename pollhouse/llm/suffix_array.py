@@ -4,6 +4,7 @@ The suffixes are sorted by prefix doubling (Manber and Myers, 1993). A suffix's
 list that sorts like the suffix itself: its first symbol, then order-keeping names for its next 1,
 2, 4, ... symbols. Each pass adds one name, and sequences that are wholly covered take no part in
 later passes. One very long sequence therefore costs more passes, but only over its own rows.
+Only distinct ranks are sorted and named, and Spark splits the joins on a very common one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import with_neighbours, with_slots
 from pollhouse.session import Store
 
@@ -42,7 +42,7 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
         unfinished = suffixes.where(f"stop - start > {covered}")
         named = with_slots(unfinished.select("rank").distinct(), ["rank"], "name", store)
         names.append(named.withColumn("level", F.lit(level)))
-        suffixes = store(_doubled(lookup(unfinished, named, ["rank"]), covered))
+        suffixes = store(_doubled(unfinished.join(named, "rank"), covered))
 
     ranked = reduce(DataFrame.unionByName, finished, suffixes).selectExpr(
         "position", "rank[0] AS symbol", "stop - position AS length", "rank"
@@ -87,8 +87,8 @@ def _with_common_prefixes(in_order: DataFrame, names: DataFrame, store: Store) -
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         for side in ("a", "b"):
-            spelled = lookup(pairs, names.withColumnRenamed("name", side), ["level", side])
-            pairs = spelled.drop(side).withColumnRenamed("rank", side)
+            spelled = pairs.withColumnRenamed(side, "name").join(names, ["level", "name"])
+            pairs = spelled.drop("name").withColumnRenamed("rank", side)
 
 
 def later_copies(suffixes: DataFrame, store: Store) -> DataFrame:
