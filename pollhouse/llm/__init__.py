@@ -7,5 +7,9 @@ import sys
 
 from pyspark import cloudpickle
 
+from pollhouse import errors
+
 # The code that runs inside tasks travels with them, so executors need not have this package installed.
+# A class travels with all its methods, which may therefore use nothing else of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.llm.batches import Words, text_slices, whole_text
-from pollhouse.llm.latent_index import PASSAGE_WORDS, LatentIndex, Retrieval, plain_words, term_ids
+from pollhouse.llm.latent_index import PASSAGE_WORDS, LatentIndex, Retrieval, fit_index, plain_words, term_ids
 from pollhouse.operators.sequences import with_position, with_sections
 from pollhouse.session import Store, empty_frame, materialize, scratch_tables
 
@@ -60,7 +60,8 @@ def find_leaks(
     leaks = empty_frame(spark, _LEAK)
     with scratch_tables(spark, "benchmark") as store:
         for items in _blocks(benchmark, block_bytes, store):
-            found = corpus.withColumn("text", whole_text()).mapInArrow(_Finder(items, corpus, evidence).scan, _LEAK)
+            finder = _fit_finder(items, corpus, evidence)
+            found = corpus.withColumn("text", whole_text()).mapInArrow(finder.scan, _LEAK)
             leaks = leaks.unionByName(materialize(found, "leaks"))
     return leaks
 
@@ -85,14 +86,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int, store: Store) -> Iterator[pa
         yield blocks.where(f"block = {block}").toArrow().sort_by([(name, "ascending") for name in order])
 
 
+def _fit_finder(items: pa.Table, corpus: DataFrame, evidence: Evidence) -> _Finder:
+    texts, answers = items["text"].combine_chunks(), items["answer"].combine_chunks()
+    terms = pc.unique(plain_words(pa.concat_arrays([texts, answers])).strings)
+    return _Finder(items, terms, fit_index(texts, terms, corpus, evidence.retrieval), evidence)
+
+
 class _Finder:
     """One block of the benchmark, ready to be sought in texts."""
 
-    def __init__(self, items: pa.Table, corpus: DataFrame, evidence: Evidence) -> None:
+    def __init__(self, items: pa.Table, terms: pa.Array, index: LatentIndex, evidence: Evidence) -> None:
         texts, answers = items["text"].combine_chunks(), items["answer"].combine_chunks()
-        self._evidence, self._item_ids = evidence, items["item_id"].to_pylist()
-        self._terms = pc.unique(plain_words(pa.concat_arrays([texts, answers])).strings)
-        self._index = LatentIndex(texts, self._terms, corpus, evidence.retrieval)
+        self._terms, self._index, self._evidence = terms, index, evidence
+        self._item_ids = items["item_id"].to_pylist()
         self._items = self._sequences(plain_words(texts))
         given = zip(self._sequences(plain_words(answers)), self._items, strict=True)
         self._answers = [answer or item[-evidence.ending_words :] for answer, item in given]

@@ -88,16 +88,19 @@ class Passages:
         return cls(owners, starts, terms)
 
 
+def fit_index(queries: pa.Array, terms: pa.Array, corpus: DataFrame, settings: Retrieval) -> LatentIndex:
+    """Weigh the ``terms`` by the corpus, find the latent space, and place the queries in it."""
+    idf, words = _inverse_frequencies(corpus, terms), plain_words(queries)
+    with materialized(_fitting_rows(queries, terms, idf, corpus, settings.fit_documents), "passages") as rows:
+        space = right_singular_vectors(rows, len(idf), settings.rank)
+    return LatentIndex(Passages.even(words, term_ids(words, terms)), idf, space, settings.min_cosine)
+
+
 class LatentIndex:
     """The passages of some queries in a latent space. Its size follows the queries, never the corpus."""
 
-    def __init__(self, queries: pa.Array, terms: pa.Array, corpus: DataFrame, settings: Retrieval) -> None:
-        words = plain_words(queries)
-        self._min_cosine = settings.min_cosine
-        self._queries = Passages.even(words, term_ids(words, terms))
-        idf = _inverse_frequencies(corpus, terms)
-        with materialized(_fitting_rows(queries, terms, idf, corpus, settings.fit_documents), "passages") as rows:
-            space = right_singular_vectors(rows, len(idf), settings.rank)
+    def __init__(self, queries: Passages, idf: np.ndarray, space: np.ndarray, min_cosine: float) -> None:
+        self._queries, self._min_cosine = queries, min_cosine
         self._squared_idf = (idf**2).astype(np.float32)
         self._term_vectors = np.ascontiguousarray(idf[:, None] * space, np.float32)
         # A query keeps only a part of its length in the latent space. Making up for that puts the
