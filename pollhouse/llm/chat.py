@@ -14,7 +14,7 @@ from pollhouse.functions.sql import all_labels, bind
 from pollhouse.llm.tool_schemas import with_checked_arguments
 from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import best_per_key, with_position, with_sections
-from pollhouse.session import materialize, scratch_tables
+from pollhouse.session import Store, materialize, scratch_tables
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 TURNS_PER_PART = 1000
@@ -59,8 +59,7 @@ def format_chats(turns: DataFrame, tools: DataFrame, turns_per_part: int = TURNS
             "conversation", "tool_call_id AS id", "message AS result", "at AS result_at", "text AS content"
         )
         linked = store(_link(calls, results))
-        in_order = with_sections(_exchanges(messages, linked), ["conversation", "at", "message"], "section", store)
-        numbered = with_position(in_order, ["conversation"], ["at", "message"], "section", "number")
+        numbered = _exchanges(messages.join(_numbers(messages, linked, store), "message"), linked)
         parts = numbered.groupBy("conversation.conv_id", F.expr(f"(number - 1) DIV {turns_per_part} AS part")).agg(
             F.expr("'[' || array_join(sort_array(collect_list(struct(number, json))).json, ',') || ']' AS messages"),
             F.sum("n_messages").alias("n_messages"),
@@ -128,6 +127,15 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _numbers(messages: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
+    """The ``number`` in its conversation of each message but the linked results. No text is sorted for this."""
+    own_place = messages.select("conversation", "at", "message").join(
+        linked.where("result IS NOT NULL").selectExpr("result AS message"), "message", "anti"
+    )
+    in_order = with_sections(own_place, ["conversation", "at", "message"], "section", store)
+    return with_position(in_order, ["conversation"], ["at", "message"], "section", "number").select("message", "number")
+
+
 def _exchanges(messages: DataFrame, linked: DataFrame) -> DataFrame:
     """Each turn as ``json``, followed by the results that are linked to its calls."""
     call = f"""'{{"arguments":' || arguments || ',' || substring({_json_object("id", "name")}, 2)"""
@@ -144,19 +152,14 @@ def _exchanges(messages: DataFrame, linked: DataFrame) -> DataFrame:
     own = all_labels(
         {"missing_turn": "turn IS NULL", "missing_role": "role IS NULL", "unlinked_result": "role = 'tool'"}
     )
-    return (
-        messages.join(linked.where("result IS NOT NULL").selectExpr("result AS message"), "message", "anti")
-        .join(per_turn, "message", "left")
-        .selectExpr(
-            "conversation",
-            "at",
-            "message",
-            f"""CASE WHEN role = 'tool' THEN {_json_object("text AS content", "role", "tool_call_id")}
-                WHEN steps IS NULL THEN {plain} ELSE concat_ws(',', {calling}, steps.result) END AS json""",
-            "1 + zeroifnull(array_size(array_compact(steps.result))) AS n_messages",
-            "zeroifnull(array_size(steps)) AS n_calls",
-            f"coalesce(problems, array()) || {own} AS problems",
-        )
+    return messages.join(per_turn, "message", "left").selectExpr(
+        "conversation",
+        "number",
+        f"""CASE WHEN role = 'tool' THEN {_json_object("text AS content", "role", "tool_call_id")}
+            WHEN steps IS NULL THEN {plain} ELSE concat_ws(',', {calling}, steps.result) END AS json""",
+        "1 + zeroifnull(array_size(array_compact(steps.result))) AS n_messages",
+        "zeroifnull(array_size(steps)) AS n_calls",
+        f"coalesce(problems, array()) || {own} AS problems",
     )
 
 
