@@ -27,14 +27,15 @@ _RESULT = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 class Mining:
     """What a rule must reach. Its support is the share of all labelled URLs that it rightly blocks.
 
-    A URL offers FP-growth its ``basket_tokens`` most suspect tokens, since n tokens that recur
-    together make 2^n frequent combinations. Support and confidence are then counted on all tokens.
+    A rule has up to ``rule_tokens`` tokens. Since n tokens that recur together make 2^n frequent
+    combinations, a long URL reaches FP-growth as several baskets of at most ``basket_tokens``.
+    That size only shapes the work: the rules are the same for any value.
     """
 
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    basket_tokens: int = 8
+    basket_tokens: int = 9
     rule_tokens: int = 3
 
 
@@ -86,8 +87,8 @@ def mine_rules(labelled: DataFrame, mining: Mining | None = None) -> DataFrame:
         if blocked < needed:
             return empty_frame(spark, _MINED_RULE)
         tokens = store(_tally(examples.withColumn("key", F.explode("url_tokens")), "key").where(f"blocked >= {needed}"))
-        baskets = store(_baskets(examples, tokens, mining.basket_tokens))
-        frequent = FPGrowth(minSupport=(needed - 0.5) / blocked).fit(baskets).freqItemsets
+        baskets = store(_baskets(examples, tokens, mining))
+        frequent = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed)).fit(baskets).freqItemsets
         candidates = store(_index(frequent.where(f"size(items) <= {mining.rule_tokens}"), tokens))
         confident = store(
             _tally(_matches(examples, candidates), "tokens", "key")
@@ -131,13 +132,22 @@ def _tally(examples: DataFrame, *keys: str) -> DataFrame:
     return examples.groupBy(*keys).agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
 
 
-def _baskets(examples: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    """One row of ``items`` per blocked URL: those of its frequent tokens that are most often blocked."""
+def _baskets(examples: DataFrame, tokens: DataFrame, mining: Mining) -> DataFrame:
+    """The frequent tokens of each blocked URL, as rows of ``items`` in which no possible rule is torn apart.
+
+    A token that is a rule by itself is in no longer one, and so gets a basket of its own.
+    """
     offered = examples.where("blocked > 0").select(*_ADDRESS, "blocked", F.explode("url_tokens").alias("key"))
+    frequent = tokens.selectExpr("key", f"if(blocked / urls >= {mining.min_confidence}D, key, NULL) AS alone")
+    weighted = (
+        lookup(offered, frequent, ["key"])
+        .groupBy(*_ADDRESS, "blocked", "alone")
+        .agg(F.expr("sort_array(collect_list(key)) AS whole"))
+        .groupBy("whole")
+        .agg(F.sum("blocked").alias("blocked"))
+    )
     return (
-        lookup(offered, tokens.selectExpr("key", "-blocked / urls AS innocence"), ["key"])
-        .groupBy(*_ADDRESS, "blocked")
-        .agg(F.expr(f"slice(sort_array(collect_list(struct(innocence, key))).key, 1, {size}) AS items"))
+        _covering_baskets(weighted, mining.basket_tokens, mining.rule_tokens)
         # Repeats come back in thousands and then singly, so that those of a hot URL spread over tasks.
         .selectExpr("items", "explode(sequence(blocked, 1, -1000)) AS remaining")
         .hint("rebalance")
@@ -145,6 +155,21 @@ def _baskets(examples: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _covering_baskets(rows: DataFrame, size: int, together: int) -> DataFrame:
+    """Split each list ``whole`` into ``items`` of up to ``size``, so that any ``together`` tokens meet in one.
+
+    The list is cut into chunks, and a basket is a choice of that many chunks; a short list is its
+    own only basket. Tokens may meet more than once, so counts taken from these baskets are upper bounds.
+    """
+    length = max(1, size // together)
+    chunks = f"greatest(int(ceil(size(whole) / {length})), {together})"
+    rows = rows.selectExpr("*", "slice(whole, 1, 0) AS items", "-1 AS chunk")
+    for to_choose in range(together, 0, -1):
+        rows = rows.withColumn("chunk", F.expr(f"explode(sequence(chunk + 1, {chunks} - {to_choose}))"))
+        rows = rows.withColumn("items", F.expr(f"items || slice(whole, chunk * {length} + 1, {length})"))
+    return rows.drop("whole", "chunk")
+
+
 def _index(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
     """File each combination under its rarest token, so that a token such as ``com`` leads to few rules."""
     members = itemsets.selectExpr("sort_array(items) AS tokens", "explode(items) AS key")

@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from pollhouse.llm import jobs
 from pollhouse.llm.url_filter import Mining, judge_urls, mine_rules
 from tests.llm.corpus import ascii_lower, sample_rows
@@ -86,6 +88,30 @@ def test_mined_rules_equal_brute_force_and_hold_on_unseen_urls(spark):
     assert judged == sorted((blocked, "block" if blocked else "allow", 0) for _, blocked in unseen)
 
 
+@pytest.mark.parametrize("basket_tokens", [3, 9])
+def test_rule_among_the_least_suspect_tokens_of_a_long_url_is_found(spark, basket_tokens):
+    def url(*parts):
+        return "http://site/" + "/".join(parts)
+
+    filler, needed = [f"{letter}{number}" for letter in "gt" for number in range(6)], ["a", "m", "z"]
+    labelled = [(url(*filler, *needed), True)] * 10
+    labelled += [(url(*filler, *pair), False) for pair in combinations(needed, 2)] * 5
+    labelled += [(url(token), False) for token in needed] * 50
+    mined = mine_rules(frame(spark, "url string, blocked boolean", labelled), Mining(basket_tokens=basket_tokens))
+    assert [(row.tokens, row.confidence) for row in mined.collect()] == [(["path:a", "path:m", "path:z"], 1.0)]
+
+
+def test_very_long_blocked_url_gives_single_tokens_and_no_combinations(spark):
+    labelled = [("http://site/" + "/".join(map(str, range(1000))), True), ("http://site/", False)] * 5
+    mined = mine_rules(frame(spark, "url string, blocked boolean", labelled))
+    assert sorted(row.tokens for row in mined.collect()) == sorted([f"path:{number}"] for number in range(1000))
+
+
+def test_blocked_urls_with_nothing_in_common_give_no_rules(spark):
+    labelled = [(f"http://site{number}", True) for number in range(10)]
+    assert mine_rules(frame(spark, "url string, blocked boolean", labelled)).isEmpty()
+
+
 def test_empty_table_gives_no_rows(spark, tmp_path):
     frame(spark, "page_id bigint, url string", []).write.parquet(f"{tmp_path}/pages.parquet")
     assert jobs.url_verdicts(spark, str(tmp_path)).isEmpty()
