@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pollhouse.feeds.bodies import count_paths, usable_body
+from pollhouse.operators.copies import drop_copies
 from pollhouse.schemas import parse_schema
 from pollhouse.sources.responses import RESPONSE
 
@@ -36,7 +37,7 @@ def walk_bodies(responses: DataFrame, walk: Callable[[dict], Iterable[tuple]], c
                 yield batch.select(key).take(list(owners)).append_column("found", pa.array(rows, row_type))
 
     schema = StructType(payloads.schema.fields[:-1]).add("found", parse_schema(columns))
-    walked = payloads.dropDuplicates(RESPONSE).mapInArrow(walk_batches, schema)
+    walked = drop_copies(payloads, RESPONSE).mapInArrow(walk_batches, schema)
     return walked.selectExpr(*RESPONSE, f"{_FAMILY} AS family", "found.*")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pollhouse.functions import tokens
 from pollhouse.functions.json_values import Json, is_too_deep, parse_object, with_json
 from pollhouse.functions.sql import bind, first_label
+from pollhouse.operators.copies import drop_copies
 
 # A run is one poll of an endpoint; its responses are the pages or time windows that it fetched.
 RUN = ["endpoint", "run_at"]
@@ -45,7 +46,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     link = bind("_link", _DOCUMENT["_metadata"]["next"].token, tokens.string("_link"))
     document = f"if(http_status = 200, {parse_object('payload')}, NULL)"
     return (
-        with_json(responses.dropDuplicates(RESPONSE), "document", document)
+        with_json(drop_copies(responses, RESPONSE), "document", document)
         .selectExpr("*", f"{outcome} AS outcome")
         .selectExpr(
             "*",
