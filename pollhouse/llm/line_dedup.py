@@ -13,15 +13,12 @@ from pollhouse.llm.suffix_array import later_copies, suffix_array
 from pollhouse.operators.joins import lookup
 from pollhouse.session import materialize, scratch_tables
 
-# Shorter runs, such as a heading or "Thank you.", recur by chance.
-MIN_WORDS = 5
 
-
-def delete_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete from ``text`` every run of whole lines that has ``min_words`` and also starts at an earlier place.
+def delete_repeated_runs(documents: DataFrame) -> DataFrame:
+    """Delete from ``text`` every run of whole lines that has a word and also starts at an earlier place.
 
     Lines are split at ``\\n`` and compared exactly. Places are ordered by ``doc_id``, then by line,
-    so the first copy of anything stays. Short and blank lines go only as part of a longer run.
+    so the first copy of anything stays. Blank lines go only as part of a run that has a word.
     Adds or replaces ``n_lines`` and ``n_deleted_lines``; other columns pass through.
 
     Every row comes back, with an empty text if all its lines went. A null text stays null and has
@@ -34,7 +31,7 @@ def delete_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     joined = rows.join(runs.hint("shuffle_hash"), same, "left").select("row", "runs")
 
     def delete(texts: pa.Array, runs: pa.Array) -> dict[str, pa.Array]:
-        results = [_delete(*row, min_words) for row in zip(texts.to_pylist(), runs.to_pylist(), strict=True)]
+        results = [_delete(*row) for row in zip(texts.to_pylist(), runs.to_pylist(), strict=True)]
         kept, lines, deleted = zip(*results, strict=True)
         return {"text": pa.array(kept, pa.binary()), "n_lines": pa.array(lines), "n_deleted_lines": pa.array(deleted)}
 
@@ -99,15 +96,15 @@ def _repeated_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
-def _delete(text: bytes | None, runs: list[dict] | None, min_words: int) -> tuple[bytes | None, int, int]:
+def _delete(text: bytes | None, runs: list[dict] | None) -> tuple[bytes | None, int, int]:
     """What is left of a text, its number of lines, and how many of them went."""
     if text is None or not runs:
         return text, 0 if text is None else text.count(b"\n") + 1, 0
     lines = text.split(b"\n")
-    words_before = [0, *accumulate(len(line.split(maxsplit=min_words)) for line in lines)]
+    filled_before = [0, *accumulate(bool(line.strip()) for line in lines)]
     kept, done = [], 0
     for start, stop in sorted((run["start"], run["stop"]) for run in runs):
-        if words_before[stop] - words_before[start] >= min_words:
+        if filled_before[stop] > filled_before[start]:
             kept += lines[done:start]
             done = stop
     kept += lines[done:]

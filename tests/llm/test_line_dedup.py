@@ -3,7 +3,7 @@ from collections import defaultdict
 from os.path import commonprefix
 
 from pollhouse.llm import jobs, suffix_array
-from pollhouse.llm.line_dedup import MIN_WORDS, delete_repeated_runs
+from pollhouse.llm.line_dedup import delete_repeated_runs
 from pollhouse.session import scratch_tables
 from tests.llm.corpus import documents, words_of
 from tests.support import assert_same_rows, frame, tuples
@@ -15,7 +15,7 @@ def brute_force(rows):
         lines, deleted = [] if text is None else text.split("\n"), set()
         for start, line in enumerate(lines):
             run = max((commonprefix([lines[start:], earlier]) for earlier in seen[line]), key=len, default=[])
-            if len(words_of("\n".join(run))) >= MIN_WORDS:
+            if words_of("\n".join(run)):
                 deleted.update(range(start, start + len(run)))
             seen[line].append(lines[start:])
         kept = text and "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -34,12 +34,19 @@ def test_runs_are_maximal_and_other_columns_pass_through(spark):
     assert result.columns == ["doc_id", "text", "runs", "row", "n_lines", "n_deleted_lines"]
     assert tuples(result) == [
         (0, texts[0], 7, 8, 5, 0),
-        (1, "new\nother\na b", 7, 8, 7, 4),
-        (2, texts[2], 7, 8, 3, 0),
+        (1, "new\nother", 7, 8, 7, 5),
+        (2, "", 7, 8, 3, 3),
         (3, "one two three four five\n", 7, 8, 4, 2),
     ]
 
 
+def test_short_header_and_footer_stay_once_and_blank_lines_everywhere(spark):
+    bodies = [f"opening {number}\n\n \nclosing {number}" for number in range(60)]
+    texts = [f"Home\n{body}\nAll rights reserved." for body in bodies]
+    result = delete_repeated_runs(documents(spark, enumerate(texts)))
+    assert tuples(result, "doc_id", "text") == list(enumerate([texts[0], *bodies[1:]]))
+
+
 def test_suffix_array_and_copies_are_exact_across_many_sections(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "_SECTION", "shiftright(slot, 3)")
     monkeypatch.setattr(suffix_array, "_REGION", "shiftright(slot, 6)")
