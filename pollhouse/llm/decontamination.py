@@ -1,7 +1,8 @@
 """Finding benchmark items in a training corpus, whether they were copied or reworded.
 
 Latent semantic retrieval proposes places where an item may stand. Two exact checks then decide:
-the longest common subsequence of the item's words with the words there, and the item's answer.
+the longest common subsequence of the item, or of the retrieved passage of it, with the words there,
+and the item's answer. A few copied words barely move a cosine, so verbatim copies are also sought directly.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.llm.batches import Words, text_slices, whole_text
 from pollhouse.llm.latent_index import PASSAGE_WORDS, LatentIndex, Retrieval, fit_index, plain_words, term_ids
+from pollhouse.llm.phrase_index import PhraseIndex
 from pollhouse.operators.sequences import with_position, with_sections
 from pollhouse.session import Store, empty_frame, materialize, scratch_tables
 
@@ -32,7 +34,9 @@ class Evidence:
     """An item has leaked where ``min_share`` of its words stand in order, or ``min_share_with_answer`` and its answer.
 
     An item without an answer is read as a completion task, whose answer is its last ``ending_words``.
-    Fewer than ``min_words`` in common prove nothing, so shorter items are never reported.
+    A part is enough too: ``run_words`` consecutive words, ``min_share`` of one retrieved passage, or the
+    first line directly followed by the last, which is what line dedup leaves of a later copy.
+    Fewer than ``min_words`` in common count only if they are the whole item, word for word.
     """
 
     min_share: float = 0.7
@@ -40,6 +44,7 @@ class Evidence:
     min_words: int = 8
     ending_words: int = 4
     retrieval: Retrieval = field(default_factory=Retrieval)
+    run_words: int = 13
 
 
 def find_leaks(
@@ -49,6 +54,7 @@ def find_leaks(
 
     ``benchmark`` has an ``item_id``, a ``text`` and perhaps an ``answer``. Case and punctuation do
     not count. The result has ``doc_id``, ``item_id``, ``cosine``, ``lcs_share`` and ``answer_found``.
+    The share is always of the whole item, and the cosine is null at a place that retrieval did not propose.
     The benchmark is taken in blocks of ``block_bytes`` plus one item at most, which bounds what is
     collected and broadcast; each block is sought in all of the corpus.
 
@@ -102,6 +108,19 @@ class _Finder:
         self._items = self._sequences(plain_words(texts))
         given = zip(self._sequences(plain_words(answers)), self._items, strict=True)
         self._answers = [answer or item[-evidence.ending_words :] for answer, item in given]
+        self._verbatim = PhraseIndex(self._phrases(texts))
+
+    def _phrases(self, texts: pa.Array) -> Iterator[tuple[list[int], int, int]]:
+        """The runs of words that prove a leak by themselves, each with its item and its start there."""
+        split = pc.split_pattern(texts, "\n")
+        all_lines, ends = self._sequences(plain_words(split.flatten())), split.offsets.to_pylist()
+        for item, whole in enumerate(self._items):
+            forms, lines = [whole], list(filter(None, all_lines[ends[item] : ends[item + 1]]))
+            if len(lines) > 2 and len(outer := lines[0] + lines[-1]) >= self._evidence.min_words:
+                forms.append(outer)
+            for form in filter(None, forms):
+                length = min(len(form), self._evidence.run_words)
+                yield from ((form[at : at + length], item, at) for at in range(len(form) - length + 1))
 
     def _sequences(self, words: Words) -> list[list[int]]:
         return pa.LargeListArray.from_arrays(words.offsets, term_ids(words, self._terms)).to_pylist()
@@ -114,24 +133,49 @@ class _Finder:
         ids = term_ids(words, self._terms)
         # Overlapping passages propose much the same place many times.
         places: dict[tuple[int, int, int], float] = {}
-        for row, item, start, cosine in self._index.search(words, ids):
-            place = row, item, start - start % self._slack(item)
+        passages: dict[tuple[int, int, int], list[tuple[int, int, int]]] = {}
+        for row, item, start, cosine, first, size in self._index.search(words, ids):
+            place = self._place(row, item, start)
             places[place] = max(cosine, places.get(place, 0))
+            passages.setdefault(place, []).append((start + first, first, size))
+        copied = {self._place(*found): 0.0 for found in self._verbatim.search(words, ids)}
 
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for (row, item, start), cosine in places.items():
+        for (row, item, start), cosine in (copied | places).items():
             wanted, answer, slack = self._items[item], self._answers[item], self._slack(item)
             text = ids[words.offsets[row] : words.offsets[row + 1]]
             nearby = text[max(0, start - slack) : start + len(wanted) + len(answer) + 2 * slack].tolist()
             common, answered = common_subsequence(wanted, nearby), _holds(nearby, answer)
             needed = self._evidence.min_share_with_answer if answered else self._evidence.min_share
-            if common >= self._evidence.min_words and common / len(wanted) >= needed:
+            if (
+                (row, item, start) in copied
+                or self._suffices(common, len(wanted), needed)
+                or any(
+                    self._holds_passage(text, at, wanted[first : first + size])
+                    for at, first, size in passages[row, item, start]
+                    # No passage has more words in common than the whole item.
+                    if self._suffices(common, size, self._evidence.min_share)
+                )
+            ):
                 best[row, item] = max((common / len(wanted), answered, cosine), best.get((row, item), ()))
 
-        findings = [(self._item_ids[item], cosine, share, found) for (_, item), (share, found, cosine) in best.items()]
+        findings = [
+            (self._item_ids[item], cosine or None, share, found) for (_, item), (share, found, cosine) in best.items()
+        ]
         doc_ids = rows["doc_id"].take(pa.array([row for row, _ in best], pa.int64()))
         return pa.RecordBatch.from_struct_array(pa.array(findings, _FINDING)).add_column(0, "doc_id", doc_ids)
 
+    def _suffices(self, common: int, size: int, share: float) -> bool:
+        return common >= self._evidence.min_words and common / size >= share
+
+    def _holds_passage(self, text: np.ndarray, at: int, passage: list[int]) -> bool:
+        """Whether enough of an item's passage stands around the passage of the text that starts ``at``."""
+        around = text[max(0, at - len(passage)) : at + PASSAGE_WORDS + len(passage)].tolist()
+        return self._suffices(common_subsequence(passage, around), len(passage), self._evidence.min_share)
+
+    def _place(self, row: int, item: int, start: int) -> tuple[int, int, int]:
+        return row, item, start - start % self._slack(item)
+
     def _slack(self, item: int) -> int:
         """How far an item may lie from where a passage puts it, given that rewording shifts its parts."""
         return PASSAGE_WORDS + len(self._items[item]) // 8

@@ -57,10 +57,11 @@ def term_ids(words: Words, terms: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """For each passage: the text that owns it, where it starts among that text's words, and its set of terms."""
+    """For each passage: the text that owns it, its start and size among that text's words, and its set of terms."""
 
     owners: np.ndarray
     starts: np.ndarray
+    sizes: np.ndarray
     terms: np.ndarray
 
     @classmethod
@@ -85,7 +86,7 @@ class Passages:
         terms = windows[words.offsets[owners] + starts] * (np.arange(PASSAGE_WORDS) < sizes[:, None])
         terms.sort(axis=1)
         terms[:, 1:] *= (terms[:, 1:] != terms[:, :-1]) | (terms[:, 1:] == _OTHER)
-        return cls(owners, starts, terms)
+        return cls(owners, starts, sizes, terms)
 
 
 def fit_index(queries: pa.Array, terms: pa.Array, corpus: DataFrame, settings: Retrieval) -> LatentIndex:
@@ -116,8 +117,11 @@ class LatentIndex:
                 vectors += self._term_vectors.take(place, axis=0)
             yield at, vectors / np.sqrt(self._squared_idf.take(terms).sum(axis=0))[:, None]
 
-    def search(self, words: Words, ids: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """The candidates: a text, a query, the word of the text at which the query would start, and the cosine."""
+    def search(self, words: Words, ids: np.ndarray) -> Iterator[tuple[int, int, int, float, int, int]]:
+        """The candidates: a text, a query, the word of the text at which the query would start, and the cosine.
+
+        The start and size of the query's passage follow.
+        """
         passages = Passages.overlapping(words, ids)
         for at, vectors in self._embed(passages):
             cosines = vectors @ self._probes
@@ -127,6 +131,8 @@ class LatentIndex:
                 self._queries.owners[queries].tolist(),
                 (passages.starts[at + rows] - self._queries.starts[queries]).tolist(),
                 np.minimum(cosines[rows, queries], 1).tolist(),
+                self._queries.starts[queries].tolist(),
+                self._queries.sizes[queries].tolist(),
                 strict=True,
             )
 

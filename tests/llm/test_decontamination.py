@@ -6,6 +6,7 @@ import pytest
 
 from pollhouse.llm import jobs
 from pollhouse.llm.decontamination import common_subsequence, drop_contaminated, find_leaks
+from pollhouse.llm.line_dedup import delete_repeated_runs
 from pollhouse.llm.svd import right_singular_vectors
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_folder, sample_rows
 from tests.support import frame, tuples
@@ -58,6 +59,36 @@ def test_answer_decides_a_loose_paraphrase_in_any_block(spark):
     assert tuples(leaks, "doc_id", "item_id", "lcs_share", "answer_found") == [(0, 1, 0.6, True), (3, None, 1.0, True)]
 
 
+def test_a_long_part_of_an_item_is_a_leak(spark):
+    rng = random.Random(16)
+    items = [prose(rng, words).split() for words in (59, 200, 300, 192, 300)]
+    # Made up for the test: a third of an item, with every sixth word replaced.
+    reworded = [word if place % 6 else "other" for place, word in enumerate(items[3][:64])]
+    parts = [items[0][:35], items[1][:120], items[2][143:156], reworded, items[4][143:155]]
+    texts = [f"{prose(rng, 70)} before {' '.join(part)} after {prose(rng, 70)}" for part in parts]
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    assert tuples(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
+
+def test_short_items_leak_only_word_for_word(spark):
+    rng = random.Random(17)
+    # The questions are made up for the test.
+    items = ["Who founded Velmora?", "Name the three rivers of southern Quell."]
+    parts = ["WHO founded, Velmora", items[1], "who first founded Velmora", "name the three rivers of southern"]
+    texts = [*(f"{prose(rng, 90)} {part} {prose(rng, 90)}" for part in parts), "who founded", "Velmora"]
+    rows = frame(spark, "doc_id bigint, text string", enumerate(texts)).coalesce(1)
+    assert tuples(find_leaks(rows, frame(spark, BENCHMARK, enumerate(items))), "doc_id", "item_id") == [(0, 0), (1, 1)]
+
+
+def test_items_that_lost_their_inner_lines_are_dropped(spark):
+    rng = random.Random(18)
+    items = ["\n".join(prose(rng, words) for words in lines) for lines in [(15, 30, 30, 3), (5, 20, 20, 5)]]
+    texts = [f"{prose(rng, 50)} {item} {prose(rng, 50)}" for item in [*items, *items, ""]]
+    cleaned = delete_repeated_runs(documents(spark, enumerate(texts)))
+    assert tuples(cleaned.where("n_deleted_lines = 2"), "doc_id") == [(2,), (3,)]
+    assert tuples(drop_contaminated(cleaned, frame(spark, BENCHMARK, enumerate(items))), "doc_id") == [(4,)]
+
+
 def test_benchmark_without_words_drops_nothing(spark):
     benchmark = frame(spark, BENCHMARK, [(1, None), (2, " ... ")])
     assert tuples(drop_contaminated(documents(spark, [(1, "a"), (None, "b")]), benchmark)) == [(None, "b"), (1, "a")]
