@@ -2,7 +2,7 @@
 
 A name or a phrase repeats material from the code around it or from common identifiers, so it adds
 few bytes to a Zstandard stream that is primed with both. A key is new information and adds many.
-Such strings are reported where their context is sensitive, as after ``Authorization:``.
+Such strings are reported where their context is sensitive, as after ``Authorization:`` or in a key block.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 
-# Words that make what follows on their line sensitive.
+# Words that make what follows them sensitive.
 SENSITIVE_WORDS = """
     apikey auth authorization bearer cookie credential key pass passphrase passwd password private pwd salt secret
     session signature token
@@ -52,6 +52,9 @@ _CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{%d,}[A-Za-z0-9+/_-]={0,2}"
 _COMPOUND_NAME = r"\b[A-Za-z][A-Za-z]?[a-z]{0,20}+(?:(?:_[a-z]|[A-Z])[a-z]{2,20}+){1,7}+\b"
 _NAME_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
 _URL_USER = r"://[^\s/:@]*:"
+_BEFORE_VALUE = r"""(?:[:=]\s*|["'] *)\Z"""
+_BLOCK = r"(?s)BEGIN(?<=----BEGIN|--- BEGIN) ([A-Z0-9 ]++)-{4}(.*?)(?=-{4} ?(?:BEGIN|END) |\Z)"
+_SHORT_LAST_LINE = r"\s++[A-Za-z0-9+/]{1,%d}={0,2}(?=\s*+-{4,5} ?END )"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())])
 
 
@@ -59,11 +62,11 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 class Novelty:
     """Strings of ``min_length`` are secrets if each character adds ``threshold`` compressed bytes.
 
-    A sensitive word counts up to ``reach`` characters before the string, and ``surroundings``
-    characters on either side prime the compressor.
+    A sensitive word counts up to ``reach`` characters before the string, line breaks included, and in a
+    ``-----BEGIN`` line for the whole block. ``surroundings`` characters on either side prime the compressor.
     """
 
-    min_length: int = 16
+    min_length: int = 12
     threshold: float = 0.6
     reach: int = 48
     surroundings: int = 1024
@@ -101,6 +104,7 @@ class _Scanner:
     def __init__(self, identifiers: Sequence[str], settings: Novelty) -> None:
         self._settings = settings
         self._candidates = re.compile(_CANDIDATE % (settings.min_length - 2))
+        self._short_last_line = re.compile(_SHORT_LAST_LINE % (settings.min_length - 1))
         self._sensitive = {*SENSITIVE_WORDS, *(f"{word}s" for word in SENSITIVE_WORDS)}
         spellings = (f"_{word}_{word.upper()}_{word.title()}" for word in NAME_WORDS + SENSITIVE_WORDS)
         content = " ".join([*reversed(identifiers), *spellings]).encode()
@@ -121,20 +125,32 @@ class _Scanner:
         covered = bytearray(len(text))
         for _, start, end, _ in known:
             covered[start:end] = b"\1" * (end - start)
+        in_block = bytearray(len(text))
+        for block in re.finditer(_BLOCK, text):
+            if self._has_sensitive_word(block[1]):
+                in_block[block.start(2) : block.end(2)] = b"\1" * len(block[2])
         for start, end in map(re.Match.span, self._candidates.finditer(text)):
-            if 0 in covered[start:end] and self._is_sensitive(text, start, end):
+            if in_block[start] and (last_line := self._short_last_line.match(text, end)):
+                end = last_line.end()
+            if 0 in covered[start:end] and self._is_sensitive(text, start, end, bool(in_block[start])):
                 if (novelty := self._novelty(text, start, end)) >= self._settings.threshold:
                     yield NOVEL, start, end, novelty
 
-    def _is_sensitive(self, text: str, start: int, end: int) -> bool:
-        """Whether the string is a URL's password, or follows a sensitive word and is not just a word of prose."""
-        lead = text[max(0, start - self._settings.reach) : start].rpartition("\n")[2]
-        if text.startswith("@", end) and re.search(f"{_URL_USER}$", lead):
+    def _is_sensitive(self, text: str, start: int, end: int, in_block: bool) -> bool:
+        """Whether the string is a URL's password, or no word of prose and in a key block or after a sensitive word."""
+        lead = text[max(0, start - self._settings.reach) : start]
+        if text.startswith("@", end) and re.search(rf"{_URL_USER}\Z", lead):
             return True
         is_word = text[start + 1 : end].replace("-", "").isalpha() and text[start + 1 : end].islower()
-        if lead.endswith(":") and text.startswith("//", start) or is_word and not re.search(r"""[:="'] *$""", lead):
+        is_value, own_line = re.search(_BEFORE_VALUE, lead), lead.rpartition("\n")[2]
+        if lead.endswith(":") and text.startswith("//", start) or is_word and not is_value:
             return False
-        return not self._sensitive.isdisjoint(map(str.lower, re.findall(_NAME_PART, lead)))
+        # Earlier lines speak for a value or for what opens a line, not for a name within the next statement.
+        continues = is_value or not re.search(r"\w", own_line)
+        return in_block or self._has_sensitive_word(lead if continues else own_line)
+
+    def _has_sensitive_word(self, text: str) -> bool:
+        return not self._sensitive.isdisjoint(map(str.lower, re.findall(_NAME_PART, text)))
 
     def _novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes that each character of the string adds to its surroundings."""

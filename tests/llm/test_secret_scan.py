@@ -59,6 +59,16 @@ def test_random_keys_are_found_in_sensitive_contexts_only(spark):
     assert not any(novel_strings(spark, [CODE % f"monkey_image = {key!r}" for key in keys]))
 
 
+def test_short_keys_keys_on_the_next_line_and_key_blocks_are_found(spark):
+    rng = random.Random(19)
+    # Random characters, made up for the test.
+    alphabet, lengths = string.ascii_letters + string.digits, [12, 15, 24, 64, 64, 64, 7, 64]
+    short, longer, below, *body, other = ("".join(rng.choices(alphabet, k=length)) for length in lengths)
+    block = "\n".join(["-----BEGIN {0}-----", *body, "-----END {0}-----", "and so on, " * 5, other])
+    texts = [f"pwd={short}", f"Bearer {longer}", f"api_key:\n  {below}", *map(block.format, ["PRIVATE KEY", "IMAGE"])]
+    assert novel_strings(spark, texts) == [[short], [longer], [below], [*body[:2], "\n".join(body[2:])], []]
+
+
 def test_names_and_placeholders_compress_and_are_left_alone(spark):
     lines = [
         "auth = get_default_account_credential()",
