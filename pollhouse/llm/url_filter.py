@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pollhouse.functions.sql import identifier, literal
 from pollhouse.operators.joins import lookup
 from pollhouse.operators.sequences import best_per_key
-from pollhouse.session import empty_frame, materialize, scratch_tables
+from pollhouse.session import Store, empty_frame, materialize, scratch_tables
 
-_AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
+_AFTER_SCHEME = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ADDRESS = ["host", "path"]
+_MINED_PARTS = [*_ADDRESS, "_query"]
 _MINED_RULE = "tokens array<string>, key string, support double, confidence double"
 _RESULT = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 
@@ -27,16 +28,17 @@ _RESULT = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 class Mining:
     """What a rule must reach. Its support is the share of all labelled URLs that it rightly blocks.
 
-    A rule has up to ``rule_tokens`` tokens. Since n tokens that recur together make 2^n frequent
-    combinations, a long URL reaches FP-growth as several baskets of at most ``basket_tokens``.
-    That size only shapes the work: the rules are the same for any value.
+    A rule may have any number of tokens. Since n tokens that recur together make 2^n frequent
+    combinations, FP-growth finds those of up to ``seed_tokens``, from baskets of at most
+    ``basket_tokens``, and longer ones are grown from these. Both sizes only shape the work: the
+    rules are the same for any values.
     """
 
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
     basket_tokens: int = 9
-    rule_tokens: int = 3
+    seed_tokens: int = 3
 
 
 def with_address(pages: DataFrame) -> DataFrame:
@@ -77,8 +79,8 @@ def mine_rules(labelled: DataFrame, mining: Mining | None = None) -> DataFrame:
     spark, mining = labelled.sparkSession, mining or Mining()
     with scratch_tables(spark, "url-rules") as store:
         examples = store(
-            with_address(labelled.select("url", "blocked").where("blocked IS NOT NULL"))
-            .groupBy(*_ADDRESS)
+            _with_parts(labelled.select("url", "blocked").where("blocked IS NOT NULL"))
+            .groupBy(*_MINED_PARTS)
             .agg(F.expr("count(*) AS urls"), F.expr("count_if(blocked) AS blocked"))
             .transform(_with_tokens)
         )
@@ -89,14 +91,20 @@ def mine_rules(labelled: DataFrame, mining: Mining | None = None) -> DataFrame:
         tokens = store(_tally(examples.withColumn("key", F.explode("url_tokens")), "key").where(f"blocked >= {needed}"))
         baskets = store(_baskets(examples, tokens, mining))
         frequent = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed)).fit(baskets).freqItemsets
-        candidates = store(_index(frequent.where(f"size(items) <= {mining.rule_tokens}"), tokens))
-        confident = store(
-            _tally(_matches(examples, candidates), "tokens", "key")
-            .where(f"blocked >= {needed} AND blocked / urls >= {mining.min_confidence}D")
-            .selectExpr("tokens", "key", f"blocked / {urls} AS support", "blocked / urls AS confidence")
-        )
-        redundant = _matches(confident.selectExpr("tokens AS url_tokens"), confident).where("tokens != url_tokens")
-        return materialize(confident.join(redundant.selectExpr("url_tokens AS tokens"), "tokens", "anti"), "url-rules")
+        candidates = store(_index(frequent.where(f"size(items) <= {mining.seed_tokens}"), tokens))
+        confident = f"blocked / urls >= {mining.min_confidence}D"
+
+        def counted(combinations: DataFrame) -> DataFrame:
+            return _tally(_matches(examples, combinations), *combinations.columns).where(f"blocked >= {needed}")
+
+        found = store(_minimal(store(counted(candidates)), confident))
+        undecided = found.where(f"size(tokens) = {mining.seed_tokens} AND NOT {confident}")
+        while not undecided.isEmpty():
+            longer = counted(_extended(undecided, tokens, store))
+            longer = store(longer.where("urls < urls_of_part").drop("urls_of_part"))
+            found, undecided = found.unionByName(longer), longer.where(f"NOT {confident}")
+        figures = f"blocked / {urls} AS support", "blocked / urls AS confidence"
+        return materialize(found.where(confident).selectExpr("tokens", "key", *figures), "url-rules")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -107,25 +115,32 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     the best supported. Each row comes back once, repeats included, and input columns that are named
     like a result column are replaced. Each distinct address is judged once, however often it occurs.
     """
-    rows = with_address(pages.select(*(identifier(name) for name in pages.columns if name.lower() not in _RESULT)))
-    addresses = rows.select(*_ADDRESS).distinct()
-    matches = _matches(_with_tokens(addresses), mined.select("tokens", "key", "support", "confidence")).selectExpr(
-        *_ADDRESS, "array_join(tokens, ' & ') AS mined_rule", "confidence", "support"
+    rows = _with_parts(pages.select(*(identifier(name) for name in pages.columns if name.lower() not in _RESULT)))
+    addresses, parts = rows.select(*_ADDRESS).distinct(), rows.select(*_MINED_PARTS).distinct()
+    matches = _matches(_with_tokens(parts), mined.select("tokens", "key", "support", "confidence")).selectExpr(
+        *_MINED_PARTS, "array_join(tokens, ' & ') AS mined_rule", "confidence", "support"
     )
-    best_mined = best_per_key(matches, _ADDRESS, "confidence", "support", "mined_rule").drop("support")
-    judged = lookup(rows, listed_verdicts(addresses, listed).join(best_mined, _ADDRESS, "full"), _ADDRESS, "left")
+    best_mined = best_per_key(matches, _MINED_PARTS, "confidence", "support", "mined_rule").drop("support")
+    judged = lookup(rows, listed_verdicts(addresses, listed), _ADDRESS, "left")
+    judged = lookup(judged, best_mined, _MINED_PARTS, "left")
     verdict = "coalesce(verdict, if(mined_rule IS NULL, 'allow', 'block')) AS verdict"
-    return judged.selectExpr(*map(identifier, rows.columns), "rule", verdict, "mined_rule", "confidence")
+    columns = (identifier(name) for name in rows.columns if name != "_query")
+    return judged.selectExpr(*columns, "rule", verdict, "mined_rule", "confidence")
+
+
+def _with_parts(pages: DataFrame) -> DataFrame:
+    """Add the address, and as ``_query`` what follows its ``?`` up to a ``#``."""
+    return with_address(pages).withColumn("_query", F.coalesce(F.regexp_extract("url", _AFTER_SCHEME, 3), F.lit("")))
 
 
 def _with_tokens(addresses: DataFrame) -> DataFrame:
-    """Add ``url_tokens``: the distinct runs of letters and digits, marked as from the host or from the path."""
+    """Add ``url_tokens``: the distinct runs of letters and digits, marked as from the host, path or query."""
 
     def tokens(part: str) -> str:
         runs = f"regexp_extract_all(lower({part}), {literal(r'[\p{L}\p{N}]+')}, 0)"
-        return f"transform({runs}, _run -> '{part}:' || _run)"
+        return f"transform({runs}, _run -> '{part.lstrip('_')}:' || _run)"
 
-    return addresses.withColumn("url_tokens", F.expr(f"array_union({tokens('host')}, {tokens('path')})"))
+    return addresses.withColumn("url_tokens", F.expr(f"array_distinct({' || '.join(map(tokens, _MINED_PARTS))})"))
 
 
 def _tally(examples: DataFrame, *keys: str) -> DataFrame:
@@ -133,21 +148,21 @@ def _tally(examples: DataFrame, *keys: str) -> DataFrame:
 
 
 def _baskets(examples: DataFrame, tokens: DataFrame, mining: Mining) -> DataFrame:
-    """The frequent tokens of each blocked URL, as rows of ``items`` in which no possible rule is torn apart.
+    """The frequent tokens of each blocked URL, as rows of ``items`` in which any ``seed_tokens`` of them meet.
 
     A token that is a rule by itself is in no longer one, and so gets a basket of its own.
     """
-    offered = examples.where("blocked > 0").select(*_ADDRESS, "blocked", F.explode("url_tokens").alias("key"))
+    offered = examples.where("blocked > 0").select(*_MINED_PARTS, "blocked", F.explode("url_tokens").alias("key"))
     frequent = tokens.selectExpr("key", f"if(blocked / urls >= {mining.min_confidence}D, key, NULL) AS alone")
     weighted = (
         lookup(offered, frequent, ["key"])
-        .groupBy(*_ADDRESS, "blocked", "alone")
+        .groupBy(*_MINED_PARTS, "blocked", "alone")
         .agg(F.expr("sort_array(collect_list(key)) AS whole"))
         .groupBy("whole")
         .agg(F.sum("blocked").alias("blocked"))
     )
     return (
-        _covering_baskets(weighted, mining.basket_tokens, mining.rule_tokens)
+        _covering_baskets(weighted, mining.basket_tokens, mining.seed_tokens)
         # Repeats come back in thousands and then singly, so that those of a hot URL spread over tasks.
         .selectExpr("items", "explode(sequence(blocked, 1, -1000)) AS remaining")
         .hint("rebalance")
@@ -170,6 +185,34 @@ def _covering_baskets(rows: DataFrame, size: int, together: int) -> DataFrame:
     return rows.drop("whole", "chunk")
 
 
+def _minimal(counted: DataFrame, confident: str) -> DataFrame:
+    """Leave out combinations with a part that is ``confident``, or that fits the very same URLs.
+
+    Whatever is added to such a combination, a shorter one is a rule if it is.
+    """
+    parts = _matches(counted.selectExpr("tokens AS url_tokens", "urls AS urls_of_whole"), counted)
+    redundant = parts.where(f"tokens != url_tokens AND ({confident} OR urls = urls_of_whole)")
+    return counted.join(redundant.selectExpr("url_tokens AS tokens"), "tokens", "anti")
+
+
+def _extended(undecided: DataFrame, tokens: DataFrame, store: Store) -> DataFrame:
+    """Combinations of one more token whose parts are all ``undecided``, with the least ``urls_of_part`` of those."""
+    ends = undecided.selectExpr("slice(tokens, 1, size(tokens) - 1) AS stem", "element_at(tokens, -1) AS ending")
+    parts = (
+        lookup(ends, ends.selectExpr("stem", "ending AS added"), ["stem"])
+        .where("ending < added")
+        .selectExpr("stem || array(ending, added) AS items")
+        .selectExpr("items", "explode(transform(items, _item -> array_remove(items, _item))) AS tokens")
+    )
+    whole = store(
+        lookup(parts, undecided.select("tokens", "urls"), ["tokens"])
+        .groupBy("items")
+        .agg(F.count("*").alias("parts"), F.min("urls").alias("urls_of_part"))
+        .where("parts = size(items)")
+    )
+    return store(_index(whole, tokens).join(whole.selectExpr("items AS tokens", "urls_of_part"), "tokens"))
+
+
 def _index(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
     """File each combination under its rarest token, so that a token such as ``com`` leads to few rules."""
     members = itemsets.selectExpr("sort_array(items) AS tokens", "explode(items) AS key")

@@ -101,6 +101,18 @@ def test_rule_among_the_least_suspect_tokens_of_a_long_url_is_found(spark, baske
     assert [(row.tokens, row.confidence) for row in mined.collect()] == [(["path:a", "path:m", "path:z"], 1.0)]
 
 
+def test_rule_of_five_tokens_reaches_into_the_query_string(spark):
+    def url(parts):
+        return f"http://site/{'/'.join(part for part in parts if part != 'e')}?{'e' * ('e' in parts)}#e"
+
+    labelled = [(url("abcde"), True), *((url(four), False) for four in combinations("abcde", 4))] * 5
+    pages = frame(spark, "url string, blocked boolean", labelled)
+    mined = mine_rules(pages)
+    assert tuples(mined, "tokens", "confidence") == [(["path:a", "path:b", "path:c", "path:d", "query:e"], 1.0)]
+    judged = judge_urls(pages, frame(spark, "host string, path string, verdict string", []), mined)
+    assert tuples(judged, "blocked", "verdict") == [(False, "allow")] * 25 + [(True, "block")] * 5
+
+
 def test_very_long_blocked_url_gives_single_tokens_and_no_combinations(spark):
     labelled = [("http://site/" + "/".join(map(str, range(1000))), True), ("http://site/", False)] * 5
     mined = mine_rules(frame(spark, "url string, blocked boolean", labelled))
