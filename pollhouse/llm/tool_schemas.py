@@ -1,4 +1,8 @@
-"""Checking the arguments of tool calls against the tools' JSON Schemas, with Spark expressions only."""
+"""Checking the arguments of tool calls against the tools' JSON Schemas, with Spark expressions only.
+
+A schema is flattened into rules by path, once per tool. Each value in a call's arguments, at any
+depth, is then checked against the rule of its own path.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.functions.json_values import Json, parse_object, with_json
-from pollhouse.functions.sql import all_labels, bind, first_label
+from pollhouse.functions.sql import all_labels, bind, first_label, literal, literals, struct
 from pollhouse.operators.joins import lookup
 
-# The keywords that are checked. Others, and whatever lies inside nested objects, are not.
-_SCHEMA = """
-    properties map<string, struct<
-        type: string, enum: array<string>, minimum: double, maximum: double, items: struct<type: string>
-    >>,
-    required array<string>,
-    additionalProperties string
-"""
+# The keywords that are checked, and how each is read. A nested schema is read as its JSON text.
+_KEYWORDS = {
+    "properties": "map<string, string>",
+    **dict.fromkeys(["required", "enum"], "array<string>"),
+    **dict.fromkeys(["type", "items", "additionalProperties", "pattern"], "string"),
+    **dict.fromkeys(["minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"], "double"),
+    **dict.fromkeys(["minLength", "maxLength", "minItems", "maxItems"], "double"),
+}
+# Keywords that ask nothing of a value.
+_ANNOTATIONS = """
+    $comment $defs $id $schema default definitions deprecated description examples readOnly title writeOnly
+""".split()
 
 
 def with_checked_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -27,40 +35,98 @@ def with_checked_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
     string. Of several ``parameters`` for one name, the greatest text counts.
 
     The problems are ``unknown_tool``, ``malformed_arguments``, ``missing_argument``,
-    ``unexpected_argument``, ``wrong_type``, ``not_in_enum`` and ``out_of_range``.
+    ``unexpected_argument``, ``wrong_type``, ``not_in_enum``, ``out_of_range``, ``wrong_length`` and
+    ``pattern_mismatch``. A value whose schema has a keyword that is not checked or cannot be read
+    gives ``unchecked_schema``. A ``pattern`` that is not a Java regular expression raises.
     """
-    parameters = F.coalesce(F.max("parameters"), F.lit("{}"))
-    schemas = tools.groupBy("name").agg(F.from_json(parameters, _SCHEMA).alias("tool"))
+    schemas = (
+        tools.groupBy("name")
+        .agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
+        .selectExpr("name", f"{_flat_schema('parameters')} AS tool")
+    )
     parsed = Json("parsed")
     rows = with_json(lookup(calls, schemas, ["name"], "left"), parsed.root, parse_object("coalesce(arguments, '{}')"))
-    of_call = all_labels(
-        {
-            "unknown_tool": "tool IS NULL",
-            "malformed_arguments": "parsed IS NULL",
-            "missing_argument": f"size(array_except(tool.required, map_keys({parsed.members}))) > 0",
-        }
-    )
-    problem = bind("_rule", "try_element_at(tool.properties, _given.key)", _argument_problem(Json("_given.value")))
-    of_arguments = f"array_compact(transform(map_entries({parsed.members}), _given -> {problem}))"
+    of_call = all_labels({"unknown_tool": "tool IS NULL", "malformed_arguments": "parsed IS NULL"})
+    problems = bind("_schema", "tool.rules[_given.path]", _value_problems(Json("_given.value")))
+    of_values = f"array_distinct(array_compact(flatten(transform({_flat_values(parsed)}, _given -> {problems}))))"
     as_string = bind("_list", "to_json(array(arguments))", "substring(_list, 2, length(_list) - 2)")
     return rows.selectExpr(
         "* EXCEPT (arguments, tool, parsed)",
         f"if(parsed IS NULL, {as_string}, {parsed.json}) AS arguments",
-        f"{of_call} || coalesce({of_arguments}, array()) AS problems",
+        f"if(tool IS NULL OR parsed IS NULL, {of_call}, {of_values}) AS problems",
     )
 
 
-def _argument_problem(value: Json) -> str:
-    """SQL for the first way in which ``value`` breaks the property schema ``_rule``."""
-    wrong_item = bind("_element", Json("_item").token, f"NOT {_has_type('_element', '_rule.items.type')}")
+def _levels(root: str, children: str, steps: str) -> str:
+    """SQL for a tree's nodes, level by level and ``steps`` down at most. ``children`` lists those of ``_node``."""
+    below = f"flatten(transform(element_at(_tree, -1), _node -> {children}))"
+    return f"aggregate(array_repeat(0, {steps}), array(array({root})), (_tree, _step) -> _tree || array({below}))"
+
+
+def _flat_schema(text: str) -> str:
+    """SQL for a schema's ``rules`` by path, and its ``depth``.
+
+    A step of a path is ``.`` and a property's name in hex, ``*`` for other properties, or ``#`` for items.
+    """
+
+    def node(path: str, schema: str) -> str:
+        layout = literal(", ".join(f"`{keyword}` {data_type}" for keyword, data_type in _KEYWORDS.items()))
+        read = {"rule": f"from_json({schema}, {layout})", "keywords": f"json_object_keys({schema})"}
+        return struct({"path": path, "text": schema} | read)
+
+    def part(step: str, schema: str) -> str:
+        return struct({"step": step, "text": schema})
+
+    def rest(step: str, keyword: str, narrowed_by: str) -> str:
+        return part(literal(step), f"if(array_contains(_node.keywords, '{narrowed_by}'), NULL, _node.rule.{keyword})")
+
+    named = f"""transform(map_entries(_node.rule.properties), _at -> {part("'.' || hex(_at.key)", "_at.value")})"""
+    others = rest("*", "additionalProperties", "patternProperties"), rest("#", "items", "prefixItems")
+    parts = f"filter(coalesce({named}, array()) || array({', '.join(others)}), _part -> _part.text IS NOT NULL)"
+    children = f"transform({parts}, _part -> {node('_node.path || _part.step', '_part.text')})"
+    levels = _levels(node("''", text), children, f"regexp_count({text}, '[{{]')")
+
+    readable = all_labels({keyword: f"_node.rule.{keyword} IS NOT NULL" for keyword in _KEYWORDS})
+    skipped = f"array_except(_node.keywords, {readable} || array({literals(_ANNOTATIONS)}))"
+    unchecked = f"if(_node.keywords IS NULL, _node.text NOT IN ('true', 'false'), size({skipped}) > 0)"
+    nested = "properties", "additionalProperties", "items"
+    own = {keyword: f"_node.rule.{keyword}" for keyword in _KEYWORDS if keyword not in nested}
+    rule = struct(own | {"forbidden": "_node.text = 'false'", "unchecked": unchecked})
+    rules = f"map_from_entries(transform(flatten(_levels), _node -> {struct({'path': '_node.path', 'rule': rule})}))"
+    depth = "size(filter(_levels, _level -> size(_level) > 0)) - 1"
+    return bind("_levels", levels, struct({"rules": rules, "depth": depth}))
+
+
+def _flat_values(arguments: Json) -> str:
+    """SQL for each ``value`` in the arguments that ``tool`` has a rule for, with that rule's ``path``."""
+    parent, named = Json("_node.value"), "_node.path || '.' || hex(_at.key)"
+    path = f"if(map_contains_key(tool.rules, {named}), {named}, _node.path || '*')"
+    member, item = struct({"path": path, "value": "_at.value"}), struct({"path": "_node.path || '#'", "value": "_item"})
+    members = f"coalesce(transform(map_entries({parent.members}), _at -> {member}), array())"
+    items = f"coalesce(transform({parent.elements}, _item -> {item}), array())"
+    children = f"filter({members} || {items}, _child -> map_contains_key(tool.rules, _child.path))"
+    return f"""flatten({_levels(struct({"path": "''", "value": arguments.variant}), children, "tool.depth")})"""
+
+
+def _value_problems(value: Json) -> str:
+    """SQL for the first way in which ``value`` breaks ``_schema``, and for whether all of that was checked."""
     number = "if(_value.kind = 'number', try_cast(_value.text AS double), NULL)"
+    text = "if(_value.kind = 'string', _value.text, NULL)"
+    items = f"if(_value.kind = 'list', size({value.elements}), NULL)"
+    missing = f"array_except(_schema.required, map_keys({value.members}))"
     problems = {
-        "unexpected_argument": "_rule IS NULL AND tool.additionalProperties = 'false'",
-        "wrong_type": f"NOT {_has_type('_value', '_rule.type')} OR exists({value.elements}, _item -> {wrong_item})",
-        "not_in_enum": "NOT exists(_rule.enum, _choice -> _choice <=> _value.text)",
-        "out_of_range": f"{number} < _rule.minimum OR {number} > _rule.maximum",
+        "unexpected_argument": "_schema.forbidden",
+        "wrong_type": f"NOT {_has_type('_value', '_schema.type')}",
+        "missing_argument": f"_value.kind = 'object' AND size({missing}) > 0",
+        "not_in_enum": "NOT exists(_schema.enum, _choice -> _choice <=> _value.text)",
+        "out_of_range": f"""_schema.minimum > {number} OR _schema.maximum < {number}
+            OR _schema.exclusiveMinimum >= {number} OR _schema.exclusiveMaximum <= {number}""",
+        "wrong_length": f"""_schema.minLength > length({text}) OR _schema.maxLength < length({text})
+            OR _schema.minItems > {items} OR _schema.maxItems < {items}""",
+        "pattern_mismatch": f"NOT regexp_like({text}, _schema.pattern)",
     }
-    return bind("_value", value.token, first_label(problems))
+    unchecked = first_label({"unchecked_schema": "_schema.unchecked"})
+    return f"array({bind('_value', value.token, first_label(problems))}, {unchecked})"
 
 
 def _has_type(token: str, types: str) -> str:

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from pollhouse.llm.chat import TOOL_CALLS, format_chats
+from pollhouse.llm.tool_schemas import with_checked_arguments
 from tests.support import frame, rows_of
 
 # All conversations in this file are made up for the tests.
@@ -113,6 +114,37 @@ def test_problems_are_named(transcripts):
     } | dict(enumerate(ARGUMENTS.values(), 100))
 
 
+def test_nested_values_are_checked_and_skipped_keywords_reported(spark):
+    code = {"type": "string", "pattern": "^[A-Z]+$", "minLength": 3, "description": "An airport"}
+    stop = {"type": "object", "properties": {"code": code}, "required": ["code"], "additionalProperties": False}
+    properties = {
+        "trip": {"properties": {"stops": {"items": stop, "maxItems": 2}}},
+        "fares": {"additionalProperties": {"exclusiveMinimum": 0}},
+        "seat": {"oneOf": [{"type": "string"}]},
+        "pair": {"items": [{"type": "string"}]},
+    }
+    stops = [
+        ([{"code": "ZRH"}], []),
+        ([{"code": "ZRH"}, {}], ["missing_argument"]),
+        ([{"code": 123}], ["wrong_type"]),
+        ([None], ["wrong_type"]),
+        ([{"code": "zrh"}], ["pattern_mismatch"]),
+        ([{"code": "ZR"}], ["wrong_length"]),
+        ([{"code": "ZRH"}] * 3, ["wrong_length"]),
+        ([{"code": "ZRH", "é": 1}], ["unexpected_argument"]),
+    ]
+    cases = [({"trip": {"stops": given}}, problems) for given, problems in stops] + [
+        ({"fares": {"adult": 5, "child": 0}}, ["out_of_range"]),
+        ({"seat": 1}, ["unchecked_schema"]),
+        ({"pair": [1]}, ["unchecked_schema"]),
+        ({"trip.stops": [1]}, []),
+    ]
+    expected = {json.dumps(given): problems for given, problems in cases}
+    calls = frame(spark, "name string, arguments string, given string", [("book", text, text) for text in expected])
+    book = frame(spark, "name string, parameters string", [("book", json.dumps({"properties": properties}))])
+    assert {row["given"]: row["problems"] for row in rows_of(with_checked_arguments(calls, book))} == expected
+
+
 @pytest.mark.parametrize("length", [0, 250])
 def test_long_conversation_without_tool_columns_comes_in_parts(spark, tools, length):
     rows = [(1, turn, "user", str(turn)) for turn in range(length)]
