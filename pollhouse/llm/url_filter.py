@@ -22,6 +22,7 @@ _ADDRESS = ["host", "path"]
 _MINED_PARTS = [*_ADDRESS, "_query"]
 _MINED_RULE = "tokens array<string>, key string, support double, confidence double"
 _RESULT = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
+_CARRIED_TOKENS = 64
 
 
 @dataclass(frozen=True)
@@ -222,9 +223,13 @@ def _index(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Look each URL's tokens up in the inverted index, and keep the rules whose other tokens it has too.
 
-    Only a hash of the URL travels with each token, so a very long one is not copied for all of them.
+    A URL meets far more rules than it has tokens. Each token therefore brings its URL along, so that those
+    pairs are checked where they arise and never shuffled. Only a very long URL sends a hash instead and
+    is joined to its rules afterwards, since a copy for each of its tokens would take quadratic room.
     """
-    hashed = urls.withColumn("url_hash", F.xxhash64("url_tokens"))
-    probes = hashed.select("url_hash", "url_tokens").distinct().select("url_hash", F.explode("url_tokens").alias("key"))
-    found = lookup(probes, rules, ["key"]).distinct()
-    return lookup(hashed, found, ["url_hash"]).where("size(array_except(tokens, url_tokens)) = 0")
+    is_short, key = F.size("url_tokens") <= _CARRIED_TOKENS, F.explode("url_tokens").alias("key")
+    of_short = lookup(urls.where(is_short).select("*", key), rules, ["key"])
+    hashed = urls.where(~is_short).withColumn("url_hash", F.xxhash64("url_tokens"))
+    probes = hashed.select("url_hash", "url_tokens").distinct().select("url_hash", key)
+    of_long = lookup(hashed, lookup(probes, rules, ["key"]).distinct(), ["url_hash"]).drop("url_hash")
+    return of_short.unionByName(of_long).where("size(array_except(tokens, url_tokens)) = 0")
