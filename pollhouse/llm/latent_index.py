@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.llm.batches import Words, bytes_of, cut_bytes, expand, offsets_of, text_slices, whole_text
-from pollhouse.llm.svd import right_singular_vectors
+from pollhouse.llm.svd import SparseRows, right_singular_vectors
 from pollhouse.session import materialized
 
 PASSAGE_WORDS = 32
@@ -34,14 +35,13 @@ _PASSAGES_AT_ONCE = 256
 class Retrieval:
     """The latent space has ``rank`` dimensions, and passages with a cosine of ``min_cosine`` are candidates.
 
-    It is fitted on all query passages and on one passage each from about ``fit_documents``
-    documents, which together weigh half as much as the queries. Term frequencies are counted, and
-    candidates sought, in every passage of the corpus.
+    It is fitted on every distinct passage of the queries and of the corpus. Those of the corpus together
+    weigh at most half as much as the queries, so that a large corpus does not crowd the queries out of the
+    space. Term frequencies are counted, and candidates sought, in every passage of the corpus.
     """
 
     rank: int = 128
     min_cosine: float = 0.3
-    fit_documents: int = 5000
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -92,8 +92,9 @@ class Passages:
 def fit_index(queries: pa.Array, terms: pa.Array, corpus: DataFrame, settings: Retrieval) -> LatentIndex:
     """Weigh the ``terms`` by the corpus, find the latent space, and place the queries in it."""
     idf, words = _inverse_frequencies(corpus, terms), plain_words(queries)
-    with materialized(_fitting_rows(queries, terms, idf, corpus, settings.fit_documents), "passages") as rows:
-        space = right_singular_vectors(rows, len(idf), settings.rank)
+    with materialized(_fitting_rows(queries, terms, corpus), "passages") as rows:
+        corpus_scale = np.sqrt(min(1, len(queries) / max(1, rows.where("NOT is_query").count())) / 2)
+        space = right_singular_vectors(rows, len(idf), settings.rank, unpack=partial(_vectors, idf, corpus_scale))
     return LatentIndex(Passages.even(words, term_ids(words, terms)), idf, space, settings.min_cosine)
 
 
@@ -160,31 +161,35 @@ def _inverse_frequencies(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
     return idf
 
 
-def _fitting_rows(queries: pa.Array, terms: pa.Array, idf: np.ndarray, corpus: DataFrame, documents: int) -> DataFrame:
-    """The sparse matrix to decompose: all passages of the queries, and the middle one of each sampled document."""
-    spark, size = corpus.sparkSession, max(corpus.count(), 1)
-    shared = spark.sparkContext.broadcast((terms, idf))
-    sample_scale = np.sqrt(min(1, len(queries) / max(1, min(documents, size))) / 2)
+def _fitting_rows(queries: pa.Array, terms: pa.Array, corpus: DataFrame) -> DataFrame:
+    """The distinct passages of all queries and documents, as packed term ids, which take far less room than vectors."""
+    spark, id_type = corpus.sparkSession, _id_type(len(terms) + 2)
+    shared = spark.sparkContext.broadcast(terms)
 
-    def vectorize(batches: Iterator[pa.RecordBatch], are_queries: bool) -> Iterator[pa.RecordBatch]:
-        known, weights = shared.value
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = plain_words(rows["text"])
-            passages = Passages.even(words, term_ids(words, known))
-            _, firsts, counts = np.unique(passages.owners, return_index=True, return_counts=True)
-            chosen = passages.terms if are_queries else passages.terms[firsts + counts // 2]
-            values = weights[chosen] / np.linalg.norm(weights[chosen], axis=1, keepdims=True)
-            values *= 1 if are_queries else sample_scale
-            is_term = chosen > _OTHER
-            offsets = offsets_of(is_term.sum(axis=1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, entries[is_term]) for entries in (chosen, values)]
-            yield pa.record_batch(lists, ["columns", "values"])
-
-    schema = "columns array<int>, values array<double>"
-    sample = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(size)) < documents).select(whole_text().alias("text"))
+            ids = np.sort(Passages.even(words, term_ids(words, shared.value)).terms).astype(id_type)
+            offsets = np.arange(len(ids) + 1) * PASSAGE_WORDS * id_type.itemsize
+            yield pa.record_batch({"terms": cut_bytes(ids.tobytes(), offsets)})
+
+    def passages(texts: DataFrame, is_query: bool) -> DataFrame:
+        packed = texts.select(whole_text().alias("text")).mapInArrow(pack, "terms binary")
+        return packed.withColumn("is_query", F.lit(is_query))
+
     asked = spark.createDataFrame(pa.table({"text": queries}), "text string")
-    rows = asked.mapInArrow(lambda batches: vectorize(batches, True), schema).unionByName(
-        sample.mapInArrow(lambda batches: vectorize(batches, False), schema)
-    )
     # Copies would claim directions of the space by their number alone.
-    return rows.distinct()
+    return passages(asked, True).unionByName(passages(corpus, False)).distinct()
+
+
+def _vectors(idf: np.ndarray, corpus_scale: float, rows: pa.RecordBatch) -> SparseRows:
+    """The TF-IDF vectors of packed passages: of length one for a query's, and ``corpus_scale`` for a document's."""
+    ids = bytes_of(rows["terms"]).view(_id_type(len(idf))).reshape(-1, PASSAGE_WORDS)
+    lengths = np.where(rows["is_query"].to_numpy(zero_copy_only=False), 1, corpus_scale)
+    values, is_term = idf[ids], ids > _OTHER
+    values *= (lengths / np.linalg.norm(values, axis=1))[:, None]
+    return is_term.sum(axis=1), ids[is_term], values[is_term]
+
+
+def _id_type(n_ids: int) -> np.dtype:
+    return np.min_scalar_type(n_ids - 1)

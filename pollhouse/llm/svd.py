@@ -6,38 +6,72 @@ their tasks. Only matrices of width by rank are broadcast and collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pollhouse.llm.batches import offsets_of
+
 _OVERSAMPLING = 10
 _STRIPE_ROWS = 256
+_ROWS_AT_ONCE = 16
+
+# The number of entries in each row, and the columns and the values of all entries, row after row.
+SparseRows = tuple[np.ndarray, np.ndarray, np.ndarray]
+Unpack = Callable[[pa.RecordBatch], SparseRows]
 
 
-def right_singular_vectors(rows: DataFrame, width: int, rank: int, iterations: int = 1, seed: int = 0) -> np.ndarray:
+def right_singular_vectors(
+    rows: DataFrame, width: int, rank: int, iterations: int = 1, seed: int = 0, unpack: Unpack | None = None
+) -> np.ndarray:
     """The leading right singular vectors as columns: ``rank`` of them, or as many as the matrix has.
 
-    A row gives its distinct ``columns``, each below ``width``, and their ``values``. More power
+    A row gives its distinct ``columns``, each below ``width``, and their ``values``. For rows in another
+    form, ``unpack`` gives the entries of a batch of them, inside the task. More power
     ``iterations`` bring the result closer to the exact one, at one pass over the rows each.
     """
+    if unpack is None:
+        rows, unpack = rows.select("columns", "values"), _from_lists
     basis = np.random.default_rng(seed).standard_normal((width, min(width, rank + _OVERSAMPLING)))
     for _ in range(iterations):
-        basis = np.linalg.qr(_gram_times(rows, basis)).Q
-    squares, directions = np.linalg.eigh(basis.T @ _gram_times(rows, basis))
+        basis = np.linalg.qr(_gram_times(rows, unpack, basis)).Q
+    squares, directions = np.linalg.eigh(basis.T @ _gram_times(rows, unpack, basis))
     return basis @ directions[:, squares > 1e-9 * squares.max()][:, ::-1][:, :rank]
 
 
-def _gram_times(rows: DataFrame, matrix: np.ndarray) -> np.ndarray:
+def _from_lists(rows: pa.RecordBatch) -> SparseRows:
+    columns, values = rows.columns
+    return columns.value_lengths().to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def _dense_blocks(sizes: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few rows at a time: the columns that they use, and the rows as a dense matrix over only those."""
+    ends, rows = offsets_of(sizes), np.repeat(np.arange(len(sizes)) % _ROWS_AT_ONCE, sizes)
+    columns = columns.astype(np.intp)
+    places = np.empty(columns.max(initial=0) + 1, np.intp)
+    for start in range(0, len(sizes), _ROWS_AT_ONCE):
+        stop = min(start + _ROWS_AT_ONCE, len(sizes))
+        entries = slice(ends[start], ends[stop])
+        is_used = np.zeros(len(places), bool)
+        is_used[columns[entries]] = True
+        used = np.flatnonzero(is_used)
+        places[used] = np.arange(len(used))
+        block = np.zeros((stop - start, len(used)))
+        block[rows[entries], places[columns[entries]]] = values[entries]
+        yield used, block
+
+
+def _gram_times(rows: DataFrame, unpack: Unpack, matrix: np.ndarray) -> np.ndarray:
     """AᵀA times ``matrix``. Each task adds up its own rows, and their sums meet stripe by stripe."""
-    shared = rows.sparkSession.sparkContext.broadcast(matrix)
+    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(matrix))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value, order="C")
+        product = np.zeros_like(shared.value)
         for batch in batches:
-            for columns, values in zip(*(column.to_numpy(zero_copy_only=False) for column in batch), strict=True):
-                product[columns] += np.outer(values, values @ shared.value[columns])
+            for used, block in _dense_blocks(*unpack(batch)):
+                product[used] += block.T @ (block @ shared.value.take(used, axis=0))
         starts = [start for start in range(0, len(product), _STRIPE_ROWS) if product[start:][:_STRIPE_ROWS].any()]
         stripes = pa.array([product[start:][:_STRIPE_ROWS].tobytes() for start in starts], pa.binary())
         yield pa.record_batch({"start": pa.array(starts, pa.int64()), "stripe": stripes})
@@ -47,7 +81,7 @@ def _gram_times(rows: DataFrame, matrix: np.ndarray) -> np.ndarray:
         return pa.table({"start": parts["start"][:1], "stripe": [total.tobytes()]})
 
     schema = "start bigint, stripe binary"
-    stripes = rows.select("columns", "values").mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
+    stripes = rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
     product = np.zeros(matrix.shape)
     for start, stripe in stripes.collect():
         product[start:][:_STRIPE_ROWS] = np.frombuffer(stripe).reshape(-1, matrix.shape[1])

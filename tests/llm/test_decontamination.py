@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pollhouse.llm import jobs
 from pollhouse.llm.decontamination import common_subsequence, drop_contaminated, find_leaks
+from pollhouse.llm.latent_index import PASSAGE_WORDS, Retrieval, fit_index, plain_words, term_ids
 from pollhouse.llm.line_dedup import delete_repeated_runs
 from pollhouse.llm.svd import right_singular_vectors
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_folder, sample_rows
@@ -94,6 +96,30 @@ def test_benchmark_without_words_drops_nothing(spark):
     assert tuples(drop_contaminated(documents(spark, [(1, "a"), (None, "b")]), benchmark)) == [(None, "b"), (1, "a")]
 
 
+def cosines_with_query(spark, terms, texts):
+    """Each term's cosine with a query of the first term alone, in a space of one dimension fitted on ``texts``."""
+    terms, settings = pa.array(terms), Retrieval(rank=1, min_cosine=-1)
+    index, words = fit_index(terms[:1], terms, documents(spark, enumerate(texts)), settings), plain_words(terms)
+    return [cosine for _, _, _, cosine, _, _ in index.search(words, term_ids(words, terms))]
+
+
+def test_latent_space_learns_from_every_passage_of_a_document(spark):
+    terms = ["asked", "first", "middle", "last", "absent"]
+    openings = ["the start", "asked first", "asked middle", "asked last", "the end"]
+    text = " ".join(opening + " filler" * (PASSAGE_WORDS - 2) for opening in openings)
+    _, first, middle, last, absent = cosines_with_query(spark, terms, [text])
+    assert middle > 1e-3
+    assert [first, last, absent] == pytest.approx([middle, middle, 0], abs=1e-7)
+
+
+def test_latent_space_learns_from_every_document_of_a_large_corpus(spark):
+    terms = ["asked", *(f"rare{number}" for number in range(10))]
+    texts = ["filler"] * 20_000 + [f"asked {term}" for term in terms[1:]]
+    _, *rare = cosines_with_query(spark, terms, texts)
+    assert min(rare) > 1e-3
+    assert rare == pytest.approx([rare[0]] * 10)
+
+
 def test_randomised_svd_finds_the_leading_directions(spark):
     rng = np.random.default_rng(13)
     matrix = (rng.standard_normal((80, 4)) * [8, 6, 4, 2]) @ rng.standard_normal((4, 300))
